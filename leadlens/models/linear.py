@@ -1,17 +1,31 @@
-"""Logistic regression on standardized numerics: the wide model's linear part alone, as a readable baseline."""
+"""Logistic regression on standardized numerics: the wide model's linear part alone, as a readable baseline.
+
+Overlapping windows make the numerics nearly collinear, and L-BFGS then needs hundreds of passes over the table.
+With a few hundred columns the Hessian is small, so Newton's method is used, which needs about ten.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from functools import partial
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from leadlens.functions.matrices import to_matrix
+from leadlens.models.layers import sigmoid
+from leadlens.models.summation import sum_over_partitions
 from leadlens.operators.scaling import Standardizer
 from leadlens.runtime import cut_lineage
 from leadlens.sources.tables import from_records
 
+GRADIENT_TOLERANCE = 1e-7
+MAX_PASSES = 100
+
 
 def fit_linear_weights(frame: DataFrame, label: str, columns: Sequence[str], l2: float = 1e-4) -> DataFrame:
     """Minimise the mean cross-entropy plus ``l2`` times the sum of squared weights, to convergence.
@@ -20,13 +34,44 @@ def fit_linear_weights(frame: DataFrame, label: str, columns: Sequence[str], l2:
     Missing values count as 0.
     """
     scaler = Standardizer.fit(frame, columns, missing_as_zero=True)
-    rows = cut_lineage(frame.select(label, array_to_vector(scaler.vector()).alias("features")))
-    # Spark ML's penalty is half its parameter times the sum of squares.
-    solver = LogisticRegression(labelCol=label, regParam=2 * l2, standardization=False, maxIter=5000, tol=1e-9)
-    model = solver.fit(rows)
-    weights = [
+    rows = cut_lineage(frame.select(F.array_append(scaler.vector(), 1.0).alias("x"), F.col(label).alias("y")))
+    *weights, intercept = _newton(rows, penalties=np.append(np.full(len(columns), l2), 0)).tolist()
+    features = [
         {"feature": name, "mean": mean, "deviation": deviation, "weight": weight}
-        for name, mean, deviation, weight in zip(columns, scaler.means, scaler.deviations, model.coefficients.toArray())
+        for name, mean, deviation, weight in zip(columns, scaler.means, scaler.deviations, weights)
     ]
-    weights.append({"feature": "intercept", "weight": model.intercept})
-    return from_records(frame.sparkSession, weights, "feature string, mean double, deviation double, weight double")
+    schema = "feature string, mean double, deviation double, weight double"
+    return from_records(frame.sparkSession, [*features, {"feature": "intercept", "weight": intercept}], schema)
+
+
+def _newton(rows: DataFrame, penalties: np.ndarray) -> np.ndarray:
+    count, partitions = rows.count(), rows.rdd.getNumPartitions()
+    if not count:
+        raise ValueError("there are no training rows")
+    best, step, lowest_loss = np.zeros(len(penalties)), 0.0, math.inf
+    for _ in range(MAX_PASSES):
+        weights = best - step
+        sums = sum_over_partitions(rows, partitions, partial(_derivatives, weights), weights.nbytes * len(weights))
+        gradient = sums["gradient"] / count + 2 * penalties * weights
+        if np.abs(gradient).max() <= GRADIENT_TOLERANCE:
+            return weights
+        loss = sums["loss"].item() / count + penalties @ np.square(weights)
+        if loss > lowest_loss and not math.isclose(loss, lowest_loss):
+            step /= 2
+        else:
+            hessian = sums["hessian"].reshape(len(weights), -1) / count + np.diag(2 * penalties)
+            best, step, lowest_loss = weights, np.linalg.solve(hessian, gradient), loss
+    raise ArithmeticError(f"the weights did not converge in {MAX_PASSES} passes")
+
+
+def _derivatives(weights: np.ndarray, partition: int, batches: Iterator[pa.RecordBatch]) -> dict[str, np.ndarray]:
+    """The cross-entropy and its first two derivatives, summed over one partition."""
+    sums = Counter()
+    for batch in batches:
+        x, y = to_matrix(batch["x"]), batch["y"].to_numpy()
+        logits = x @ weights
+        chances = sigmoid(logits)
+        sums["loss"] += (np.logaddexp(0, logits) - y * logits).sum(keepdims=True)
+        sums["gradient"] += (chances - y) @ x
+        sums["hessian"] += ((x.T * (chances * (1 - chances))) @ x).ravel()
+    return sums
