@@ -57,7 +57,8 @@ def center_crop(
 
     pixels = F.aggregate(F.sequence(F.lit(0), F.lit(height - 1)), F.lit(b""), add_row)
     usable = pictures.where((F.col("channels") == channels) & crop_obstacle(height, width, channels).isNull())
-    return usable.withColumns({"pixels": pixels, "height": F.lit(height), "width": F.lit(width)})
+    # Two projections: within one, the loop over the rows would see the new size instead of the picture's own.
+    return usable.withColumn("pixels", pixels).withColumns({"height": F.lit(height), "width": F.lit(width)})
 
 
 def rescale(pictures: DataFrame, key: str) -> DataFrame:

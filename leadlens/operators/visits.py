@@ -154,9 +154,10 @@ def estimate_frequent_hosts(visits: DataFrame, share: float = 0.002) -> DataFram
     sketches = hosts.groupBy("group").agg(
         F.expr(f"approx_top_k_accumulate(host, {tracked}) AS sketch"), F.count("*").alias("rows")
     )
-    head = sketches.selectExpr(
-        f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {candidates}) AS head",
-        "sum(rows) AS total_visits",
+    # Grouping by a constant gives no row for an empty log, where merging no sketches at all would fail.
+    head = sketches.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {candidates}) AS head"),
+        F.sum("rows").alias("total_visits"),
     )
     estimates = head.select(F.inline("head").alias("host", "visits"), "total_visits")
     return estimates.where(F.col("visits") >= 0.75 * share * F.col("total_visits"))

@@ -6,7 +6,6 @@ from collections.abc import Iterator
 from itertools import chain, islice
 
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -69,11 +68,8 @@ def write_workbooks(frame: DataFrame, folder: str, max_rows: int = xlsx.SHEET_RO
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = chain.from_iterable(batch.column(0).to_pylist() for batch in batches)
-        first_row = None
         for first_row in rows:
             yield workbook(chain([first_row], islice(rows, max_rows - 1)))
-        if first_row is None and TaskContext.get().partitionId() == 0:
-            yield workbook(rows)
 
     cells = frame.selectExpr(f"array({', '.join(map(_cell_text, frame.schema))})")
     files = map_batches(cells, build, "content binary").select(F.col("content").cast("string"))
@@ -81,8 +77,12 @@ def write_workbooks(frame: DataFrame, folder: str, max_rows: int = xlsx.SHEET_RO
     writer.options(maxRecordsPerFile=1, partitionOverwriteMode="static").text(folder, compression="none")
 
     pending, published = f"{folder}/state=pending", f"{folder}/xlsx"
-    for number, name in enumerate(storage.list_names(spark, pending)):
+    written = storage.list_names(spark, pending)
+    for number, name in enumerate(written):
         storage.rename(spark, f"{pending}/{name}", f"{pending}/part-{number:05d}.xlsx")
+    if not written:
+        header_only = xlsx.build_workbook(header, [], numeric, MAX_SHEET_BYTES)
+        storage.write_bytes(spark, f"{pending}/part-00000.xlsx", header_only)
     storage.rename(spark, pending, published)
     return published
 
