@@ -6,28 +6,33 @@ Rows are ordered by a seeded hash of their unique key, so a result never depends
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable, Sequence
 from fractions import Fraction
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadlens.functions.arrays import item_at
-from leadlens.runtime import cut_lineage
+from leadlens.functions.arrays import item_at, literal_array
 
 SEED = 42
 TRAIN = "train"
+TEST = "test"
+VALID = "valid"
+
+# Only a histogram of the draws is collected. These two bound its size.
 MAX_STRATA = 1000
-_BUCKET_BITS = 14
+_BUCKET_BITS = 12
 
 # Given the sizes of the strata, the number of rows before each cut, per stratum.
 CutRule = Callable[[list[int]], list[list[int]]]
 
 
 def random_draw(key: str, seed: int = SEED) -> Column:
-    """A pseudo-random number that depends only on the key and the seed."""
+    """A pseudo-random 64-bit number that depends only on the key and the seed."""
     return F.xxhash64(F.lit(seed), key)
 
 
@@ -48,7 +53,7 @@ def stratified_split(
     key: str,
     strata: Sequence[str] = (),
     share: Fraction = Fraction(1, 5),
-    held_out: str = "test",
+    held_out: str = TEST,
     seed: int = SEED,
 ) -> DataFrame:
     """Add ``split``: ``held_out`` for ``share`` of the rows, rounded up, and ``train`` for the others.
@@ -64,21 +69,15 @@ def stratified_split(
             places[index] += 1
         return [[count] for count in places]
 
-    added = {
-        "split": F.when(F.col("_part") == 0, held_out).otherwise(TRAIN),
-        "stratum_rows": F.col("_rows"),
-        "stratum_held_out": F.col("_cuts")[0],
-    }
-    return _deal(frame, key, strata, quotas, seed).withColumns(added).drop("_part", "_rows", "_cuts")
+    deal = _deal(frame, key, strata, quotas, seed)
+    split = F.when(deal.part == 0, held_out).otherwise(TRAIN)
+    return frame.withColumns({"split": split, "stratum_rows": deal.stratum_rows, "stratum_held_out": deal.cuts[0]})
 
 
-def shuffle_split(
-    frame: DataFrame, key: str, train_rows: int, held_out: str = "valid", seed: int = SEED
-) -> DataFrame:
+def shuffle_split(frame: DataFrame, key: str, train_rows: int, held_out: str = VALID, seed: int = SEED) -> DataFrame:
     """Add ``split``: ``train`` for a random ``train_rows`` rows, or all if fewer, and ``held_out`` for the rest."""
-    dealt = _deal(frame, key, (), lambda sizes: [[min(train_rows, size)] for size in sizes], seed)
-    split = F.when(F.col("_part") == 0, TRAIN).otherwise(held_out)
-    return dealt.withColumn("split", split).drop("_part", "_rows", "_cuts")
+    deal = _deal(frame, key, (), lambda sizes: [[min(train_rows, size)] for size in sizes], seed)
+    return frame.withColumn("split", F.when(deal.part == 0, TRAIN).otherwise(held_out))
 
 
 def stratified_folds(frame: DataFrame, key: str, strata: Sequence[str], folds: int, seed: int = SEED) -> DataFrame:
@@ -91,49 +90,75 @@ def stratified_folds(frame: DataFrame, key: str, strata: Sequence[str], folds: i
             cuts.append(list(accumulate(size // folds + extras[fold] for fold in range(folds - 1))))
         return cuts
 
-    return _deal(frame, key, strata, even_cuts, seed).withColumnRenamed("_part", "fold").drop("_rows", "_cuts")
+    return frame.withColumn("fold", _deal(frame, key, strata, even_cuts, seed).part)
+
+
+class _Stratum(NamedTuple):
+    """A stratum's values as JSON, and the histogram of its draws: the buckets in order, with their counts."""
+
+    name: str
+    buckets: list[int]
+    counts: list[int]
+
+    def locate(self, rank: int) -> tuple[int, int]:
+        """The bucket of the draw with this rank, and the draw's rank within that bucket, both from 1."""
+        ends = list(accumulate(self.counts))
+        index = bisect_left(ends, rank)
+        return self.buckets[index], rank - ends[index] + self.counts[index]
 
 
-def _deal(frame: DataFrame, key: str, strata: Sequence[str], rule: CutRule, seed: int) -> DataFrame:
-    """Add ``_part``, the number of cuts before the row in its stratum's random order, ``_rows`` and ``_cuts``.
+class _Deal(NamedTuple):
+    """For any row: the number of cuts before it, and its stratum's size and cuts."""
 
-    The table itself is neither sorted nor shuffled. A histogram of the draws finds the narrow bucket that holds
-    each cut, only that bucket is ranked, and every row is then compared with the last row before each cut.
+    part: Column
+    stratum_rows: Column
+    cuts: Column
+
+
+def _deal(frame: DataFrame, key: str, columns: Sequence[str], rule: CutRule, seed: int) -> _Deal:
+    """Cut each stratum's random order where ``rule`` says.
+
+    The table itself is neither sorted, shuffled nor joined. A histogram of the draws finds the narrow bucket that
+    holds each cut, only that bucket is ranked, and every row is then compared with the last draw before each cut.
     """
-    stratum = F.struct(F.lit(0).alias("_all"), *strata)
-    lot = F.struct(random_draw(key, seed).alias("draw"), F.col(key).alias("key"))
-    lots = frame.select(stratum.alias("_stratum"), lot.alias("lot"))
-    lots = lots.withColumn("bucket", F.shiftright("lot.draw", 64 - _BUCKET_BITS))
-    histogram = cut_lineage(lots.groupBy("_stratum", "bucket").count())
-
-    sizes = histogram.groupBy("_stratum").agg(F.sum("count").alias("_rows")).orderBy("_stratum").limit(MAX_STRATA + 1)
-    counts = [row["_rows"] for row in sizes.collect()]
-    if len(counts) > MAX_STRATA:
-        raise ValueError(f"{', '.join(strata)} form more than {MAX_STRATA} strata; stratify by labels")
-    numbered = sizes.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("all")).select(F.posexplode("all"))
-    plans = numbered.select("col.*", item_at(rule(counts), "pos", "array<bigint>").alias("_cuts"))
-
-    before = F.sum("count").over(Window.partitionBy("_stratum").orderBy("bucket")) - F.col("count")
-    cut_buckets = (
-        histogram.withColumn("before", before)
-        .join(F.broadcast(plans.select("_stratum", F.explode("_cuts").alias("cut"))), "_stratum")
-        .withColumn("place", F.col("cut") - F.col("before"))
-        .where(F.col("place").between(1, F.col("count")))
-    )
-    place = F.dense_rank().over(Window.partitionBy("_stratum", "bucket").orderBy("lot"))
-    last_lots = (
-        lots.join(F.broadcast(cut_buckets), ["_stratum", "bucket"])
-        .withColumn("is_last", place == F.col("place"))
-        .where("is_last")
-        .groupBy("_stratum")
-        .agg(F.collect_list("lot").alias("_last_lots"))
-    )
-    borders = cut_lineage(plans.join(last_lots, "_stratum", "left"))
-
-    cuts_ahead = F.coalesce(F.array_size(F.filter("_last_lots", lambda last: lot <= last)), F.lit(0))
-    return (
-        frame.withColumn("_stratum", stratum)
-        .join(F.broadcast(borders), "_stratum")
-        .withColumn("_part", F.array_size("_cuts") - cuts_ahead)
-        .drop("_stratum", "_last_lots")
+    values, draw = F.struct(F.lit(0).alias("_all"), *columns), random_draw(key, seed)
+    strata = _histograms(frame, values, draw)
+    sizes = [sum(stratum.counts) for stratum in strata]
+    cuts = rule(sizes)
+
+    names = literal_array(stratum.name for stratum in strata)
+    stratum_no = (F.array_position(names, F.to_json(values)) - 1).cast("int")
+    wanted = [[stratum.locate(cut) for cut in own_cuts if cut] for stratum, own_cuts in zip(strata, cuts)]
+    borders = _draws_at(frame.select(stratum_no.alias("stratum_no"), draw.alias("draw")), wanted)
+
+    row_cuts = item_at(cuts, stratum_no, "array<bigint>")
+    cuts_ahead = F.filter(item_at(borders, stratum_no, "array<bigint>"), lambda border: draw <= border)
+    return _Deal(F.array_size(row_cuts) - F.array_size(cuts_ahead), item_at(sizes, stratum_no, "bigint"), row_cuts)
+
+
+def _bucket(draw: Column | str) -> Column:
+    return F.shiftright(draw, 64 - _BUCKET_BITS)
+
+
+def _histograms(frame: DataFrame, values: Column, draw: Column) -> list[_Stratum]:
+    """The strata in the order of their values."""
+    bars = frame.groupBy(values.alias("stratum"), _bucket(draw).alias("bucket")).count()
+    strata = bars.groupBy("stratum").agg(F.sort_array(F.collect_list(F.struct("bucket", "count"))).alias("bars"))
+    found = strata.orderBy("stratum").select(F.to_json("stratum"), "bars.bucket", "bars.count").take(MAX_STRATA + 1)
+    if len(found) > MAX_STRATA:
+        raise ValueError(f"the rows form more than {MAX_STRATA} strata; stratify by labels")
+    return [_Stratum(*row) for row in found]
+
+
+def _draws_at(draws: DataFrame, wanted: list[list[tuple[int, int]]]) -> list[list[int]]:
+    """Per stratum, the draws at the given pairs of bucket and rank within the bucket."""
+    as_structs = [[{"bucket": bucket, "rank": rank} for bucket, rank in spots] for spots in wanted]
+    own_spots = item_at(as_structs, "stratum_no", "array<struct<bucket: bigint, rank: int>>")
+    ranked = (
+        draws.withColumn("bucket", _bucket("draw"))
+        .where(F.array_contains(own_spots["bucket"], F.col("bucket")))
+        .withColumn("rank", F.row_number().over(Window.partitionBy("stratum_no", "bucket").orderBy("draw")))
     )
+    hits = ranked.where(F.array_contains(own_spots, F.struct("bucket", "rank"))).collect()
+    found = {(row.stratum_no, row.bucket, row.rank): row.draw for row in hits}
+    return [[found[number, *spot] for spot in spots] for number, spots in enumerate(wanted)]

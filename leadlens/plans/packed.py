@@ -46,7 +46,7 @@ def write_deep_dataset(spark: SparkSession, data_dir: str, output_dir: str) -> t
     ]
     encoder, divided, _ = concurrently(spark, steps)
     encoder.save(spark, f"{output_dir}/encoder")
-    encoded = encoder.transform(spread(divided, "sample_id", like=samples), ["sample_id", "split", "labels"])
+    encoded = encoder.transform(spread(divided, "sample_id"), ["sample_id", "split", "labels"])
     return write_table(encoded, f"{output_dir}/encoded_samples", ["split"]), encoder
 
 

@@ -27,6 +27,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 BROADCAST_LIMIT_SETTING = "spark.leadlens.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 32 << 20
 SMALL_INPUT_BYTES_PER_CORE = 32 << 20
+TASK_GROUPS = 128
 
 _contexts_with_package = weakref.WeakSet()
 _shipping = threading.Lock()
@@ -64,15 +65,21 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return total <= limit
 
 
-def spread(frame: DataFrame, key: str, like: DataFrame | None = None) -> DataFrame:
-    """Give every core a share of a small input before costly per-row work. Large inputs are not shuffled.
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks that read a shuffle, before Spark merges small ones."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    Spark cannot estimate the size of a join, so ``like`` may name the scanned table whose size counts.
-    """
+
+def task_group() -> Column:
+    """A key that deals the tasks to a few groups, so that no single task has to merge the sketches of all."""
+    return F.spark_partition_id() % TASK_GROUPS
+
+
+def spread(frame: DataFrame, key: str) -> DataFrame:
+    """Give every core a share of a small input before costly per-row work. Large inputs are not shuffled."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    plan = (frame if like is None else like)._jdf.queryExecution().optimizedPlan()
-    is_small = int(str(plan.stats().sizeInBytes())) < cores * SMALL_INPUT_BYTES_PER_CORE
-    return frame.repartition(cores, key) if is_small else frame
+    estimated_bytes = int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return frame.repartition(cores, key) if estimated_bytes < cores * SMALL_INPUT_BYTES_PER_CORE else frame
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 4) -> list[T]:
