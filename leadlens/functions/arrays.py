@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,6 +25,11 @@ def literal_array(values: Iterable, element_type: str = "string") -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
+def literal_map(values: Mapping[str, object], value_type: str) -> Column:
+    """A constant map with text keys. Lookups search it from the start, so it should be short."""
+    return F.map_from_arrays(literal_array(values), literal_array(values.values(), value_type))
+
+
 def item_at(values: Iterable, position: Column | str, element_type: str = "string") -> Column:
     """The constant at a zero-based position, or null beyond the end."""
     return F.get(literal_array(values, element_type), position)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from leadlens.functions.arrays import column_array, item_at, literal_array
 from leadlens.functions.numbers import embedding_width
-from leadlens.operators.lookups import CodeBook
+from leadlens.operators.lookups import CodeBook, CodeField
 from leadlens.operators.ranking import number_rows
 from leadlens.operators.reshape import melt, with_every_group
 from leadlens.runtime import cut_lineage
@@ -81,10 +81,9 @@ class CategoryIndex:
 
     def encode(self, frame: DataFrame, output: str = "category_ids") -> DataFrame:
         """Add an array with the row's code for each column."""
-        columns = list(self.sizes)
-        coded = self._book.encode(frame, column_array(columns, "string"), columns, output, unknown=-1, missing=-1)
-        # The remainder turns -1 into the column's last code.
-        return coded.withColumn(output, F.zip_with(output, literal_array(self.widths, "int"), F.pmod))
+        values = F.transform(column_array(self.sizes, "string"), lambda value: F.array_compact(F.array(value)))
+        fields = [CodeField(name, length=1, unknown=size, padding=size) for name, size in self.sizes.items()]
+        return self._book.encode(frame, values, fields, output)
 
     def one_hot(self, frame: DataFrame, key: str) -> DataFrame:
         """One row per key and column: its ``code``, the block's ``width`` and the ``slot`` that holds the 1."""

@@ -5,79 +5,89 @@ An id that the table lacks fails the job: leaving it out would shift or bias the
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadlens.functions.arrays import item_at
-from leadlens.operators.lookups import lookup_join
+from leadlens.functions.arrays import item_at, literal_array
+from leadlens.operators.lookups import LookupTable
 from leadlens.operators.reshape import melt
+from leadlens.runtime import shuffle_tasks
 
 
-def _with_vectors(ids: DataFrame, vectors: DataFrame) -> DataFrame:
-    absent = F.raise_error(F.concat_ws(" ", F.lit("no vector for id"), "id", F.lit("of"), "column_name"))
-    found = lookup_join(ids, vectors.select("column_name", "id", "vector"), ["column_name", "id"], "left")
-    return found.withColumn("vector", F.coalesce("vector", absent))
+class _Vectors:
+    """The vectors of some columns, keyed by the columns' numbers, and each column's width."""
 
+    def __init__(self, vectors: DataFrame, columns: Sequence[str]):
+        self._columns = columns
+        column_no = (F.array_position(literal_array(columns), F.col("column_name")) - 1).cast("int")
+        numbered = vectors.select(column_no.alias("_column_no"), F.col("id").alias("_id"), "vector")
+        self._table = LookupTable(numbered.where(F.col("_column_no") >= 0), ["_column_no", "_id"])
+        found = dict(self._table.rows.groupBy("_column_no").agg(F.max(F.array_size("vector"))).collect())
+        self.widths = {name: found.get(number, 0) for number, name in enumerate(columns)}
 
-def _position_vectors(encoded: DataFrame, key: str, lengths: Mapping[str, int], vectors: DataFrame) -> DataFrame:
-    """One row per element of ``token_ids``: its ``place`` there, its ``column_name`` and its ``vector``."""
-    names = [name for name, length in lengths.items() for _ in range(length)]
-    ids = encoded.select(key, F.posexplode("token_ids").alias("place", "id"))
-    return _with_vectors(ids.withColumn("column_name", item_at(names, "place")), vectors)
+    def attach(self, frame: DataFrame, column_no: Column, token_id: Column, output: str) -> DataFrame:
+        """Add the vector of an id, or null for a null id."""
+        found = self._table.attach(frame.withColumns({"_column_no": column_no, "_id": token_id}))
+        message = F.format_string("no vector for id %s of %s", "_id", item_at(self._columns, "_column_no"))
+        vector = F.coalesce("vector", F.when(F.isnotnull("_id"), F.raise_error(message)))
+        return found.select(*frame.columns, vector.alias(output))
 
 
 def category_vectors(frame: DataFrame, key: str, columns: Sequence[str], vectors: DataFrame) -> DataFrame:
     """Join the vectors of a row's integer codes (null is 0), as one row per ``pos`` of the joined vector."""
-    relevant = vectors.where(F.col("column_name").isin(*columns))
-    widths = dict(relevant.groupBy("column_name").agg(F.max(F.array_size("vector"))).collect())
-    starts = accumulate((widths.get(name, 0) for name in columns), initial=0)
-    codes = melt(frame, columns, "int", [key]).withColumn("id", F.zeroifnull("value"))
-    components = _with_vectors(codes, relevant).select(
-        key, "column_no", "column_name", F.posexplode("vector").alias("dim", "value")
-    )
-    position = item_at(starts, "column_no", "int") + F.col("dim")
-    return components.select(key, position.alias("pos"), "column_name", "value")
+    table = _Vectors(vectors, columns)
+    codes = table.attach(melt(frame, columns, "int", [key]), F.col("column_no"), F.zeroifnull("value"), "components")
+    components = codes.select(key, "column_no", "column_name", F.posexplode("components").alias("dim", "value"))
+    start = item_at(accumulate(table.widths.values(), initial=0), "column_no", "int")
+    return components.select(key, (start + F.col("dim")).alias("pos"), "column_name", "value")
 
 
 def pooled_vectors(encoded: DataFrame, key: str, lengths: Mapping[str, int], vectors: DataFrame) -> DataFrame:
     """Per key, sequence and ``dim``, the mean over all positions of ``token_ids``, padding included."""
-    # Shuffling the compact ids by key spares the aggregation a shuffle of their many components.
-    positions = _position_vectors(_by_key(encoded, key), key, lengths, vectors)
-    components = positions.select(key, "column_name", F.posexplode("vector").alias("dim", "value"))
-    return components.groupBy(key, "column_name", "dim").agg(F.avg("value").alias("value"))
+    means = aligned_products(encoded, key, lengths, {name: [name] for name in lengths}, vectors)
+    return means.withColumnRenamed("item_column", "column_name")
 
 
 def aligned_products(
-    encoded: DataFrame,
-    key: str,
-    lengths: Mapping[str, int],
-    groups: Mapping[str, Sequence[str]],
-    vectors: DataFrame,
+    encoded: DataFrame, key: str, lengths: Mapping[str, int], groups: Mapping[str, Sequence[str]], vectors: DataFrame
 ) -> DataFrame:
-    """Per key, group and ``dim``: multiply the group's vectors position by position, then take the mean."""
-    group_of = {name: item for item, members in groups.items() for name in members}
-    items = [group_of.get(name) for name, length in lengths.items() for _ in range(length)]
-    positions = [position for length in lengths.values() for position in range(length)]
-    grouped = _position_vectors(_by_key(encoded, key), key, lengths, vectors).select(
-        key,
-        item_at(items, "place").alias("item_column"),
-        item_at(positions, "place", "int").alias("position"),
-        "vector",
-    )
-    return (
-        grouped.dropna(subset="item_column")
-        .select(key, "item_column", "position", F.posexplode("vector").alias("dim", "value"))
-        .groupBy(key, "item_column", "dim", "position")
-        .agg(F.product("value").alias("value"))
-        .groupBy(key, "item_column", "dim")
-        .agg(F.avg("value").alias("value"))
+    """Per key, group and ``dim``: multiply the group's vectors position by position, then take the mean.
+
+    ``token_ids`` holds the sequences of ``lengths`` one after another.
+    """
+    table = _Vectors(vectors, list(lengths))
+    column_of_place = [number for number, length in enumerate(lengths.values()) for _ in range(length)]
+    factors = [f"factor_{member}" for member in range(max(map(len, groups.values())))]
+    positions = _group_positions(encoded, key, lengths, groups)
+    for member, factor in enumerate(factors):
+        place = F.get("places", member)
+        positions = table.attach(positions, item_at(column_of_place, place, "int"), F.get("token_ids", place), factor)
+
+    def product(dim: int) -> Column:
+        return math.prod(F.nvl2(factor, F.get(factor, dim), F.lit(1.0)) for factor in factors)
+
+    means = F.array(*(F.avg(product(dim)) for dim in range(max(1, *table.widths.values()))))
+    components = positions.groupBy(key, "group_no").agg(means.alias("means")).select(
+        key, item_at(groups, "group_no").alias("item_column"), F.posexplode("means").alias("dim", "value")
     )
+    return components.where(F.isnotnull("value"))
 
 
-def _by_key(encoded: DataFrame, key: str) -> DataFrame:
-    # A fixed number of tasks, because the rows grow a hundredfold after the shuffle has measured them.
-    tasks = int(encoded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return encoded.select(key, "token_ids").repartition(tasks, key)
+def _group_positions(
+    encoded: DataFrame, key: str, lengths: Mapping[str, int], groups: Mapping[str, Sequence[str]]
+) -> DataFrame:
+    """One row per key, ``group_no`` and position, with the ``places`` of the group's ids in ``token_ids``."""
+    starts = dict(zip(lengths, accumulate(lengths.values(), initial=0)))
+    positions = [
+        {"group_no": number, "places": [starts[name] + position for name in members]}
+        for number, members in enumerate(groups.values())
+        for position in range(lengths[members[0]])
+    ]
+    # Shuffling the compact ids by key spares the aggregation a shuffle of their vectors. The number of tasks is
+    # fixed, because the rows grow a hundredfold after the shuffle has measured them.
+    by_key = encoded.select(key, "token_ids").repartition(shuffle_tasks(encoded.sparkSession), key)
+    return by_key.select("*", F.inline(literal_array(positions, "struct<group_no: int, places: array<int>>")))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -12,25 +13,31 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadlens.functions.arrays import item_at
+from leadlens.functions.arrays import item_at, literal_array, padded
 from leadlens.functions.matrices import from_matrix
-from leadlens.runtime import arrow_function, cut_lineage, fits_broadcast
+from leadlens.runtime import arrow_function, cut_lineage, fits_broadcast, shuffle_tasks
 
 
-def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` (inner or left) to a table with one row per key, however often a key occurs in ``rows``."""
-    table = cut_lineage(table)
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), list(keys), how)
-    return salted_join(rows, table, keys, how)
+class LookupTable:
+    """A table with one row per key, stored and measured once for any number of joins."""
+
+    def __init__(self, table: DataFrame, keys: Sequence[str]):
+        self.rows = cut_lineage(table)
+        self._keys = list(keys)
+        self._is_small = fits_broadcast(self.rows)
+
+    def attach(self, frame: DataFrame) -> DataFrame:
+        """Add the table's columns to the rows of ``frame``, however often a key occurs. Unmatched rows get nulls."""
+        if self._is_small:
+            return frame.join(F.broadcast(self.rows), self._keys, "left")
+        return salted_join(frame, self.rows, self._keys, "left")
 
 
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """A shuffle join in which a key with more than a task's even share of ``rows`` is dealt to several tasks."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """An inner or left shuffle join that deals a key with more than a task's share of ``rows`` to several tasks."""
     key_hash = F.xxhash64(*keys)
     sizes = rows.groupBy(key_hash.alias("_key")).count()
-    even_share = sizes.agg(F.sum("count") / tasks).scalar()
+    even_share = sizes.agg(F.sum("count") / shuffle_tasks(rows.sparkSession)).scalar()
     shares = sizes.select("_key", F.ceil(F.col("count") / even_share).alias("_salts"))
     # Fewer keys than tasks can exceed an even share, which bounds this broadcast.
     hot_keys = F.broadcast(cut_lineage(shares.where(F.col("_salts") > 1)))
@@ -40,11 +47,21 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
         marked = frame.withColumn("_key", key_hash).join(hot_keys, "_key", "left")
         return marked.withColumn("_salt", salt).drop("_key", "_salts")
 
+    # The salt follows from the row itself, so a retried task deals its rows in the same way.
     dealt = salted(rows, F.pmod(F.xxhash64("*"), salts))
     copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+class CodeField(NamedTuple):
+    """A run of ``length`` codes from one scope, with the codes of a text without an entry and of an empty place."""
+
+    scope: str
+    length: int
+    unknown: int
+    padding: int
+
+
 class CodeBook:
     """Turns texts into integer codes by a stored table ``(scope, value, code)``.
 
@@ -54,33 +71,21 @@ class CodeBook:
     def __init__(self, entries: DataFrame):
         self._entries = entries.toDF("scope", "value", "code")
 
-    def encode(
-        self, frame: DataFrame, values: Column, scopes: Sequence[str], output: str, unknown: int, missing: int
-    ) -> DataFrame:
-        """Add ``output``, the codes of an array that holds one text per element of ``scopes``.
+    def encode(self, frame: DataFrame, lists: Column, fields: Sequence[CodeField], output: str) -> DataFrame:
+        """Add ``output``: the codes of one list of non-null texts per field, each cut or padded, in one array.
 
-        A text without an entry becomes ``unknown`` and a null becomes ``missing``. A small book is sent to the
-        executors and the rows stay where they are; a large one is joined.
+        A small book is sent to the executors and the rows stay where they are; a large one is joined.
         """
-        if not scopes:
+        if not fields:
             return frame.withColumn(output, F.array().cast("array<int>"))
+        lengths = literal_array((field.length for field in fields), "int")
         if self._shipped is None:
-            return self._encode_by_join(frame.withColumn(output, values), scopes, output, unknown, missing)
-        shipped, width = self._shipped, len(scopes)
-        places = {scope: np.flatnonzero(np.array(scopes) == scope) for scope in set(scopes)}
-
-        def to_codes(lists: pa.Array) -> pa.Array:
-            texts, row_starts = lists.flatten(), np.arange(len(lists))[:, None] * width
-            codes = np.empty(len(texts), np.int32)
-            for scope, scope_places in places.items():
-                entries = shipped.value.filter(pc.equal(shipped.value["scope"], scope))
-                cells = (row_starts + scope_places).ravel()
-                found = entries["code"].take(pc.index_in(texts.take(cells), entries["value"]))
-                codes[cells] = found.fill_null(unknown).to_numpy()
-            codes[texts.is_null().to_numpy(zero_copy_only=False)] = missing
-            return from_matrix(codes.reshape(-1, width))
-
-        return frame.withColumn(output, arrow_function(to_codes, "array<int>")(values))
+            filled = F.zip_with(lists, lengths, lambda texts, length: padded(texts, length, F.lit(None).cast("string")))
+            return self._encode_by_join(frame.withColumn(output, F.flatten(filled)), fields, output)
+        shipped = self._shipped
+        to_codes = arrow_function(lambda rows: _look_up(rows, shipped.value, fields), "array<int>")
+        cut = F.zip_with(lists, lengths, lambda texts, length: F.slice(texts, 1, length))
+        return frame.withColumn(output, to_codes(cut))
 
     @cached_property
     def _shipped(self) -> Broadcast | None:
@@ -88,19 +93,37 @@ class CodeBook:
             return None
         return self._entries.sparkSession.sparkContext.broadcast(self._entries.toArrow())
 
-    def _encode_by_join(
-        self, frame: DataFrame, scopes: Sequence[str], column: str, unknown: int, missing: int
-    ) -> DataFrame:
+    def _encode_by_join(self, frame: DataFrame, fields: Sequence[CodeField], column: str) -> DataFrame:
+        scopes, _, unknowns, paddings = zip(*(field for field in fields for _ in range(field.length)))
         rows = cut_lineage(frame.withColumn("_row", F.monotonically_increasing_id()))
         cells = rows.select("_row", F.posexplode(column).alias("place", "value")).dropna()
-        cells = cells.withColumn("scope", item_at(scopes, "place"))
         found = (
-            salted_join(cells, self._entries, ["scope", "value"], "inner")
+            salted_join(cells.withColumn("scope", item_at(scopes, "place")), self._entries, ["scope", "value"], "inner")
             .groupBy("_row")
             .agg(F.map_from_entries(F.collect_list(F.struct("place", "code"))).alias("_found"))
         )
 
         def code(text: Column, place: Column) -> Column:
-            return F.when(text.isNull(), missing).otherwise(F.coalesce(F.col("_found")[place], F.lit(unknown)))
+            looked_up = F.coalesce(F.col("_found")[place], item_at(unknowns, place, "int"))
+            return F.when(text.isNull(), item_at(paddings, place, "int")).otherwise(looked_up)
 
         return rows.join(found, "_row", "left").withColumn(column, F.transform(column, code)).drop("_row", "_found")
+
+
+def _look_up(rows: pa.Array, book: pa.Table, fields: Sequence[CodeField]) -> pa.Array:
+    """The codes of a batch whose lists are no longer than their fields. Each distinct text is looked up once."""
+    lists = rows.flatten()
+    texts = lists.flatten().dictionary_encode()
+    sizes = lists.value_lengths().to_numpy().reshape(len(rows), len(fields))
+
+    found = {}
+    for scope in {field.scope for field in fields}:
+        entries = book.filter(pc.equal(book["scope"], scope))
+        found[scope] = entries["code"].take(pc.index_in(texts.dictionary, entries["value"]))
+    by_field = np.stack([found[field.scope].fill_null(field.unknown).to_numpy() for field in fields])
+    field_of_text = np.repeat(np.arange(len(lists)) % len(fields), sizes.ravel())
+
+    codes = np.hstack([np.full((len(rows), field.length), field.padding, np.int32) for field in fields])
+    is_filled = np.hstack([np.arange(field.length) < size[:, None] for field, size in zip(fields, sizes.T)])
+    codes[is_filled] = by_field[field_of_text, texts.indices.to_numpy()]
+    return from_matrix(codes)

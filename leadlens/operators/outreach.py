@@ -6,7 +6,7 @@ over all tasks. Everything per user after that is aggregated or cut in those tas
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +21,7 @@ from leadlens.columns import (
     SPAN_DAYS,
     SPANS,
 )
-from leadlens.functions.arrays import literal_array
+from leadlens.functions.arrays import literal_map, spaced
 from leadlens.functions.dates import age_in_days, in_trailing_days, span_name
 from leadlens.functions.text import is_single_token
 from leadlens.operators.cleaning import drop_missing
@@ -95,24 +95,31 @@ def retire_old_days(daily: DataFrame, as_of: date) -> DataFrame:
 def call_totals(log: DataFrame, as_of: date) -> DataFrame:
     """Talk time, exchanges, utterances and hang-ups in answered calls, per user and trailing window."""
     measures = ("duration", "interact", "say_count")
-    calls = _recent_calls(log, as_of, [*measures, "hangup"])
-    totals = calls.groupBy("uid", "window_days").agg(
-        F.count("*").alias("calls"),
-        *(F.sum(F.greatest(name, F.lit(0))).alias(name) for name in measures),
-        *(F.count_if(F.col("hangup") == kind).alias(f"hangup_{kind}") for kind in (1, 2)),
-    )
+    amounts = {
+        "calls": F.lit(1),
+        **{name: F.greatest(name, F.lit(0)) for name in measures},
+        **{f"hangup_{kind}": F.col("hangup").eqNullSafe(kind).cast("int") for kind in (1, 2)},
+    }
+    users = _recent_calls(log, as_of, [*measures, "hangup"]).groupBy("uid").agg(_window_sums(amounts))
+    totals = users.select("uid", F.inline("windows")).where(F.col("calls") > 0)
     return totals.withColumn("hangup_1_prob", F.col("hangup_1") / F.col("calls"))
 
 
 def call_tokens(log: DataFrame, as_of: date) -> DataFrame:
-    """The newest key presses, dialogue rules and meanings in answered calls, per user and trailing window."""
-    keys = ["uid", "field", "window_days"]
+    """The newest key presses, dialogue rules and meanings in answered calls, per user and trailing window.
+
+    The windows are nested, so one list of the newest tokens serves them all.
+    """
+    keys = ["uid", "field"]
     calls = _recent_calls(log, as_of, CALL_TOKEN_FIELDS)
-    tokens = calls.unpivot(["uid", "window_days", "event_at", "event_id"], CALL_TOKEN_FIELDS, "field", "token")
+    tokens = calls.unpivot(["uid", "age", "event_at", "event_id"], CALL_TOKEN_FIELDS, "field", "token")
     tokens = tokens.where(is_single_token(F.col("token")))
-    newest = _newest(tokens, keys, ["token"], F.concat_ws("_", "field", "window_days"), CALL_SEQUENCES)
-    counts = tokens.groupBy(*keys).agg(F.count("*").alias("token_count"))
-    return newest.join(counts, keys).select(*keys, F.array_join("items.token", " ").alias("tokens"), "token_count")
+    counts = tokens.groupBy(*keys).agg(_window_sums({"token_count": F.lit(1)}))
+    windows = _newest(tokens, keys, CALL_SEQUENCES).join(counts, keys).select(*keys, "items", F.inline("windows"))
+    length = F.least("token_count", _encoded_length(F.concat_ws("_", "field", "window_days"), CALL_SEQUENCES))
+    return windows.where(F.col("token_count") > 0).select(
+        *keys, "window_days", spaced(F.slice("items.token", 1, length.cast("int"))).alias("tokens"), "token_count"
+    )
 
 
 def item_sequences(log: DataFrame, as_of: date) -> DataFrame:
@@ -130,11 +137,11 @@ def item_sequences(log: DataFrame, as_of: date) -> DataFrame:
         .withColumn("sequence_name", F.concat_ws("_", "stem", span_name(F.col("age"))))
         .where(is_single_token(F.col("token")) & F.col("sequence_name").isin(*ITEM_SEQUENCES))
     )
-    keys = ["uid", "sequence_name"]
-    return _newest(tokens, keys, ["token", "age"], F.col("sequence_name"), ITEM_SEQUENCES).select(
+    keys, length = ["uid", "sequence_name"], _encoded_length(F.col("sequence_name"), ITEM_SEQUENCES)
+    return _newest(tokens, keys, ITEM_SEQUENCES).select(
         *keys,
-        F.array_join("items.token", " ").alias("tokens"),
-        F.array_join(F.col("items.age").cast("array<string>"), " ").alias("ages"),
+        spaced(F.slice("items.token", 1, length)).alias("tokens"),
+        spaced(F.slice("items.age", 1, length)).alias("ages"),
     )
 
 
@@ -145,17 +152,25 @@ def _recent_events(log: DataFrame, as_of: date, days: int, columns: Sequence[str
 
 
 def _recent_calls(log: DataFrame, as_of: date, columns: Sequence[str]) -> DataFrame:
-    """Every answered call once for each trailing window that holds it."""
-    calls = _recent_events(log.where(F.col("event_type") == ANSWERED_CALL), as_of, max(CALL_WINDOWS), columns)
-    windows = calls.withColumn("window_days", F.explode(literal_array(CALL_WINDOWS, "int")))
-    return windows.where(F.col("age") < F.col("window_days"))
-
-
-def _newest(
-    events: DataFrame, keys: Sequence[str], fields: Sequence[str], sequence: Column, sequences: Sequence[str]
-) -> DataFrame:
-    """Per group, as many of the newest events as the models read of the sequence that the group feeds."""
-    lengths = [SEQUENCE_LENGTHS[name] for name in sequences]
-    length = F.map_from_arrays(literal_array(sequences), literal_array(lengths, "int"))[sequence]
-    newest = leading_items(events, keys, [F.desc("event_at"), F.desc("event_id")], fields, max(lengths))
-    return newest.withColumn("items", F.slice("items", 1, length))
+    return _recent_events(log.where(F.col("event_type") == ANSWERED_CALL), as_of, max(CALL_WINDOWS), columns)
+
+
+def _window_sums(amounts: Mapping[str, Column]) -> Column:
+    """The aggregate ``windows``: per call window, a struct of its ``window_days`` and each amount's sum."""
+
+    def window(days: int) -> Column:
+        sums = [F.sum(F.when(F.col("age") < days, amount)).alias(name) for name, amount in amounts.items()]
+        return F.struct(F.lit(days).alias("window_days"), *sums)
+
+    return F.array(*map(window, CALL_WINDOWS)).alias("windows")
+
+
+def _newest(tokens: DataFrame, keys: Sequence[str], sequences: Sequence[str]) -> DataFrame:
+    """Per group, enough of the newest tokens and their ages to fill any of the sequences."""
+    longest = max(SEQUENCE_LENGTHS[name] for name in sequences)
+    return leading_items(tokens, keys, [F.desc("event_at"), F.desc("event_id")], ["token", "age"], longest)
+
+
+def _encoded_length(sequence: Column, sequences: Sequence[str]) -> Column:
+    """How many tokens the models read of the named sequence."""
+    return literal_map({name: SEQUENCE_LENGTHS[name] for name in sequences}, "int")[sequence]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -10,9 +11,9 @@ from pyspark.sql.types import DoubleType, FloatType, NumericType, StructField
 
 from leadlens.columns import FeatureSpec, family_of
 from leadlens.functions.arrays import item_at, literal_array, quoted
-from leadlens.functions.numbers import finite, known
 from leadlens.functions.text import sequence_tokens
 from leadlens.operators.reshape import melt, with_every_group
+from leadlens.runtime import task_group
 
 
 def _is_present(field: StructField) -> str:
@@ -59,16 +60,28 @@ def column_totals(frame: DataFrame) -> DataFrame:
 def approx_medians(
     frame: DataFrame, columns: Sequence[str], zero_is_unknown: Sequence[str] = (), rank_error: float = 0.001
 ) -> DataFrame:
-    """Per column, the number of ``known`` values and one whose rank is within ``rank_error`` of the middle."""
-    value = F.col("value")
-    usable = F.when(F.col("column_name").isin(*zero_is_unknown), known(value)).otherwise(finite(value))
-    cells = melt(frame, columns, "double").select("column_name", usable.alias("value")).dropna()
-    # Half the allowed error leaves room for what merging the tasks' summaries adds.
-    median = F.percentile_approx("value", 0.5, int(2 / rank_error))
-    return (
-        with_every_group(cells, "column_name", columns)
-        .groupBy("column_name")
-        .agg(F.count("value").alias("known"), median.alias("median"))
+    """Per column, the number of ``known`` values and one whose rank is within ``rank_error`` of the middle.
+
+    Each task keeps one quantile sketch of fixed size per column (Karnin et al. 2016), so no cell is shuffled.
+    """
+    # The error of a rank has a standard deviation below one over the sketch size.
+    size = math.ceil(6 / rank_error)
+
+    def sketch(name: str) -> str:
+        value = quoted(name)
+        is_known = f"abs({value}) < double('inf')" + (f" AND {value} <> 0" if name in zero_is_unknown else "")
+        return f"kll_sketch_agg_double(if({is_known}, double({value}), NULL), {size})"
+
+    sketches = frame.groupBy(task_group()).agg(F.expr(f"array({', '.join(map(sketch, columns))}) AS sketches"))
+    merged = (
+        sketches.select(F.posexplode("sketches").alias("column_no", "sketch"))
+        .groupBy("column_no")
+        .agg(F.kll_merge_agg_double("sketch", size).alias("sketch"))
+    )
+    count = F.kll_sketch_get_n_double("sketch")
+    median = F.when(count > 0, F.kll_sketch_get_quantile_double("sketch", F.lit(0.5)))
+    return merged.select(
+        item_at(columns, "column_no").alias("column_name"), count.alias("known"), median.alias("median")
     )
 
 

@@ -39,16 +39,23 @@ def number_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return running_total(frame, keys, order, F.lit(1), output)
 
 
-def leading_items(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], fields: Sequence[str], limit: int
-) -> DataFrame:
-    """Per group, ``items``: an array of the ``fields`` of its first ``limit`` rows, in order.
+def leading_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:
+    """Each group's first ``limit`` rows, with their ``place`` from 1.
 
     The constant limit lets Spark keep only that many rows per group in every task before the shuffle.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    leading = frame.withColumn("place", place).where(F.col("place") <= limit)
-    return leading.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("place", *fields))).alias("items"))
+    return frame.withColumn("place", place).where(F.col("place") <= limit)
+
+
+def leading_items(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], fields: Sequence[str], limit: int
+) -> DataFrame:
+    """Per group, ``items``: an array of the ``fields`` of its :func:`leading_rows`, in order."""
+    group = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    items = F.collect_list(F.struct(*fields)).over(group)
+    listed = leading_rows(frame, keys, order, limit).withColumn("items", items)
+    return listed.where(F.col("place") == 1).select(*keys, "items")
 
 
 def latest_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from leadlens.functions.web import canonical_tags, content_domain, main_domain, site_content
 from leadlens.operators.cleaning import drop_missing
 from leadlens.operators.completions import ClientFactory, RequestLog
-from leadlens.operators.lookups import lookup_join
+from leadlens.operators.lookups import LookupTable
 from leadlens.operators.ranking import latest_per_key
 from leadlens.operators.taxonomy import Taxonomy
 from leadlens.operators.visits import RECENT_DAYS, user_visits
@@ -53,7 +53,7 @@ class ReplyStore:
         self._store = Store(spark, folder, {"replies": merge_reply_tallies, "merged_ids": keep_all})
 
     def merge(self, replies: DataFrame) -> None:
-        if not self._store.is_empty():
+        if "merged_ids" in self._store:
             # Ids rise with arrival, so their range lets the scan skip nearly all earlier batches.
             lowest, highest = replies.agg(F.min("reply_id"), F.max("reply_id")).first()
             merged = self._store.read("merged_ids").where(F.col("reply_id").between(lowest, highest))
@@ -98,7 +98,7 @@ def interest_profiles(
     per_domain = current_replies(replies.withColumn("domain", content_domain(F.col("content"))), "domain")
     domain_tags = per_domain.select("domain", taxonomy.tags(F.col("result")).alias("tags"))
     events = user_visits(visits, as_of, days).select("visit_id", "uid", main_domain(F.col("host")).alias("domain"))
-    traffic = lookup_join(events.distinct().groupBy("uid", "domain").count(), domain_tags, ["domain"], "left")
+    traffic = LookupTable(domain_tags, ["domain"]).attach(events.distinct().groupBy("uid", "domain").count())
 
     # Every domain also counts under the null tag, which gives the user's total without a second pass.
     tags_and_total = F.array_append(F.coalesce("tags", F.array()), F.lit(None).cast("string"))

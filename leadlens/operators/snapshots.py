@@ -11,71 +11,84 @@ from leadlens.columns import ALL_FEATURES
 from leadlens.functions.dates import in_trailing_days
 from leadlens.operators.cleaning import drop_missing, select_features
 from leadlens.operators.outreach import daily_contacts, retire_old_days, trailing_counts
-from leadlens.operators.ranking import latest_per_key
+from leadlens.operators.ranking import leading_rows
 from leadlens.sources.store import Store, keep_all
 
 SNAPSHOT_ORDER = ("snapshot_at", "row_id")
 
 
-def _newest_snapshots(rows: DataFrame) -> DataFrame:
-    return latest_per_key(rows, ["uid"], SNAPSHOT_ORDER, in_training=F.bool_or("in_training"))
+def newest_snapshots(rows: DataFrame) -> DataFrame:
+    """Each user's row with the latest snapshot time, then the highest row id. Undated rows are the oldest."""
+    return leading_rows(rows, ["uid"], [F.desc(name) for name in SNAPSHOT_ORDER], 1).drop("place")
 
 
 class UserStore:
     """One current feature row per user. Batches may come in any order, and twice."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._store = Store(spark, folder, {"users": _newest_snapshots})
+        rules = {"users": newest_snapshots, "training_ids": lambda ids: ids.distinct()}
+        self._store = Store(spark, folder, rules)
 
     def add_training_users(self, users: DataFrame) -> None:
         """Merge rows of the training table, which count as older than any snapshot."""
         undated = {"row_id": F.lit(None).cast("bigint"), "snapshot_at": F.lit(None).cast("timestamp_ntz")}
-        self._upsert(users.withColumns(undated), in_training=True)
+        self._store.upsert({"users": _features(users.withColumns(undated)), "training_ids": users.select("uid")})
 
     def merge(self, snapshots: DataFrame) -> None:
         """Merge the snapshots that name a user. The newest replaces all features, even with nulls."""
-        self._upsert(drop_missing(snapshots, ["uid"]), in_training=False)
+        self._store.upsert({"users": _features(drop_missing(snapshots, ["uid"]))})
 
     def read(self) -> DataFrame:
         """The current rows, each with its ``origin``: kept, inserted or updated."""
+        users = self._store.read("users")
+        trained = self._store.read("training_ids") if "training_ids" in self._store else users.select("uid").limit(0)
+        marked = users.join(trained.withColumn("in_training", F.lit(True)), "uid", "left")
         origin = F.when(F.isnull("row_id"), "kept").when(F.col("in_training"), "updated").otherwise("inserted")
-        return self._store.read("users").withColumn("origin", origin).drop("in_training")
+        return marked.withColumn("origin", origin).drop("in_training")
 
-    def _upsert(self, rows: DataFrame, in_training: bool) -> None:
-        features = select_features(rows, ["uid", *SNAPSHOT_ORDER, *ALL_FEATURES.columns])
-        self._store.upsert({"users": features.withColumn("in_training", F.lit(in_training))})
+
+def _features(rows: DataFrame) -> DataFrame:
+    return select_features(rows, ["uid", *SNAPSHOT_ORDER, *ALL_FEATURES.columns])
 
 
 class OutreachFeatureStore:
     """Outreach counts and recency, moved forward one day at a time.
 
-    Its state is the number of events per user, action, product line and day within the longest window. Copies
-    of an event share its ``received_at``, so they meet in one day's arrivals and no event ids need to be kept.
+    Its state is the number of events per user, action, product line and day. A day only adds its own arrivals to
+    that; once a month the days that have left the longest window are merged away. Copies of an event share its
+    ``received_at``, so they meet in one day's arrivals and no event ids need to be kept.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._store = Store(spark, folder, {"daily": keep_all, "features": keep_all})
+        self._state = Store(spark, f"{folder}/state", {"daily": keep_all})
+        self._output = Store(spark, folder, {"features": keep_all})
 
     def as_of(self) -> date | None:
         """The last finished day."""
-        position = self._store.position()
-        return None if position is None else date.fromordinal(position)
+        return None if self._output.position is None else date.fromordinal(self._output.position)
 
     def catch_up(self, log: DataFrame, through: date) -> None:
         """Take in each unfinished day's arrivals. An empty store starts with all rows received ``through``."""
         received = F.col("received_at")
-        if self.as_of() is None:
-            self._advance(log.where(in_trailing_days(received, through)), through)
+        if self._state.position is None:
+            history = daily_contacts(log.where(in_trailing_days(received, through)))
+            self._state.replace({"daily": retire_old_days(history, through)}, through.toordinal())
+        self._publish()
         while (day := self.as_of() + timedelta(days=1)) <= through:
-            self._advance(log.where(in_trailing_days(received, day, 1)), day)
+            self._take_in(daily_contacts(log.where(in_trailing_days(received, day, 1))), day)
+            self._publish()
 
     def read(self) -> DataFrame:
-        return self._store.read("features")
-
-    def _advance(self, arrivals: DataFrame, day: date) -> None:
-        daily = daily_contacts(arrivals)
-        if not self._store.is_empty():
-            daily = daily.unionByName(self._store.read("daily"))
-        # Every user ages by a day, so all rows are written anew.
-        tables = {"daily": retire_old_days(daily, day), "features": trailing_counts(daily, F.lit(day))}
-        self._store.replace(tables, day.toordinal())
+        return self._output.read("features")
+
+    def _take_in(self, arrivals: DataFrame, day: date) -> None:
+        if day.day == 1:
+            everything = arrivals.unionByName(self._state.read("daily"))
+            self._state.replace({"daily": retire_old_days(everything, day)}, day.toordinal())
+        else:
+            self._state.upsert({"daily": arrivals}, day.toordinal())
+
+    def _publish(self) -> None:
+        """Bring the features up to the state's day. Every user ages with it, so all rows are written anew."""
+        day = date.fromordinal(self._state.position)
+        self._output.replace({"features": trailing_counts(self._state.read("daily"), F.lit(day))}, day.toordinal())

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlens.columns import family_of
-from leadlens.functions.arrays import column_array, item_at, literal_array, padded
+from leadlens.functions.arrays import column_array, item_at, literal_map
 from leadlens.functions.numbers import embedding_width
 from leadlens.functions.text import sequence_tokens
 from leadlens.operators.cleaning import merge_families
-from leadlens.operators.lookups import CodeBook
+from leadlens.operators.lookups import CodeBook, CodeField
 from leadlens.operators.ranking import number_rows
 from leadlens.operators.reshape import melt, with_every_group
 from leadlens.runtime import cut_lineage
@@ -81,8 +81,7 @@ class TokenIndex:
             .agg(F.sum("occurrences").alias("occurrences"))
         )
         token_id = F.col("place") + (FIRST_TOKEN_ID - 1)
-        capacity = F.map_from_arrays(literal_array(capacities), literal_array(capacities.values(), "bigint"))
-        entries = _by_frequency(tokens).where(token_id < capacity[F.col("family")])
+        entries = _by_frequency(tokens).where(token_id < literal_map(capacities, "bigint")[F.col("family")])
         entries = entries.select("family", "token", "occurrences", token_id.cast("int").alias("token_id"))
         return cls(cut_lineage(entries), capacities)
 
@@ -107,31 +106,23 @@ class TokenIndex:
         ``token_counts`` holds each sequence's number of tokens before the cut.
         """
         tokenized = frame.withColumn("_tokens", F.transform(column_array(lengths, "string"), sequence_tokens))
-        fitted = F.zip_with(
-            "_tokens",
-            literal_array(lengths.values(), "int"),
-            lambda tokens, length: padded(tokens, length, F.lit(None).cast("string")),
-        )
-        tokenized = tokenized.withColumns(
-            {"_tokens": F.flatten(fitted), "token_counts": F.transform("_tokens", F.array_size)}
-        )
-        scopes = [family_of(name) for name, length in lengths.items() for _ in range(length)]
-        encoded = self._book.encode(tokenized, F.col("_tokens"), scopes, "token_ids", UNKNOWN_ID, PADDING_ID)
-        return encoded.drop("_tokens")
+        fields = [CodeField(family_of(name), length, UNKNOWN_ID, PADDING_ID) for name, length in lengths.items()]
+        counted = tokenized.withColumn("token_counts", F.transform("_tokens", F.array_size))
+        return self._book.encode(counted, F.col("_tokens"), fields, "token_ids").drop("_tokens")
 
     def id_lists(self, frame: DataFrame, key: str, lengths: Mapping[str, int]) -> DataFrame:
         """One row per key and sequence column: its ``token_ids`` and the number of tokens ``dropped``."""
-        starts = list(accumulate(lengths.values(), initial=1))
-        start, length = item_at(starts, "column_no", "int"), item_at(lengths.values(), "column_no", "int")
-        columns = self.encode(frame, lengths).select(
-            key, "token_ids", F.posexplode("token_counts").alias("column_no", "tokens")
-        )
-        return columns.select(
-            key,
-            item_at(lengths, "column_no").alias("column_name"),
-            F.slice("token_ids", start, length).alias("token_ids"),
-            F.greatest(F.col("tokens") - length, F.lit(0)).alias("dropped"),
-        )
+
+        def sequence(tokens: Column, column_no: Column) -> Column:
+            start = item_at(accumulate(lengths.values(), initial=1), column_no, "int")
+            length = item_at(lengths.values(), column_no, "int")
+            return F.struct(
+                item_at(lengths, column_no).alias("column_name"),
+                F.slice("token_ids", start, length).alias("token_ids"),
+                F.greatest(tokens - length, F.lit(0)).alias("dropped"),
+            )
+
+        return self.encode(frame, lengths).select(key, F.inline(F.transform("token_counts", sequence)))
 
     @cached_property
     def _book(self) -> CodeBook:

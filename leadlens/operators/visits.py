@@ -28,11 +28,11 @@ from leadlens.functions.dates import age_in_days, in_trailing_days, span_name
 from leadlens.functions.text import is_single_token
 from leadlens.operators.cleaning import drop_missing
 from leadlens.operators.ranking import leading_items
+from leadlens.runtime import task_group
 
 RECENT_DAYS = SPAN_DAYS * len(SPANS)
 HOST_SEQUENCE_LENGTH = SEQUENCE_LENGTHS["host_0009"]
 INSURANCE_CATEGORY = "ins"
-_SKETCH_GROUPS = 256
 
 
 def user_visits(visits: DataFrame, as_of: date, days: int) -> DataFrame:
@@ -48,14 +48,18 @@ def with_host_tokens(visits: DataFrame) -> DataFrame:
 
 def span_counts(visits: DataFrame, as_of: date) -> DataFrame:
     """For every recent user and site category, also ``all``: ``visits`` and ``totals``, one count per span."""
-    events = user_visits(visits, as_of, RECENT_DAYS).select("visit_id", "uid", "category", "age").distinct()
+    events = user_visits(visits, as_of, RECENT_DAYS).select(
+        "visit_id",
+        "uid",
+        F.array_position(literal_array(SITE_CATEGORIES), F.col("category")).cast("int").alias("category_no"),
+        F.floor(F.col("age") / SPAN_DAYS).cast("int").alias("span_no"),
+    )
 
-    def per_span(condition: str) -> Column:
-        counts = (f"count_if(age div {SPAN_DAYS} = {span} AND {condition})" for span in range(len(SPANS)))
-        return F.expr(f"array({', '.join(counts)})")
+    def per_span(condition: Column) -> Column:
+        return F.array(*(F.count_if(condition & (F.col("span_no") == span)) for span in range(len(SPANS))))
 
-    counts = [per_span("true"), *(per_span(f"category = '{category}'") for category in SITE_CATEGORIES)]
-    users = events.groupBy("uid").agg(F.array(*counts).alias("visits"))
+    conditions = [F.lit(True), *(F.col("category_no") == number + 1 for number in range(len(SITE_CATEGORIES)))]
+    users = events.distinct().groupBy("uid").agg(F.array(*map(per_span, conditions)).alias("visits"))
     categories = literal_array([ALL_SITES, *SITE_CATEGORIES]).alias("category")
     return users.select("uid", F.inline(F.arrays_zip(categories, "visits")), F.col("visits")[0].alias("totals"))
 
@@ -148,10 +152,8 @@ def estimate_frequent_hosts(visits: DataFrame, share: float = 0.002) -> DataFram
     Each task keeps a frequent-items sketch of fixed size, so the long tail of hosts is never shuffled.
     """
     candidates, tracked = math.ceil(2 / share), math.ceil(20 / share)
-    hosts = visits.where(F.col("host") != "").select(
-        F.lower("host").alias("host"), (F.spark_partition_id() % _SKETCH_GROUPS).alias("group")
-    )
-    sketches = hosts.groupBy("group").agg(
+    hosts = visits.where(F.col("host") != "").select(F.lower("host").alias("host"))
+    sketches = hosts.groupBy(task_group()).agg(
         F.expr(f"approx_top_k_accumulate(host, {tracked}) AS sketch"), F.count("*").alias("rows")
     )
     # Grouping by a constant gives no row for an empty log, where merging no sketches at all would fail.

@@ -93,7 +93,8 @@ def backfill_outreach_features(
     """Write outreach counts and recency for past dates, each from what was known then. Other dates stay."""
     output_dir = output_dir or new_run_folder(spark)
     features = outreach.counts_as_known(read_table(spark, data_dir, "outreach_log"), dates)
-    return replace_partitions(features, f"{output_dir}/outreach_history", ["as_of"]).where(F.col("as_of").isin(*dates))
+    history = replace_partitions(features, f"{output_dir}/outreach_history", "as_of", dates)
+    return history.where(F.col("as_of").isin(*dates))
 
 
 def refresh_outreach_features(

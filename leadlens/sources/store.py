@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,81 +21,80 @@ def keep_all(rows: DataFrame) -> DataFrame:
     return rows
 
 
-@dataclass(frozen=True)
 class Store:
     """Named tables in one folder that change together, written by one job at a time.
 
     Each table has a merge rule that reduces its rows to one per key, and that gives the same result when it is
-    applied again to merged parts. An upsert therefore writes only the merged batch, as a new Parquet folder,
-    and costs no more than the batch; reading applies the rule across the folders. Once a table has
-    ``max_parts`` folders, the next upsert writes it as one again.
+    applied again to merged parts. An upsert therefore writes only the merged batch, as a new Parquet folder;
+    reading applies the rule across the folders. Whenever ``parts_per_merge`` folders hold equally many batches
+    they are written as one, so a row is rewritten only a few times however long the table lives.
 
     A batch takes effect when its small commit file appears, so a stop at any moment leaves the previous
     contents readable. Nothing is deleted: folders that the newest commit does not list may be expired.
     """
 
-    spark: SparkSession
-    folder: str
-    rules: Mapping[str, MergeRule]
-    max_parts: int = 16
+    def __init__(self, spark: SparkSession, folder: str, rules: Mapping[str, MergeRule], parts_per_merge: int = 8):
+        self.spark = spark
+        self.folder = folder
+        self._rules = rules
+        self._parts_per_merge = parts_per_merge
+        self._commit = {"number": 0, "position": None, "tables": {}}
+        if names := storage.list_names(spark, f"{folder}/commits"):
+            self._commit = storage.read_json(spark, f"{folder}/commits/{names[-1]}")
 
-    def is_empty(self) -> bool:
-        return not self._newest_commit()["tables"]
+    def __contains__(self, table: str) -> bool:
+        return table in self._commit["tables"]
 
+    @property
     def position(self) -> int | None:
         """How far the writer has come: the position given with the newest commit."""
-        return self._newest_commit()["position"]
+        return self._commit["position"]
 
     def has_reached(self, position: int) -> bool:
         """Whether the batch at ``position`` is committed already."""
-        reached = self.position()
-        return reached is not None and position <= reached
+        return self.position is not None and position <= self.position
 
     def read(self, table: str, keys: DataFrame | None = None) -> DataFrame:
         """The current rows of a table, or only those that match a row of ``keys``."""
-        stored = self._newest_commit()["tables"].get(table)
-        if stored is None:
+        if table not in self:
             raise FileNotFoundError(f"nothing was committed to table {table} in {self.folder}")
-        rows = self._parts(stored)
+        parts = self._commit["tables"][table]["parts"]
+        rows = self._read_parts(table, parts)
         if keys is not None:
             rows = rows.join(keys.distinct(), keys.columns, "left_semi")
-        return self.rules[table](rows) if len(stored["parts"]) > 1 else rows
+        return self._rules[table](rows) if len(parts) > 1 else rows
 
     def upsert(self, changes: Mapping[str, DataFrame], position: int | None = None) -> None:
         """Merge rows into their tables, all or none. A ``position`` that was reached before is skipped."""
-        self._commit(changes, position, keep_stored=True)
+        self._write(changes, position, self._commit["tables"])
 
     def replace(self, contents: Mapping[str, DataFrame], position: int | None = None) -> None:
-        """Like :meth:`upsert`, for a batch that changes every row of its tables."""
-        self._commit(contents, position, keep_stored=False)
+        """Like :meth:`upsert`, for a batch that takes the place of all rows of its tables."""
+        others = {table: entry for table, entry in self._commit["tables"].items() if table not in contents}
+        self._write(contents, position, others)
 
-    def _commit(self, changes: Mapping[str, DataFrame], position: int | None, keep_stored: bool) -> None:
+    def _write(self, changes: Mapping[str, DataFrame], position: int | None, kept: Mapping[str, dict]) -> None:
         if position is not None and self.has_reached(position):
             return
-        previous = self._newest_commit()
-        number, tables, writes = previous["number"] + 1, dict(previous["tables"]), []
+        number, tables, writes = self._commit["number"] + 1, dict(kept), []
         for table, rows in changes.items():
-            parts = tables[table]["parts"] if keep_stored and table in tables else []
-            if len(parts) >= self.max_parts:
-                rows, parts = rows.unionByName(self._parts(tables[table])), []
-            merged, part = self.rules[table](rows), f"{table}/{number:010d}-{uuid.uuid4().hex}"
+            entry = kept.get(table, {"parts": [], "batches": 0})
+            parts, batches = entry["parts"], entry["batches"] + 1
+            if absorbed := self._parts_to_absorb(batches):
+                rows, parts = rows.unionByName(self._read_parts(table, parts[-absorbed:])), parts[:-absorbed]
+            merged, part = self._rules[table](rows), f"{table}/{number:010d}-{uuid.uuid4().hex}"
             writes.append(partial(merged.write.parquet, f"{self.folder}/{part}"))
-            tables[table] = {"schema": merged.schema.jsonValue(), "parts": [*parts, part]}
+            tables[table] = {"schema": merged.schema.jsonValue(), "parts": [*parts, part], "batches": batches}
         concurrently(self.spark, writes)
-        commit = {
-            "number": number,
-            "position": previous["position"] if position is None else position,
-            "tables": tables,
-        }
-        path = f"{self.folder}/commits/{number:010d}.json"
-        storage.publish_bytes(self.spark, path, json.dumps(commit).encode())
-
-    def _newest_commit(self) -> dict:
-        names = storage.list_names(self.spark, f"{self.folder}/commits")
-        if not names:
-            return {"number": 0, "position": None, "tables": {}}
-        return storage.read_json(self.spark, f"{self.folder}/commits/{names[-1]}")
-
-    def _parts(self, stored: Mapping) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(stored["schema"]))
-        return reader.parquet(*(f"{self.folder}/{part}" for part in stored["parts"]))
+        commit = {"number": number, "position": self.position if position is None else position, "tables": tables}
+        storage.publish_bytes(self.spark, f"{self.folder}/commits/{number:010d}.json", json.dumps(commit).encode())
+        self._commit = commit
+
+    def _parts_to_absorb(self, batches: int) -> int:
+        """How many of the newest folders a table's next batch takes in, like the carries of a counter."""
+        higher, digit = divmod(batches, self._parts_per_merge)
+        return 0 if digit else self._parts_per_merge - 1 + self._parts_to_absorb(higher)
+
+    def _read_parts(self, table: str, parts: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(self._commit["tables"][table]["schema"])
+        return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{part}" for part in parts))

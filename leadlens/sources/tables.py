@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from datetime import date
 
 import pandas as pd
 import pyarrow as pa
@@ -12,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from leadlens.functions.arrays import quoted
+from leadlens.sources import storage
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -25,19 +27,31 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a job's output in place of its earlier one, and return the written table."""
-    return _write(frame, path, partition_by, "static")
+    _write(frame, path, partition_by, "static")
+    return _read_like(frame, path)
 
 
-def replace_partitions(frame: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
-    """Replace only the partitions that ``frame`` has rows for, and return the whole table."""
-    return _write(frame, path, partition_by, "dynamic")
+def replace_partitions(frame: DataFrame, path: str, column: str, values: Sequence[str | date]) -> DataFrame:
+    """Replace only the partitions with the given values of ``column``, and return the whole table."""
+    spark = frame.sparkSession
+    folders = [f"{path}/{column}={value}" for value in values]
+    files_before = {folder: storage.list_names(spark, folder) for folder in folders}
+    _write(frame.where(F.col(column).isin(*values)), path, [column], "dynamic")
+    for folder, files in files_before.items():
+        # Spark leaves a partition alone if it has no new rows.
+        if files and storage.list_names(spark, folder) == files:
+            _write(frame.drop(column).limit(0), folder, [], "static")
+    return _read_like(frame, path)
 
 
-def _write(frame: DataFrame, path: str, partition_by: Sequence[str], scope: str) -> DataFrame:
+def _write(frame: DataFrame, path: str, partition_by: Sequence[str], scope: str) -> None:
     writer = frame.write.mode("overwrite").option("partitionOverwriteMode", scope)
     writer.parquet(path, partitionBy=list(partition_by) or None)
+
+
+def _read_like(frame: DataFrame, path: str) -> DataFrame:
     written = frame.sparkSession.read.schema(frame.schema).parquet(path)
-    return written.selectExpr(*map(quoted, frame.columns)) if partition_by else written
+    return written if written.columns == frame.columns else written.selectExpr(*map(quoted, frame.columns))
 
 
 def read_split(spark: SparkSession, path: str, split: str) -> DataFrame:

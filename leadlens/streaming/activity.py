@@ -11,9 +11,10 @@ from leadlens.operators.outreach import contacts
 from leadlens.operators.ranking import leading_items
 from leadlens.operators.reshape import union_all
 from leadlens.operators.visits import HOST_SEQUENCE_LENGTH, with_host_tokens
+from leadlens.runtime import cut_lineage
 from leadlens.sources import schemas
 from leadlens.sources.store import Store
-from leadlens.streaming.feeds import Feed, keep_current
+from leadlens.streaming.feeds import Feed, first_sightings, keep_current
 
 _CONTACT_DAY = ("event_date", "event_type", "product_line")
 
@@ -22,35 +23,37 @@ def stream_outreach_daily_counts(spark: SparkSession, feed: Feed, output_dir: st
     """Keep the number of events and of distinct users per day, action and product line current."""
     events = contacts(feed.read(spark, schemas.OUTREACH_LOG)).withColumn("event_date", F.col("event_at").cast("date"))
     # An event is split into its id and its user, so that one deduplication serves both counts.
-    facts = events.select(*_CONTACT_DAY, F.stack(F.lit(2), "event_id", F.lit(None), F.lit(None), "uid").alias("event_id", "uid"))
-    counts = facts.dropDuplicates().groupBy(*_CONTACT_DAY).agg(
-        F.count("event_id").alias("event_count"), F.count("uid").alias("users")
+    id_or_user = F.stack(F.lit(2), "event_id", F.lit(None), F.lit(None), "uid").alias("event_id", "uid")
+    increments = first_sightings(events.select(*_CONTACT_DAY, id_or_user)).select(
+        *_CONTACT_DAY,
+        F.isnotnull("event_id").cast("int").alias("event_count"),
+        F.isnotnull("uid").cast("int").alias("users"),
     )
-    store = Store(spark, f"{output_dir}/outreach_daily_counts", {"counts": _highest_counts})
-    keep_current(store, counts, feed, lambda changed: {"counts": changed})
+    store = Store(spark, f"{output_dir}/outreach_daily_counts", {"counts": _summed_counts})
+    keep_current(store, increments, feed, lambda batch: {"counts": batch})
     return store.read("counts")
 
 
-def _highest_counts(counts: DataFrame) -> DataFrame:
-    """Counts only grow, so the highest are the newest."""
-    return counts.groupBy(*_CONTACT_DAY).agg(F.max("event_count").alias("event_count"), F.max("users").alias("users"))
+def _summed_counts(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*_CONTACT_DAY).agg(F.sum("event_count").alias("event_count"), F.sum("users").alias("users"))
 
 
 def stream_new_old_users(spark: SparkSession, feed: Feed, output_dir: str) -> DataFrame:
     """Keep each day's new and returning users current. A late earlier visit moves a user's first day."""
     visits = drop_missing(feed.read(spark, schemas.HOST_VISITS), ["uid", "visited_at"])
-    active_days = visits.select("uid", F.col("visited_at").cast("date").alias("visit_date")).dropDuplicates()
+    active_days = first_sightings(visits.select("uid", F.col("visited_at").cast("date").alias("visit_date")))
     store = Store(spark, f"{output_dir}/new_old_users", {"first_days": _first_days, "report": _summed_report})
 
-    def changes_of(fresh: DataFrame) -> dict[str, DataFrame]:
+    def changes_of(batch: DataFrame) -> dict[str, DataFrame]:
         """Count each fresh day as old, then move the batch's users from their former first day to the true one."""
-        former = fresh.limit(0) if store.is_empty() else store.read("first_days", fresh.select("uid"))
-        moves = ((fresh, 0, 1), (former, -1, 1), (_first_days(fresh.unionByName(former)), 1, -1))
-        corrections = union_all(
-            days.select("visit_date", F.lit(new).alias("new_users"), F.lit(old).alias("old_users"))
-            for days, new, old in moves
-        )
-        return {"first_days": fresh, "report": _summed_report(corrections)}
+        fresh = cut_lineage(batch)
+        former = store.read("first_days", fresh.select("uid")) if "first_days" in store else fresh.limit(0)
+        corrections = [
+            _counted(fresh, new=0, old=1),
+            _counted(former, new=-1, old=1),
+            _counted(_first_days(fresh.unionByName(former)), new=1, old=-1),
+        ]
+        return {"first_days": fresh, "report": _summed_report(union_all(corrections))}
 
     keep_current(store, active_days, feed, changes_of)
     return store.read("report")
@@ -60,6 +63,10 @@ def _first_days(days: DataFrame) -> DataFrame:
     return days.groupBy("uid").agg(F.min("visit_date").alias("visit_date"))
 
 
+def _counted(days: DataFrame, new: int, old: int) -> DataFrame:
+    return days.select("visit_date", F.lit(new).alias("new_users"), F.lit(old).alias("old_users"))
+
+
 def _summed_report(counts: DataFrame) -> DataFrame:
     new, old = F.sum("new_users"), F.sum("old_users")
     return counts.groupBy("visit_date").agg(
@@ -79,7 +86,7 @@ def stream_recent_hosts(spark: SparkSession, feed: Feed, output_dir: str) -> Dat
 
 
 def _most_recent_hosts(users: DataFrame) -> DataFrame:
-    last_visits = users.select("uid", F.inline("recent")).groupBy("uid", "host").agg(F.max("visited_at").alias("visited_at"))
-    entries = last_visits.withColumn("entry", F.struct("host", "visited_at"))
-    newest = leading_items(entries, ["uid"], [F.desc("visited_at"), "host"], ["entry"], HOST_SEQUENCE_LENGTH)
-    return newest.select("uid", F.col("items.entry").alias("recent"))
+    visits = users.select("uid", F.inline("recent"))
+    last_visits = visits.groupBy("uid", "host").agg(F.max("visited_at").alias("visited_at"))
+    order, fields = [F.desc("visited_at"), "host"], ["host", "visited_at"]
+    return leading_items(last_visits, ["uid"], order, fields, HOST_SEQUENCE_LENGTH).withColumnRenamed("items", "recent")

@@ -7,12 +7,19 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leadlens.sources.store import Store
 
-_STATE_PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State that never expires outgrows the heap, so it is kept in RocksDB and only its changes are uploaded per batch.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -31,23 +38,35 @@ class Feed:
         return spark.readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch).parquet(self.folder)
 
 
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch in which it first arrives.
+
+    ``dropDuplicates`` would send all copies of a frequent row to one task; an aggregation merges them in every
+    task before the shuffle. A row is new if all its copies so far carry the time of one batch.
+    """
+    timed = stream.withColumn("_batch_time", F.current_timestamp())
+    seen = timed.groupBy(*stream.columns).agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+    return seen.where("_is_new").drop("_is_new")
+
+
 def keep_current(
     store: Store, stream: DataFrame, feed: Feed, changes_of: Callable[[DataFrame], Mapping[str, DataFrame]]
 ) -> None:
-    """Upsert ``changes_of`` each batch into the store. The stream's checkpoint lives in the store's folder."""
+    """Upsert ``changes_of`` each batch into the store. The stream's checkpoint lives in the store's folder.
+
+    Every use of a batch computes it again, so a ``changes_of`` that reads it twice should cut its lineage first.
+    """
 
     def commit(batch: DataFrame, number: int) -> None:
-        # Spark needs a stateful batch computed in full, even one that a stopped run has already committed.
-        batch.persist().count()
-        try:
-            if not store.has_reached(number):
-                store.upsert(changes_of(batch), number)
-        finally:
-            batch.unpersist()
+        if store.has_reached(number):
+            # Spark needs a stateful batch computed in full, even one that a stopped run has already committed.
+            batch.write.format("noop").mode("append").save()
+        else:
+            store.upsert(changes_of(batch), number)
 
     trigger = {"processingTime": feed.interval} if feed.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(commit).trigger(**trigger)
-    with _state_on_disk(store.spark):
+    with _default_settings(store.spark, _STATE_SETTINGS):
         query = writer.option("checkpointLocation", f"{store.folder}/checkpoint").start()
     try:
         query.awaitTermination()
@@ -56,13 +75,13 @@ def keep_current(
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """State that never expires outgrows the heap, so streams start with RocksDB unless the session has chosen."""
-    if spark.conf.get(_STATE_PROVIDER_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_PROVIDER_SETTING, _ROCKSDB_PROVIDER)
+def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the session has not chosen itself. A stream keeps those that it was started with."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_PROVIDER_SETTING)
+        for name in unset:
+            spark.conf.unset(name)

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadlens.models.boosting import ConversionTrees
 from leadlens.operators.cleaning import drop_missing
-from leadlens.operators.ranking import latest_per_key
-from leadlens.operators.snapshots import SNAPSHOT_ORDER
+from leadlens.operators.snapshots import newest_snapshots
 from leadlens.sources import schemas
 from leadlens.sources.store import Store
 from leadlens.streaming.feeds import Feed, keep_current
@@ -17,10 +16,6 @@ def stream_score_users(spark: SparkSession, feed: Feed, model_dir: str, output_d
     """Keep each user's newest score under a saved tree model. A late older snapshot replaces nothing."""
     model = ConversionTrees.load(spark, model_dir)
     snapshots = drop_missing(feed.read(spark, schemas.SCORING_USERS), ["uid"])
-    store = Store(spark, f"{output_dir}/current_scores", {"scores": _newest_scores})
+    store = Store(spark, f"{output_dir}/current_scores", {"scores": newest_snapshots})
     keep_current(store, snapshots, feed, lambda batch: {"scores": model.score(batch, ["uid", "row_id", "snapshot_at"])})
     return store.read("scores")
-
-
-def _newest_scores(scores: DataFrame) -> DataFrame:
-    return latest_per_key(scores, ["uid"], SNAPSHOT_ORDER)

@@ -10,6 +10,7 @@ from leadlens.operators.cleaning import drop_missing
 from leadlens.operators.ranking import latest_per_key
 from leadlens.operators.sites import current_replies
 from leadlens.operators.taxonomy import Taxonomy
+from leadlens.runtime import cut_lineage
 from leadlens.sources import schemas
 from leadlens.sources.store import Store, keep_all
 from leadlens.streaming.feeds import Feed, keep_current
@@ -22,11 +23,12 @@ def stream_site_class_counts(spark: SparkSession, feed: Feed, taxonomy: Taxonomy
 
     def changes_of(batch: DataFrame) -> dict[str, DataFrame]:
         """Take back the former tags of the batch's sites and count their current ones."""
-        former = batch.limit(0) if store.is_empty() else store.read("sites", batch.select("content"))
-        current = current_replies(batch.unionByName(former))
-        return {"sites": batch, "counts": _votes(current, 1).unionByName(_votes(former, -1))}
+        fresh = cut_lineage(current_replies(batch).withColumn("tags", taxonomy.tags(F.col("result"))))
+        former = store.read("sites", fresh.select("content")) if "sites" in store else fresh.limit(0)
+        current = current_replies(fresh.unionByName(former))
+        return {"sites": fresh, "counts": _votes(current, 1).unionByName(_votes(former, -1))}
 
-    keep_current(store, replies.withColumn("tags", taxonomy.tags(F.col("result"))), feed, changes_of)
+    keep_current(store, replies, feed, changes_of)
     counts = store.read("counts")
     all_sites = counts.where(F.isnull("tag")).agg(F.sum("sites")).scalar()
     return counts.where(F.isnotnull("tag") & (F.col("sites") > 0)).withColumn("share", F.col("sites") / all_sites)
@@ -44,20 +46,20 @@ def _summed_sites(votes: DataFrame) -> DataFrame:
 
 def stream_live_accounts(spark: SparkSession, feed: Feed, output_dir: str) -> DataFrame:
     """Keep a directory of accounts current: each one's newest card, its number of cards, and when it was seen."""
-    cards = pages.extract_cards(feed.read(spark, schemas.LIVE_PAGES), ["page_id", "fetched_at"])
     store = Store(spark, f"{output_dir}/live_accounts", {"accounts": _merged_accounts, "rejected_cards": keep_all})
 
     def changes_of(batch: DataFrame) -> dict[str, DataFrame]:
+        cards = cut_lineage(pages.extract_cards(batch, ["page_id", "fetched_at"]))
         once = {"sightings": F.lit(1), "first_seen": F.col("fetched_at"), "last_seen": F.col("fetched_at")}
-        sightings = pages.accepted_cards(batch).withColumns(once).drop("fetched_at")
-        return {"accounts": sightings, "rejected_cards": pages.rejected_cards(batch)}
+        sightings = pages.accepted_cards(cards).withColumns(once).drop("fetched_at")
+        return {"accounts": sightings, "rejected_cards": pages.rejected_cards(cards)}
 
-    keep_current(store, cards, feed, changes_of)
+    keep_current(store, feed.read(spark, schemas.LIVE_PAGES), feed, changes_of)
     return store.read("accounts").select(
         "account_id", "account_name", "home_url", "viewers", "sightings", "first_seen", "last_seen"
     )
 
 
 def _merged_accounts(sightings: DataFrame) -> DataFrame:
-    order = ["last_seen", "page_id", "card_no"]
-    return latest_per_key(sightings, ["account_id"], order, sightings=F.sum("sightings"), first_seen=F.min("first_seen"))
+    totals = {"sightings": F.sum("sightings"), "first_seen": F.min("first_seen")}
+    return latest_per_key(sightings, ["account_id"], ["last_seen", "page_id", "card_no"], **totals)

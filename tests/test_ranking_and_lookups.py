@@ -3,7 +3,7 @@ from itertools import accumulate
 
 from pyspark.sql import functions as F
 
-from leadlens.operators.lookups import CodeBook, lookup_join, salted_join
+from leadlens.operators.lookups import CodeBook, CodeField, LookupTable, salted_join
 from leadlens.operators.ranking import latest_per_key, leading_items, number_rows, running_total
 from leadlens.runtime import BROADCAST_LIMIT_SETTING, fits_broadcast
 from tests.support import frame, physical_plan, tuples
@@ -47,10 +47,10 @@ def test_broadcast_check_counts_bytes(spark, setting):
     assert not fits_broadcast(frame(spark, "text string", [("long" * 300,)]))
 
 
-def test_lookup_join_keeps_unmatched_rows(spark, lookup_path):
+def test_a_lookup_keeps_unmatched_rows(spark, lookup_path):
     rows = frame(spark, "id int, key string", [(1, "a"), (2, "a"), (3, "z"), (4, None)])
     table = frame(spark, "key string, value int", [("a", 7), ("b", 8)])
-    joined = lookup_join(rows, table, ["key"], "left")
+    joined = LookupTable(table, ["key"]).attach(rows)
     assert tuples(joined, "id", "value") == [(1, 7), (2, 7), (3, None), (4, None)]
     assert ("_salt" in physical_plan(joined)) == (lookup_path == "shuffled")
 
@@ -68,6 +68,8 @@ def test_salted_join_deals_a_hot_key_to_several_tasks(spark, setting):
 
 def test_code_book_keeps_scopes_apart(spark, lookup_path):
     book = CodeBook(frame(spark, "scope string, value string, code int", [("x", "a", 5), ("y", "a", 6), ("y", "", 7)]))
-    rows = frame(spark, "id int, texts array<string>", [(1, ["a", "a", "", "a"]), (2, ["", None, "b", None])] * 2)
-    encoded = book.encode(rows, F.col("texts"), ["x", "y", "y", "empty"], "codes", unknown=1, missing=0)
-    assert tuples(encoded, "id", "codes") == [(1, [5, 6, 7, 1])] * 2 + [(2, [1, 0, 1, 0])] * 2
+    lists = [(1, [["a"], ["a", "", "cut"], ["a"]]), (2, [[""], ["b"], []])]
+    rows = frame(spark, "id int, texts array<array<string>>", lists * 2)
+    fields = [CodeField("x", 1, 1, 0), CodeField("y", 2, 1, 0), CodeField("empty", 1, unknown=8, padding=9)]
+    encoded = book.encode(rows, F.col("texts"), fields, "codes")
+    assert tuples(encoded, "id", "codes") == [(1, [5, 6, 7, 8])] * 2 + [(2, [1, 1, 0, 9])] * 2

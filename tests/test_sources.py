@@ -155,8 +155,10 @@ def test_records_treat_nan_as_missing(spark):
 def test_partitioned_outputs(spark, tmp_path):
     path, schema = str(tmp_path / "table"), "split string, id int"
     write_table(frame(spark, schema, [("train", 1), ("test", 2)]), path, ["split"])
-    assert tuples(replace_partitions(frame(spark, schema, [("test", 3)]), path, ["split"])) == [("test", 3), ("train", 1)]
+    replaced = replace_partitions(frame(spark, schema, [("test", 3)]), path, "split", ["test"])
+    assert tuples(replaced) == [("test", 3), ("train", 1)]
     assert tuples(read_split(spark, path, "test"), "id") == [(3,)]
+    assert tuples(replace_partitions(frame(spark, schema, []), path, "split", ["test"])) == [("train", 1)]
     assert tuples(write_table(frame(spark, schema, [("test", 4)]), path, ["split"])) == [("test", 4)]
 
 
@@ -176,7 +178,8 @@ def test_a_published_file_is_never_replaced(spark, tmp_path):
 
 @pytest.fixture
 def totals(spark, tmp_path):
-    return Store(spark, str(tmp_path), {"totals": lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n"))}, max_parts=2)
+    rules = {"totals": lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n"))}
+    return Store(spark, str(tmp_path), rules, parts_per_merge=2)
 
 
 def test_store_merges_compacts_and_skips_finished_batches(spark, totals):
