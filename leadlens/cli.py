@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from leadlens.models.boosting import TreeGrid, TreeSettings
-from leadlens.models.training import Schedule
+from leadlens.models.schedule import Schedule
 from leadlens.operators.taxonomy import Taxonomy
 from leadlens.operators.tokens import TokenIndex
 from leadlens.plans import (
@@ -29,6 +29,7 @@ from leadlens.plans import (
     packed,
     photos,
     reports,
+    small_models,
     texts,
     trees,
     users,
@@ -39,7 +40,7 @@ from leadlens.streaming import activity, scoring, web
 from leadlens.streaming.feeds import Feed
 
 JOB_MODULES = (
-    *(ingest, users, behaviour, encoding, packed, trees, networks, evaluation),
+    *(ingest, users, behaviour, encoding, packed, trees, networks, small_models, evaluation),
     *(domains, live_rooms, reports, texts, photos),
     *(activity, scoring, web),
 )
@@ -66,6 +67,7 @@ _OPTION_KINDS = {
     "bool": _OptionKind("true|false", lambda spark, text: json.loads(text)),
     "date": _OptionKind("YYYY-MM-DD", lambda spark, text: date.fromisoformat(text)),
     "Sequence[str]": _OptionKind("A,B", lambda spark, text: [name for name in text.split(",") if name]),
+    "Sequence[int]": _OptionKind("N,N", lambda spark, text: list(map(int, text.split(",")))),
     "Sequence[date]": _OptionKind("DATE,DATE", lambda spark, text: list(map(date.fromisoformat, text.split(",")))),
     "DataFrame": _OptionKind("PARQUET", lambda spark, text: spark.read.parquet(text)),
     "np.ndarray": _OptionKind("FILE.npy", lambda spark, text: np.load(io.BytesIO(storage.read_bytes(spark, text)))),
@@ -108,8 +110,9 @@ def _parser() -> argparse.ArgumentParser:
         for parameter, kind in _options(job).items():
             required = parameter.default is parameter.empty
             note = None if required or parameter.default is None else f"default: {parameter.default}"
-            command.add_argument(f"--{parameter.name.replace('_', '-')}", metavar=kind.hint, required=required, help=note)
-        command.add_argument("--result", metavar="PARQUET", help="write the result to this new path instead of showing it")
+            option = "--" + parameter.name.replace("_", "-")
+            command.add_argument(option, metavar=kind.hint, required=required, help=note)
+        command.add_argument("--result", metavar="PARQUET", help="write the result to this new path, not the screen")
     return parser
 
 

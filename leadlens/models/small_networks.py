@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from leadlens.models.layers import BatchNorm, Beside, Chain, Dense, Input, Last, relu_stack
+from leadlens.models.network import Network
 from leadlens.models.objectives import ClassLoss, DualSquaredLoss
-from leadlens.models.training import Network, Schedule
+from leadlens.models.schedule import Schedule
 from leadlens.operators.pictures import BRIGHTEST
 
 TILE_SIDE = 28
@@ -14,7 +17,7 @@ TILE_SCHEDULE = Schedule(rate=0.05, batch_size=32, epochs=5, adam=False)
 DUAL_HEAD_SCHEDULE = Schedule(rate=1e-3, batch_size=32, epochs=20)
 
 
-def tile_classifier(batch_norm: bool, hidden: tuple[int, ...] = (300, 100)) -> Network:
+def tile_classifier(batch_norm: bool, hidden: Sequence[int] = (300, 100)) -> Network:
     """Dense layers on the bytes in ``pixels``; ``batch_norm`` normalizes the input and every hidden layer."""
     layers = [Input("pixels", TILE_SIDE * TILE_SIDE, scale=1 / BRIGHTEST)]
     if batch_norm:
@@ -23,7 +26,7 @@ def tile_classifier(batch_norm: bool, hidden: tuple[int, ...] = (300, 100)) -> N
     return Network(Chain(*layers), ClassLoss(), ("pixels",), "label")
 
 
-def dual_head(wide_width: int, deep_width: int, hidden: tuple[int, ...] = (30, 3), leak: float = 0.0) -> Network:
+def dual_head(wide_width: int, deep_width: int, hidden: Sequence[int] = (30, 3), leak: float = 0.0) -> Network:
     """The ``deep`` inputs pass hidden layers. The auxiliary output reads their result, the main one also ``wide``."""
     deep = Chain(Input("deep", deep_width), relu_stack("hidden", hidden, leak=leak))
     heads = Beside(Dense("main", 1), Chain(Last(hidden[-1]), Dense("auxiliary", 1)))

@@ -3,30 +3,29 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterator
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadlens.runtime import map_batches
 
-BLOCK_LENGTH = 1 << 20
+BLOCK_LENGTH = 1 << 17
 FAN_IN = 32
-MAX_COLLECTED_BYTES = 192 << 20
+MAX_COLLECTED_BYTES = 32 << 20
 
 _PARTS = "source int, name string, block int, dtype string, data binary"
 
-PartitionVectors = Callable[[int, Iterator[pa.RecordBatch]], dict[str, np.ndarray]]
+Sums = dict[str, np.ndarray]
+PartitionSums = Callable[[int, Iterator[pa.RecordBatch]], Sums]
 
 
-def sum_over_partitions(
-    frame: DataFrame, partitions: int, compute: PartitionVectors, result_bytes: int
-) -> dict[str, np.ndarray]:
+def sum_over_partitions(frame: DataFrame, partitions: int, compute: PartitionSums, result_bytes: int) -> Sums:
     """Add up, by name, the vectors that ``compute`` makes from each partition's number and batches.
 
     Vectors travel in blocks, and a task adds at most ``FAN_IN`` copies of one block, always in the same order.
@@ -44,11 +43,10 @@ def sum_over_partitions(
         neighbours = parts.withColumn("target", F.floor(F.col("source") / FAN_IN)).groupBy("target", "name", "block")
         parts, partitions = neighbours.applyInArrow(_add_neighbours, _PARTS), math.ceil(partitions / FAN_IN)
 
-    blocks = {}
-    collected = parts.toArrow().sort_by([("name", "ascending"), ("block", "ascending")]).to_pylist()
-    for (name, _), copies in groupby(collected, itemgetter("name", "block")):
-        blocks.setdefault(name, []).append(_total(list(copies)))
-    return {name: np.concatenate(vectors) for name, vectors in blocks.items()}
+    blocks = defaultdict(list)
+    for (name, _), total in _block_totals(parts.toArrow()).items():
+        blocks[name].append(total)
+    return {name: np.concatenate(totals) for name, totals in blocks.items()}
 
 
 def _part(source: int, name: str, block: int, vector: np.ndarray) -> pa.RecordBatch:
@@ -56,9 +54,15 @@ def _part(source: int, name: str, block: int, vector: np.ndarray) -> pa.RecordBa
     return pa.record_batch(columns, ["source", "name", "block", "dtype", "data"])
 
 
-def _total(copies: list[dict]) -> np.ndarray:
-    return sum(np.frombuffer(copy["data"], copy["dtype"]) for copy in sorted(copies, key=itemgetter("source")))
+def _block_totals(parts: pa.Table) -> dict[tuple[str, int], np.ndarray]:
+    """The sum of the copies of each block, by rising name and block."""
+    totals = defaultdict(int)
+    for row in pc.sort_indices(parts, [(column, "ascending") for column in ("name", "block", "source")]).to_pylist():
+        name, block, dtype = (parts[column][row].as_py() for column in ("name", "block", "dtype"))
+        totals[name, block] += np.frombuffer(parts["data"][row].as_buffer(), dtype)
+    return totals
 
 
 def _add_neighbours(key: tuple[pa.Scalar, ...], copies: pa.Table) -> pa.Table:
-    return pa.table(_part(*(value.as_py() for value in key), _total(copies.to_pylist())))
+    (total,) = _block_totals(copies).values()
+    return pa.table(_part(*(value.as_py() for value in key), total))

@@ -44,6 +44,16 @@ def label_vector(labels: Sequence[str] = LABELS) -> Column:
     return F.transform(column_array(labels, "int"), binary_label)
 
 
+def label_columns(labels: Sequence[str] = LABELS) -> dict[str, Column]:
+    """The elements of the ``labels`` array under their own names."""
+    return {name: F.col("labels")[task] for task, name in enumerate(labels)}
+
+
+def with_label(users: DataFrame, target: str = LABELS[0]) -> DataFrame:
+    """Add ``label``, the 0 or 1 that a model of a single conversion step learns."""
+    return users.withColumn("label", binary_label(F.col(target)))
+
+
 def merge_families(frame: DataFrame, sequences: Sequence[str] = SEQUENCES, keep: Sequence[str] = ()) -> DataFrame:
     """One text per token family: its sequence columns joined by spaces, with null as empty text."""
     texts = []

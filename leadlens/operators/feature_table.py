@@ -26,10 +26,14 @@ from leadlens.columns import (
     VISIT_WINDOWS,
     companion,
 )
-from leadlens.functions.arrays import column_array
+from leadlens.functions.arrays import column_array, quoted
 from leadlens.operators import outreach, visits
 from leadlens.operators.reshape import union_all
 
+# Features that have no value for a user without events. All other numerics are counts or sums.
+_STATISTIC_MARKS = ("days_since", "_rate_", "_prob_", "_avg_", "_sd_", "_cv_")
+_COUNTS = frozenset(name for name in LOG_NUMERICS if not any(mark in name for mark in _STATISTIC_MARKS))
+
 
 @dataclass(frozen=True)
 class _Block:
@@ -101,8 +105,16 @@ def _widen(blocks: Sequence[_Block], columns: Sequence[str]) -> DataFrame:
     return users.selectExpr("uid", *(sources[name] for name in columns))
 
 
-def _is_count(name: str) -> bool:
-    return not any(mark in name for mark in ("days_since", "_rate_", "_prob_", "_avg_", "_sd_", "_cv_"))
+def _with_zero_counts(wide: DataFrame) -> DataFrame:
+    columns = (f"zeroifnull({name}) AS {name}" if name in _COUNTS else quoted(name) for name in wide.columns)
+    return wide.selectExpr(*columns)
+
+
+def _log_features(log: DataFrame, host_visits: DataFrame, as_of: date, sequences: bool) -> DataFrame:
+    blocks = [*_outreach_blocks(log, as_of), _visit_block(host_visits, as_of)]
+    if sequences:
+        blocks += _sequence_blocks(log, host_visits, as_of)
+    return _widen(blocks, LOG_NUMERICS + LOG_SEQUENCES if sequences else LOG_NUMERICS)
 
 
 def user_feature_table(log: DataFrame, host_visits: DataFrame, as_of: date, sequences: bool = True) -> DataFrame:
@@ -110,11 +122,15 @@ def user_feature_table(log: DataFrame, host_visits: DataFrame, as_of: date, sequ
 
     Counts and sums that a user lacks are 0; their other missing features are null.
     """
-    blocks = [*_outreach_blocks(log, as_of), _visit_block(host_visits, as_of)]
-    if sequences:
-        blocks += _sequence_blocks(log, host_visits, as_of)
-    wide = _widen(blocks, LOG_NUMERICS + LOG_SEQUENCES if sequences else LOG_NUMERICS)
-    return wide.selectExpr(*(f"zeroifnull({name}) AS {name}" if name in _COUNTS else name for name in wide.columns))
+    return _with_zero_counts(_log_features(log, host_visits, as_of, sequences))
 
 
-_COUNTS = frozenset(filter(_is_count, LOG_NUMERICS))
+def with_log_features(
+    users: DataFrame, log: DataFrame, host_visits: DataFrame, as_of: date, sequences: bool = True
+) -> DataFrame:
+    """Give every user, also an inactive one, the columns of :func:`user_feature_table` in place of earlier ones.
+
+    Both sides have one row per ``uid``, so the join has no hot key.
+    """
+    features = _log_features(log, host_visits, as_of, sequences)
+    return _with_zero_counts(users.drop(*features.columns[1:]).join(features, "uid", "left"))

@@ -91,6 +91,13 @@ def tag_sites(answered: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     return answered.select("content", result.alias("result"), origin.alias("origin"), category.alias("category"))
 
 
+def with_category(domains: DataFrame, replies: DataFrame, taxonomy: Taxonomy) -> DataFrame:
+    """Add ``category``, the terms in the site's current reply, to every row. It is empty without a reply."""
+    category = canonical_tags(taxonomy.matches(F.col("result")))
+    classes = LookupTable(current_replies(replies).select("content", category.alias("category")), ["content"])
+    return classes.attach(with_content(domains)).fillna("", "category").drop("content")
+
+
 def interest_profiles(
     visits: DataFrame, replies: DataFrame, taxonomy: Taxonomy, as_of: date, days: int = RECENT_DAYS
 ) -> DataFrame:
@@ -116,8 +123,8 @@ def unanswered_domains(visits: DataFrame, replies: DataFrame, domains: DataFrame
 
     All three inputs are reduced to one row per domain before they are joined.
     """
-    events = visits.where(F.col("host") != "").select("visit_id", "uid", main_domain(F.col("host")).alias("main_domain"))
-    per_user = events.distinct().groupBy("main_domain", "uid").count()
+    events = visits.where(F.col("host") != "").withColumn("main_domain", main_domain(F.col("host")))
+    per_user = events.select("visit_id", "uid", "main_domain").distinct().groupBy("main_domain", "uid").count()
     traffic = per_user.groupBy("main_domain").agg(F.sum("count").alias("visits"), F.count("uid").alias("users"))
     answered = drop_missing(replies, ["result"]).select(content_domain(F.col("content")).alias("main_domain"))
     names = (

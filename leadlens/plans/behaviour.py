@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from leadlens.columns import LOG_NUMERICS
 from leadlens.operators import outreach, visits
-from leadlens.operators.feature_table import user_feature_table
+from leadlens.operators.cleaning import select_features
+from leadlens.operators.feature_table import user_feature_table, with_log_features
 from leadlens.operators.reshape import melt
 from leadlens.operators.snapshots import OutreachFeatureStore
 from leadlens.runtime import new_run_folder
-from leadlens.sources.tables import read_table, replace_partitions, write_table
+from leadlens.sources.tables import read_table, replace_partitions, table_path, write_table
 
 # The training labels record what users did after this day, so features may look no further.
 LABEL_CUTOFF = date(2025, 6, 30)
@@ -87,6 +88,19 @@ def build_user_feature_table(
     return cells.where(informative).select("uid", F.col("column_name").alias("feature"), "value")
 
 
+def assemble_training_set(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = LABEL_CUTOFF
+) -> DataFrame:
+    """Line up each training user's profile and labels with numerics and sequences freshly built from the logs.
+
+    The result is written as ``user_features``, so ``output_dir`` can be the ``data_dir`` of any training job.
+    """
+    users = read_table(spark, data_dir, "user_features")
+    logs = read_table(spark, data_dir, "outreach_log"), read_table(spark, data_dir, "host_visits")
+    assembled = select_features(with_log_features(users, *logs, as_of), users.columns)
+    return write_table(assembled, table_path(output_dir or new_run_folder(spark), "user_features"))
+
+
 def backfill_outreach_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, dates: Sequence[date] = MONTH_ENDS
 ) -> DataFrame:

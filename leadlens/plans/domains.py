@@ -94,6 +94,12 @@ def tag_stored_replies(spark: SparkSession, data_dir: str, taxonomy_file: str |
     )
 
 
+def attach_site_classes(spark: SparkSession, data_dir: str, taxonomy_file: str | None = None) -> DataFrame:
+    """Put the classes from the stored replies back on the list of sites, keeping every row of that list."""
+    taxonomy = load_taxonomy(spark, data_dir, taxonomy_file)
+    return sites.with_category(read_table(spark, data_dir, "web_domains"), _replies(spark, data_dir), taxonomy)
+
+
 def upsert_reply_store(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:

@@ -35,3 +35,8 @@ FROM (SELECT {_MAIN_DOMAIN} AS main_domain, count(DISTINCT visit_id) AS visits,
 LEFT JOIN (SELECT lower(main_domain) AS main_domain, last(site_name ORDER BY row_id) AS site_name
            FROM web_domains WHERE site_name IS NOT NULL GROUP BY 1) USING (main_domain)
 WHERE main_domain NOT IN (SELECT {_REPLY_DOMAIN} FROM domain_replies WHERE result IS NOT NULL)"""
+
+SITES_WITH_CLASSES = f"""
+SELECT row_id, main_domain, site_name,
+       coalesce(array_to_string(list_sort(list_distinct({TERMS_IN_RESULT})), '|'), '') AS category
+FROM web_domains LEFT JOIN {CURRENT_REPLIES} ON content = main_domain || '|' || site_name"""

@@ -5,23 +5,25 @@ from leadlens.plans.shared_sql import cells
 
 _TASKS = "unnest(['regged', 'ordered', 'paid']) AS task, unnest([regged, ordered, paid]) IS NOT DISTINCT FROM 1 AS y"
 
+# Each task also gets a case of nulls, so that it is reported even without usable predictions.
 _CASES = f"""
 cases AS (
     SELECT {_TASKS}, unnest([score_1, score_2, score_3]) AS p FROM user_features
     WHERE score_1 BETWEEN 0 AND 1 AND score_2 BETWEEN 0 AND 1 AND score_3 BETWEEN 0 AND 1
-      AND NOT isnan(list_sum([score_1, score_2, score_3]))),
+      AND NOT isnan(list_sum([score_1, score_2, score_3]))
+    UNION ALL SELECT unnest(['regged', 'ordered', 'paid']), NULL, NULL),
 pooled AS (FROM cases UNION ALL SELECT 'all', y, p FROM cases)"""
 
 LOG_LOSS_AND_ACCURACY = f"""
 WITH {_CASES}
-SELECT task, count(*) AS cases, avg(-ln(if(y, clipped, 1 - clipped))) AS log_loss,
+SELECT task, count(p) AS cases, avg(-ln(if(y, clipped, 1 - clipped))) FILTER (p IS NOT NULL) AS log_loss,
        avg(((p > 0.5) = y)::INT) AS accuracy
 FROM (SELECT *, least(greatest(p, 1e-7), 1 - 1e-7) AS clipped FROM pooled) GROUP BY task"""
 
 FOCAL_LOSS = f"""
 WITH {_CASES},
 losses AS (
-    SELECT task, count(*) AS users, avg(0.5 * pow(1 - q, 3) * -ln(least(greatest(q, 1e-7), 1 - 1e-7))) AS focal_loss
+    SELECT task, count(q) AS users, avg(0.5 * pow(1 - q, 3) * -ln(least(greatest(q, 1e-7), 1 - 1e-7))) AS focal_loss
     FROM (SELECT task, if(y, p, 1 - p) AS q FROM cases) GROUP BY task)
 FROM losses UNION ALL SELECT 'all', max(users), sum(focal_loss) FROM losses"""
 
@@ -40,8 +42,9 @@ GROUP BY ALL"""
 
 PARTNER_SCORE_AUC = f"""
 WITH cases AS (
-    SELECT column_name AS score_name, value, {_TASKS}
-    FROM {cells("user_features", "regged, ordered, paid", PARTNER_SCORES, "DOUBLE")} WHERE isfinite(value)),
+    SELECT score_name, value, task, if(isfinite(value), y, NULL) AS y
+    FROM (SELECT column_name AS score_name, value, {_TASKS}
+          FROM {cells("user_features", "regged, ordered, paid", PARTNER_SCORES, "DOUBLE")})),
 compared AS (
     SELECT *, sum((NOT y)::INT) OVER (PARTITION BY score_name, task ORDER BY value)
               - sum((NOT y)::INT) OVER (PARTITION BY score_name, task, value) / 2 AS beaten

@@ -2,59 +2,31 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlens.columns import CATEGORICALS, LABELS, PACKED_FAMILIES, PACKED_SEQUENCE_LENGTHS
 from leadlens.functions.arrays import padded, spaced
 from leadlens.functions.numbers import decimal_value, parse_labels, printed_pieces
 from leadlens.operators.categories import hashed_crosses
+from leadlens.operators.cleaning import label_columns
+from leadlens.operators.deep_dataset import DeepDataset
 from leadlens.operators.embeddings import category_vectors, pooled_vectors
 from leadlens.operators.interactions import cross_features, factorization_terms
-from leadlens.operators.network_inputs import NetworkEncoder, packed_numerics
-from leadlens.operators.sampling import stratified_split
+from leadlens.operators.network_inputs import packed_numerics
+from leadlens.operators.sampling import TEST, TRAIN
 from leadlens.operators.tokens import TokenIndex, family_sizes, frequent_pieces, piece_counts
-from leadlens.runtime import concurrently, new_run_folder, spread
-from leadlens.sources.tables import read_table, write_table
-
-
-def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "packed_samples")
-
-
-def _spread_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(_samples(spark, data_dir), "sample_id")
-
-
-def label_columns() -> dict[str, Column]:
-    """The elements of the ``labels`` array under their own names."""
-    return {name: F.col("labels")[task] for task, name in enumerate(LABELS)}
-
-
-def write_deep_dataset(spark: SparkSession, data_dir: str, output_dir: str) -> tuple[DataFrame, NetworkEncoder]:
-    """Write the encoded samples by split, their encoder, and the samples with a malformed label."""
-    samples = _samples(spark, data_dir)
-    labels = parse_labels(F.col("label"))
-    accepted = samples.withColumn("labels", labels).dropna(subset="labels")
-    steps = [
-        partial(NetworkEncoder.fit_packed, samples),
-        partial(stratified_split, accepted, "sample_id", ["label"]),
-        partial(write_table, samples.where(labels.isNull()), f"{output_dir}/quarantine/malformed_labels"),
-    ]
-    encoder, divided, _ = concurrently(spark, steps)
-    encoder.save(spark, f"{output_dir}/encoder")
-    encoded = encoder.transform(spread(divided, "sample_id"), ["sample_id", "split", "labels"])
-    return write_table(encoded, f"{output_dir}/encoded_samples", ["split"]), encoder
+from leadlens.runtime import new_run_folder, spread
+from leadlens.sources.tables import read_table
 
 
 def prepare_deep_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the encoded training set, split 80/20 by label combination, and summarize each written sample."""
-    encoded, _ = write_deep_dataset(spark, data_dir, output_dir or new_run_folder(spark))
+    """Write the encoded training set by split, then read both splits back and summarize each sample."""
+    dataset = DeepDataset.write(_samples(spark, data_dir), output_dir or new_run_folder(spark))
+    written = dataset.split(TRAIN).unionByName(dataset.split(TEST))
     squares = F.aggregate("numerics", F.lit(0.0), lambda total, value: total + value * value)
-    return encoded.withColumns(label_columns()).select(
+    return written.withColumns(label_columns()).select(
         "sample_id",
         "split",
         *LABELS,
@@ -63,6 +35,12 @@ def prepare_deep_dataset(spark: SparkSession, data_dir: str, output_dir: str | N
     )
 
 
+def parse_label_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore each sample's three labels from their printed form. They are null where that is malformed."""
+    parsed = _samples(spark, data_dir).withColumn("labels", parse_labels(F.col("label")))
+    return parsed.withColumns(label_columns()).select("sample_id", *LABELS, F.isnotnull("labels").alias("parsed"))
+
+
 def parse_numeric_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the printed vectors, padded to the widest. ``parsed`` tells a real 0 from a bad or missing piece."""
     pieces = printed_pieces(F.col("numerical_features"))
@@ -119,3 +97,11 @@ def cross_network_features(spark: SparkSession, data_dir: str, kernels: np.ndarr
     """Pass every sample's numerics through cross layers whose weights are supplied."""
     crossed = _spread_samples(spark, data_dir).withColumn("crossed", cross_features(packed_numerics(), kernels, biases))
     return crossed.select("sample_id", F.posexplode("crossed").alias("pos", "value"))
+
+
+def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "packed_samples")
+
+
+def _spread_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(_samples(spark, data_dir), "sample_id")

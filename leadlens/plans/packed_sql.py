@@ -61,3 +61,8 @@ JOIN (SELECT sample_id, sqrt(sum(value * value)) AS numeric_norm FROM ({vector_c
 JOIN (SELECT sample_id, string_agg(id, ' ' ORDER BY column_no, position) AS token_ids FROM sample_ids GROUP BY ALL)
     USING (sample_id)
 WHERE regexp_full_match(label, '\[[01] [01] [01]\]')"""
+
+PARSED_LABELS = r"""
+SELECT sample_id, if(parsed, label[2], NULL)::INT AS regged, if(parsed, label[4], NULL)::INT AS ordered,
+       if(parsed, label[6], NULL)::INT AS paid, parsed
+FROM (SELECT *, coalesce(regexp_full_match(label, '\[[01] [01] [01]\]'), false) AS parsed FROM packed_samples)"""

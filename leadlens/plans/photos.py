@@ -4,12 +4,29 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leadlens.operators import pictures
 from leadlens.runtime import new_run_folder, spread
 from leadlens.sources.tables import read_table, write_table
 
 
+def crop_and_rescale_photos(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write every photo's central crop with values from 0 to 1, and report each crop's range and brightness.
+
+    Pictures that cannot be cropped go to ``quarantine`` with the reason.
+    """
+    output_dir = output_dir or new_run_folder(spark)
+    written = _write_crops(_cropped_photos(spark, data_dir, output_dir), output_dir)
+    total = F.aggregate("values", F.lit(0.0), lambda so_far, value: so_far + value)
+    return written.select(
+        "image_id",
+        F.array_min("values").alias("min_value"),
+        F.array_max("values").alias("max_value"),
+        (total / F.array_size("values")).alias("mean_value"),
+    )
+
+
 def image_feature_maps(
     spark: SparkSession,
     data_dir: str,
@@ -25,12 +42,9 @@ def image_feature_maps(
     ``quarantine`` with the reason.
     """
     output_dir = output_dir or new_run_folder(spark)
-    table = read_table(spark, data_dir, "pictures")
-    unusable = table.select("image_id", pictures.crop_obstacle().alias("reason")).dropna()
-    write_table(unusable, f"{output_dir}/quarantine/unusable_pictures")
-    crops = pictures.center_crop(spread(table, "image_id"))
+    crops = _cropped_photos(spark, data_dir, output_dir)
     if write_tensors:
-        write_table(pictures.rescale(crops, "image_id"), f"{output_dir}/crops")
+        _write_crops(crops, output_dir)
         write_table(pictures.feature_maps(crops, "image_id", filters, depth_pool), f"{output_dir}/feature_maps")
     return pictures.feature_map_summary(crops, "image_id", filters, depth_pool)
 
@@ -38,3 +52,14 @@ def image_feature_maps(
 def max_pool_pictures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Halve every complete picture's height and width, keeping the largest value of each 2 by 2 block."""
     return pictures.max_pool(spread(read_table(spark, data_dir, "pictures"), "image_id"), "image_id")
+
+
+def _cropped_photos(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    table = read_table(spark, data_dir, "pictures")
+    unusable = table.select("image_id", pictures.crop_obstacle().alias("reason")).dropna()
+    write_table(unusable, f"{output_dir}/quarantine/unusable_pictures")
+    return pictures.center_crop(spread(table, "image_id"))
+
+
+def _write_crops(crops: DataFrame, output_dir: str) -> DataFrame:
+    return write_table(pictures.rescale(crops, "image_id"), f"{output_dir}/crops")

@@ -14,3 +14,9 @@ SELECT doc_id,
            AS token_ids,
        count(word)::INT AS token_count, (count(word) - count(id))::INT AS unknown_count
 FROM documents LEFT JOIN words USING (doc_id) LEFT JOIN vocabulary USING (word) GROUP BY doc_id"""
+
+SENTENCE_PAIRS = """
+SELECT line_id, parts[1] AS source, parts[2] AS target,
+       if(len(parts) > 2, array_to_string(parts[3:], chr(9)), NULL) AS notes
+FROM (SELECT line_id, string_split(raw_line, chr(9)) AS parts FROM sentence_lines)
+WHERE len(parts) > 1"""

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import io
 import json
 import uuid
+from collections.abc import Mapping
 from typing import Any
 
+import numpy as np
 from pyspark.sql import SparkSession
 
 
@@ -76,3 +79,15 @@ def write_json(spark: SparkSession, path: str, value: Any) -> None:
 
 def read_json(spark: SparkSession, path: str) -> Any:
     return json.loads(read_bytes(spark, path))
+
+
+def write_arrays(spark: SparkSession, path: str, arrays: Mapping[str, np.ndarray | str]) -> None:
+    """Write named arrays as a NumPy ``.npz`` archive, which unlike a pickle is safe to load."""
+    archive = io.BytesIO()
+    np.savez(archive, **arrays)
+    write_bytes(spark, path, archive.getvalue())
+
+
+def read_arrays(spark: SparkSession, path: str) -> dict[str, np.ndarray]:
+    with np.load(io.BytesIO(read_bytes(spark, path)), allow_pickle=False) as archive:
+        return dict(archive)

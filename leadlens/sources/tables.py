@@ -54,11 +54,6 @@ def _read_like(frame: DataFrame, path: str) -> DataFrame:
     return written if written.columns == frame.columns else written.selectExpr(*map(quoted, frame.columns))
 
 
-def read_split(spark: SparkSession, path: str, split: str) -> DataFrame:
-    """One split of a table that was written by split; the files of the others are not opened."""
-    return spark.read.parquet(path).where(F.col("split") == split)
-
-
 def arrival_batches(frame: DataFrame, arrival_id: str, count: int) -> Iterator[DataFrame]:
     """Cut a whole table into ``count`` consecutive ranges of the id that numbers its rows on arrival."""
     first, last = frame.agg(F.min(arrival_id), F.max(arrival_id)).first()

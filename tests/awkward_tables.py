@@ -62,3 +62,12 @@ def write_awkward_tables(source_dir: str, folder: Path, share: float = 0.1, seed
         pq.write_table(pa.Table.from_pylist(rows, table.schema), folder / f"{name}.parquet")
     pq.write_table(pq.read_table(f"{source_dir}/taxonomy_terms.parquet"), folder / "taxonomy_terms.parquet")
     return str(folder)
+
+
+def write_bare_tables(source_dir: str, folder: Path, rows: int) -> str:
+    """Write the first rows of every table with null wherever it may stand, and return their folder."""
+    for name, required in {**REQUIRED_COLUMNS, "taxonomy_terms": ("feature",)}.items():
+        table = pq.read_table(f"{source_dir}/{name}.parquet").slice(0, rows)
+        kept = table.select([table.column_names[0], *required]).to_pylist()
+        pq.write_table(pa.Table.from_pylist(kept, table.schema), folder / f"{name}.parquet")
+    return str(folder)

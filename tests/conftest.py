@@ -1,7 +1,7 @@
 import pytest
 
 from leadlens.runtime import BROADCAST_LIMIT_SETTING
-from tests.awkward_tables import write_awkward_tables
+from tests.awkward_tables import write_awkward_tables, write_bare_tables
 from tests.support import data_folder, local_session
 
 
@@ -25,6 +25,11 @@ def awkward_dir(tiny_dir, tmp_path_factory):
     return write_awkward_tables(tiny_dir, tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def bare_dir(tiny_dir, tmp_path_factory):
+    return write_bare_tables(tiny_dir, tmp_path_factory.mktemp("bare"), rows=12)
+
+
 @pytest.fixture
 def setting(spark):
     """Change session settings for one test."""

@@ -10,6 +10,7 @@ from leadlens.operators.feature_table import user_feature_table
 from leadlens.operators.snapshots import OutreachFeatureStore
 from leadlens.plans import behaviour
 from leadlens.sources import schemas
+from leadlens.sources.store import Store
 from tests.support import frame, physical_plan, records, tuples
 
 AS_OF = date(2025, 6, 30)
@@ -101,6 +102,41 @@ def test_daily_refresh_reads_only_new_arrivals(spark, tmp_path):
     assert restarted.as_of() == AS_OF and tuples(restarted.read()) == tuples(at_once)
 
 
+def test_a_refresh_that_stops_at_the_turn_of_a_month_continues(spark, tmp_path, monkeypatch):
+    events = [event(1, 179), event(2, 300), event(3, 178), event(4, -1, "call"), event(5, 400, "pick", received=-2)]
+    log, last_day = frame(spark, schemas.OUTREACH_LOG, events), date(2025, 7, 2)
+    store = OutreachFeatureStore(spark, str(tmp_path))
+    store.catch_up(log, AS_OF)
+    replace = Store.replace
+
+    def stop_before_the_features(target, contents, position):
+        if "features" in contents and position > AS_OF.toordinal():
+            raise InterruptedError
+        replace(target, contents, position)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Store, "replace", stop_before_the_features)
+        store.catch_up(log, last_day)
+    restarted = OutreachFeatureStore(spark, str(tmp_path))
+    assert restarted.as_of() == AS_OF
+    restarted.catch_up(log, last_day)
+    assert tuples(restarted.read()) == tuples(outreach.counts_and_recency(log, last_day))
+
+
+def test_the_assembled_set_keeps_profiles_and_renews_behaviour(spark, tmp_path):
+    stale = {"send_loan_30": 9.0, "days_since_send_loan_date": 9.0, "host_0009": "stale", "new_age": 40.0, "paid": 1}
+    tables = {
+        "user_features": frame(spark, schemas.USER_FEATURES, [{"uid": uid, **stale} for uid in ("quiet", "u")]),
+        "outreach_log": frame(spark, schemas.OUTREACH_LOG, [event(1, 3), event(1, 3), event(2, 0, uid="stranger")]),
+        "host_visits": frame(spark, schemas.HOST_VISITS, [visit(1, 2), visit(2, -1, "later.test")]),
+    }
+    for name, table in tables.items():
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    assembled = behaviour.assemble_training_set(spark, str(tmp_path))
+    assert assembled.schema == schemas.USER_FEATURES
+    assert tuples(assembled, "uid", *stale) == [("quiet", 0, None, None, 40, 1), ("u", 1, 3, "a.test", 40, 1)]
+
+
 def test_active_user_estimates_are_close(spark, data_dir):
     exact = defaultdict(set)
     for row in records(data_dir, "host_visits"):

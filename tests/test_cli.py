@@ -18,7 +18,8 @@ def test_help_lists_batch_model_and_streaming_jobs(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])
     listed = capsys.readouterr().out
-    for job in ("train_tree_model", "score_with_tree_model", "classify_domains", "image_feature_maps", "stream_score_users"):
+    batch_jobs = ("train_tree_model", "score_with_tree_model", "classify_domains", "image_feature_maps")
+    for job in (*batch_jobs, "stream_score_users"):
         assert job in listed
 
 

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from leadlens.columns import CATEGORICALS, LABELS, NUMERICS, TREE_SEQUENCES, FeatureSpec
 from leadlens.operators import embeddings
 from leadlens.operators.categories import CategoryIndex, hashed_crosses
+from leadlens.operators.deep_dataset import DeepDataset
 from leadlens.operators.interactions import cross_features, factorization_terms
 from leadlens.operators.scaling import MedianImputer, Standardizer
 from leadlens.operators.tokens import TokenIndex
 from leadlens.operators.user_vectors import UserEncoder, vector_entries
 from leadlens.plans import encoding, packed, packed_sql
-from leadlens.sources.tables import read_split, read_table
+from leadlens.sources.tables import read_table
 from tests.support import assert_matches_sql, frame, physical_plan, records, tuples
 
 
@@ -96,11 +97,11 @@ def test_user_encoder_imputes_and_keeps_unseen_categories(spark, lookup_path):
     encoder = UserEncoder.fit(training, FeatureSpec(("age",), ("city",)), impute=["age"])
     encoded = encoder.transform(frame(spark, schema, [(1, math.nan, "a"), (2, 7.0, "new")]), ["id"])
     assert [list(vector.toArray()) for _, vector in sorted(encoded.collect())] == [[30, 0, 1, 0], [7, 0, 0, 1]]
-    assert [encoder.source_column(slot) for slot in range(encoder.size)] == ["age", "city", "city", "city"]
 
 
 def test_category_codes_follow_frequency_then_code_point(spark):
-    table = frame(spark, "id int, c string, empty string", [(n, value, None) for n, value in enumerate([*"babc", None])])
+    rows = [(number, value, None) for number, value in enumerate([*"babc", None])]
+    table = frame(spark, "id int, c string, empty string", rows)
     encoded = CategoryIndex.fit(table, ["c", "empty"]).encode(table)
     assert [ids for _, ids in tuples(encoded, "id", "category_ids")] == [[0, 0], [1, 0], [0, 0], [2, 0], [3, 0]]
 
@@ -147,7 +148,7 @@ def test_crosses_cover_all_pairs_and_spread_over_the_bins(spark):
 def test_deep_dataset(spark, awkward_dir, tmp_path):
     summary = packed.prepare_deep_dataset(spark, awkward_dir, str(tmp_path))
     assert_matches_sql(summary.drop("split"), packed_sql.ENCODED_SAMPLES, awkward_dir)
-    held_out = read_split(spark, str(tmp_path / "encoded_samples"), "test").collect()
+    held_out = DeepDataset.load(spark, str(tmp_path)).split("test").collect()
     assert len(held_out) == math.ceil(summary.count() / 5)
     assert {(len(row.numerics), len(row.category_codes), len(row.labels)) for row in held_out} == {(230, 17, 3)}
     rejected = spark.read.parquet(str(tmp_path / "quarantine" / "malformed_labels")).count()

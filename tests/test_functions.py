@@ -56,7 +56,8 @@ def test_feature_spec_refuses_missing_and_mistyped_columns(spark):
 def test_arrays_survive_awkward_names_and_values(spark):
     table = frame(spark, "a int, b int", [(1, None)]).toDF("a.b", "c`d")
     texts = ["it's", '"', "\\", "保险", None]
-    assert tuple(table.select(column_array(table.columns, "string"), literal_array(texts)).first()) == (["1", None], texts)
+    arrays = table.select(column_array(table.columns, "string"), literal_array(texts))
+    assert tuple(arrays.first()) == (["1", None], texts)
 
 
 def test_sequence_tokens(check):
@@ -64,7 +65,13 @@ def test_sequence_tokens(check):
 
 
 def test_hashing_tokens(check):
-    cases = [(" A  b\tc \n", ["", "a", "", "b", "c"]), ("", [""]), (None, [""]), (" \t\x0b", []), ("a\xa0b", ["a\xa0b"])]
+    cases = [
+        (" A  b\tc \n", ["", "a", "", "b", "c"]),
+        ("", [""]),
+        (None, [""]),
+        (" \t\x0b", []),
+        ("a\xa0b", ["a\xa0b"]),
+    ]
     check(text.hashing_tokens, "string", cases)
 
 

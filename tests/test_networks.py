@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 
 from leadlens.models import small_networks, summation, training
 from leadlens.models.conversion import PROBABILITIES, STANDARD_SCHEDULE, ConversionNetwork
-from leadlens.models.training import Schedule, fit_network
-from leadlens.plans import networks, texts
+from leadlens.models.network import TrainedNetwork
+from leadlens.models.schedule import Schedule
+from leadlens.models.training import fit_network
+from leadlens.models.translator import translate, translator
+from leadlens.operators.corpus import END_MARKER, START_MARKER, Vocabulary
+from leadlens.plans import networks, small_models, texts
 from leadlens.sources.tables import read_table
 from tests.support import frame, pairwise_auc, physical_plan, tuples
 
@@ -32,7 +36,8 @@ def test_vectors_are_added_on_the_executors(spark, monkeypatch):
 
     def compute(partition, batches):
         rows = sum(batch.num_rows for batch in batches)
-        return {"rows": np.array([rows])} | ({"long": np.arange(length, dtype=np.float32)} if partition % 20 == 0 else {})
+        long = {"long": np.arange(length, dtype=np.float32)} if partition % 20 == 0 else {}
+        return {"rows": np.array([rows]), **long}
 
     sums = summation.sum_over_partitions(spark.range(100, numPartitions=41), 41, compute, 4 * length)
     assert sums["rows"] == [100] and (sums["long"] == 3 * np.arange(length)).all()
@@ -42,7 +47,8 @@ def test_the_rate_falls_and_training_stops_without_gains():
     history = []
     for improved in (True, False, True, False, False):
         assert not STANDARD_SCHEDULE.is_over(history)
-        history.append({"epoch": len(history) + 1, "learning_rate": STANDARD_SCHEDULE.next_rate(history), "improved": improved})
+        rate = STANDARD_SCHEDULE.next_rate(history)
+        history.append({"epoch": len(history) + 1, "learning_rate": rate, "improved": improved})
     assert STANDARD_SCHEDULE.is_over(history)
     assert [epoch["learning_rate"] for epoch in history] == [1e-4, 1e-4, 5e-5, 5e-5, 5e-5]
 
@@ -90,7 +96,7 @@ def test_saved_state_of_other_rows_is_not_used(planted, tmp_path):
 
 
 def test_the_best_weights_can_be_kept(planted):
-    contrary = planted.withColumn("label", F.when(F.col("split") == "train", F.col("label")).otherwise(1 - F.col("label")))
+    contrary = planted.withColumn("label", F.expr("if(split = 'train', label, 1 - label)"))
     model = fit_network(contrary, "id", SMALL_NETWORK, replace(QUICK, patience=1, restore_best=True))
     first_epoch = fit_network(contrary, "id", SMALL_NETWORK, replace(QUICK, epochs=1))
     assert [epoch["improved"] for epoch in model.history] == [True, False]
@@ -117,6 +123,18 @@ def test_a_saved_packed_model_scores_raw_samples_alike(spark, tiny_dir, tmp_path
     assert {"train_loss", "train_accuracy", "train_auc", "test_auc"} <= set(history.columns) and history.count() == 3
 
 
+def test_a_prepared_set_trains_the_same_model_later(spark, tiny_dir, tmp_path):
+    at_once = networks.train_factorization_machine(spark, tiny_dir, f"{tmp_path}/first", BRIEF)
+    later = networks.train_on_deep_dataset(spark, f"{tmp_path}/first", "factorization_machine", str(tmp_path), BRIEF)
+    assert tuples(later) == tuples(at_once)
+
+    samples, model_dir = f"{tiny_dir}/packed_samples.parquet", f"{tmp_path}/models/factorization_machine"
+    scores = networks.score_with_network(spark, samples, model_dir, str(tmp_path), keep=["sample_id"])
+    chances = np.array(tuples(scores, *PROBABILITIES.values()))
+    # One score feeds all three outputs, so their logits lie on a line.
+    np.testing.assert_allclose(np.corrcoef(np.log(chances / (1 - chances)).T), 1, atol=1e-6)
+
+
 def test_history_shows_falling_training_loss(spark, data_dir):
     history = sorted(networks.train_with_early_stopping(spark, data_dir, schedule=BRIEF).collect())
     assert [row.epoch for row in history] == [1, 2, 3] and history[0].improved
@@ -144,7 +162,7 @@ def test_a_saved_sequence_model_ignores_case_and_cut_tokens(spark, awkward_dir,
 
 
 def test_both_tile_classifiers_beat_chance_on_held_out_tiles(spark, data_dir):
-    tiles = networks.train_tile_classifier(spark, data_dir).toPandas()
+    tiles = small_models.train_tile_classifier(spark, data_dir).toPandas()
     held_out = tiles[tiles.split == "valid"]
     accuracies = (held_out.predicted == held_out.label).groupby(held_out.variant).mean()
     assert list(accuracies.index) == ["batch_norm", "plain"] and (accuracies > 0.3).all()
@@ -152,7 +170,7 @@ def test_both_tile_classifiers_beat_chance_on_held_out_tiles(spark, data_dir):
 
 
 def test_dual_head_ranks_held_out_users(spark, data_dir):
-    users = networks.train_dual_head(spark, data_dir).toPandas()
+    users = small_models.train_dual_head(spark, data_dir).toPandas()
     held_out = users[users.split == "valid"]
     assert len(held_out) == math.ceil(len(users) / 5)
     assert pairwise_auc(held_out.label, held_out.main_output) > 0.55
@@ -162,9 +180,24 @@ def test_the_translator_learns_a_word_for_word_language(spark, tmp_path):
     chance, meanings = random.Random(0), dict(zip("abcde", "甲乙丙丁戊"))
     sentences = [chance.choices(list(meanings), k=chance.randint(1, 3)) for _ in range(1000)]
     lines = [" ".join(words) + "\t" + "".join(map(meanings.get, words)) for words in sentences]
-    frame(spark, "line_id bigint, raw_line string", enumerate(lines)).write.parquet(f"{tmp_path}/sentence_lines.parquet")
+    corpus = frame(spark, "line_id bigint, raw_line string", enumerate(lines))
+    corpus.write.parquet(f"{tmp_path}/sentence_lines.parquet")
     frame(spark, "word string, freq bigint", [("甲", 1)]).write.parquet(f"{tmp_path}/lexicon.parquet")
     schedule = Schedule(rate=0.02, batch_size=16, epochs=5)
     results = texts.train_and_run_translator(spark, str(tmp_path), schedule=schedule, units=48).collect()
     assert len(results) == 100 and np.mean([row.is_exact for row in results]) > 0.8
     assert all(row.expected.split() == [meanings[word] for word in row.source.split()] for row in results)
+
+
+def test_sampled_words_follow_their_probabilities_repeatably(spark):
+    target = Vocabulary((START_MARKER, END_MARKER, "rare", "common"))
+    network = translator(3, target.size, vector_width=2, units=2)
+    weights = network.initial_weights()
+    weights["words.kernel"][:], weights["words.bias"][:] = 0, np.log([1e-9, 1e-9, 1e-9, 0.2, 0.2, 0.6])
+    sentences = spark.range(500).withColumn("encoder_ids", F.lit([2, 0]))
+    first, again = (
+        tuples(translate(rows, "id", TrainedNetwork(network, weights, []), target, sample_seed=1), "id", "translation")
+        for rows in (sentences, sentences.repartition(3))
+    )
+    words = [word for _, translation in first for word in translation.split()]
+    assert first == again and words.count("common") / len(words) == pytest.approx(0.75, abs=0.04)

@@ -36,7 +36,10 @@ def test_feature_maps_equal_a_plain_convolution(spark, tmp_path, depth_pool):
 
     crop = photo[1:71, 2:122] / 255
     maps = shifted_sums(crop, filters).reshape(70, 120, -1, depth_pool).max(axis=-1)
-    expected = [(1, n, one.min(), one.max(), np.abs(one).mean(), one[0, 0]) for n, one in enumerate(np.moveaxis(maps, -1, 0))]
+    expected = [
+        (1, number, one.min(), one.max(), np.abs(one).mean(), one[0, 0])
+        for number, one in enumerate(np.moveaxis(maps, -1, 0))
+    ]
     np.testing.assert_allclose(tuples(summary), expected)
     for name, tensor in (("crops", crop), ("feature_maps", maps)):
         (written,) = spark.read.parquet(f"{tmp_path}/{name}").collect()
@@ -49,13 +52,26 @@ def test_feature_maps_equal_a_plain_convolution(spark, tmp_path, depth_pool):
     ]
 
 
+def test_crops_of_the_whole_table(spark, data_dir):
+    expected = []
+    for row in records(data_dir, "pictures"):
+        height, width, channels = shape = row["height"], row["width"], row["channels"]
+        if channels == 3 and height >= 70 and width >= 120 and len(row["pixels"] or b"") == np.prod(shape):
+            photo = np.frombuffer(row["pixels"], np.uint8).reshape(shape)
+            crop = photo[(height - 70) // 2 :, (width - 120) // 2 :][:70, :120] / 255
+            expected.append((row["image_id"], crop.min(), crop.max(), crop.mean()))
+    assert expected
+    np.testing.assert_allclose(tuples(photos.crop_and_rescale_photos(spark, data_dir)), sorted(expected))
+
+
 def test_depth_pooling_needs_whole_groups(spark):
     with pytest.raises(ValueError, match="groups of 2"):
         pictures.feature_maps(frame(spark, SCHEMA, []), "image_id", np.ones((3, 1, 1, 1)), depth_pool=2)
 
 
 def test_max_pooling_keeps_partial_blocks(spark):
-    rows = [(1, 3, 3, 1, bytes([1, 2, 3, 200, 5, 6, 7, 8, 9])), (2, -1, -1, 1, b"x"), (3, 0, 0, 0, b""), (4, 1, 1, 1, None)]
+    incomplete = [(2, -1, -1, 1, b"x"), (3, 0, 0, 0, b""), (4, 1, 1, 1, None)]
+    rows = [(1, 3, 3, 1, bytes([1, 2, 3, 200, 5, 6, 7, 8, 9])), *incomplete]
     assert tuples(pictures.max_pool(frame(spark, SCHEMA, rows), "image_id")) == [(1, 2, 2, 1, bytes([200, 6, 8, 9]))]
 
 
@@ -64,7 +80,8 @@ def test_max_pooling_of_the_whole_table(spark, data_dir):
     for row in records(data_dir, "pictures"):
         height, width, channels = shape = row["height"], row["width"], row["channels"]
         if len(row["pixels"] or b"") == np.prod(shape):
-            even = np.pad(np.frombuffer(row["pixels"], np.uint8).reshape(shape), ((0, height % 2), (0, width % 2), (0, 0)))
+            pixels = np.frombuffer(row["pixels"], np.uint8).reshape(shape)
+            even = np.pad(pixels, ((0, height % 2), (0, width % 2), (0, 0)))
             pooled = even.reshape(len(even) // 2, 2, -1, 2, channels).max(axis=(1, 3))
             expected.append((row["image_id"], *pooled.shape, pooled.tobytes()))
     assert tuples(photos.max_pool_pictures(spark, data_dir)) == sorted(expected)

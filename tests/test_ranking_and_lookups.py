@@ -17,7 +17,8 @@ def test_running_totals_cross_range_borders(spark):
     for key in sorted({row[0] for row in rows}):
         group = [row for row in rows if row[0] == key]
         expected += [(*row, total) for row, total in zip(group, accumulate(row[2] for row in group))]
-    assert tuples(running_total(table, ["key"], ["place"], F.col("value"), "total"), "key", "place", "value", "total") == expected
+    totals = running_total(table, ["key"], ["place"], F.col("value"), "total")
+    assert tuples(totals, "key", "place", "value", "total") == expected
 
 
 def test_one_large_group_is_numbered_by_many_tasks(spark, setting):

@@ -52,6 +52,10 @@ def test_shuffle_split_has_an_exact_training_size(spark, rows, wanted):
     assert (splits.count("train"), len(splits)) == (min(rows, wanted), rows)
 
 
+def test_a_split_without_strata_needs_no_join(spark):
+    assert "Join" not in physical_plan(shuffle_split(spark.range(50), "id", 20))
+
+
 def test_folds_are_even_overall_and_per_label(spark):
     rows = stratified_folds(labelled(spark, {0: 31, 1: 10, 2: 1, 3: 2}), "id", ["label"], 3).toPandas()
     counts = rows.value_counts(["label", "fold"]).unstack(fill_value=0)

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from leadlens.sources import storage, xlsx
 from leadlens.sources.csv_files import UNPARSED, read_csv, write_csv
 from leadlens.sources.store import Store
-from leadlens.sources.tables import arrival_batches, from_records, read_split, replace_partitions, write_table
+from leadlens.sources.tables import arrival_batches, from_records, replace_partitions, write_table
 from leadlens.sources.text_files import read_lines, read_term_list
 from leadlens.sources.workbooks import read_workbooks, write_workbooks
 from tests.awkward_tables import TEXTS
@@ -58,7 +58,8 @@ def test_csv_with_another_header_is_refused(spark, tmp_path):
 
 
 def test_csv_writes_vectors_and_arrays_as_json(spark, tmp_path):
-    write_csv(spark.createDataFrame([(Vectors.sparse(9, [2], [0.5]), [1, 2])], ["vector", "ids"]), str(tmp_path / "csv"))
+    table = spark.createDataFrame([(Vectors.sparse(9, [2], [0.5]), [1, 2])], ["vector", "ids"])
+    write_csv(table, str(tmp_path / "csv"))
     row = read_csv(spark, str(tmp_path / "csv"), StructType.fromDDL("vector string, ids string")).first()
     assert '"indices":[2],"values":[0.5]' in row.vector and row.ids == "[1,2]"
 
@@ -157,7 +158,7 @@ def test_partitioned_outputs(spark, tmp_path):
     write_table(frame(spark, schema, [("train", 1), ("test", 2)]), path, ["split"])
     replaced = replace_partitions(frame(spark, schema, [("test", 3)]), path, "split", ["test"])
     assert tuples(replaced) == [("test", 3), ("train", 1)]
-    assert tuples(read_split(spark, path, "test"), "id") == [(3,)]
+    assert tuples(spark.read.parquet(f"{path}/split=test")) == [(3,)]
     assert tuples(replace_partitions(frame(spark, schema, []), path, "split", ["test"])) == [("train", 1)]
     assert tuples(write_table(frame(spark, schema, [("test", 4)]), path, ["split"])) == [("test", 4)]
 
@@ -190,6 +191,14 @@ def test_store_merges_compacts_and_skips_finished_batches(spark, totals):
     assert len({Path(file).parent for file in totals.read("totals").inputFiles()}) <= 2
 
 
+def test_small_batches_do_not_rewrite_a_merged_part(spark, totals):
+    batch, files = frame(spark, "key string, n bigint", [("a", 1)]), []
+    for _ in range(7):
+        totals.upsert({"totals": batch})
+        files.append(set(totals.read("totals").inputFiles()))
+    assert files[3] < files[6] and tuples(totals.read("totals")) == [("a", 7)]
+
+
 def test_a_stopped_merge_leaves_the_store_readable(spark, totals):
     batch = frame(spark, "key string, n bigint", [("a", 1)]).repartition(1)
     with pytest.raises(FileNotFoundError):

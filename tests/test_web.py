@@ -112,10 +112,12 @@ def test_classification_asks_only_about_unanswered_sites(spark, tmp_path):
         reply(3, "b|car loan", None, 1),
         reply(4, "d|blank", "", 1),
     ]
-    frame(spark, "row_id bigint, main_domain string, site_name string", sites).write.parquet(f"{tmp_path}/web_domains.parquet")
+    waiting = frame(spark, "row_id bigint, main_domain string, site_name string", sites)
+    waiting.write.parquet(f"{tmp_path}/web_domains.parquet")
     frame(spark, schemas.DOMAIN_REPLIES, replies).write.parquet(f"{tmp_path}/domain_replies.parquet")
     (tmp_path / "terms.txt").write_text("loan\ncar\n")
-    arguments = (spark, str(tmp_path), recording_client(tmp_path / "journal.txt"), f"{tmp_path}/out", f"{tmp_path}/terms.txt")
+    make_client = recording_client(tmp_path / "journal.txt")
+    arguments = (spark, str(tmp_path), make_client, f"{tmp_path}/out", f"{tmp_path}/terms.txt")
 
     tagged = domains.classify_domains(*arguments)
     assert tuples(tagged) == [
