@@ -20,6 +20,7 @@ from pyspark.sql.types import (
 )
 
 from leadlens.functions.arrays import quoted
+from leadlens.functions.matrices import to_matrix
 from leadlens.runtime import map_batches
 from leadlens.sources import storage, xlsx
 
@@ -67,7 +68,7 @@ def write_workbooks(frame: DataFrame, folder: str, max_rows: int = xlsx.SHEET_RO
         return pa.record_batch({"content": [content]})
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = chain.from_iterable(batch.column(0).to_pylist() for batch in batches)
+        rows = chain.from_iterable(to_matrix(batch.column(0)).tolist() for batch in batches)
         for first_row in rows:
             yield workbook(chain([first_row], islice(rows, max_rows - 1)))
 

@@ -8,15 +8,17 @@ import re
 import zipfile
 from collections.abc import Iterable, Iterator, Sequence
 from functools import cache
+from typing import BinaryIO
 from xml.etree import ElementTree
 
 SHEET_ROW_LIMIT = 1_048_576
+_CHUNK_BYTES = 1 << 14
 
 _SHEET_NAMESPACE = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _LINK_NAMESPACE = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 _PACKAGE_NAMESPACE = "http://schemas.openxmlformats.org/package/2006"
 _MEDIA_TYPE = "application/vnd.openxmlformats-officedocument.spreadsheetml"
-_ROW, _VALUE, _INLINE, _TEXT, _RUN = (f"{{{_SHEET_NAMESPACE}}}{tag}" for tag in ("row", "v", "is", "t", "r"))
+_ROWS, _VALUE, _INLINE, _TEXT, _RUN = (f"{{{_SHEET_NAMESPACE}}}{tag}" for tag in ("sheetData", "v", "is", "t", "r"))
 
 _MARKUP = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
 # Characters that XML cannot hold are written like _x001F_, and so is the start of any look-alike.
@@ -103,19 +105,23 @@ def _unescape(text: str) -> str:
 
 
 def _rich_text(item: ElementTree.Element) -> str:
-    runs = [item.findtext(_TEXT, ""), *(run.findtext(_TEXT, "") for run in item.findall(_RUN))]
-    return _unescape("".join(runs))
+    text = item.findtext(_TEXT, "")
+    for run in item.findall(_RUN):
+        text += run.findtext(_TEXT, "")
+    return _unescape(text)
 
 
 def _cell_text(cell: ElementTree.Element, shared_texts: Sequence[str]) -> str | None:
-    kind = cell.get("t")
+    """A cell's value as text. Blank cells and errors like ``#N/A`` have none."""
+    kind, value = cell.get("t"), cell.findtext(_VALUE)
     if kind == "inlineStr":
         item = cell.find(_INLINE)
         return None if item is None else _rich_text(item)
-    value = cell.findtext(_VALUE)
     if not value or kind == "e":
         return None
-    return shared_texts[int(value)] if kind == "s" else _unescape(value)
+    if kind == "s":
+        return shared_texts[int(value)]
+    return _unescape(value) if kind == "str" else value
 
 
 def _sheet_and_texts(package: zipfile.ZipFile, sheet: int) -> tuple[str, list[str]]:
@@ -129,19 +135,29 @@ def _sheet_and_texts(package: zipfile.ZipFile, sheet: int) -> tuple[str, list[st
     return parts[sheets[sheet].get(f"{{{_LINK_NAMESPACE}}}id")], shared_texts
 
 
+def _row_elements(sheet: BinaryIO) -> Iterator[ElementTree.Element]:
+    """The rows of a sheet's XML. They are taken off the growing tree, so it never holds more than one chunk."""
+    builder = ElementTree.TreeBuilder()
+    document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
+    while chunk := sheet.read(_CHUNK_BYTES):
+        parser.feed(chunk)
+        for rows in document.iterfind(f"*/{_ROWS}"):
+            yield from rows[:-1]
+            del rows[:-1]
+    parser.close()
+    yield from document.iterfind(f"*/{_ROWS}/*")
+
+
 def sheet_rows(workbook: bytes, sheet: int = 0) -> Iterator[dict[int, str]]:
     """Each row that holds a value, as the text of its non-blank cells by zero-based column."""
     with zipfile.ZipFile(io.BytesIO(workbook)) as package:
         part, shared_texts = _sheet_and_texts(package, sheet)
-        for _, element in ElementTree.iterparse(package.open(part)):
-            if element.tag != _ROW:
-                continue
+        for row in _row_elements(package.open(part)):
             cells, column = {}, -1
-            for cell in element:
+            for cell in row:
                 address = cell.get("r")
                 column = _column_index(address.rstrip("0123456789")) if address else column + 1
                 if (text := _cell_text(cell, shared_texts)) is not None:
                     cells[column] = text
-            element.clear()
             if cells:
                 yield cells
