@@ -6,6 +6,7 @@ import argparse
 import inspect
 import io
 import json
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadlens.models.boosting import TreeGrid, TreeSettings
 from leadlens.models.schedule import Schedule
+from leadlens.operators.corpus import Vocabulary
 from leadlens.operators.taxonomy import Taxonomy
 from leadlens.operators.tokens import TokenIndex
 from leadlens.plans import (
@@ -74,6 +76,7 @@ _OPTION_KINDS = {
     "ClientFactory": _OptionKind("MODULE:FUNCTION", lambda spark, text: pkgutil.resolve_name(text)),
     "Taxonomy": _OptionKind("FILE", lambda spark, text: Taxonomy.from_table(read_term_list(spark, text))),
     "TokenIndex": _OptionKind("FOLDER", TokenIndex.load),
+    "Vocabulary": _OptionKind("FILE.json", Vocabulary.load),
     "Feed": _OptionKind("FOLDER|JSON", _feed),
     "Schedule": _json_settings(Schedule),
     "TreeGrid": _json_settings(TreeGrid),
@@ -117,8 +120,11 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name, and show or write its result."""
     given = vars(_parser().parse_args(arguments))
     job = given["job"]
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("leadlens").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"leadlens {job.__name__}").getOrCreate()
     values = {
         parameter.name: kind.read(spark, given[parameter.name])

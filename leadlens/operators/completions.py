@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -15,6 +16,8 @@ from leadlens.runtime import map_batches, new_run_folder
 from leadlens.sources import storage
 from leadlens.sources.tables import from_records, write_table
 
+logger = logging.getLogger(__name__)
+
 # A client turns a prompt into a reply or raises. Several threads call it at once.
 Client = Callable[[str], str]
 ClientFactory = Callable[[], Client]
@@ -88,4 +91,5 @@ class RequestLog:
             for wave in range(waves):
                 outcomes = complete(queue.where(F.col("wave") == wave).repartition(tasks, "content"), make_client)
                 outcomes.withColumn("asked_at", F.current_timestamp()).write.mode("append").parquet(self.folder)
+                logger.info("stored wave %d of %d in %s", wave + 1, waves, self.folder)
         return self.outcomes()

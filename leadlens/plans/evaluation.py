@@ -1,42 +1,67 @@
-"""How well the scores bought from other firms predict registering, ordering and paying."""
+"""How well scores predict registering, ordering and paying.
+
+By default these jobs measure the scores bought from other firms. ``table`` and ``scores`` point them at any other
+table that holds the three labels, such as a model's written predictions.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlens.columns import LABELS, PARTNER_SCORES
-from leadlens.functions.numbers import binary_label
 from leadlens.operators import metrics
+from leadlens.operators.cleaning import with_label
 from leadlens.sources.tables import read_table
 
-# The first three scores are probabilities of the three conversion steps.
-TASK_SCORES = dict(zip(LABELS, PARTNER_SCORES))
+# The first three bought scores are probabilities of the three conversion steps.
+TASK_SCORES = PARTNER_SCORES[: len(LABELS)]
 
 
-def log_loss_and_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the three task scores by cross-entropy and accuracy, per task and pooled."""
-    return metrics.binary_metrics(read_table(spark, data_dir, "user_features"), TASK_SCORES)
+def log_loss_and_accuracy(
+    spark: SparkSession, data_dir: str, table: str = "user_features", scores: Sequence[str] = TASK_SCORES
+) -> DataFrame:
+    """Measure one probability per label by cross-entropy and accuracy, per task and pooled."""
+    return metrics.binary_metrics(read_table(spark, data_dir, table), _by_label(scores))
 
 
-def focal_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the three task scores by focal loss, which stresses the cases that they get wrong."""
-    return metrics.focal_losses(read_table(spark, data_dir, "user_features"), TASK_SCORES)
+def focal_loss(
+    spark: SparkSession, data_dir: str, table: str = "user_features", scores: Sequence[str] = TASK_SCORES
+) -> DataFrame:
+    """Measure one probability per label by focal loss, which stresses the cases that it gets wrong."""
+    return metrics.focal_losses(read_table(spark, data_dir, table), _by_label(scores))
 
 
-def thresholded_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the three task scores by the 200-threshold AUC that training reports."""
-    return metrics.binned_auc(read_table(spark, data_dir, "user_features"), TASK_SCORES)
+def thresholded_auc(
+    spark: SparkSession, data_dir: str, table: str = "user_features", scores: Sequence[str] = TASK_SCORES
+) -> DataFrame:
+    """Measure one probability per label by the 200-threshold AUC that training reports."""
+    return metrics.binned_auc(read_table(spark, data_dir, table), _by_label(scores))
 
 
-def partner_score_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure all eight scores by their exact AUC for each conversion step, whatever their scale."""
-    return metrics.exact_auc(read_table(spark, data_dir, "user_features"), PARTNER_SCORES, LABELS)
+def partner_score_auc(
+    spark: SparkSession, data_dir: str, table: str = "user_features", scores: Sequence[str] = PARTNER_SCORES
+) -> DataFrame:
+    """Measure every score by its exact AUC for each conversion step, whatever its scale."""
+    return metrics.exact_auc(read_table(spark, data_dir, table), scores, LABELS)
 
 
-def dual_output_errors(spark: SparkSession, data_dir: str, main: str = "score_1", aux: str = "score_4") -> DataFrame:
+def dual_output_errors(
+    spark: SparkSession, data_dir: str, table: str = "user_features", main: str = "score_1", aux: str = "score_4"
+) -> DataFrame:
     """Measure a main and an auxiliary prediction of registering by their squared errors."""
-    outputs = read_table(spark, data_dir, "user_features").select(
-        binary_label(F.col("regged")).alias("label"), F.col(main).alias("main"), F.col(aux).alias("aux")
-    )
+    outputs = with_label(read_table(spark, data_dir, table)).withColumns({"main": F.col(main), "aux": F.col(aux)})
     return metrics.squared_errors(outputs, "label", {"main": 0.9, "aux": 0.1})
+
+
+def multiclass_metrics(
+    spark: SparkSession, predictions: DataFrame, label: str = "label", probabilities: str = "probabilities"
+) -> DataFrame:
+    """Measure an array of class probabilities by accuracy and cross-entropy, per true class and overall."""
+    return metrics.class_metrics(predictions, label, probabilities)
+
+
+def _by_label(scores: Sequence[str]) -> dict[str, str]:
+    return dict(zip(LABELS, scores, strict=True))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
@@ -13,6 +14,8 @@ from pyspark.sql.types import StructType
 from leadlens.runtime import concurrently
 from leadlens.sources import storage
 
+logger = logging.getLogger(__name__)
+
 MergeRule = Callable[[DataFrame], DataFrame]
 
 
@@ -30,7 +33,8 @@ class Store:
     they are written as one, so a row is rewritten only a few times however long the table lives.
 
     A batch takes effect when its small commit file appears, so a stop at any moment leaves the previous
-    contents readable. Nothing is deleted: folders that the newest commit does not list may be expired.
+    contents readable. Nothing is deleted: folders that the newest commit does not list may be expired. A store
+    shows what was committed when it was opened, and its own later commits.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: Mapping[str, MergeRule], parts_per_merge: int = 8):
@@ -89,6 +93,7 @@ class Store:
         commit = {"number": number, "position": self.position if position is None else position, "tables": tables}
         storage.publish_bytes(self.spark, f"{self.folder}/commits/{number:010d}.json", json.dumps(commit).encode())
         self._commit = commit
+        logger.info("commit %d in %s changed %s", number, self.folder, ", ".join(changes))
 
     def _parts_to_absorb(self, batches: int) -> int:
         """How many of the newest folders a table's next batch takes in, like the carries of a counter."""
