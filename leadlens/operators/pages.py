@@ -81,6 +81,15 @@ class _CardScanner(HTMLParser):
             for text in self._open_texts:
                 text.append(data)
 
+    def parse_marked_section(self, i: int, report: bool = True) -> int:
+        """Skip ``<![...>`` like a comment, as browsers do. The base class raises on a keyword that it does not know."""
+        return self.parse_bogus_comment(i, report)
+
+    def close(self) -> None:
+        """Take in the page's last text, but not a tag or comment that was cut off, which would be read as text."""
+        if not self.rawdata.startswith("<"):
+            super().close()
+
 
 def _scan_cards(html: str | None, layout: CardLayout) -> list[dict]:
     scanner = _CardScanner(layout)

@@ -154,6 +154,9 @@ def test_reply_batches_may_overlap_and_come_late(spark, tmp_path):
         (f"{CARD}<a name=top></a>{LINK}{NAME}{VIEWERS}", ["link without a path"]),
         (f"{CARD}{LINK}{VIEWERS}<p class='x nickname'>&nbsp;A<em>&amp;</em><br>B </span></div>C", [("A&B", "7", "3")]),
         (f"{CARD}{LINK}<img class=nickname>no<B CLASS=online-count>1.2万", [("", "7", "1.2万")]),
+        (f"{CARD}{LINK}{NAME}<i class=online-count>3</", [("N", "7", "3")]),
+        (f"{WHOLE_CARD}<!-- <p>{WHOLE_CARD}", [("N", "7", "3")]),
+        (f"<![unknown]>{WHOLE_CARD}", [("N", "7", "3")]),
         (f"{CARD}<a href='/outer/'></a>{WHOLE_CARD}", [("N", "outer", "3"), ("N", "7", "3")]),
     ],
 )
@@ -163,6 +166,13 @@ def test_cards_in_untidy_markup(spark, html, expected):
     assert [card.card_no for card in cards] == list(range(1, len(cards) + 1))
 
 
+def test_a_page_may_be_cut_off_anywhere(spark):
+    page = f"<!-- {WHOLE_CARD} --><script>{WHOLE_CARD}</script><![if x]>{WHOLE_CARD}"
+    beginnings = frame(spark, "id int, html string", [(end, page[:end]) for end in range(len(page) + 1)])
+    cards = pages.accepted_cards(pages.extract_cards(beginnings, ["id"])).drop("id")
+    assert tuples(cards.distinct(), "card_no", "account_name", "viewers") == [(1, "N", ""), (1, "N", "3")]
+
+
 def test_each_page_is_parsed_once(spark):
     cards = pages.extract_cards(frame(spark, "id int, html string", [(1, WHOLE_CARD)]), ["id"])
     assert physical_plan(pages.accepted_cards(cards)).count("ArrowEvalPython") == 1
