@@ -17,9 +17,11 @@ def crop_and_rescale_photos(spark: SparkSession, data_dir: str, output_dir: str
     Pictures that cannot be cropped go to ``quarantine`` with the reason.
     """
     output_dir = output_dir or new_run_folder(spark)
-    written = _write_crops(_cropped_photos(spark, data_dir, output_dir), output_dir)
+    rescaled = pictures.rescale(_cropped_photos(spark, data_dir, output_dir), "image_id")
+    write_table(rescaled, f"{output_dir}/crops")
     total = F.aggregate("values", F.lit(0.0), lambda so_far, value: so_far + value)
-    return written.select(
+    # Cropping again is cheaper than reading back the written values, which take eight times the bytes.
+    return rescaled.select(
         "image_id",
         F.array_min("values").alias("min_value"),
         F.array_max("values").alias("max_value"),
@@ -44,7 +46,7 @@ def image_feature_maps(
     output_dir = output_dir or new_run_folder(spark)
     crops = _cropped_photos(spark, data_dir, output_dir)
     if write_tensors:
-        _write_crops(crops, output_dir)
+        write_table(pictures.rescale(crops, "image_id"), f"{output_dir}/crops")
         write_table(pictures.feature_maps(crops, "image_id", filters, depth_pool), f"{output_dir}/feature_maps")
     return pictures.feature_map_summary(crops, "image_id", filters, depth_pool)
 
@@ -59,7 +61,3 @@ def _cropped_photos(spark: SparkSession, data_dir: str, output_dir: str) -> Data
     unusable = table.select("image_id", pictures.crop_obstacle().alias("reason")).dropna()
     write_table(unusable, f"{output_dir}/quarantine/unusable_pictures")
     return pictures.center_crop(spread(table, "image_id"))
-
-
-def _write_crops(crops: DataFrame, output_dir: str) -> DataFrame:
-    return write_table(pictures.rescale(crops, "image_id"), f"{output_dir}/crops")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, DoubleType, FloatType, StringType, StructField, StructType
 
 from leadlens.functions.arrays import quoted
+from leadlens.sources import storage
 
 UNPARSED = "unparsed_line"
 
@@ -22,6 +23,7 @@ _DIALECT = {
 
 def write_csv(frame: DataFrame, path: str, missing: str = "") -> None:
     """Write a job's output as CSV in place of its earlier one. Vectors and nested values become JSON."""
+    storage.claim_output(frame.sparkSession, path)
     nested = {}
     for field in frame.schema:
         if not isinstance(field.dataType, AtomicType):

@@ -4,17 +4,16 @@ from __future__ import annotations
 
 import io
 import json
+import posixpath
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from typing import Any
 
 import numpy as np
 from pyspark.sql import SparkSession
 
-
-def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+_VERSION_PREFIX = "version-"
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -38,11 +37,42 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder to a path that does not exist yet."""
+    if exists(spark, target):
+        raise FileExistsError(f"{target} was written by another run")
     files, location = _locate(spark, source)
     if not files.rename(location, _locate(spark, target)[1]):
         raise OSError(f"could not rename {source} to {target}")
 
 
+def claim_output(spark: SparkSession, path: str) -> None:
+    """Mark ``path`` as a job's output, which a rerun may replace. A path that holds anything else is refused."""
+    parent, name = posixpath.split(path.rstrip("/"))
+    mark = posixpath.join(parent, f".{name}.output")
+    if exists(spark, mark):
+        return
+    files, location = _locate(spark, path)
+    if files.exists(location) and len(files.listStatus(location)):
+        raise FileExistsError(f"{path} was not written by an earlier run and will not be replaced")
+    write_bytes(spark, mark, b"")
+
+
+@contextmanager
+def new_version(spark: SparkSession, folder: str) -> Iterator[str]:
+    """A path to write into. It becomes the :func:`newest_version` of ``folder`` once the block has succeeded."""
+    pending = f"{folder}/pending-{uuid.uuid4().hex}"
+    yield pending
+    number = max(_versions(spark, folder), default=0) + 1
+    rename(spark, pending, f"{folder}/{_VERSION_PREFIX}{number}")
+
+
+def newest_version(spark: SparkSession, folder: str) -> str:
+    """The path of the last complete :func:`new_version`. Earlier ones stay, for the jobs that still read them."""
+    if numbers := _versions(spark, folder):
+        return f"{folder}/{_VERSION_PREFIX}{max(numbers)}"
+    raise FileNotFoundError(f"nothing was saved in {folder}")
+
+
 def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
     files, location = _locate(spark, path)
     stream = files.create(location, True)
@@ -54,11 +84,8 @@ def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
 
 def publish_bytes(spark: SparkSession, path: str, data: bytes) -> None:
     """Create a new file that readers see either whole or not at all."""
-    folder, _, _ = path.rpartition("/")
-    pending = f"{folder}/_pending-{uuid.uuid4().hex}"
+    pending = f"{posixpath.dirname(path)}/_pending-{uuid.uuid4().hex}"
     write_bytes(spark, pending, data)
-    if exists(spark, path):
-        raise FileExistsError(f"{path} was written by another run")
     rename(spark, pending, path)
 
 
@@ -91,3 +118,14 @@ def write_arrays(spark: SparkSession, path: str, arrays: Mapping[str, np.ndarray
 def read_arrays(spark: SparkSession, path: str) -> dict[str, np.ndarray]:
     with np.load(io.BytesIO(read_bytes(spark, path)), allow_pickle=False) as archive:
         return dict(archive)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """Hadoop's file system and path objects for ``path``."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _versions(spark: SparkSession, folder: str) -> list[int]:
+    names = list_names(spark, folder)
+    return [int(name.removeprefix(_VERSION_PREFIX)) for name in names if name.startswith(_VERSION_PREFIX)]

@@ -27,6 +27,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a job's output in place of its earlier one, and return the written table."""
+    storage.claim_output(frame.sparkSession, path)
     _write(frame, path, partition_by, "static")
     return _read_like(frame, path)
 
@@ -34,6 +35,7 @@ def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -
 def replace_partitions(frame: DataFrame, path: str, column: str, values: Sequence[str | date]) -> DataFrame:
     """Replace only the partitions with the given values of ``column``, and return the whole table."""
     spark = frame.sparkSession
+    storage.claim_output(spark, path)
     folders = [f"{path}/{column}={value}" for value in values]
     files_before = {folder: storage.list_names(spark, folder) for folder in folders}
     _write(frame.where(F.col(column).isin(*values)), path, [column], "dynamic")

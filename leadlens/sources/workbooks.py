@@ -60,6 +60,7 @@ def write_workbooks(frame: DataFrame, folder: str, max_rows: int = xlsx.SHEET_RO
     if not 0 < max_rows < xlsx.SHEET_ROW_LIMIT:
         raise ValueError(f"a sheet holds a header and 1 to {xlsx.SHEET_ROW_LIMIT - 1} rows")
     spark, header = frame.sparkSession, frame.columns
+    storage.claim_output(spark, folder)
     numeric = [isinstance(field.dataType, NumericType) for field in frame.schema]
 
     def workbook(rows: Iterator[list]) -> pa.RecordBatch:

@@ -1,6 +1,7 @@
 import io
 import math
 import zipfile
+from contextlib import suppress
 from datetime import date, datetime
 from pathlib import Path
 
@@ -163,6 +164,25 @@ def test_partitioned_outputs(spark, tmp_path):
     assert tuples(write_table(frame(spark, schema, [("test", 4)]), path, ["split"])) == [("test", 4)]
 
 
+@pytest.mark.parametrize("write", [write_table, write_csv, write_workbooks])
+def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path, write):
+    notes = tmp_path / "folder" / "notes.txt"
+    notes.parent.mkdir()
+    notes.write_text("keep")
+    with pytest.raises(FileExistsError, match="not written by an earlier run"):
+        write(spark.range(3), str(notes.parent))
+    assert notes.read_text() == "keep"
+
+
+def test_an_unfinished_version_is_not_loaded(spark, tmp_path):
+    for number in range(1, 12):
+        with suppress(InterruptedError), storage.new_version(spark, str(tmp_path)) as version:
+            storage.write_json(spark, f"{version}/number.json", number)
+            if number == 11:
+                raise InterruptedError
+    assert storage.read_json(spark, f"{storage.newest_version(spark, str(tmp_path))}/number.json") == 10
+
+
 def test_arrival_batches_cover_the_table(spark):
     ids = [(-(2**63),), (0,), (5,), (2**63 - 1,)]
     batches = list(arrival_batches(frame(spark, "id bigint", ids), "id", 3))
