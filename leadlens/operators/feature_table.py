@@ -1,4 +1,4 @@
-"""The models' wide behaviour table, assembled from the outreach and visit features."""
+"""The models' wide behaviour table, assembled from the long tables of outreach and visit features."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
 from itertools import product
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from leadlens.columns import (
     VISIT_WINDOWS,
     companion,
 )
-from leadlens.functions.arrays import column_array, quoted
+from leadlens.functions.arrays import column_array, literal_map, quoted
 from leadlens.operators import outreach, visits
 from leadlens.operators.reshape import union_all
 
@@ -35,102 +36,125 @@ _STATISTIC_MARKS = ("days_since", "_rate_", "_prob_", "_avg_", "_sd_", "_cv_")
 _COUNTS = frozenset(name for name in LOG_NUMERICS if not any(mark in name for mark in _STATISTIC_MARKS))
 
 
+def user_feature_table(log: DataFrame, host_visits: DataFrame, as_of: date, sequences: bool = True) -> DataFrame:
+    """One row per active user with the numerics, and optionally the sequences, that come from the logs.
+
+    Counts and sums that a user lacks are 0; their other missing features are null.
+    """
+    return _with_zero_counts(_log_features(log, host_visits, as_of, sequences))
+
+
+def with_log_features(
+    users: DataFrame, log: DataFrame, host_visits: DataFrame, as_of: date, sequences: bool = True
+) -> DataFrame:
+    """Give every user, also an inactive one, the columns of :func:`user_feature_table` in place of earlier ones.
+
+    Both sides have one row per ``uid``, so the join has no hot key.
+    """
+    features = _log_features(log, host_visits, as_of, sequences)
+    return _with_zero_counts(users.drop(*features.columns[1:]).join(features, "uid", "left"))
+
+
+class _Cell(NamedTuple):
+    """Where a wide column's value stands in a long table: in which of a user's rows, and in which field."""
+
+    label: str
+    field: str
+
+
 @dataclass(frozen=True)
 class _Block:
-    """A long feature table. ``cells`` maps a wide column to its row label and its field in that row."""
+    """A long table with at most one row per user and label, the label being its ``label_columns`` joined by ``_``."""
 
     rows: DataFrame
-    label: Sequence[str]
-    cells: dict[str, tuple[str, str]]
+    label_columns: Sequence[str]
+    cells: dict[str, _Cell]
+
+    @property
+    def labels(self) -> list[str]:
+        return sorted({cell.label for cell in self.cells.values()})
 
     def fields(self, wide_columns: Sequence[str]) -> list[str]:
         """The fields that feed any of the given wide columns."""
-        return sorted({field for name, (_, field) in self.cells.items() if name in wide_columns})
+        return sorted({cell.field for name, cell in self.cells.items() if name in wide_columns})
+
+
+def _log_features(log: DataFrame, host_visits: DataFrame, as_of: date, sequences: bool) -> DataFrame:
+    blocks = [_contact_block(log, as_of), _call_block(log, as_of), _visit_block(host_visits, as_of)]
+    if not sequences:
+        return _widen(blocks, LOG_NUMERICS)
+    return _widen([*blocks, *_sequence_blocks(log, host_visits, as_of)], LOG_NUMERICS + LOG_SEQUENCES)
 
 
-def _outreach_blocks(log: DataFrame, as_of: date) -> Iterator[_Block]:
+def _contact_block(log: DataFrame, as_of: date) -> _Block:
     cells = {}
     for contact in map("_".join, product(ACTIONS, PRODUCT_LINES)):
-        cells |= {f"{contact}_{days}": (contact, f"n_{days}") for days in OUTREACH_WINDOWS}
-        cells[f"days_since_{contact}_date"] = (contact, "days_since")
-    yield _Block(outreach.counts_and_recency(log, as_of), ["event_type", "product_line"], cells)
+        cells |= {f"{contact}_{days}": _Cell(contact, f"n_{days}") for days in OUTREACH_WINDOWS}
+        cells[f"days_since_{contact}_date"] = _Cell(contact, "days_since")
+    return _Block(outreach.counts_and_recency(log, as_of), ["event_type", "product_line"], cells)
 
+
+def _call_block(log: DataFrame, as_of: date) -> _Block:
     cells = {
-        f"{measure}_{days}": (str(days), measure.removeprefix("freq_"))
+        f"{measure}_{days}": _Cell(str(days), measure.removeprefix("freq_"))
         for measure, days in product(CALL_MEASURES, CALL_WINDOWS)
     }
-    yield _Block(outreach.call_totals(log, as_of), ["window_days"], cells)
+    return _Block(outreach.call_totals(log, as_of), ["window_days"], cells)
 
 
 def _visit_block(host_visits: DataFrame, as_of: date) -> _Block:
     suffixes = {str(days): str(days) for days in VISIT_WINDOWS} | {f"{name}_30": name for name in SPAN_STATISTICS}
     cells = {}
     for category, (wide, long) in product((ALL_SITES, *SITE_CATEGORIES), suffixes.items()):
-        cells[f"fre_{category}_host_{wide}"] = (category, f"fre_{long}")
-        cells[f"{category}_fre_rate_{wide}"] = (category, f"rate_{long}")
+        cells[f"fre_{category}_host_{wide}"] = _Cell(category, f"fre_{long}")
+        cells[f"{category}_fre_rate_{wide}"] = _Cell(category, f"rate_{long}")
     rows = visits.span_counts(host_visits, as_of).withColumns(visits.share_columns() | visits.dispersion_columns())
     return _Block(rows, ["category"], cells)
 
 
 def _sequence_blocks(log: DataFrame, host_visits: DataFrame, as_of: date) -> Iterator[_Block]:
     fields = {"host": "hosts", "host_date": "ages", "host_fre": "frequencies"}
-    cells = {f"{stem}_{span}": (span, field) for span, (stem, field) in product(SPANS, fields.items())}
+    cells = {f"{stem}_{span}": _Cell(span, field) for span, (stem, field) in product(SPANS, fields.items())}
     yield _Block(visits.span_sequences(host_visits, as_of), ["span"], cells)
 
-    cells = {f"set_all_ins_host_{days}": (str(days), "hosts") for days in INSURANCE_WINDOWS}
+    cells = {f"set_all_ins_host_{days}": _Cell(str(days), "hosts") for days in INSURANCE_WINDOWS}
     yield _Block(visits.host_sets(host_visits, as_of), ["window_days"], cells)
 
-    cells = {name: (name, "tokens") for name in outreach.ITEM_SEQUENCES}
-    cells |= {companion(name, "date"): (name, "ages") for name in outreach.ITEM_SEQUENCES}
+    cells = {name: _Cell(name, "tokens") for name in outreach.ITEM_SEQUENCES}
+    cells |= {companion(name, "date"): _Cell(name, "ages") for name in outreach.ITEM_SEQUENCES}
     yield _Block(outreach.item_sequences(log, as_of), ["sequence_name"], cells)
 
-    cells = {name: (name, "tokens") for name in outreach.CALL_SEQUENCES}
+    cells = {name: _Cell(name, "tokens") for name in outreach.CALL_SEQUENCES}
     yield _Block(outreach.call_tokens(log, as_of), ["field", "window_days"], cells)
 
 
 def _widen(blocks: Sequence[_Block], columns: Sequence[str]) -> DataFrame:
-    """Pivot all blocks in one shuffle instead of a chain of outer joins. A user has at most one row per label."""
-    stacked, sources = [], {}
-    for number, block in enumerate(blocks):
+    """Pivot all blocks in one shuffle instead of a chain of outer joins.
+
+    Every label of every block gets a number. A user's rows, at most one per number, are gathered into a map, and
+    each wide column is read from that map.
+    """
+    stacked, sources, labels_so_far = [], {}, 0
+    for block in blocks:
+        row_numbers = {label: labels_so_far + place for place, label in enumerate(block.labels)}
+        labels_so_far += len(row_numbers)
         numbers, texts = block.fields(LOG_NUMERICS), block.fields(LOG_SEQUENCES)
-        values = F.struct(
-            column_array(numbers, "double").alias("numbers"), column_array(texts, "string").alias("texts")
+        stacked.append(
+            block.rows.select(
+                "uid",
+                literal_map(row_numbers, "int")[F.concat_ws("_", *block.label_columns)].alias("row_no"),
+                column_array(numbers, "double").alias("numbers"),
+                column_array(texts, "string").alias("texts"),
+            )
         )
-        label = F.concat_ws("_", F.lit(number), *block.label)
-        stacked.append(block.rows.select("uid", F.struct(label.alias("label"), values.alias("values")).alias("row")))
-        for name, (row_label, field) in block.cells.items():
-            cell = f"numbers[{numbers.index(field)}]" if field in numbers else f"texts[{texts.index(field)}]"
-            sources[name] = f"rows['{number}_{row_label}'].{cell} AS {name}"
-    users = union_all(stacked).groupBy("uid").agg(F.map_from_entries(F.collect_list("row")).alias("rows"))
+        for name, (label, field) in block.cells.items():
+            element = f"numbers[{numbers.index(field)}]" if field in numbers else f"texts[{texts.index(field)}]"
+            sources[name] = f"rows[{row_numbers[label]}].{element} AS {name}"
+    entries = F.collect_list(F.struct("row_no", F.struct("numbers", "texts")))
+    users = union_all(stacked).groupBy("uid").agg(F.map_from_entries(entries).alias("rows"))
     return users.selectExpr("uid", *(sources[name] for name in columns))
 
 
 def _with_zero_counts(wide: DataFrame) -> DataFrame:
     columns = (f"zeroifnull({name}) AS {name}" if name in _COUNTS else quoted(name) for name in wide.columns)
     return wide.selectExpr(*columns)
-
-
-def _log_features(log: DataFrame, host_visits: DataFrame, as_of: date, sequences: bool) -> DataFrame:
-    blocks = [*_outreach_blocks(log, as_of), _visit_block(host_visits, as_of)]
-    if sequences:
-        blocks += _sequence_blocks(log, host_visits, as_of)
-    return _widen(blocks, LOG_NUMERICS + LOG_SEQUENCES if sequences else LOG_NUMERICS)
-
-
-def user_feature_table(log: DataFrame, host_visits: DataFrame, as_of: date, sequences: bool = True) -> DataFrame:
-    """One row per active user with the numerics, and optionally the sequences, that come from the logs.
-
-    Counts and sums that a user lacks are 0; their other missing features are null.
-    """
-    return _with_zero_counts(_log_features(log, host_visits, as_of, sequences))
-
-
-def with_log_features(
-    users: DataFrame, log: DataFrame, host_visits: DataFrame, as_of: date, sequences: bool = True
-) -> DataFrame:
-    """Give every user, also an inactive one, the columns of :func:`user_feature_table` in place of earlier ones.
-
-    Both sides have one row per ``uid``, so the join has no hot key.
-    """
-    features = _log_features(log, host_visits, as_of, sequences)
-    return _with_zero_counts(users.drop(*features.columns[1:]).join(features, "uid", "left"))

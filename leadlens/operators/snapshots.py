@@ -26,13 +26,15 @@ class UserStore:
     """One current feature row per user. Batches may come in any order, and twice."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        rules = {"users": newest_snapshots, "training_ids": lambda ids: ids.distinct()}
-        self._store = Store(spark, folder, rules)
+        self._store = Store(spark, folder, {"users": newest_snapshots, "training_ids": keep_all})
 
     def add_training_users(self, users: DataFrame) -> None:
-        """Merge rows of the training table, which count as older than any snapshot."""
+        """Merge the training table, whose rows count as older than any snapshot, unless that was done before."""
+        if "training_ids" in self._store:
+            return
         undated = {"row_id": F.lit(None).cast("bigint"), "snapshot_at": F.lit(None).cast("timestamp_ntz")}
-        self._store.upsert({"users": _features(users.withColumns(undated)), "training_ids": users.select("uid")})
+        tables = {"users": _features(users.withColumns(undated)), "training_ids": users.select("uid")}
+        self._store.upsert(tables, is_merged=True)
 
     def merge(self, snapshots: DataFrame) -> None:
         """Merge the snapshots that name a user. The newest replaces all features, even with nulls."""

@@ -102,11 +102,13 @@ def span_sequences(visits: DataFrame, as_of: date, length: int = HOST_SEQUENCE_L
     recent = with_host_tokens(user_visits(visits, as_of, RECENT_DAYS))
     events = recent.select("visit_id", "uid", "host", "age").distinct()
     entries = events.groupBy("uid", "host", "age").count().withColumn("span", span_name(F.col("age")))
+    # Both branches filter and read the same columns, so that they share one scan and its shuffles.
     keys = ["uid", "span"]
+    entries = drop_missing(entries, keys)
     newest = leading_items(entries, keys, ["age", "host"], ["host", "age", "count"], length)
-    # Reading the count here too keeps both branches' plans alike, so they share one scan and its shuffles.
     sizes = entries.groupBy(*keys).agg(F.count_if(F.col("count") > 0).alias("entries"))
-    return newest.join(sizes, keys).select(
+    # Spark drops an outer join altogether for a caller that does not read the number of entries.
+    return newest.join(sizes, keys, "left").select(
         *keys,
         spaced(F.col("items.host")).alias("hosts"),
         spaced(F.col("items.age")).alias("ages"),

@@ -68,16 +68,21 @@ class Store:
             rows = rows.join(keys.distinct(), keys.columns, "left_semi")
         return self._rules[table](rows) if len(parts) > 1 else rows
 
-    def upsert(self, changes: Mapping[str, DataFrame], position: int | None = None) -> None:
-        """Merge rows into their tables, all or none. A ``position`` that was reached before is skipped."""
-        self._write(changes, position, self._commit["tables"])
+    def upsert(self, changes: Mapping[str, DataFrame], position: int | None = None, is_merged: bool = False) -> None:
+        """Merge rows into their tables, all or none. A ``position`` that was reached before is skipped.
+
+        ``is_merged`` promises one row per key in ``changes``, which spares them a shuffle.
+        """
+        self._write(changes, position, self._commit["tables"], is_merged)
 
     def replace(self, contents: Mapping[str, DataFrame], position: int | None = None) -> None:
         """Like :meth:`upsert`, for a batch that takes the place of all rows of its tables."""
         others = {table: entry for table, entry in self._commit["tables"].items() if table not in contents}
-        self._write(contents, position, others)
+        self._write(contents, position, others, is_merged=False)
 
-    def _write(self, changes: Mapping[str, DataFrame], position: int | None, kept: Mapping[str, dict]) -> None:
+    def _write(
+        self, changes: Mapping[str, DataFrame], position: int | None, kept: Mapping[str, dict], is_merged: bool
+    ) -> None:
         if position is not None and self.has_reached(position):
             return
         number, tables, writes = self._commit["number"] + 1, dict(kept), []
@@ -86,7 +91,8 @@ class Store:
             parts, batches = entry["parts"], entry["batches"] + 1
             if absorbed := self._parts_to_absorb(batches):
                 rows, parts = rows.unionByName(self._read_parts(table, parts[-absorbed:])), parts[:-absorbed]
-            merged, part = self._rules[table](rows), f"{table}/{number:010d}-{uuid.uuid4().hex}"
+            merged = rows if is_merged and not absorbed else self._rules[table](rows)
+            part = f"{table}/{number:010d}-{uuid.uuid4().hex}"
             writes.append(partial(merged.write.parquet, f"{self.folder}/{part}"))
             tables[table] = {"schema": merged.schema.jsonValue(), "parts": [*parts, part], "batches": batches}
         concurrently(self.spark, writes)

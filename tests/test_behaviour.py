@@ -174,6 +174,11 @@ def test_sequence_jobs_scan_once_and_cut_before_the_shuffle(spark, tiny_dir, set
     assert plan.count("FileScan") == 1 and ", Partial" in plan and "Python" not in plan
 
 
+def test_hosts_without_their_count_need_no_join(spark):
+    sequences = visits.span_sequences(frame(spark, schemas.HOST_VISITS, [visit(1, 1)]), AS_OF)
+    assert "Join" not in physical_plan(sequences.drop("entries"))
+
+
 def test_window_filters_and_column_choice_reach_the_scan(spark, tiny_dir, setting):
     setting("spark.sql.maxMetadataStringLength", "2000")
     scan = physical_plan(behaviour.host_category_shares(spark, tiny_dir)).partition("PushedFilters")[2]
