@@ -65,9 +65,14 @@ class ReplyStore:
 
 
 def request_missing(
-    domains: DataFrame, replies: DataFrame, taxonomy: Taxonomy, make_client: ClientFactory, log: RequestLog
+    domains: DataFrame,
+    replies: DataFrame,
+    taxonomy: Taxonomy,
+    make_client: ClientFactory,
+    log: RequestLog,
+    tasks: int | None = None,
 ) -> DataFrame:
-    """Ask about every distinct site without a stored reply.
+    """Ask about every distinct site without a stored reply, from ``tasks`` tasks at a time.
 
     Returns one row per site: ``stored`` is its earlier reply, ``result`` or ``error`` the outcome of asking, and
     ``earlier_failures`` the number of its failed requests in ``replies``.
@@ -80,7 +85,7 @@ def request_missing(
         )
     )
     requests = known.where(F.col("stored").isNull()).withColumn("prompt", taxonomy.prompt(F.col("content")))
-    return known.join(log.work_off(requests, make_client), "content", "left")
+    return known.join(log.work_off(requests, make_client, tasks), "content", "left")
 
 
 def tag_sites(answered: DataFrame, taxonomy: Taxonomy) -> DataFrame:

@@ -27,18 +27,6 @@ def load_taxonomy(spark: SparkSession, data_dir: str, taxonomy_file: str | None
     return Taxonomy.from_table(lines)
 
 
-def _replies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "domain_replies")
-
-
-def _request_missing(
-    spark: SparkSession, data_dir: str, taxonomy: Taxonomy, make_client: ClientFactory, output_dir: str
-) -> DataFrame:
-    log = RequestLog(spark, f"{output_dir}/request_log")
-    domains = read_table(spark, data_dir, "web_domains")
-    return sites.request_missing(domains, _replies(spark, data_dir), taxonomy, make_client, log)
-
-
 def build_domain_prompts(spark: SparkSession, data_dir: str, taxonomy_file: str | None = None) -> DataFrame:
     """Prepare a classification prompt for every waiting site."""
     taxonomy = load_taxonomy(spark, data_dir, taxonomy_file)
@@ -53,10 +41,14 @@ def resume_domain_requests(
     make_client: ClientFactory,
     output_dir: str | None = None,
     taxonomy_file: str | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
-    """Ask about the sites that have no reply. Started again with the same output folder, it pays for none twice."""
+    """Ask about the sites that have no reply. Started again in the same folder, it pays for no stored reply twice.
+
+    The service gets five requests at a time from each of ``tasks`` tasks, by default one task per core.
+    """
     taxonomy = load_taxonomy(spark, data_dir, taxonomy_file)
-    answered = _request_missing(spark, data_dir, taxonomy, make_client, output_dir or new_run_folder(spark))
+    answered = _request_missing(spark, data_dir, taxonomy, make_client, output_dir or new_run_folder(spark), tasks)
     status = F.when(F.isnull("result"), "failed").otherwise("ok").alias("status")
     return answered.where(F.isnull("stored")).select("content", status, "result", "error", "earlier_failures")
 
@@ -67,16 +59,17 @@ def classify_domains(
     make_client: ClientFactory,
     output_dir: str | None = None,
     taxonomy_file: str | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Give every distinct site its classes, asking only where no reply is stored, and export them as workbooks.
 
-    Rows without a domain or a name go to ``quarantine``.
+    Requests go out as in :func:`resume_domain_requests`. Rows without a domain or a name go to ``quarantine``.
     """
     output_dir = output_dir or new_run_folder(spark)
     taxonomy = load_taxonomy(spark, data_dir, taxonomy_file)
     incomplete = sites.with_content(read_table(spark, data_dir, "web_domains")).where(F.isnull("content"))
     write_table(incomplete.drop("content"), f"{output_dir}/quarantine/incomplete_sites")
-    answered = _request_missing(spark, data_dir, taxonomy, make_client, output_dir)
+    answered = _request_missing(spark, data_dir, taxonomy, make_client, output_dir, tasks)
     tagged = write_table(sites.tag_sites(answered, taxonomy), f"{output_dir}/site_classes")
     write_workbooks(tagged, f"{output_dir}/site_class_workbooks")
     return tagged
@@ -139,3 +132,15 @@ def unclassified_domain_backlog(spark: SparkSession, data_dir: str) -> DataFrame
     """List the visited domains that have no reply yet, with their traffic, to choose what to classify next."""
     visits, domains = read_table(spark, data_dir, "host_visits"), read_table(spark, data_dir, "web_domains")
     return sites.unanswered_domains(visits, _replies(spark, data_dir), domains)
+
+
+def _replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "domain_replies")
+
+
+def _request_missing(
+    spark: SparkSession, data_dir: str, taxonomy: Taxonomy, make_client: ClientFactory, folder: str, tasks: int | None
+) -> DataFrame:
+    log = RequestLog(spark, f"{folder}/request_log")
+    domains = read_table(spark, data_dir, "web_domains")
+    return sites.request_missing(domains, _replies(spark, data_dir), taxonomy, make_client, log, tasks)

@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep stored tables current as Parquet files arrive in a folder.
 
 No job uses a watermark: a row counts however late it is. Each commits a batch's changes together with the batch
-number, so a restart neither loses nor doubles rows.
+number, so a restart neither loses nor doubles rows. Each ``stream_*`` job has a ``current_*`` function that reads
+its table, also from another application while the stream runs.
 """

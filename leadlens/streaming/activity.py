@@ -29,9 +29,17 @@ def stream_outreach_daily_counts(spark: SparkSession, feed: Feed, output_dir: st
         F.isnotnull("event_id").cast("int").alias("event_count"),
         F.isnotnull("uid").cast("int").alias("users"),
     )
-    store = Store(spark, f"{output_dir}/outreach_daily_counts", {"counts": _summed_counts})
-    keep_current(store, increments, feed, lambda batch: {"counts": batch})
-    return store.read("counts")
+    keep_current(_count_store(spark, output_dir), increments, feed, lambda batch: {"counts": batch})
+    return current_outreach_daily_counts(spark, output_dir)
+
+
+def current_outreach_daily_counts(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Read the counts that ``stream_outreach_daily_counts`` keeps."""
+    return _count_store(spark, output_dir).read("counts")
+
+
+def _count_store(spark: SparkSession, output_dir: str) -> Store:
+    return Store(spark, f"{output_dir}/outreach_daily_counts", {"counts": _summed_counts})
 
 
 def _summed_counts(counts: DataFrame) -> DataFrame:
@@ -42,7 +50,7 @@ def stream_new_old_users(spark: SparkSession, feed: Feed, output_dir: str) -> Da
     """Keep each day's new and returning users current. A late earlier visit moves a user's first day."""
     visits = drop_missing(feed.read(spark, schemas.HOST_VISITS), ["uid", "visited_at"])
     active_days = first_sightings(visits.select("uid", F.col("visited_at").cast("date").alias("visit_date")))
-    store = Store(spark, f"{output_dir}/new_old_users", {"first_days": _first_days, "report": _summed_report})
+    store = _report_store(spark, output_dir)
 
     def changes_of(batch: DataFrame) -> dict[str, DataFrame]:
         """Count each fresh day as old, then move the batch's users from their former first day to the true one."""
@@ -56,7 +64,16 @@ def stream_new_old_users(spark: SparkSession, feed: Feed, output_dir: str) -> Da
         return {"first_days": fresh, "report": _summed_report(union_all(corrections))}
 
     keep_current(store, active_days, feed, changes_of)
-    return store.read("report")
+    return current_new_old_users(spark, output_dir)
+
+
+def current_new_old_users(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Read the report that ``stream_new_old_users`` keeps."""
+    return _report_store(spark, output_dir).read("report")
+
+
+def _report_store(spark: SparkSession, output_dir: str) -> Store:
+    return Store(spark, f"{output_dir}/new_old_users", {"first_days": _first_days, "report": _summed_report})
 
 
 def _first_days(days: DataFrame) -> DataFrame:
@@ -78,13 +95,22 @@ def stream_recent_hosts(spark: SparkSession, feed: Feed, output_dir: str) -> Dat
     """Keep each user's ten most recently visited hosts current. Only those ten are stored."""
     visits = with_host_tokens(drop_missing(feed.read(spark, schemas.HOST_VISITS), ["uid", "visited_at"]))
     sightings = visits.select("uid", F.array(F.struct("host", "visited_at")).alias("recent"))
-    store = Store(spark, f"{output_dir}/recent_hosts", {"users": _most_recent_hosts})
-    keep_current(store, sightings, feed, lambda batch: {"users": batch})
-    return store.read("users").select(
+    keep_current(_host_store(spark, output_dir), sightings, feed, lambda batch: {"users": batch})
+    return current_recent_hosts(spark, output_dir)
+
+
+def current_recent_hosts(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Read the hosts that ``stream_recent_hosts`` keeps."""
+    users = _host_store(spark, output_dir).read("users")
+    return users.select(
         "uid", spaced(F.col("recent.host")).alias("hosts"), F.col("recent.visited_at")[0].alias("last_visited_at")
     )
 
 
+def _host_store(spark: SparkSession, output_dir: str) -> Store:
+    return Store(spark, f"{output_dir}/recent_hosts", {"users": _most_recent_hosts})
+
+
 def _most_recent_hosts(users: DataFrame) -> DataFrame:
     visits = users.select("uid", F.inline("recent"))
     last_visits = visits.groupBy("uid", "host").agg(F.max("visited_at").alias("visited_at"))

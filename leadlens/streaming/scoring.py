@@ -13,9 +13,24 @@ from leadlens.streaming.feeds import Feed, keep_current
 
 
 def stream_score_users(spark: SparkSession, feed: Feed, model_dir: str, output_dir: str) -> DataFrame:
-    """Keep each user's newest score under a saved tree model. A late older snapshot replaces nothing."""
+    """Keep each user's newest score under a saved tree model. A late older snapshot replaces nothing.
+
+    The model is loaded once, so a version that is saved later takes effect when the job is started again.
+    """
     model = ConversionTrees.load(spark, model_dir)
     snapshots = drop_missing(feed.read(spark, schemas.SCORING_USERS), ["uid"])
-    store = Store(spark, f"{output_dir}/current_scores", {"scores": newest_snapshots})
-    keep_current(store, snapshots, feed, lambda batch: {"scores": model.score(batch, ["uid", "row_id", "snapshot_at"])})
-    return store.read("scores")
+
+    def changes_of(batch: DataFrame) -> dict[str, DataFrame]:
+        return {"scores": model.score(batch, ["uid", "row_id", "snapshot_at"])}
+
+    keep_current(_score_store(spark, output_dir), snapshots, feed, changes_of)
+    return current_scores(spark, output_dir)
+
+
+def current_scores(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Read the scores that ``stream_score_users`` keeps."""
+    return _score_store(spark, output_dir).read("scores")
+
+
+def _score_store(spark: SparkSession, output_dir: str) -> Store:
+    return Store(spark, f"{output_dir}/current_scores", {"scores": newest_snapshots})

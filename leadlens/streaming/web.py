@@ -19,7 +19,7 @@ from leadlens.streaming.feeds import Feed, keep_current
 def stream_site_class_counts(spark: SparkSession, feed: Feed, taxonomy: Taxonomy, output_dir: str) -> DataFrame:
     """Keep the number and share of sites per class current. A replaced reply no longer counts."""
     replies = drop_missing(feed.read(spark, schemas.DOMAIN_REPLIES), ["result"])
-    store = Store(spark, f"{output_dir}/site_class_counts", {"sites": current_replies, "counts": _summed_sites})
+    store = _site_store(spark, output_dir)
 
     def changes_of(batch: DataFrame) -> dict[str, DataFrame]:
         """Take back the former tags of the batch's sites and count their current ones."""
@@ -29,11 +29,20 @@ def stream_site_class_counts(spark: SparkSession, feed: Feed, taxonomy: Taxonomy
         return {"sites": fresh, "counts": _votes(current, 1).unionByName(_votes(former, -1))}
 
     keep_current(store, replies, feed, changes_of)
-    counts = store.read("counts")
+    return current_site_class_counts(spark, output_dir)
+
+
+def current_site_class_counts(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Read the counts that ``stream_site_class_counts`` keeps."""
+    counts = _site_store(spark, output_dir).read("counts")
     all_sites = counts.where(F.isnull("tag")).agg(F.sum("sites")).scalar()
     return counts.where(F.isnotnull("tag") & (F.col("sites") > 0)).withColumn("share", F.col("sites") / all_sites)
 
 
+def _site_store(spark: SparkSession, output_dir: str) -> Store:
+    return Store(spark, f"{output_dir}/site_class_counts", {"sites": current_replies, "counts": _summed_sites})
+
+
 def _votes(sites: DataFrame, weight: int) -> DataFrame:
     """A site counts for each of its tags, and for the null tag, which stands for all sites."""
     tags = F.array_append("tags", F.lit(None).cast("string"))
@@ -46,7 +55,6 @@ def _summed_sites(votes: DataFrame) -> DataFrame:
 
 def stream_live_accounts(spark: SparkSession, feed: Feed, output_dir: str) -> DataFrame:
     """Keep a directory of accounts current: each one's newest card, its number of cards, and when it was seen."""
-    store = Store(spark, f"{output_dir}/live_accounts", {"accounts": _merged_accounts, "rejected_cards": keep_all})
 
     def changes_of(batch: DataFrame) -> dict[str, DataFrame]:
         cards = cut_lineage(pages.extract_cards(batch, ["page_id", "fetched_at"]))
@@ -54,10 +62,23 @@ def stream_live_accounts(spark: SparkSession, feed: Feed, output_dir: str) -> Da
         sightings = pages.accepted_cards(cards).withColumns(once).drop("fetched_at")
         return {"accounts": sightings, "rejected_cards": pages.rejected_cards(cards)}
 
-    keep_current(store, feed.read(spark, schemas.LIVE_PAGES), feed, changes_of)
-    return store.read("accounts").select(
-        "account_id", "account_name", "home_url", "viewers", "sightings", "first_seen", "last_seen"
-    )
+    keep_current(_account_store(spark, output_dir), feed.read(spark, schemas.LIVE_PAGES), feed, changes_of)
+    return current_live_accounts(spark, output_dir)
+
+
+def current_live_accounts(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Read the directory that ``stream_live_accounts`` keeps."""
+    accounts = _account_store(spark, output_dir).read("accounts")
+    return accounts.select("account_id", "account_name", "home_url", "viewers", "sightings", "first_seen", "last_seen")
+
+
+def current_rejected_cards(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Read the cards that ``stream_live_accounts`` has rejected, each with its page and the reason."""
+    return _account_store(spark, output_dir).read("rejected_cards")
+
+
+def _account_store(spark: SparkSession, output_dir: str) -> Store:
+    return Store(spark, f"{output_dir}/live_accounts", {"accounts": _merged_accounts, "rejected_cards": keep_all})
 
 
 def _merged_accounts(sightings: DataFrame) -> DataFrame:
