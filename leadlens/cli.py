@@ -14,6 +14,7 @@ from typing import Any, NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from leadlens.models.boosting import TreeGrid, TreeSettings
 from leadlens.models.schedule import Schedule
@@ -71,6 +72,7 @@ _OPTION_KINDS = {
     "Sequence[str]": _OptionKind("A,B", lambda spark, text: [name for name in text.split(",") if name]),
     "Sequence[int]": _OptionKind("N,N", lambda spark, text: list(map(int, text.split(",")))),
     "Sequence[date]": _OptionKind("DATE,DATE", lambda spark, text: list(map(date.fromisoformat, text.split(",")))),
+    "StructType": _OptionKind("'NAME TYPE, ...'", lambda spark, text: StructType.fromDDL(text)),
     "DataFrame": _OptionKind("PARQUET", lambda spark, text: spark.read.parquet(text)),
     "np.ndarray": _OptionKind("FILE.npy", lambda spark, text: np.load(io.BytesIO(storage.read_bytes(spark, text)))),
     "ClientFactory": _OptionKind("MODULE:FUNCTION", lambda spark, text: pkgutil.resolve_name(text)),

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.types import AtomicType, NumericType, StringType
 
+# The kinds of outreach events, the product lines that they are about, and the visit feed's classes of sites.
 ACTIONS = ("send", "click", "call", "pick", "call_send", "call_click")
 PRODUCT_LINES = ("insure", "loan")
 SITE_CATEGORIES = ("ins", "loan", "credit", "car", "pro", "edu", "inv", "health")
@@ -24,7 +25,10 @@ SPANS = ("0009", "1019", "2029")
 SPAN_STATISTICS = ("avg", "sd", "cv")
 CALL_MEASURES = ("duration", "interact", "say_count", "freq_hangup_1", "freq_hangup_2", "hangup_1_prob")
 
+# The conversion steps in the order in which a user takes them: registering, ordering, paying.
 LABELS = ("regged", "ordered", "paid")
+FIRST_STEP = LABELS[0]
+
 PARTNER_SCORES = tuple(f"score_{number}" for number in range(1, 9))
 ZERO_MEANS_UNKNOWN = ("new_age", "active_duration", "avg_price")
 

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadlens.columns import ALIGNED_GROUPS, FAMILIES, LABELS, SEQUENCES, family_of
+from leadlens.columns import ALIGNED_GROUPS, FAMILIES, FIRST_STEP, LABELS, SEQUENCES, family_of
 from leadlens.functions.arrays import column_array, quoted
 from leadlens.functions.numbers import binary_label, finite_or_zero
 from leadlens.functions.text import space_pieces, text_or_empty
@@ -49,7 +49,7 @@ def label_columns(labels: Sequence[str] = LABELS) -> dict[str, Column]:
     return {name: F.col("labels")[task] for task, name in enumerate(labels)}
 
 
-def with_label(users: DataFrame, target: str = LABELS[0]) -> DataFrame:
+def with_label(users: DataFrame, target: str = FIRST_STEP) -> DataFrame:
     """Add ``label``, the 0 or 1 that a model of a single conversion step learns."""
     return users.withColumn("label", binary_label(F.col(target)))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from leadlens.columns import CATEGORICALS, NUMERICS, SEQUENCES
 from leadlens.functions.arrays import column_array
@@ -15,10 +16,23 @@ from leadlens.sources.tables import table_path, write_table
 from leadlens.sources.workbooks import read_workbooks
 
 
+def ingest_workbooks(
+    spark: SparkSession, input_dir: str, schema: StructType, table: str, output_dir: str, new_id: str | None = None
+) -> DataFrame:
+    """Load the declared columns of a folder of Excel workbooks as ``table``, and report control totals per column.
+
+    ``new_id`` names a column of unique numbers to add, for sheets whose rows have no key.
+    """
+    rows = read_workbooks(spark, input_dir, schema)
+    if new_id:
+        rows = rows.select(F.monotonically_increasing_id().alias(new_id), "*")
+    return column_totals(write_table(rows, table_path(output_dir, table)))
+
+
 def ingest_training_workbooks(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load a folder of Excel training exports as ``user_features``, and report control totals per column."""
-    users = read_workbooks(spark, input_dir, schemas.USER_FEATURES)
-    return column_totals(write_table(users, table_path(output_dir or new_run_folder(spark), "user_features")))
+    output_dir = output_dir or new_run_folder(spark)
+    return ingest_workbooks(spark, input_dir, schemas.USER_FEATURES, "user_features", output_dir)
 
 
 def ingest_scoring_csv(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

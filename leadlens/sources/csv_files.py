@@ -34,24 +34,20 @@ def write_csv(frame: DataFrame, path: str, missing: str = "") -> None:
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType, missing: str = "", keep_unparsed: bool = False
+    spark: SparkSession, path: str, schema: StructType | None = None, missing: str = "", keep_unparsed: bool = False
 ) -> DataFrame:
     """Read CSV files whose header must name the columns of ``schema`` in order.
 
     Empty fields, the ``missing`` marker and NaN numbers are null. A row that does not fit the schema fails
-    the job, unless ``keep_unparsed`` asks for its text in an extra column ``unparsed_line``.
+    the job, unless ``keep_unparsed`` asks for its text in an extra column ``unparsed_line``. Without a schema the
+    types are inferred, which costs an extra pass over the files.
     """
+    reader = spark.read.options(**_DIALECT, multiLine=True, nullValue=missing)
+    schema = schema or reader.csv(path, inferSchema=True).schema
     if keep_unparsed:
         schema = StructType([*schema.fields, StructField(UNPARSED, StringType())])
-    rows = spark.read.options(**_DIALECT).csv(
-        path,
-        schema,
-        multiLine=True,
-        enforceSchema=False,
-        nullValue=missing,
-        mode="PERMISSIVE" if keep_unparsed else "FAILFAST",
-        columnNameOfCorruptRecord=UNPARSED,
-    )
+    mode = "PERMISSIVE" if keep_unparsed else "FAILFAST"
+    rows = reader.csv(path, schema, enforceSchema=False, mode=mode, columnNameOfCorruptRecord=UNPARSED)
     return rows.selectExpr(*map(_blank_as_null, schema))
 
 

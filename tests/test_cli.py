@@ -5,7 +5,8 @@ import pytest
 
 from leadlens import cli, runtime
 from leadlens.plans.behaviour import call_engagement
-from tests.support import tuples
+from leadlens.sources.workbooks import write_workbooks
+from tests.support import frame, tuples
 
 
 def test_a_job_runs_with_its_options(spark, tiny_dir, tmp_path):
@@ -14,6 +15,15 @@ def test_a_job_runs_with_its_options(spark, tiny_dir, tmp_path):
     assert tuples(spark.read.parquet(f"{tmp_path}/result")) == tuples(expected)
 
 
+def test_workbooks_without_a_key_are_loaded_by_a_given_schema(spark, tmp_path):
+    schema = "main_domain string, site_name string"
+    delivery = write_workbooks(frame(spark, schema, [("a.test", "A")] * 3), f"{tmp_path}/delivery", max_rows=2)
+    options = ["--schema", schema, "--table", "web_domains", "--new-id", "row_id"]
+    cli.main(["ingest_workbooks", "--input-dir", delivery, "--output-dir", str(tmp_path), *options])
+    rows = tuples(spark.read.parquet(f"{tmp_path}/web_domains.parquet"))
+    assert len(set(rows)) == 3 and {row[1:] for row in rows} == {("a.test", "A")}
+
+
 def test_help_lists_batch_model_and_streaming_jobs(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])

@@ -52,6 +52,13 @@ def test_csv_missing_values_and_unparsed_rows(spark, tmp_path, line_end):
         read_csv(spark, str(tmp_path), schema).collect()
 
 
+def test_csv_types_can_be_inferred(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("p_date,814\n20250601,NaN\n20250602,7\n")
+    counts = read_csv(spark, str(tmp_path), missing="NaN")
+    assert counts.dtypes == [("p_date", "int"), ("814", "int")]
+    assert tuples(counts) == [(20250601, None), (20250602, 7)]
+
+
 def test_csv_with_another_header_is_refused(spark, tmp_path):
     (tmp_path / "a.csv").write_text("old,new\n1,2\n")
     with pytest.raises(Exception, match="header"):
