@@ -17,6 +17,9 @@ from leadlens.functions.arrays import item_at, literal_array, padded
 from leadlens.functions.matrices import from_matrix
 from leadlens.runtime import arrow_function, cut_lineage, fits_broadcast, shuffle_tasks
 
+# A salt holds only part of a task's even share of the rows, because several salts may be hashed to one task.
+SALTS_PER_TASK = 8
+
 
 class LookupTable:
     """A table with one row per key, stored and measured once for any number of joins."""
@@ -34,12 +37,12 @@ class LookupTable:
 
 
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An inner or left shuffle join that deals a key with more than a task's share of ``rows`` to several tasks."""
+    """An inner or left shuffle join that measures the keys of ``rows`` and deals the frequent ones to many tasks."""
     key_hash = F.xxhash64(*keys)
     sizes = rows.groupBy(key_hash.alias("_key")).count()
     even_share = sizes.agg(F.sum("count") / shuffle_tasks(rows.sparkSession)).scalar()
-    shares = sizes.select("_key", F.ceil(F.col("count") / even_share).alias("_salts"))
-    # Fewer keys than tasks can exceed an even share, which bounds this broadcast.
+    shares = sizes.select("_key", F.ceil(SALTS_PER_TASK * F.col("count") / even_share).alias("_salts"))
+    # Fewer than SALTS_PER_TASK keys per task can need more than one salt, which bounds this broadcast.
     hot_keys = F.broadcast(cut_lineage(shares.where(F.col("_salts") > 1)))
     salts = F.coalesce("_salts", F.lit(1))
 

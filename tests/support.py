@@ -90,3 +90,17 @@ def pairwise_auc(labels: Iterable[int], scores: Iterable[float]) -> float:
 
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffle_sizes(result: DataFrame) -> list[list[int]]:
+    """Compute a result and return, for each of its shuffles, the bytes that went to every partition."""
+    result.toArrow()
+    sizes, pending = [], [result._jdf.queryExecution().executedPlan().executedPlan()]
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "ShuffleQueryStage":
+            sizes.append(list(node.mapStats().get().bytesByPartitionId()))
+        if node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        pending += [node.children().apply(index) for index in range(node.children().size())]
+    return sizes
