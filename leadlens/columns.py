@@ -161,6 +161,7 @@ class FeatureSpec:
 
     @property
     def columns(self) -> tuple[str, ...]:
+        """All names, role after role."""
         return (*self.numerics, *self.categoricals, *self.sequences)
 
     def check(self, frame: DataFrame) -> None:

@@ -35,6 +35,7 @@ def known(value: Column) -> Column:
 
 
 def logistic(value: Column) -> Column:
+    """A score as a probability."""
     return 1 / (1 + F.exp(-value))
 
 

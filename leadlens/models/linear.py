@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadlens.functions.algebra import sigmoid
 from leadlens.functions.matrices import to_matrix
-from leadlens.models.layers import sigmoid
 from leadlens.models.summation import sum_over_partitions
 from leadlens.operators.scaling import Standardizer
 from leadlens.runtime import cut_lineage
@@ -45,6 +45,7 @@ def fit_linear_weights(frame: DataFrame, label: str, columns: Sequence[str], l2:
 
 
 def _newton(rows: DataFrame, penalties: np.ndarray) -> np.ndarray:
+    """One pass over the rows per step. A step that raises the loss is halved and tried again."""
     count, partitions = rows.count(), rows.rdd.getNumPartitions()
     if not count:
         raise ValueError("there are no training rows")

@@ -31,6 +31,7 @@ class Network:
     target: str
 
     def initial_weights(self, seed: int = SEED) -> Weights:
+        """Random starting weights in single precision."""
         weights = {}
         self.body.create(0, weights, np.random.default_rng(seed))
         return {name: values.astype(np.float32) for name, values in weights.items()}

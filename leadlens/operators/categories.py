@@ -54,6 +54,7 @@ class CategoryIndex:
 
     @classmethod
     def fit(cls, frame: DataFrame, columns: Sequence[str]) -> CategoryIndex:
+        """Count and number the values of all columns in one pass. The entries stay a distributed table."""
         ranked = number_rows(category_counts(frame, columns), ["column_name"], [F.desc("users"), "category"], "place")
         code = (F.col("place") - 1).cast("int")
         entries = cut_lineage(ranked.select("column_name", "category", "users", code.alias("code")))

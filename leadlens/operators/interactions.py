@@ -7,9 +7,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadlens.functions.algebra import cross_states, pair_term
 from leadlens.functions.matrices import from_matrix, to_matrix
 from leadlens.functions.numbers import logistic
-from leadlens.models.layers import cross_states, pair_term
 from leadlens.runtime import arrow_function
 
 

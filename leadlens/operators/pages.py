@@ -134,8 +134,10 @@ def extract_cards(pages: DataFrame, keep: Sequence[str], layout: CardLayout = Ca
 
 
 def accepted_cards(cards: DataFrame) -> DataFrame:
+    """Of :func:`extract_cards`, those that have all their fields."""
     return cards.where(F.col("reason").isNull()).drop("reason")
 
 
 def rejected_cards(cards: DataFrame) -> DataFrame:
+    """Of :func:`extract_cards`, where the others stand and the ``reason`` for each."""
     return cards.where(F.col("reason").isNotNull()).drop(*CARD_FIELDS)

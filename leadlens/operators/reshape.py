@@ -31,4 +31,5 @@ def with_every_group(frame: DataFrame, column: str, names: Iterable[str]) -> Dat
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more tables with the same column names."""
     return reduce(DataFrame.unionByName, frames)

@@ -23,6 +23,7 @@ class MedianImputer:
 
     @classmethod
     def fit(cls, frame: DataFrame, columns: Sequence[str]) -> MedianImputer:
+        """Count equal values first, then find the middle by a running total that is spread over all tasks."""
         if not columns:
             return cls({})
         cells = melt(frame, columns, "double").where(known(F.col("value")).isNotNull())

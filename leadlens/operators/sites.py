@@ -53,6 +53,7 @@ class ReplyStore:
         self._store = Store(spark, folder, {"replies": merge_reply_tallies, "merged_ids": keep_all})
 
     def merge(self, replies: DataFrame) -> None:
+        """Take in the replies of a batch that no earlier batch held."""
         if "merged_ids" in self._store:
             # Ids rise with arrival, so their range lets the scan skip nearly all earlier batches.
             lowest, highest = replies.agg(F.min("reply_id"), F.max("reply_id")).first()
@@ -61,6 +62,7 @@ class ReplyStore:
         self._store.upsert({"replies": reply_tallies(replies), "merged_ids": replies.select("reply_id")})
 
     def read(self) -> DataFrame:
+        """One row per site, as :func:`merge_reply_tallies` describes it."""
         return self._store.read("replies")
 
 

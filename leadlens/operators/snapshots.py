@@ -81,6 +81,7 @@ class OutreachFeatureStore:
             self._publish()
 
     def read(self) -> DataFrame:
+        """The counts and recency as of the last finished day."""
         return self._output.read("features")
 
     def _take_in(self, arrivals: DataFrame, day: date) -> None:

@@ -31,6 +31,7 @@ class Taxonomy:
 
     @property
     def listing(self) -> str:
+        """All terms as one text."""
         return SEPARATOR.join(self.terms)
 
     @property

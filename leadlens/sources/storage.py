@@ -74,6 +74,7 @@ def newest_version(spark: SparkSession, folder: str) -> str:
 
 
 def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write a file, making its folder if needed."""
     files, location = _locate(spark, path)
     stream = files.create(location, True)
     try:
@@ -90,6 +91,7 @@ def publish_bytes(spark: SparkSession, path: str, data: bytes) -> None:
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """A file's content. Raises ``FileNotFoundError`` if there is none."""
     files, location = _locate(spark, path)
     if not files.exists(location):
         raise FileNotFoundError(path)
@@ -116,6 +118,7 @@ def write_arrays(spark: SparkSession, path: str, arrays: Mapping[str, np.ndarray
 
 
 def read_arrays(spark: SparkSession, path: str) -> dict[str, np.ndarray]:
+    """What :func:`write_arrays` wrote."""
     with np.load(io.BytesIO(read_bytes(spark, path)), allow_pickle=False) as archive:
         return dict(archive)
 

@@ -17,6 +17,7 @@ from leadlens.sources import storage
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps the table ``name``."""
     return f"{data_dir}/{name}.parquet"
 
 

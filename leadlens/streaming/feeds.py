@@ -35,6 +35,7 @@ class Feed:
     interval: str | None = None
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """The arriving Parquet files as a stream."""
         return spark.readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch).parquet(self.folder)
 
 
