@@ -10,27 +10,28 @@ from pyspark.sql import functions as F
 from leadlens.functions.arrays import quoted
 from leadlens.runtime import cut_lineage
 
+_BLOCK_BITS = 16
+
 
 def running_total(
     frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: Column, output: str
 ) -> DataFrame:
     """Add the sum of ``value`` up to and including each row, per group of non-null ``keys`` in a unique order.
 
-    The rows are cut into evenly filled ranges of the order. Each range is summed alone, and only one subtotal
-    per group and range passes through a window over the whole group.
+    The sorted rows are cut into blocks of at most 65,536. Each block is summed alone, and only one subtotal per
+    group and block passes through a window over the whole group.
     """
-    # Range bounds come from a sample, so both readers of the ranges must see one stored copy.
-    ranges = cut_lineage(
-        frame.repartitionByRange(*keys, *order).withColumns({"_range": F.spark_partition_id(), "_value": value})
-    )
-    subtotals = ranges.groupBy(*keys, "_range").agg(F.sum("_value").alias("_subtotal"))
-    through_range = F.sum("_subtotal").over(Window.partitionBy(*keys).orderBy("_range"))
-    offsets = subtotals.select(*keys, "_range", (through_range - F.col("_subtotal")).alias("_offset"))
-    in_range = Window.partitionBy(*keys, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    block = F.shiftright(F.monotonically_increasing_id(), _BLOCK_BITS)
+    # A sort draws its ranges from a sample, so both readers of the blocks must see one stored copy.
+    blocks = cut_lineage(frame.orderBy(*keys, *order).withColumns({"_block": block, "_value": value}))
+    subtotals = blocks.groupBy(*keys, "_block").agg(F.sum("_value").alias("_subtotal"))
+    through_block = F.sum("_subtotal").over(Window.partitionBy(*keys).orderBy("_block"))
+    offsets = subtotals.select(*keys, "_block", (through_block - F.col("_subtotal")).alias("_offset"))
+    in_block = Window.partitionBy(*keys, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        ranges.join(offsets, [*keys, "_range"])
-        .withColumn(output, F.col("_offset") + F.sum("_value").over(in_range))
-        .drop("_range", "_value", "_offset")
+        blocks.join(offsets, [*keys, "_block"])
+        .withColumn(output, F.col("_offset") + F.sum("_value").over(in_block))
+        .drop("_block", "_value", "_offset")
     )
 
 

@@ -29,6 +29,12 @@ def test_one_large_group_is_numbered_by_many_tasks(spark, setting):
     assert rows.task.value_counts().max() < 2400
 
 
+def test_numbers_run_on_across_the_blocks_of_one_task(spark, setting):
+    setting("spark.sql.shuffle.partitions", "2")
+    numbered = number_rows(spark.range(300_000).withColumn("key", F.col("id") % 3), ["key"], ["id"], "place")
+    assert numbered.where("place = id div 3 + 1").count() == 300_000
+
+
 def test_leading_items_are_cut_before_the_shuffle(spark):
     table = spark.range(100).select((F.col("id") % 2).alias("key"), "id")
     leading = leading_items(table, ["key"], [F.desc("id")], ["id"], 3)
