@@ -1,199 +1,240 @@
-"""Toxicity as the contest of two interpolated Kneser-Ney models, one of toxic and one of ordinary text.
+"""Toxicity as the contest of two Kneser-Ney models, one of toxic and one of ordinary text.
 
-Each model predicts a word from the word before it, and backs off to the word's continuation count, then to that of
-its stem, and last to the continuation counts that both classes share. Only expressions whose frequency clearly
-differs between the classes keep counts of their own. The mass of all rare and indifferent ones goes to the shared
-backoff, where it cannot sway the comparison. Probabilities are held as multiples of that shared backoff, which
-cancels from the ratio of the two likelihoods, so the model stays small.
+Each model predicts a word from the word before it, and backs off to the word alone, then to its stem, and last to the
+counts that both classes share. Every count is a continuation count, the number of distinct words seen before an
+expression, so copied documents and repeated lines weigh no more than their original.
+
+Only expressions whose frequency clearly differs between the classes keep counts of their own. Rare and indifferent
+ones are predicted by the shared counts, where they cannot sway the comparison. Probabilities are held as multiples of
+that shared backoff, which cancels from the ratio of the two likelihoods, so the model stays small.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadlens.functions.algebra import sigmoid
 from leadlens.llm.corpus import document_id, labelled_sample, whole_text
-from leadlens.llm.fingerprints import MinHash
 from leadlens.llm.words import AT_PUNCTUATION, KeyedValues, Words, pieces, scramble
 from leadlens.runtime import cut_lineage, map_batches
 
 DISCOUNT = 0.75
 STEM_BYTES = 6
+PASSAGE_WORDS = 200
 
 _CLASSES = ("ordinary", "toxic")
 # Added to a text's length when normalising, so that one word does not decide on a text of two.
 _LENGTH_PRIOR = 20
-# Near copies mostly agree in a fingerprint as coarse as this.
-_FAMILY = MinHash(bins=2, bits=32)
 
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """The model learns from at most ``max_labelled_rows`` documents and keeps ``max_expressions`` per level.
+    """The models learn from at most ``max_labelled_rows`` documents and keep ``max_expressions`` per level.
 
-    An expression keeps class counts if the likelihood-ratio statistic of its two frequencies reaches
-    ``min_evidence`` and one is at least ``min_contrast`` times the other.
+    An expression keeps class counts if one of its two frequencies is at least ``min_contrast`` times the other,
+    and chance would hardly make them differ so in any of the expressions counted.
     """
 
     max_labelled_rows: int = 10_000
     max_expressions: int = 100_000
-    min_evidence: float = 15.0
     min_contrast: float = 5.0
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
-    """Per level, the discounted probabilities of the kept expressions and the weight of the backoff, by class."""
+class _Level:
+    """One order of both models: the probabilities of the kept expressions, and the others' weight by context."""
 
-    stems: KeyedValues
-    stem_backoff: np.ndarray
-    words: KeyedValues
-    word_backoff: np.ndarray
-    pairs: KeyedValues
-    pair_backoff: KeyedValues
-    slope: float = 0.0
-    intercept: float = 0.0
+    kept: KeyedValues
+    backoff: KeyedValues
 
     @classmethod
-    def fit(cls, docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> ToxicityModel:
-        """Learn from the documents that ``labels`` marks with a ``toxic`` of 0 or 1; other labels are ignored.
+    def of(cls, counts: pa.Table, lower: np.ndarray | float) -> _Level:
+        """From the result of :func:`_telling` and its rows' probabilities at the level below."""
+        context, key, shared = (counts[name].to_numpy() for name in ("context", "key", "shared"))
+        seen, totals, kinds = (_by_class(counts, prefix) for prefix in ("", "total_", "kinds_"))
+        discounted = np.maximum(seen - DISCOUNT, 0) / shared[:, None] + DISCOUNT * kinds * lower
+        own = np.where(totals > 0, discounted / np.maximum(totals, 1), lower)
+        contexts, number = np.unique(context, return_inverse=True)
+        left_here, left_below = np.ones((2, len(contexts), len(_CLASSES)))
+        np.subtract.at(left_here, number, own * shared[:, None])
+        np.subtract.at(left_below, number, lower * shared[:, None])
+        return cls(KeyedValues(_pair_keys(context, key), own, np.nan), KeyedValues(contexts, left_here / left_below, 1))
+
+    def apply(self, context: np.ndarray, key: np.ndarray, lower: np.ndarray | float) -> np.ndarray:
+        own = self.kept[_pair_keys(context, key)]
+        return np.where(np.isnan(own), self.backoff[context] * lower, own)
 
-        An id with both labels is toxic, and a family of near copies counts about once. Without both classes
-        nothing can be learned, and every text gets the smoothed share of toxic labels: one third without any.
-        """
-        marked = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("label"))
-        sample = labelled_sample(docs, marked, settings.max_labelled_rows)
-        families = sample.groupBy(_FAMILY.fingerprint(F.col("text")).alias("family"), "label")
-        examples = cut_lineage(families.agg(F.min("text").alias("text")).drop("family"))
-        model = cls._from_counts(cut_lineage(_pair_counts(examples)), settings)
-        seen = model._margins(examples, "label", "int").toArrow()
-        slope, intercept = _calibration(seen["margin"].to_numpy(), seen["label"].to_numpy())
-        return replace(model, slope=slope, intercept=intercept)
 
-    def score(self, docs: DataFrame) -> DataFrame:
-        """For each row, ``doc_id``, ``score`` from 0 to 1, ``predicted`` (1 from 0.5 up) and ``margin``.
+@dataclass(frozen=True)
+class ClassModels:
+    """The ordinary and the toxic language model."""
 
-        The margin is the toxic less the ordinary log-likelihood of the whole text, per word, and the score is a
-        logistic function of it. Nothing but the text is an input. A null or empty text has margin 0 and no toxic
-        word, so it scores 0. Null and repeated ids pass through. Scoring has no shuffle.
-        """
-        margins = self._margins(docs.select(document_id(), whole_text()), "doc_id", "long")
-        logistic = 1 / (1 + F.exp(-self.slope * F.col("margin") - self.intercept))
-        scored = margins.withColumn("score", F.when(F.col("n_words") > 0, logistic).otherwise(0.0))
-        return scored.select("doc_id", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "margin")
+    stems: _Level
+    words: _Level
+    pairs: _Level
+
+    @classmethod
+    def fit(cls, examples: DataFrame, settings: ToxicitySettings) -> ClassModels:
+        """Count the ``text`` of each ``label``, 0 or 1."""
+        pairs = cut_lineage(_pair_counts(examples))
+        predecessors = [F.count_if(F.col(name) > 0).alias(name) for name in _CLASSES]
+        words = cut_lineage(pairs.groupBy("word", "stem").agg(*predecessors))
+        # The added one is the share of words that were never seen.
+        pooled = F.col("ordinary") + F.col("toxic")
+        words = words.withColumn("shared", pooled / (1 + (words.agg(F.sum(pooled)).first()[0] or 0)))
+        stems = words.groupBy("stem").agg(*[F.sum(name).alias(name) for name in (*_CLASSES, "shared")])
+
+        by_stem = _Level.of(_telling(stems, "stem", None, settings).toArrow(), 1.0)
+        kept = _telling(words, "word", None, settings).toArrow()
+        by_word = _Level.of(kept, _without_context([by_stem], [kept["stem"].to_numpy()]))
+        telling_pairs = F.broadcast(_telling(pairs, "word", "previous", settings))
+        kept = words.select("word", "shared").join(telling_pairs, "word").toArrow()
+        lower = _without_context([by_stem, by_word], [kept["stem"].to_numpy(), kept["word"].to_numpy()])
+        return cls(by_stem, by_word, _Level.of(kept, lower))
 
     def relative_probabilities(self, previous: np.ndarray, word: np.ndarray, stem: np.ndarray) -> np.ndarray:
         """Each word's probability under the ordinary and the toxic model, divided by its shared backoff."""
-        of_stem = self.stems[stem] + self.stem_backoff
-        of_word = self.words[word] + self.word_backoff * of_stem
-        return self.pairs[_pair_keys(previous, word)] + self.pair_backoff[previous] * of_word
+        return self.pairs.apply(previous, word, _without_context([self.stems, self.words], [stem, word]))
 
-    @classmethod
-    def _from_counts(cls, pairs: DataFrame, settings: ToxicitySettings) -> ToxicityModel:
-        sums = [F.sum(name).alias(name) for name in _CLASSES]
-        predecessors = [F.count_if(F.col(name) > 0).alias(name) for name in _CLASSES]
-        continuations = cut_lineage(pairs.groupBy("word", "stem").agg(*predecessors))
-        types, tokens = (np.maximum([n or 0 for n in counts.agg(*sums).first()], 1) for counts in (continuations, pairs))
-
-        def level(counts: DataFrame, key: str) -> tuple[KeyedValues, np.ndarray]:
-            kept = _telling(counts, types, settings).toArrow()
-            own = np.maximum(_by_class(kept) - DISCOUNT, 0) / types
-            shared = _by_class(kept).sum(axis=1, keepdims=True) / types.sum()
-            return KeyedValues(kept[key].to_numpy(), own / shared, 0), 1 - own.sum(axis=0)
-
-        contexts = pairs.groupBy("previous").agg(*[F.sum(name).alias(f"after_{name}") for name in _CLASSES])
-        backoffs = continuations.select("word", (F.expr(" + ".join(_CLASSES)) / int(types.sum())).alias("shared"))
-        telling = F.broadcast(_telling(pairs, tokens, settings))
-        kept = backoffs.join(F.broadcast(contexts.join(telling, "previous")), "word").toArrow()
-        own = np.maximum(_by_class(kept) - DISCOUNT, 0) / np.maximum(_by_class(kept, "after_"), 1)
-        previous, context = np.unique(kept["previous"].to_numpy(), return_inverse=True)
-        remaining = np.ones((len(previous), 2))
-        np.subtract.at(remaining, context, own)
-        keys = _pair_keys(kept["previous"].to_numpy(), kept["word"].to_numpy())
-        return cls(
-            *level(continuations.groupBy("stem").agg(*sums), "stem"),
-            *level(continuations, "word"),
-            KeyedValues(keys, own / kept["shared"].to_numpy()[:, None], 0),
-            KeyedValues(previous, remaining, 1),
-        )
-
-    def _margins(self, texts: DataFrame, key: str, key_type: str) -> DataFrame:
-        model = texts.sparkSession.sparkContext.broadcast(self)
+    def margins(self, texts: DataFrame, key: str) -> DataFrame:
+        """The toxic less the ordinary log-likelihood per word, of each whole text and of its worst passage."""
+        models = texts.sparkSession.sparkContext.broadcast(self)
 
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for piece in pieces(batches):
                 words, keys = word_keys(piece["text"])
-                ordinary, toxic = model.value.relative_probabilities(**keys).T
-                margin = np.bincount(words.rows, np.log(toxic / ordinary), len(piece)) / (words.counts + _LENGTH_PRIOR)
-                yield pa.record_batch({key: piece[key], "n_words": words.counts, "margin": margin})
+                ordinary, toxic = models.value.relative_probabilities(**keys).T
+                whole, worst = _per_word(np.log(toxic / ordinary), words)
+                yield pa.record_batch({key: piece[key], "n_words": words.counts, "margin": whole, "worst": worst})
+
+        key_type = texts.schema[key].dataType.simpleString()
+        return map_batches(texts, compare, f"{key} {key_type}, n_words long, margin double, worst double")
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """The two language models, and the logistic ``weights`` of their two margins and of a constant."""
 
-        return map_batches(texts, compare, f"{key} {key_type}, n_words long, margin double")
+    models: ClassModels
+    weights: tuple[float, float, float]
+
+    @classmethod
+    def fit(cls, docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> ToxicityModel:
+        """Learn from the documents that ``labels`` marks with a ``toxic`` of 0 or 1; other labels are ignored.
+
+        An id with both labels is toxic. Without both classes nothing can be learned, and every text gets the
+        smoothed share of toxic labels: one third if there are no labels at all.
+        """
+        marked = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("label"))
+        examples = cut_lineage(labelled_sample(docs, marked, settings.max_labelled_rows).drop("doc_id"))
+        models = ClassModels.fit(examples, settings)
+        seen = models.margins(examples, "label").toArrow()
+        return cls(models, _calibration(np.column_stack([seen["margin"], seen["worst"]]), seen["label"].to_numpy()))
+
+    def score(self, docs: DataFrame) -> DataFrame:
+        """For each row, ``doc_id``, ``score`` from 0 to 1, ``predicted`` (1 from 0.5 up) and the text's ``margin``.
+
+        The worst passage counts beside the whole text, so that a long clean text does not hide a toxic part. Nothing
+        but the text is an input. A null or empty text scores 0. Null and repeated ids pass through, and other
+        columns are unused. Scoring has no shuffle.
+        """
+        margins = self.models.margins(docs.select(document_id(), whole_text()), "doc_id")
+        logit = self.weights[0] * F.col("margin") + self.weights[1] * F.col("worst") + self.weights[2]
+        scored = margins.withColumn("score", F.when(F.col("n_words") > 0, 1 / (1 + F.exp(-logit))).otherwise(0.0))
+        return scored.select("doc_id", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "margin")
 
 
 def word_keys(texts: pa.Array) -> tuple[Words, dict[str, np.ndarray]]:
     """The lower-cased words without punctuation, and the keys of each ``word``, its ``stem`` and the ``previous``."""
     words = Words.split(pc.utf8_lower(texts), AT_PUNCTUATION)
-    word = words.hashes.view(np.int64)
-    previous = np.roll(word, 1)
-    previous[words.offsets[:-1][words.counts > 0]] = 0
-    return words, {"previous": previous, "word": word, "stem": words.beginnings(STEM_BYTES).view(np.int64)}
+    word, stem = words.hashes.view(np.int64), words.beginnings(STEM_BYTES).view(np.int64)
+    return words, {"previous": _one_earlier(word, words), "word": word, "stem": stem}
 
 
-def _pair_keys(previous: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return scramble(previous.view(np.uint64)) + word.view(np.uint64)
+def _one_earlier(keys: np.ndarray, words: Words) -> np.ndarray:
+    earlier = np.roll(keys, 1)
+    earlier[words.offsets[:-1][words.counts > 0]] = 0
+    return earlier
 
 
-def _pair_counts(examples: DataFrame) -> DataFrame:
-    """How often each ``word`` follows each ``previous`` one in ``ordinary`` and in ``toxic`` texts."""
+def _pair_keys(context: np.ndarray, key: np.ndarray) -> np.ndarray:
+    return scramble(context.view(np.uint64)) + key.view(np.uint64)
 
-    def list_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches):
-            words, keys = word_keys(piece["text"])
-            yield pa.record_batch(keys | {"label": piece["label"].take(words.rows)})
 
-    pairs = map_batches(examples, list_pairs, "previous long, word long, stem long, label int")
-    counts = [F.count_if(F.col("label") == label).alias(name) for label, name in enumerate(_CLASSES)]
-    return pairs.groupBy("previous", "word", "stem").agg(*counts)
+def _without_context(levels: list[_Level], keys: list[np.ndarray]) -> np.ndarray:
+    probabilities = 1.0
+    for level, key in zip(levels, keys):
+        probabilities = level.apply(np.zeros(1, np.int64), key, probabilities)
+    return probabilities
 
 
-def _telling(counts: DataFrame, totals: np.ndarray, settings: ToxicitySettings) -> DataFrame:
-    """The rows whose share of the class ``totals`` differs clearly, the clearest first."""
-    pooled = F.expr(" + ".join(_CLASSES)) / int(totals.sum())
-    rates = [F.col(name) / int(total) for name, total in zip(_CLASSES, totals)]
+def _per_word(log_ratios: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's mean of the ratios, and the largest mean of any passage in it."""
+    # Summed as integers, so that a text's result does not depend on the texts before it.
+    unit = 2.0**-24
+    running = np.append(0, np.cumsum(np.rint(log_ratios / unit).astype(np.int64)))
+    ends = np.minimum(np.arange(len(log_ratios)) + PASSAGE_WORDS, words.offsets[1:][words.rows])
+    worst, has_words = np.zeros(len(words.counts)), words.counts > 0
+    worst[has_words] = np.maximum.reduceat(running[ends] - running[:-1], words.offsets[:-1][has_words])
+    return np.diff(running[words.offsets]) * unit / (words.counts + _LENGTH_PRIOR), worst * unit / PASSAGE_WORDS
 
-    def surprise(name: str, rate: Column) -> Column:
-        return F.when(rate > 0, 2 * F.col(name) * F.log(rate / pooled)).otherwise(0.0)
 
-    evidence = surprise(_CLASSES[0], rates[0]) + surprise(_CLASSES[1], rates[1])
-    clear = (evidence >= settings.min_evidence) & (F.greatest(*rates) >= settings.min_contrast * F.least(*rates))
-    return counts.where(clear).orderBy(evidence.desc(), *counts.columns).limit(settings.max_expressions)
+def _pair_counts(examples: DataFrame) -> DataFrame:
+    """After how many distinct words each ``previous`` and ``word`` stand in ``ordinary`` and in ``toxic`` texts."""
 
+    def list_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches):
+            words, keys = word_keys(piece["text"])
+            before = _one_earlier(keys["previous"], words).astype(np.int32)
+            yield pa.record_batch(keys | {"before": before, "label": piece["label"].take(words.rows)})
 
-def _by_class(counts: pa.Table, prefix: str = "") -> np.ndarray:
+    triples = map_batches(examples, list_triples, "previous long, word long, stem long, before int, label int")
+    counts = [F.count_if(F.col("label") == label).alias(name) for label, name in enumerate(_CLASSES)]
+    return triples.distinct().groupBy("previous", "word", "stem").agg(*counts)
+
+
+def _telling(counts: DataFrame, key: str, context: str | None, settings: ToxicitySettings) -> DataFrame:
+    """The rows whose frequency differs most clearly by class, with their context's ``total_`` and ``kinds_``."""
+    totals = [total or 1 for total in counts.agg(*map(F.sum, _CLASSES)).first()]
+    rates = [F.col(name) / total for name, total in zip(_CLASSES, totals)]
+    pooled = (F.col("ordinary") + F.col("toxic")) / sum(totals)
+    # The likelihood ratio of two frequencies against one must outweigh the number of expressions that could show it.
+    evidence = sum(F.zeroifnull(F.col(name) * F.log(rate / pooled)) for name, rate in zip(_CLASSES, rates))
+    clear = (evidence >= math.log(sum(totals))) & (F.greatest(*rates) >= settings.min_contrast * F.least(*rates))
+    keyed = counts.withColumns({"key": F.col(key), "context": F.col(context) if context else F.lit(0).cast("long")})
+    kept = keyed.where(clear).orderBy(evidence.desc(), "context", "key").limit(settings.max_expressions)
+    in_context = keyed.groupBy("context").agg(
+        *[F.sum(name).alias(f"total_{name}") for name in _CLASSES],
+        *[F.count_if(F.col(name) > 0).alias(f"kinds_{name}") for name in _CLASSES],
+    )
+    return in_context.join(F.broadcast(cut_lineage(kept)), "context")
+
+
+def _by_class(counts: pa.Table, prefix: str) -> np.ndarray:
     return np.column_stack([counts[prefix + name].to_numpy() for name in _CLASSES])
 
 
-def _calibration(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept of Platt's scaling, by Newton steps that are halved until they lower the loss."""
-    toxic, ordinary = labels.sum(), len(labels) - labels.sum()
-    line = np.array([0.0, np.log((toxic + 1) / (ordinary + 2))])
-    if not toxic or not ordinary or not np.ptp(margins):
-        return 0.0, float(line[1])
+def _calibration(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float, float]:
+    """The weights of Platt's scaling, by Newton steps that are shortened where they would overshoot."""
+    toxic, ordinary = int(labels.sum()), int(len(labels) - labels.sum())
+    weights = np.array([0.0, 0.0, math.log((toxic + 1) / (ordinary + 2))])
     targets = np.where(labels == 1, (toxic + 1) / (toxic + 2), 1 / (ordinary + 2))
-    inputs = np.column_stack([margins / margins.std(), np.ones(len(margins))])
+    inputs = np.column_stack([margins, np.ones(len(labels))])
 
     def loss(candidate: np.ndarray) -> float:
         return np.sum(np.logaddexp(0, inputs @ candidate) - targets * (inputs @ candidate))
 
-    for _ in range(50):
-        scores = 0.5 + 0.5 * np.tanh(inputs @ line / 2)
-        curvature = inputs.T * (scores * (1 - scores)) @ inputs + 1e-9 * np.eye(2)
+    for _ in range(50 if toxic and ordinary else 0):
+        scores = sigmoid(inputs @ weights)
+        curvature = inputs.T * (scores * (1 - scores)) @ inputs + 1e-9 * np.eye(3)
         step = np.linalg.solve(curvature, inputs.T @ (scores - targets))
-        line = min((line - step / 2**halvings for halvings in range(8)), key=loss)
-    return float(line[0] / margins.std()), float(line[1])
+        weights = min((weights - step / 2**halvings for halvings in range(8)), key=loss)
+    return tuple(weights.tolist())
