@@ -57,8 +57,10 @@ class MinHash:
         return F.greatest((1 - differing / self.bins - by_chance) / (1 - by_chance), F.lit(0.0))
 
     def _shingle_hashes(self, words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - self.shingle_words + 1, F.lit(1)))
-        return F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, self.shingle_words)))
+        def hashed(start: Column) -> Column:
+            return F.xxhash64(F.get(words, start), *[F.get(words, start + at) for at in range(1, self.shingle_words)])
+
+        return F.transform(F.sequence(F.lit(0), F.greatest(F.size(words) - self.shingle_words, F.lit(0))), hashed)
 
     def _bin(self, value: Column) -> Column:
         return F.shiftright(value, 65 - self.bins.bit_length()).cast("int") + self.bins // 2
