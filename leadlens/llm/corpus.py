@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,17 +43,36 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
 
     ``labels`` holds ``doc_id`` and ``label``. Null labels are ignored, and of several for one id the greatest counts.
     """
-    chosen = (
+    known = cut_lineage(
         labels.where(F.col("label").isNotNull())
         .groupBy("doc_id")
         .agg(F.max("label").alias("label"))
         .join(docs.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_rows)
     )
+    # A generous cut by the draw comes first, so that the task which merges the lowest draws gets few at any size.
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2.0**53
+    likely = known.where(draw * known.count() < 2 * max_rows + 100)
+    chosen = likely.orderBy(draw, "doc_id").limit(max_rows)
     return docs.select(document_id(), whole_text()).join(F.broadcast(cut_lineage(chosen)), "doc_id")
 
 
+def commonest(counts: DataFrame, key: str, at_least: int, at_most: int) -> pa.Table:
+    """The first rows of stored ``counts`` by falling ``count`` and then ``key``: ``at_least`` to ``at_most``, or all.
+
+    A histogram of the counts finds a cut that lets through no more than ``at_most``. A plain limit would send that
+    many rows from every task to a single one.
+    """
+    size_class, rows, lowest = F.floor(8 * F.log2("count")), 0, math.inf
+    for own, count in sorted(counts.groupBy(size_class).count().collect(), reverse=True):
+        if rows + count > at_most:
+            break
+        rows, lowest = rows + count, own
+    order = [("count", "descending"), (key, "ascending")]
+    if rows < at_least:
+        return counts.orderBy(F.desc("count"), key).limit(at_least).toArrow().sort_by(order)
+    return counts.where(size_class >= lowest).toArrow().sort_by(order)
+
+
 def without_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` is not in ``rejected``. Few enough ids are broadcast, more are joined."""
     ids = cut_lineage(rejected.select("doc_id"))

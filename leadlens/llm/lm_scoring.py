@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from leadlens.functions.arrays import item_at
 from leadlens.llm import gru
-from leadlens.llm.corpus import document_id, one_row_per_id, whole_text
+from leadlens.llm.corpus import commonest, document_id, one_row_per_id, whole_text
 from leadlens.llm.words import AT_WHITESPACE, PIECE_BYTES, KeyedValues, Words, lists, pieces, scramble
 from leadlens.models.summation import sum_over_partitions
 from leadlens.runtime import cut_lineage, map_batches
@@ -38,7 +38,7 @@ class LanguageModelSettings:
 
     Each epoch reads every training document once, in ``slices`` parts. In each part all tasks take Adam steps on
     their own documents, ``lanes`` times ``window`` tokens per step, and their weights are then averaged. The counts
-    of the ``listed_words`` commonest words are broadcast and all others are joined; this changes no score.
+    of at most ``listed_words`` common words are broadcast and all others are joined; this changes no score.
     """
 
     vocabulary: int = 3071
@@ -71,9 +71,8 @@ class Lexicon:
     @classmethod
     def of(cls, counts: DataFrame, documents: int, settings: LanguageModelSettings) -> Lexicon:
         """From the stored ``count`` of every ``word``."""
-        listed = max(settings.listed_words, settings.vocabulary)
-        commonest = counts.orderBy(F.desc("count"), "word").limit(listed).toArrow()
-        words, listed_counts = commonest["word"].to_numpy(), commonest["count"].to_numpy()
+        listed = commonest(counts, "word", settings.vocabulary, settings.listed_words)
+        words, listed_counts = listed["word"].to_numpy(), listed["count"].to_numpy()
         vocabulary, mask = min(settings.vocabulary, len(words)), (1 << settings.spelling_bits) - 1
         totals = np.zeros((2, mask + 1), np.int64)
         for own, *sums in counts.groupBy(F.col("word").bitwiseAND(mask)).agg(F.sum("count"), F.count("*")).collect():

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadlens.llm.corpus import commonest
 from leadlens.llm.words import (
     AT_WHITESPACE,
     PIECE_BYTES,
@@ -117,9 +118,9 @@ def _survey(texts: DataFrame, shingle_words: int) -> tuple[np.ndarray, int]:
             yield pa.record_batch({"shingle": hashes[lots < (1 << 64) // _SURVEY_ONE_IN].view(np.int64)})
 
     counts = cut_lineage(map_batches(texts, draw, "shingle long").groupBy("shingle").count())
-    hot = counts.where(F.col("count") >= _HOT_SURVEY_COUNT).orderBy(F.desc("count"), "shingle").limit(MAX_HOT_SHINGLES)
+    hot = commonest(counts.where(F.col("count") >= _HOT_SURVEY_COUNT), "shingle", 0, MAX_HOT_SHINGLES)
     drawn = counts.agg(F.sum("count")).first()[0] or 0
-    return hot.toArrow()["shingle"].to_numpy()[::-1].copy(), drawn * _SURVEY_ONE_IN
+    return hot["shingle"].to_numpy()[::-1].copy(), drawn * _SURVEY_ONE_IN
 
 
 def _shared_tokens(bucket: int, owners: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -160,7 +161,8 @@ def _pack(targets: np.ndarray, owners: np.ndarray, values: np.ndarray) -> pa.Rec
     entries = np.column_stack([owners[order], values[order]]).view(np.uint8)
     starts = run_starts(narrow[order])
     packets = [entries[start:end].T.copy().tobytes() for start, end in pairwise([*starts, len(order)])]
-    return pa.record_batch([narrow[order[starts]].astype(np.int32), pa.array(packets, pa.binary())], ["bucket", "entries"])
+    buckets = narrow[order[starts]].astype(np.int32)
+    return pa.record_batch({"bucket": buckets, "entries": pa.array(packets, pa.binary())})
 
 
 def _unpack(packets: pa.Table) -> tuple[np.ndarray, np.ndarray]:
