@@ -227,7 +227,9 @@ def _trained(
         known, own = lexicon.value, {name: values.copy() for name, values in start.value.items()}
         optimizer, tokens = _Adam(own, rate), 0
         for run in pieces(batches, _STREAM_BYTES):
-            stream = np.concatenate([known.stream(*known.look_up(piece["text"])) for piece in pieces([run])])
+            # Tables are often sorted by source, and a model that read them so would fit mostly the last.
+            shuffled = run.take(np.random.default_rng(settings.seed).permutation(len(run)))
+            stream = np.concatenate([known.stream(*known.look_up(piece["text"])) for piece in pieces([shuffled])])
             tokens += len(stream)
             for gradients in gru.window_gradients(own, stream, settings.lanes, settings.window):
                 optimizer.step(gradients)
