@@ -95,10 +95,10 @@ def domain_posteriors(texts: DataFrame, labelled: DataFrame, domains: Sequence[s
     per_domain = [F.count_if(F.col("label") == name).alias(f"count_{slot}") for slot, name in enumerate(domains)]
     examples = labelled.agg(*per_domain).first()
     counts = cut_lineage(_buckets(labelled, "label").dropna().groupBy("bucket").agg(*per_domain))
-    totals = [total or 0 for total in counts.agg(*[F.sum(f"count_{slot}") for slot in slots]).first()]
+    used, *totals = (n or 0 for n in counts.agg(F.count("*"), *[F.sum(f"count_{slot}") for slot in slots]).first())
     # Each domain is smoothed towards the pooled frequencies, against which its evidence is measured.
     pooled = _total(F.col(f"count_{slot}") for slot in slots) / max(sum(totals), 1)
-    ratios = [(F.col(f"count_{slot}") / pooled + WORD_BUCKETS) / (totals[slot] + WORD_BUCKETS) for slot in slots]
+    ratios = [(F.col(f"count_{slot}") / pooled + used) / (totals[slot] + used) for slot in slots]
     model = counts.select("bucket", *[F.log(ratio).alias(f"evidence_{slot}") for slot, ratio in enumerate(ratios)])
 
     tokens = F.count("bucket")
@@ -126,7 +126,7 @@ def fit_rates(members: DataFrame, mixture: Mixture) -> DataFrame:
 
     def descend(rate: Column, misses: Column) -> Column:
         gradient = _total(F.col("posteriors")[slot] * misses[slot] for slot in slots)
-        return F.least(F.greatest(rate - gradient, F.lit(0.0)), F.lit(float(mixture.max_rate)))
+        return F.least(F.greatest(rate - F.sign("n_tokens") * gradient, F.lit(0.0)), F.lit(float(mixture.max_rate)))
 
     masses = totals(members, F.lit(1.0))
     weights = [weight if mass else 0.0 for weight, mass in zip(mixture.weights.values(), masses)]
