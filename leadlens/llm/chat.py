@@ -19,15 +19,17 @@ TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 _TEXT_ESCAPES = (("&", "&amp;"), ("<|", "&lt;|"))
 _ROLE_ESCAPES = (*_TEXT_ESCAPES, ("\n", "&#10;"))
 _TURN_PATTERN = rf"(?s)\Q{TURN_START}\E([^\n]*)\n(.*?)\Q{TURN_END}\E\n"
+_MESSAGE = ["conv_id", "message_id"]
 _BRANCH = ["conv_id", "leaf_id"]
 
 
 def as_reply_chains(turns: DataFrame) -> DataFrame:
     """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as messages that each reply to the one before.
 
-    Every row becomes a message, repeated ones too. Null turns come last; equal turns are ordered by role and text.
+    Every row becomes a message, repeated ones too. Null turns come last. Equal turns are ordered by role and then by
+    a hash of the text, so that whoever needs only the links does not shuffle the texts.
     """
-    order = Window.partitionBy("conv_id").orderBy(*[F.col(name).asc_nulls_last() for name in ("turn", "role", "text")])
+    order = Window.partitionBy("conv_id").orderBy(F.col("turn").asc_nulls_last(), "role", F.xxhash64("text"))
     numbered = turns.select("conv_id", "role", "text", F.row_number().over(order).alias("message_id"))
     return numbered.withColumns({"parent_id": F.nullif(F.col("message_id") - 1, F.lit(0)), "score": F.lit(0.0)})
 
@@ -44,24 +46,26 @@ def format_reply_trees(messages: DataFrame, branches: int = 1, loss_role: str =
     Messages without both ids, or whose ancestors form a cycle, are in no branch. Of messages with the same ids, the
     one with the highest score counts.
     """
-    content = F.struct(
-        F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0)).alias("score"),
-        "parent_id",
-        *[F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")],
-    )
-    named = messages.dropna(subset=["conv_id", "message_id"]).groupBy("conv_id", "message_id")
-    nodes = cut_lineage(named.agg(F.max(content).alias("content")).select("conv_id", "message_id", "content.*"))
+    score = F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0)).alias("score")
+
+    def distinct_messages(*contents: Column) -> DataFrame:
+        best = messages.dropna(subset=_MESSAGE).groupBy(*_MESSAGE).agg(F.max(F.struct(score, "parent_id", *contents)))
+        return best.toDF(*_MESSAGE, "best").select(*_MESSAGE, "best.*")
+
+    # The branches are chosen on the links alone. Texts are read last, and only the chosen ones are gathered.
+    nodes = cut_lineage(distinct_messages())
     steps = _leaf_ancestors(nodes)
     best_first = Window.partitionBy("conv_id").orderBy(F.desc("branch_score"), F.desc("length"), "leaf_id")
     chosen = (
-        steps.join(nodes.select("conv_id", "message_id", "score"), ["conv_id", "message_id"])
+        steps.join(nodes, _MESSAGE)
         .groupBy(*_BRANCH)
         # Rounded, so that the order in which tasks add up the scores cannot break a tie.
         .agg(F.round(F.avg("score"), 9).alias("branch_score"), F.count("*").alias("length"))
         .withColumn("branch_rank", F.row_number().over(best_first))
         .where(F.col("branch_rank") <= branches)
     )
-    return _formatted(steps.join(chosen, _BRANCH).join(nodes, ["conv_id", "message_id"]), loss_role)
+    texts = distinct_messages(*[F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")])
+    return _formatted(steps.join(chosen, _BRANCH).join(texts, _MESSAGE), loss_role)
 
 
 def parse_turns(formatted: Column) -> Column:
@@ -84,10 +88,9 @@ def _leaf_ancestors(nodes: DataFrame) -> DataFrame:
     A jump leads from a message to its ancestor ``reach`` levels up. Each self-join extends the known paths by one
     jump and doubles the jumps, so a tree of depth d takes log2(d) joins, none of which carries any text.
     """
-    key = ["conv_id", "message_id"]
     replies = nodes.select("conv_id", F.col("message_id").alias("origin"), F.col("parent_id").alias("message_id"))
-    jumps = cut_lineage(replies.dropna(subset="message_id").join(nodes.select(*key), key, "left_semi"))
-    leaves = nodes.select(*key).join(jumps.select(*key).distinct(), key, "left_anti")
+    jumps = cut_lineage(replies.dropna(subset="message_id").join(nodes.select(*_MESSAGE), _MESSAGE, "left_semi"))
+    leaves = nodes.select(*_MESSAGE).join(jumps.select(*_MESSAGE).distinct(), _MESSAGE, "left_anti")
     paths = cut_lineage(leaves.withColumns({"origin": F.col("message_id"), "height": F.lit(0).cast("long")}))
     largest_tree = nodes.groupBy("conv_id").count().agg(F.max("count")).first()[0] or 0
     reach = 1
@@ -95,7 +98,7 @@ def _leaf_ancestors(nodes: DataFrame) -> DataFrame:
         onward = jumps.select("conv_id", F.col("origin").alias("message_id"), F.col("message_id").alias("ancestor"))
         moved = cut_lineage(
             paths.unionByName(jumps, allowMissingColumns=True)
-            .join(onward, key)
+            .join(onward, _MESSAGE)
             .select("conv_id", "origin", F.col("ancestor").alias("message_id"), F.expr(f"height + {reach} AS height"))
         )
         paths = paths.unionByName(moved.where(F.col("height").isNotNull()))
