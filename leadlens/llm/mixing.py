@@ -25,6 +25,8 @@ logger = logging.getLogger(__name__)
 
 # Words are hashed into this many buckets, which bounds the classifier that is broadcast.
 WORD_BUCKETS = 1 << 16
+
+_SMOOTHING = 0.1
 _STEPS_PER_CHECKPOINT = 10
 
 
@@ -95,10 +97,10 @@ def domain_posteriors(texts: DataFrame, labelled: DataFrame, domains: Sequence[s
     per_domain = [F.count_if(F.col("label") == name).alias(f"count_{slot}") for slot, name in enumerate(domains)]
     examples = labelled.agg(*per_domain).first()
     counts = cut_lineage(_buckets(labelled, "label").dropna().groupBy("bucket").agg(*per_domain))
-    used, *totals = (n or 0 for n in counts.agg(F.count("*"), *[F.sum(f"count_{slot}") for slot in slots]).first())
-    # Each domain is smoothed towards the pooled frequencies, against which its evidence is measured.
-    pooled = _total(F.col(f"count_{slot}") for slot in slots) / max(sum(totals), 1)
-    ratios = [(F.col(f"count_{slot}") / pooled + used) / (totals[slot] + used) for slot in slots]
+    totals = [total or 1 for total in counts.agg(*[F.sum(f"count_{slot}") for slot in slots]).first()]
+    # Each domain is smoothed towards the mean of all, against which its evidence is measured.
+    frequencies = [F.col(f"count_{slot}") / totals[slot] for slot in slots]
+    ratios = [(1 - _SMOOTHING) * len(domains) * own / _total(frequencies) + _SMOOTHING for own in frequencies]
     model = counts.select("bucket", *[F.log(ratio).alias(f"evidence_{slot}") for slot, ratio in enumerate(ratios)])
 
     tokens = F.count("bucket")
