@@ -16,8 +16,10 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from leadlens.models.boosting import TreeGrid, TreeSettings
+from leadlens.models.boosting import TreeGrid
+from leadlens.models.conversion import NetworkSettings
 from leadlens.models.schedule import Schedule
+from leadlens.models.tree_training import TreeSettings
 from leadlens.operators.corpus import Vocabulary
 from leadlens.operators.taxonomy import Taxonomy
 from leadlens.operators.tokens import TokenIndex
@@ -58,6 +60,10 @@ def _json_settings(settings_class: type) -> _OptionKind:
     return _OptionKind("JSON", lambda spark, text: settings_class(**json.loads(text)))
 
 
+def _candidates(spark: SparkSession, text: str) -> dict[str, NetworkSettings]:
+    return {name: NetworkSettings(**settings) for name, settings in json.loads(text).items()}
+
+
 def _feed(spark: SparkSession, text: str) -> Feed:
     return Feed(**json.loads(text)) if text.startswith("{") else Feed(text)
 
@@ -80,6 +86,8 @@ _OPTION_KINDS = {
     "TokenIndex": _OptionKind("FOLDER", TokenIndex.load),
     "Vocabulary": _OptionKind("FILE.json", Vocabulary.load),
     "Feed": _OptionKind("FOLDER|JSON", _feed),
+    "NetworkSettings": _json_settings(NetworkSettings),
+    "Mapping[str, NetworkSettings]": _OptionKind("JSON", _candidates),
     "Schedule": _json_settings(Schedule),
     "TreeGrid": _json_settings(TreeGrid),
     "TreeSettings": _json_settings(TreeSettings),

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 from leadlens.functions.matrices import from_matrix, to_matrix
@@ -19,6 +19,8 @@ from leadlens.sources import storage
 from leadlens.sources.tables import from_records
 
 PREDICTION_ROWS = 1024
+MODEL_LIMIT_SETTING = "spark.leadlens.maxModelBytes"
+DEFAULT_MODEL_LIMIT = 512 << 20
 
 
 @dataclass(frozen=True)
@@ -65,8 +67,8 @@ class TrainedNetwork:
         return from_records(spark, self.history, schema)
 
     def predict(self, frame: DataFrame, output: str = "outputs") -> DataFrame:
-        """Add the network's outputs as an array, without a shuffle. The architecture bounds the broadcast."""
-        network, shipped = self.network, frame.sparkSession.sparkContext.broadcast(self.weights)
+        """Add the network's outputs as an array, without a shuffle."""
+        network, shipped = self.network, broadcast_weights(frame.sparkSession, self.weights)
 
         def outputs(*columns: pa.Array) -> pa.Array:
             # Computed in double precision and rounded, so that a row's place in its batch leaves no trace.
@@ -79,9 +81,15 @@ class TrainedNetwork:
         return frame.withColumn(output, arrow_function(outputs, "array<double>")(*network.inputs))
 
 
+def broadcast_weights(spark: SparkSession, weights: Weights) -> Broadcast:
+    """Send weights to the executors, after measuring that every task can afford to hold them."""
+    size = sum(values.nbytes for values in weights.values())
+    if size > (limit := int(spark.conf.get(MODEL_LIMIT_SETTING, str(DEFAULT_MODEL_LIMIT)))):
+        raise ValueError(f"the model takes {size} bytes, above the {limit} of {MODEL_LIMIT_SETTING}")
+    return spark.sparkContext.broadcast(weights)
+
+
 def minibatches(arrays: dict[str, np.ndarray], rows: np.ndarray, size: int) -> Iterator[dict[str, np.ndarray]]:
-    """The given rows in as few equal parts as keep each within ``size``."""
-    if not len(rows):
-        return
-    for part in np.array_split(rows, math.ceil(len(rows) / size)):
-        yield {name: values[part] for name, values in arrays.items()}
+    """The given rows, ``size`` at a time."""
+    for start in range(0, len(rows), size):
+        yield {name: values[rows[start : start + size]] for name, values in arrays.items()}

@@ -19,7 +19,8 @@ BLOCK_LENGTH = 1 << 17
 FAN_IN = 32
 MAX_COLLECTED_BYTES = 32 << 20
 
-_PARTS = "source int, name string, block int, dtype string, data binary"
+_PARTS = "source int, name string, block int, dtype string, length int, filled binary, data binary"
+_COLUMNS = [column.split()[0] for column in _PARTS.split(", ")]
 
 Sums = dict[str, np.ndarray]
 PartitionSums = Callable[[int, Iterator[pa.RecordBatch]], Sums]
@@ -28,8 +29,9 @@ PartitionSums = Callable[[int, Iterator[pa.RecordBatch]], Sums]
 def sum_over_partitions(frame: DataFrame, partitions: int, compute: PartitionSums, result_bytes: int) -> Sums:
     """Add up, by name, the vectors that ``compute`` makes from each partition's number and batches.
 
-    Vectors travel in blocks, and a task adds at most ``FAN_IN`` copies of one block, always in the same order.
-    Only a few partial sums of about ``result_bytes`` each are collected, however many partitions there are.
+    Vectors travel in blocks, without their zeros where those are many, and a task adds at most ``FAN_IN`` copies of
+    one block, always in the same order. Only a few partial sums of about ``result_bytes`` each are collected,
+    however many partitions there are.
     """
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,16 +52,21 @@ def sum_over_partitions(frame: DataFrame, partitions: int, compute: PartitionSum
 
 
 def _part(source: int, name: str, block: int, vector: np.ndarray) -> pa.RecordBatch:
-    columns = [np.int32([source]), [name], np.int32([block]), [vector.dtype.str], [vector.tobytes()]]
-    return pa.record_batch(columns, ["source", "name", "block", "dtype", "data"])
+    is_sparse = 2 * np.count_nonzero(filled := vector != 0) < len(vector)
+    content = (np.packbits(filled).tobytes(), vector[filled].tobytes()) if is_sparse else (b"", vector.tobytes())
+    header = np.int32([source]), [name], np.int32([block]), [vector.dtype.str], np.int32([len(vector)])
+    columns = [*header, *([part] for part in content)]
+    return pa.record_batch(columns, _COLUMNS)
 
 
 def _block_totals(parts: pa.Table) -> dict[tuple[str, int], np.ndarray]:
     """The sum of the copies of each block, by rising name and block."""
-    totals = defaultdict(int)
+    totals = {}
     for row in pc.sort_indices(parts, [(column, "ascending") for column in ("name", "block", "source")]).to_pylist():
-        name, block, dtype = (parts[column][row].as_py() for column in ("name", "block", "dtype"))
-        totals[name, block] += np.frombuffer(parts["data"][row].as_buffer(), dtype)
+        name, block, dtype, length, filled = (parts[column][row].as_py() for column in _COLUMNS[1:-1])
+        places = np.unpackbits(np.frombuffer(filled, np.uint8), count=length).view(bool) if filled else slice(None)
+        total = totals.setdefault((name, block), np.zeros(length, dtype))
+        total[places] += np.frombuffer(parts["data"][row].as_buffer(), dtype)
     return totals
 
 

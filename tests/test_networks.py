@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadlens.models import small_networks, summation, training
-from leadlens.models.conversion import PROBABILITIES, STANDARD_SCHEDULE, ConversionNetwork
-from leadlens.models.network import TrainedNetwork
+from leadlens.models.conversion import PROBABILITIES, STANDARD_SCHEDULE, ConversionNetwork, NetworkSettings
+from leadlens.models.layers import Chain, Dense, Input
+from leadlens.models.network import MODEL_LIMIT_SETTING, Network, TrainedNetwork
 from leadlens.models.schedule import Schedule
 from leadlens.models.training import fit_network
 from leadlens.models.translator import translate, translator
@@ -54,7 +55,38 @@ def test_the_rate_falls_and_training_stops_without_gains():
 
 
 def test_shards_grow_with_the_table():
-    assert [STANDARD_SCHEDULE.shards(rows) for rows in (1, 4000, 10**6, 10**9)] == [2, 4, 8, 4000]
+    assert [STANDARD_SCHEDULE.shards(rows) for rows in (1, 4000, 10**6, 10**9)] == [1, 1, 20, 20_000]
+
+
+@pytest.mark.parametrize("rows", [498, 4980, 40_000])
+def test_every_step_but_the_last_takes_the_stated_batch(spark, setting, rows):
+    class StepCounter:
+        metrics = ("loss", "full_steps", "steps")
+
+        def assess(self, logits, targets):
+            return 0 * logits, np.array([0, len(logits) == 1024, 1])
+
+        def report(self, tally):
+            return tally
+
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "300")
+    table = spark.range(rows).selectExpr("id", "'train' AS split", "array(1d) AS x", "1 AS label")
+    network = Network(Chain(Input("x", 1), Dense("out", 1)), StepCounter(), ("x",), "label")
+    (epoch,) = fit_network(table, "id", network, replace(STANDARD_SCHEDULE, epochs=1)).history
+    assert (epoch["train_full_steps"], epoch["train_steps"]) == (rows // 1024, rows // 1024 + 1)
+
+
+def test_held_out_rows_leave_the_weights_unchanged(spark, planted):
+    schedule = replace(QUICK, epochs=2, shard_rows=500)
+    more = spark.range(2000, 22_000).selectExpr("int(id)", "'test'", "array(1d)", "array(id / 9e3, 1d)", "1")
+    alone = fit_network(planted.where("split = 'train'"), "id", SMALL_NETWORK, schedule)
+    np.testing.assert_equal(fit_network(planted.union(more), "id", SMALL_NETWORK, schedule).weights, alone.weights)
+
+
+def test_weights_are_measured_before_they_are_broadcast(planted, setting):
+    setting(MODEL_LIMIT_SETTING, "100")
+    with pytest.raises(ValueError, match="maxModelBytes"):
+        fit_network(planted, "id", SMALL_NETWORK, QUICK)
 
 
 def test_a_planted_interaction_is_learned(planted):
@@ -123,6 +155,22 @@ def test_a_saved_packed_model_scores_raw_samples_alike(spark, tiny_dir, tmp_path
     assert {"train_loss", "train_accuracy", "train_auc", "test_auc"} <= set(history.columns) and history.count() == 3
 
 
+def test_the_best_settings_are_saved_and_score_alike(spark, tiny_dir, tmp_path):
+    small = NetworkSettings(hidden=[6, 4], factors=2, dropout={"deep": 0.2})
+    candidates = {"small": small, "penalized": replace(small, l2=0.5)}
+    results = networks.tune_network_settings(spark, tiny_dir, str(tmp_path), BRIEF, candidates).collect()
+    plain, penalized = results
+    width = plain.input_width
+    assert plain.dense_weights == (width + 1) * 6 + 7 * 4 + (3 * width + 1) + 6 * 3
+    assert penalized.squared_weights < plain.squared_weights
+    (best,) = [row for row in results if row.is_best]
+    model = ConversionNetwork.load(spark, f"{tmp_path}/models/deep_fm")
+    assert model.settings == candidates[best.setting] and best.log_loss == min(plain.log_loss, penalized.log_loss)
+    again = model.score(read_table(spark, tiny_dir, "packed_samples"), ["sample_id"])
+    written = spark.read.parquet(f"{tmp_path}/test_predictions/{best.setting}")
+    assert written.count() == best.test_rows and set(tuples(written, *again.columns)) <= set(tuples(again))
+
+
 def test_a_prepared_set_trains_the_same_model_later(spark, tiny_dir, tmp_path):
     at_once = networks.train_factorization_machine(spark, tiny_dir, f"{tmp_path}/first", BRIEF)
     later = networks.train_on_deep_dataset(spark, f"{tmp_path}/first", "factorization_machine", str(tmp_path), BRIEF)
@@ -184,9 +232,28 @@ def test_the_translator_learns_a_word_for_word_language(spark, tmp_path):
     corpus.write.parquet(f"{tmp_path}/sentence_lines.parquet")
     frame(spark, "word string, freq bigint", [("甲", 1)]).write.parquet(f"{tmp_path}/lexicon.parquet")
     schedule = Schedule(rate=0.02, batch_size=16, epochs=5)
-    results = texts.train_and_run_translator(spark, str(tmp_path), schedule=schedule, units=48).collect()
-    assert len(results) == 100 and np.mean([row.is_exact for row in results]) > 0.8
-    assert all(row.expected.split() == [meanings[word] for word in row.source.split()] for row in results)
+    folder = str(tmp_path)
+    results = texts.train_and_run_translator(
+        spark, folder, folder, schedule=schedule, training_pairs=900, units=48, sample_seed=None
+    )
+    held_out = results.where("split = 'valid'").collect()
+    expected = [" ".join(map(meanings.get, sentences[row.line_id])) for row in held_out]
+    assert results.count() == 1000 and len(held_out) == 100
+    assert np.mean([row.translation == words for row, words in zip(held_out, expected)]) > 0.8
+    assert all(row.positions == len(sentences[row.line_id]) + 1 for row in held_out)
+    assert 0.9 < sum(row.correct for row in held_out) / sum(row.positions for row in held_out) <= 1
+    given = texts.translate_sentences(spark, frame(spark, "source string", [("B, a!",), ("e",)]), folder)
+    assert tuples(given) == [("B, a!", "乙 甲"), ("e", "戊")]
+
+
+@pytest.mark.parametrize("pairs, held_out", [(19, 0), (20, 0), (21, 1)])
+def test_the_translator_splits_by_one_rule_at_every_size(spark, tmp_path, pairs, held_out):
+    lines = frame(spark, "line_id bigint, raw_line string", enumerate(["a\t甲"] * pairs))
+    lines.write.parquet(f"{tmp_path}/sentence_lines.parquet")
+    frame(spark, "word string, freq bigint", [("甲", 1)]).write.parquet(f"{tmp_path}/lexicon.parquet")
+    schedule = replace(QUICK, epochs=1)
+    results = texts.train_and_run_translator(spark, str(tmp_path), schedule=schedule, training_pairs=20, units=2)
+    assert tuples(results, "split") == [("train",)] * (pairs - held_out) + [("valid",)] * held_out
 
 
 def test_sampled_words_follow_their_probabilities_repeatably(spark):
