@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadlens.columns import SPAN_DAYS, SPANS
@@ -17,10 +17,7 @@ def age_in_days(moment: Column, as_of: date) -> Column:
 
 
 def in_trailing_days(moment: Column, as_of: date, days: int | None = None) -> Column:
-    """Whether the moment has an age from 0 to ``days - 1``, or of at least 0 if ``days`` is not given.
-
-    The bare column is compared with constants, so that the condition reaches the scan.
-    """
+    """Whether the moment has an age from 0 to ``days - 1``, or of at least 0 if ``days`` is not given."""
     end = as_of + timedelta(days=1)
     before_end = moment < F.lit(end).cast("timestamp_ntz")
     if days is None:
@@ -28,6 +25,23 @@ def in_trailing_days(moment: Column, as_of: date, days: int | None = None) -> Co
     return before_end & (moment >= F.lit(end - timedelta(days=days)).cast("timestamp_ntz"))
 
 
+def day_column(time_column: str) -> str:
+    """The name of the date by which a stored log is partitioned, like ``visited_on`` for ``visited_at``."""
+    return time_column.removesuffix("_at") + "_on"
+
+
+def trailing_days(log: DataFrame, time_column: str, as_of: date, days: int | None = None) -> DataFrame:
+    """The rows whose time is :func:`in_trailing_days`.
+
+    Spark skips no Parquet data by a time without a zone. So if the log has the :func:`day_column` of that time, the
+    filter is put on it, and the files of other days are never opened.
+    """
+    if day_column(time_column) not in log.columns:
+        return log.where(in_trailing_days(F.col(time_column), as_of, days))
+    day = F.col(day_column(time_column)).cast("date")
+    return log.where(day <= as_of if days is None else day.between(as_of - timedelta(days=days - 1), as_of))
+
+
 def span_name(age: Column) -> Column:
     """The ten-day span, like ``0009``, that holds a non-negative age."""
     return item_at(SPANS, F.floor(age / SPAN_DAYS).cast("int"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 from itertools import product
 from typing import NamedTuple
 
@@ -30,6 +31,7 @@ from leadlens.columns import (
 from leadlens.functions.arrays import column_array, literal_map, quoted
 from leadlens.operators import outreach, visits
 from leadlens.operators.reshape import union_all
+from leadlens.runtime import concurrently, cut_lineage
 
 # Features that have no value for a user without events. All other numerics are counts or sums.
 _STATISTIC_MARKS = ("days_since", "_rate_", "_prob_", "_avg_", "_sd_", "_cv_")
@@ -80,10 +82,22 @@ class _Block:
 
 
 def _log_features(log: DataFrame, host_visits: DataFrame, as_of: date, sequences: bool) -> DataFrame:
-    blocks = [_contact_block(log, as_of), _call_block(log, as_of), _visit_block(host_visits, as_of)]
+    """The recent part of each log is rid of repeated rows once, and stored if several blocks read it.
+
+    Only the two blocks that reach much further back read their log themselves.
+    """
     if not sequences:
-        return _widen(blocks, LOG_NUMERICS)
-    return _widen([*blocks, *_sequence_blocks(log, host_visits, as_of)], LOG_NUMERICS + LOG_SEQUENCES)
+        calls, recent = outreach.call_totals(log, as_of), visits.recent_visits(host_visits, as_of, ["category"])
+        return _widen([_contact_block(log, as_of), _call_block(calls), _visit_block(recent)], LOG_NUMERICS)
+    shared = outreach.recent_calls_and_items(log, as_of), visits.recent_visits(host_visits, as_of, ["category", "host"])
+    events, recent = concurrently(log.sparkSession, [partial(cut_lineage, rows) for rows in shared])
+    blocks = [
+        _contact_block(log, as_of),
+        _call_block(outreach.totals_of_calls(outreach.answered_calls(events))),
+        _visit_block(recent),
+        *_sequence_blocks(events, recent, visits.host_sets(host_visits, as_of)),
+    ]
+    return _widen(blocks, LOG_NUMERICS + LOG_SEQUENCES)
 
 
 def _contact_block(log: DataFrame, as_of: date) -> _Block:
@@ -94,38 +108,38 @@ def _contact_block(log: DataFrame, as_of: date) -> _Block:
     return _Block(outreach.counts_and_recency(log, as_of), ["event_type", "product_line"], cells)
 
 
-def _call_block(log: DataFrame, as_of: date) -> _Block:
+def _call_block(totals: DataFrame) -> _Block:
     cells = {
         f"{measure}_{days}": _Cell(str(days), measure.removeprefix("freq_"))
         for measure, days in product(CALL_MEASURES, CALL_WINDOWS)
     }
-    return _Block(outreach.call_totals(log, as_of), ["window_days"], cells)
+    return _Block(totals, ["window_days"], cells)
 
 
-def _visit_block(host_visits: DataFrame, as_of: date) -> _Block:
+def _visit_block(recent: DataFrame) -> _Block:
     suffixes = {str(days): str(days) for days in VISIT_WINDOWS} | {f"{name}_30": name for name in SPAN_STATISTICS}
     cells = {}
     for category, (wide, long) in product((ALL_SITES, *SITE_CATEGORIES), suffixes.items()):
         cells[f"fre_{category}_host_{wide}"] = _Cell(category, f"fre_{long}")
         cells[f"{category}_fre_rate_{wide}"] = _Cell(category, f"rate_{long}")
-    rows = visits.span_counts(host_visits, as_of).withColumns(visits.share_columns() | visits.dispersion_columns())
+    rows = visits.span_counts(recent).withColumns(visits.share_columns() | visits.dispersion_columns())
     return _Block(rows, ["category"], cells)
 
 
-def _sequence_blocks(log: DataFrame, host_visits: DataFrame, as_of: date) -> Iterator[_Block]:
+def _sequence_blocks(events: DataFrame, recent: DataFrame, host_sets: DataFrame) -> Iterator[_Block]:
     fields = {"host": "hosts", "host_date": "ages", "host_fre": "frequencies"}
     cells = {f"{stem}_{span}": _Cell(span, field) for span, (stem, field) in product(SPANS, fields.items())}
-    yield _Block(visits.span_sequences(host_visits, as_of), ["span"], cells)
+    yield _Block(visits.newest_hosts(recent), ["span"], cells)
 
     cells = {f"set_all_ins_host_{days}": _Cell(str(days), "hosts") for days in INSURANCE_WINDOWS}
-    yield _Block(visits.host_sets(host_visits, as_of), ["window_days"], cells)
+    yield _Block(host_sets, ["window_days"], cells)
 
     cells = {name: _Cell(name, "tokens") for name in outreach.ITEM_SEQUENCES}
     cells |= {companion(name, "date"): _Cell(name, "ages") for name in outreach.ITEM_SEQUENCES}
-    yield _Block(outreach.item_sequences(log, as_of), ["sequence_name"], cells)
+    yield _Block(outreach.items_of_events(events), ["sequence_name"], cells)
 
     cells = {name: _Cell(name, "tokens") for name in outreach.CALL_SEQUENCES}
-    yield _Block(outreach.call_tokens(log, as_of), ["field", "window_days"], cells)
+    yield _Block(outreach.tokens_of_calls(outreach.answered_calls(events)), ["field", "window_days"], cells)
 
 
 def _widen(blocks: Sequence[_Block], columns: Sequence[str]) -> DataFrame:

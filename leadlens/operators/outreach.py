@@ -22,7 +22,7 @@ from leadlens.columns import (
     SPANS,
 )
 from leadlens.functions.arrays import literal_map, spaced
-from leadlens.functions.dates import age_in_days, in_trailing_days, span_name
+from leadlens.functions.dates import age_in_days, span_name, trailing_days
 from leadlens.functions.text import is_single_token
 from leadlens.operators.cleaning import drop_missing
 from leadlens.operators.ranking import leading_items
@@ -45,6 +45,11 @@ ITEM_SEQUENCES = tuple(
 )
 CALL_SEQUENCES = tuple(f"{field}_{days}" for field in CALL_TOKEN_FIELDS for days in CALL_WINDOWS)
 
+_CALL_AMOUNTS = ("duration", "interact", "say_count")
+_ITEM_COLUMNS = ("event_type", "product", "intent_label")
+_ITEM_EVENTS = sorted({event_type for event_type, _ in ITEM_SOURCES.values()})
+_ITEM_DAYS = SPAN_DAYS * len({name.rpartition("_")[2] for name in ITEM_SEQUENCES})
+
 
 def contacts(log: DataFrame) -> DataFrame:
     """The events that have a user, a time, and a known action and product line."""
@@ -70,7 +75,7 @@ def trailing_counts(daily: DataFrame, as_of: Column, keys: Sequence[str] = CONTA
 
 def counts_and_recency(log: DataFrame, as_of: date) -> DataFrame:
     """Trailing counts and recency per user, action and product line."""
-    past = contacts(log).where(in_trailing_days(F.col("event_at"), as_of))
+    past = trailing_days(contacts(log), "event_at", as_of)
     events = past.select("event_id", *CONTACT_KEYS, F.col("event_at").cast("date").alias("event_date")).distinct()
     return trailing_counts(events.withColumn("events", F.lit(1)), F.lit(as_of))
 
@@ -78,7 +83,7 @@ def counts_and_recency(log: DataFrame, as_of: date) -> DataFrame:
 def counts_as_known(log: DataFrame, as_of_dates: Sequence[date]) -> DataFrame:
     """:func:`counts_and_recency` for several dates in one pass, each from the rows received by that date."""
     last = max(as_of_dates)
-    past = log.where(in_trailing_days(F.col("event_at"), last) & in_trailing_days(F.col("received_at"), last))
+    past = trailing_days(trailing_days(log, "event_at", last), "received_at", last)
     known_on = F.greatest("event_at", "received_at").cast("date")
     daily = daily_contacts(past.withColumn("known_on", known_on), "known_on")
     dated = daily.withColumn("as_of", F.explode(F.lit(sorted(set(as_of_dates)))))
@@ -92,26 +97,44 @@ def retire_old_days(daily: DataFrame, as_of: date) -> DataFrame:
     return merged.agg(F.max("event_date").alias("event_date"), F.sum("events").alias("events")).drop("day_in_reach")
 
 
+def recent_calls_and_items(log: DataFrame, as_of: date) -> DataFrame:
+    """Each event that any call or item feature reads, once, with its ``age`` and all the columns that they need."""
+    feeds_items = F.col("event_type").isin(_ITEM_EVENTS) & (age_in_days(F.col("event_at"), as_of) < _ITEM_DAYS)
+    relevant = log.where(feeds_items | (F.col("event_type") == ANSWERED_CALL))
+    columns = [*_CALL_AMOUNTS, "hangup", *CALL_TOKEN_FIELDS, *_ITEM_COLUMNS]
+    return _recent_events(relevant, as_of, max(CALL_WINDOWS), columns)
+
+
+def answered_calls(events: DataFrame) -> DataFrame:
+    """The events that are answered calls."""
+    return events.where(F.col("event_type") == ANSWERED_CALL)
+
+
 def call_totals(log: DataFrame, as_of: date) -> DataFrame:
     """Talk time, exchanges, utterances and hang-ups in answered calls, per user and trailing window."""
-    measures = ("duration", "interact", "say_count")
+    return totals_of_calls(_recent_calls(log, as_of, [*_CALL_AMOUNTS, "hangup"]))
+
+
+def totals_of_calls(calls: DataFrame) -> DataFrame:
+    """:func:`call_totals` from distinct recent calls with their ``age``."""
     amounts = {
         "calls": F.lit(1),
-        **{name: F.greatest(name, F.lit(0)) for name in measures},
+        **{name: F.greatest(name, F.lit(0)) for name in _CALL_AMOUNTS},
         **{f"hangup_{kind}": F.col("hangup").eqNullSafe(kind).cast("int") for kind in (1, 2)},
     }
-    users = _recent_calls(log, as_of, [*measures, "hangup"]).groupBy("uid").agg(_window_sums(amounts))
+    users = calls.groupBy("uid").agg(_window_sums(amounts))
     totals = users.select("uid", F.inline("windows")).where(F.col("calls") > 0)
     return totals.withColumn("hangup_1_prob", F.col("hangup_1") / F.col("calls"))
 
 
 def call_tokens(log: DataFrame, as_of: date) -> DataFrame:
-    """The newest key presses, dialogue rules and meanings in answered calls, per user and trailing window.
+    """The newest key presses, dialogue rules and meanings in answered calls, per user and trailing window."""
+    return tokens_of_calls(_recent_calls(log, as_of, CALL_TOKEN_FIELDS))
+
 
-    The windows are nested, so one list of the newest tokens serves them all.
-    """
+def tokens_of_calls(calls: DataFrame) -> DataFrame:
+    """:func:`call_tokens` from distinct recent calls. The windows are nested, so one list of tokens serves them all."""
     keys = ["uid", "field"]
-    calls = _recent_calls(log, as_of, CALL_TOKEN_FIELDS)
     tokens = calls.unpivot(["uid", "age", "event_at", "event_id"], CALL_TOKEN_FIELDS, "field", "token")
     tokens = tokens.where(is_single_token(F.col("token")))
     counts = tokens.groupBy(*keys).agg(_window_sums({"token_count": F.lit(1)}))
@@ -124,10 +147,12 @@ def call_tokens(log: DataFrame, as_of: date) -> DataFrame:
 
 def item_sequences(log: DataFrame, as_of: date) -> DataFrame:
     """Per user and ``sequence_name``, the newest products or call grades and their ages, aligned by position."""
-    event_types = sorted({event_type for event_type, _ in ITEM_SOURCES.values()})
-    days = SPAN_DAYS * len({name.rpartition("_")[2] for name in ITEM_SEQUENCES})
-    relevant = log.where(F.col("event_type").isin(event_types))
-    events = _recent_events(relevant, as_of, days, ["event_type", "product", "intent_label"])
+    relevant = log.where(F.col("event_type").isin(_ITEM_EVENTS))
+    return items_of_events(_recent_events(relevant, as_of, _ITEM_DAYS, _ITEM_COLUMNS))
+
+
+def items_of_events(events: DataFrame) -> DataFrame:
+    """:func:`item_sequences` from distinct recent events with their ``age``."""
     feeds = [
         F.struct(F.lit(stem).alias("stem"), F.when(F.col("event_type") == kind, F.col(source)).alias("token"))
         for stem, (kind, source) in ITEM_SOURCES.items()
@@ -146,13 +171,13 @@ def item_sequences(log: DataFrame, as_of: date) -> DataFrame:
 
 
 def _recent_events(log: DataFrame, as_of: date, days: int, columns: Sequence[str]) -> DataFrame:
-    recent = drop_missing(log, ["uid"]).where(in_trailing_days(F.col("event_at"), as_of, days))
+    recent = trailing_days(drop_missing(log, ["uid"]), "event_at", as_of, days)
     events = recent.select("event_id", "uid", "event_at", *columns).distinct()
     return events.withColumn("age", age_in_days(F.col("event_at"), as_of))
 
 
 def _recent_calls(log: DataFrame, as_of: date, columns: Sequence[str]) -> DataFrame:
-    return _recent_events(log.where(F.col("event_type") == ANSWERED_CALL), as_of, max(CALL_WINDOWS), columns)
+    return _recent_events(answered_calls(log), as_of, max(CALL_WINDOWS), columns)
 
 
 def _window_sums(amounts: Mapping[str, Column]) -> Column:

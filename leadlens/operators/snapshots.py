@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlens.columns import ALL_FEATURES
-from leadlens.functions.dates import in_trailing_days
+from leadlens.functions.dates import trailing_days
 from leadlens.operators.cleaning import drop_missing, select_features
 from leadlens.operators.outreach import daily_contacts, retire_old_days, trailing_counts
 from leadlens.operators.ranking import leading_rows
+from leadlens.runtime import cut_lineage
 from leadlens.sources.store import Store, keep_all
 
 SNAPSHOT_ORDER = ("snapshot_at", "row_id")
@@ -71,14 +72,21 @@ class OutreachFeatureStore:
 
     def catch_up(self, log: DataFrame, through: date) -> None:
         """Take in each unfinished day's arrivals. An empty store starts with all rows received ``through``."""
-        received = F.col("received_at")
         if self._state.position is None:
-            history = daily_contacts(log.where(in_trailing_days(received, through)))
+            history = daily_contacts(trailing_days(log, "received_at", through))
             self._state.replace({"daily": retire_old_days(history, through)}, through.toordinal())
         self._publish()
-        while (day := self.as_of() + timedelta(days=1)) <= through:
-            self._take_in(daily_contacts(log.where(in_trailing_days(received, day, 1))), day)
-            self._publish()
+        missing = (through - self.as_of()).days
+        arrivals = cut_lineage(trailing_days(log, "received_at", through, missing)) if missing > 1 else log
+        for days_back in reversed(range(missing)):
+            self.add_day(arrivals, through - timedelta(days=days_back))
+
+    def add_day(self, arrivals: DataFrame, day: date) -> None:
+        """The daily run: take in the rows received on ``day``. A finished day is skipped, and none may be left out."""
+        if self._state.position is None or self._state.position < day.toordinal() - 1:
+            raise ValueError(f"the stored features have not reached the day before {day}; catch up first")
+        self._take_in(daily_contacts(trailing_days(arrivals, "received_at", day, 1)), day)
+        self._publish()
 
     def read(self) -> DataFrame:
         """The counts and recency as of the last finished day."""

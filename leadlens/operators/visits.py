@@ -24,7 +24,7 @@ from leadlens.columns import (
     VISIT_WINDOWS,
 )
 from leadlens.functions.arrays import literal_array, spaced
-from leadlens.functions.dates import age_in_days, in_trailing_days, span_name
+from leadlens.functions.dates import age_in_days, span_name, trailing_days
 from leadlens.functions.text import is_single_token
 from leadlens.operators.cleaning import drop_missing
 from leadlens.operators.ranking import leading_items
@@ -37,19 +37,24 @@ INSURANCE_CATEGORY = "ins"
 
 def user_visits(visits: DataFrame, as_of: date, days: int) -> DataFrame:
     """The visits of known users in the trailing days, with their ``age``. Repeated rows stay."""
-    recent = drop_missing(visits, ["uid"]).where(in_trailing_days(F.col("visited_at"), as_of, days))
+    recent = trailing_days(drop_missing(visits, ["uid"]), "visited_at", as_of, days)
     return recent.withColumn("age", age_in_days(F.col("visited_at"), as_of))
 
 
+def recent_visits(visits: DataFrame, as_of: date, columns: Sequence[str]) -> DataFrame:
+    """Each visit of the recent spans once, with its ``uid``, its ``age`` and the given columns."""
+    delivered = user_visits(visits, as_of, RECENT_DAYS).select("visit_id", "uid", "age", *columns)
+    return delivered.distinct().drop("visit_id")
+
+
 def with_host_tokens(visits: DataFrame) -> DataFrame:
     """The visits whose host can be a token of a sequence, with the host in lower case."""
     return visits.where(is_single_token(F.col("host"))).withColumn("host", F.lower("host"))
 
 
-def span_counts(visits: DataFrame, as_of: date) -> DataFrame:
-    """For every recent user and site category, also ``all``: ``visits`` and ``totals``, one count per span."""
-    events = user_visits(visits, as_of, RECENT_DAYS).select(
-        "visit_id",
+def span_counts(recent: DataFrame) -> DataFrame:
+    """From :func:`recent_visits`, per user and site category, also ``all``: ``visits`` and ``totals`` by span."""
+    events = recent.select(
         "uid",
         F.array_position(literal_array(SITE_CATEGORIES), F.col("category")).cast("int").alias("category_no"),
         F.floor(F.col("age") / SPAN_DAYS).cast("int").alias("span_no"),
@@ -59,7 +64,7 @@ def span_counts(visits: DataFrame, as_of: date) -> DataFrame:
         return F.array(*(F.count_if(condition & (F.col("span_no") == span)) for span in range(len(SPANS))))
 
     conditions = [F.lit(True), *(F.col("category_no") == number + 1 for number in range(len(SITE_CATEGORIES)))]
-    users = events.distinct().groupBy("uid").agg(F.array(*map(per_span, conditions)).alias("visits"))
+    users = events.groupBy("uid").agg(F.array(*map(per_span, conditions)).alias("visits"))
     categories = literal_array([ALL_SITES, *SITE_CATEGORIES]).alias("category")
     return users.select("uid", F.inline(F.arrays_zip(categories, "visits")), F.col("visits")[0].alias("totals"))
 
@@ -89,18 +94,24 @@ def dispersion_columns() -> dict[str, Column]:
 
 def category_shares(visits: DataFrame, as_of: date) -> DataFrame:
     """Visits per user and site category over the trailing windows, and their share of the user's visits."""
-    return span_counts(visits, as_of).withColumns(share_columns()).drop("visits", "totals")
+    counts = span_counts(recent_visits(visits, as_of, ["category"]))
+    return counts.withColumns(share_columns()).drop("visits", "totals")
 
 
 def activity_dispersion(visits: DataFrame, as_of: date) -> DataFrame:
     """How steady each user's visits and shares are across the spans, per site category."""
-    return span_counts(visits, as_of).withColumns(dispersion_columns()).drop("visits", "totals")
+    counts = span_counts(recent_visits(visits, as_of, ["category"]))
+    return counts.withColumns(dispersion_columns()).drop("visits", "totals")
 
 
 def span_sequences(visits: DataFrame, as_of: date, length: int = HOST_SEQUENCE_LENGTH) -> DataFrame:
     """Per user and span, the newest pairs of host and age with their visit counts, aligned by position."""
-    recent = with_host_tokens(user_visits(visits, as_of, RECENT_DAYS))
-    events = recent.select("visit_id", "uid", "host", "age").distinct()
+    return newest_hosts(recent_visits(visits, as_of, ["host"]), length)
+
+
+def newest_hosts(recent: DataFrame, length: int = HOST_SEQUENCE_LENGTH) -> DataFrame:
+    """:func:`span_sequences` from :func:`recent_visits`."""
+    events = with_host_tokens(recent)
     entries = events.groupBy("uid", "host", "age").count().withColumn("span", span_name(F.col("age")))
     # Both branches filter and read the same columns, so that they share one scan and its shuffles.
     keys = ["uid", "span"]

@@ -4,23 +4,29 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlens.columns import LOG_NUMERICS
+from leadlens.functions.dates import day_column
 from leadlens.operators import outreach, visits
 from leadlens.operators.cleaning import select_features
 from leadlens.operators.feature_table import user_feature_table, with_log_features
-from leadlens.operators.reshape import melt
+from leadlens.operators.reshape import melt, union_all
 from leadlens.operators.snapshots import OutreachFeatureStore
-from leadlens.runtime import new_run_folder
-from leadlens.sources.tables import read_table, replace_partitions, table_path, write_table
+from leadlens.runtime import concurrently, new_run_folder
+from leadlens.sources.dated_logs import OUTREACH, OUTREACH_ARRIVALS, VISITS, DatedLog
+from leadlens.sources.tables import arrival_batches, read_table, replace_partitions, table_path, write_table
 
 # The training labels record what users did after this day, so features may look no further.
 LABEL_CUTOFF = date(2025, 6, 30)
 MONTH_ENDS = tuple(date(2025, month + 1, 1) - timedelta(days=1) for month in range(1, LABEL_CUTOFF.month + 1))
 
+# The stored copies of each log.
+_DATED_COPIES = {"host_visits": (VISITS,), "outreach_log": (OUTREACH, OUTREACH_ARRIVALS)}
+
 
 def outreach_counts_and_recency(spark: SparkSession, data_dir: str, as_of: date = LABEL_CUTOFF) -> DataFrame:
     """Count each user's messages, calls and responses per product line and window, and the days since the last."""
@@ -117,10 +123,54 @@ def refresh_outreach_features(
     """Bring the stored outreach features up to ``through``, by default the last day on which rows arrived.
 
     A new store takes in the last ``days`` days one by one; an existing one continues after its last finished day.
+    From a folder of logs stored by date, it then reads nothing but the arrivals of the missing days.
     """
-    log = read_table(spark, data_dir, "outreach_log")
+    last_arrival = OUTREACH_ARRIVALS.last_day(spark, data_dir)
+    log = read_table(spark, data_dir, OUTREACH_ARRIVALS.table if last_arrival else "outreach_log")
     store = OutreachFeatureStore(spark, f"{output_dir or new_run_folder(spark)}/outreach_features")
-    through = through or log.agg(F.max("received_at").cast("date")).first()[0] or LABEL_CUTOFF
+    through = through or last_arrival or log.agg(F.max("received_at").cast("date")).first()[0] or LABEL_CUTOFF
     store.catch_up(log, through - timedelta(days=days))
     store.catch_up(log, through)
     return store.read()
+
+
+def refresh_outreach_day(spark: SparkSession, arrivals: DataFrame, output_dir: str, day: date) -> DataFrame:
+    """Move the features of :func:`refresh_outreach_features` one day on, from that day's arrivals alone."""
+    store = OutreachFeatureStore(spark, f"{output_dir}/outreach_features")
+    store.add_day(arrivals, day)
+    return store.read()
+
+
+def store_log_delivery(spark: SparkSession, delivery: DataFrame, log: str, output_dir: str) -> DataFrame:
+    """Add one delivery of ``host_visits`` or ``outreach_log`` to the logs that ``output_dir`` stores by date.
+
+    Returns the stored log. ``output_dir`` can be the ``data_dir`` of any job on the logs.
+    """
+    for copy in _DATED_COPIES[log]:
+        copy.take_in(delivery, output_dir)
+    return read_table(spark, output_dir, log)
+
+
+def partition_logs_by_date(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 3
+) -> DataFrame:
+    """Store both raw logs by date, delivery by delivery, and report the rows, users and ids of each stored day."""
+    output_dir = output_dir or new_run_folder(spark)
+
+    def store(log: str, copy: DatedLog) -> DataFrame:
+        for delivery in arrival_batches(read_table(spark, data_dir, log), copy.id_column, deliveries):
+            copy.take_in(delivery, output_dir)
+        return _stored_days(read_table(spark, output_dir, copy.table), copy)
+
+    steps = [partial(store, log, copy) for log, copies in _DATED_COPIES.items() for copy in copies]
+    return union_all(concurrently(spark, steps))
+
+
+def _stored_days(stored: DataFrame, copy: DatedLog) -> DataFrame:
+    day = F.coalesce(F.col(day_column(copy.time_column)).cast("string"), F.lit("none"))
+    return stored.groupBy(F.lit(copy.time_column).alias("time_column"), day.alias("day")).agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("uid").alias("users"),
+        F.min(copy.id_column).alias("first_id"),
+        F.max(copy.id_column).alias("last_id"),
+    )

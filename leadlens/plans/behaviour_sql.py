@@ -120,3 +120,12 @@ WITH features AS (
     UNPIVOT (value FOR field IN (duration, interact, say_count, hangup_1, hangup_2, hangup_1_prob)))
 SELECT uid, feature, value FROM features
 WHERE NOT starts_with(feature, 'all_') AND (value <> 0 OR starts_with(feature, 'days_since'))"""
+
+LOG_DAYS = """
+    WITH times AS (
+        SELECT 'visited_at' AS time_column, visited_at AS moment, visit_id AS id, uid FROM host_visits
+        UNION SELECT 'event_at', event_at, event_id, uid FROM outreach_log
+        UNION SELECT 'received_at', received_at, event_id, uid FROM outreach_log)
+    SELECT time_column, coalesce(strftime(moment, '%Y-%m-%d'), 'none') AS day, count(*) AS row_count,
+        count(DISTINCT uid) AS users, min(id) AS first_id, max(id) AS last_id
+    FROM times GROUP BY 1, 2"""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import duckdb
@@ -16,6 +16,8 @@ from pyspark.sql.types import StructType
 
 
 def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -94,13 +96,21 @@ def physical_plan(result: DataFrame) -> str:
 
 def shuffle_sizes(result: DataFrame) -> list[list[int]]:
     """Compute a result and return, for each of its shuffles, the bytes that went to every partition."""
+    stages = (node for node in _executed_nodes(result) if node.nodeName() == "ShuffleQueryStage")
+    return [list(stage.mapStats().get().bytesByPartitionId()) for stage in stages]
+
+
+def scanned_rows(result: DataFrame) -> int:
+    """Compute a result and return the number of rows that it read from Parquet files."""
+    scans = (node for node in _executed_nodes(result) if node.nodeName().startswith("Scan parquet"))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+def _executed_nodes(result: DataFrame) -> Iterator:
     result.toArrow()
-    sizes, pending = [], [result._jdf.queryExecution().executedPlan().executedPlan()]
+    pending = [result._jdf.queryExecution().executedPlan().executedPlan()]
     while pending:
-        node = pending.pop()
-        if node.nodeName() == "ShuffleQueryStage":
-            sizes.append(list(node.mapStats().get().bytesByPartitionId()))
+        yield (node := pending.pop())
         if node.nodeName().endswith("QueryStage"):
             pending.append(node.plan())
         pending += [node.children().apply(index) for index in range(node.children().size())]
-    return sizes
