@@ -35,13 +35,16 @@ def ingest_training_workbooks(spark: SparkSession, input_dir: str, output_dir: s
     return ingest_workbooks(spark, input_dir, schemas.USER_FEATURES, "user_features", output_dir)
 
 
-def ingest_scoring_csv(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_scoring_csv(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, multi_line: bool = True
+) -> DataFrame:
     """Load CSV batches of users to score as ``scoring_users``, and report control totals per row.
 
-    Rows that cannot be parsed or name no user go to ``quarantine`` with the reason.
+    Rows that cannot be parsed or name no user go to ``quarantine`` with the reason. Turn ``multi_line`` off if no
+    field holds a line break, and large files are read by many tasks.
     """
     output_dir = output_dir or new_run_folder(spark)
-    rows = cut_lineage(read_csv(spark, input_dir, schemas.SCORING_USERS, keep_unparsed=True))
+    rows = cut_lineage(read_csv(spark, input_dir, schemas.SCORING_USERS, keep_unparsed=True, multi_line=multi_line))
     reason = F.when(F.isnotnull(UNPARSED), "does not fit the schema").when(F.isnull("uid"), "no uid")
     write_table(rows.withColumn("reason", reason).dropna(subset="reason"), f"{output_dir}/quarantine/scoring_rows")
     loaded = write_table(rows.where(reason.isNull()).drop(UNPARSED), table_path(output_dir, "scoring_users"))

@@ -34,15 +34,23 @@ def write_csv(frame: DataFrame, path: str, missing: str = "") -> None:
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, missing: str = "", keep_unparsed: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    missing: str = "",
+    keep_unparsed: bool = False,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read CSV files whose header must name the columns of ``schema`` in order.
 
     Empty fields, the ``missing`` marker and NaN numbers are null. A row that does not fit the schema fails
     the job, unless ``keep_unparsed`` asks for its text in an extra column ``unparsed_line``. Without a schema the
     types are inferred, which costs an extra pass over the files.
+
+    Fields may hold line breaks, so each file is one task. Turn ``multi_line`` off for files without such fields,
+    and each is split among many tasks.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=True, nullValue=missing)
+    reader = spark.read.options(**_DIALECT, multiLine=multi_line, nullValue=missing)
     schema = schema or reader.csv(path, inferSchema=True).schema
     if keep_unparsed:
         schema = StructType([*schema.fields, StructField(UNPARSED, StringType())])

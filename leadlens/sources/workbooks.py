@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import chain, islice
 
 import pyarrow as pa
@@ -21,17 +22,19 @@ from pyspark.sql.types import (
 
 from leadlens.functions.arrays import quoted
 from leadlens.functions.matrices import to_matrix
-from leadlens.runtime import map_batches
+from leadlens.runtime import concurrently, map_batches
 from leadlens.sources import storage, xlsx
 
 MAX_SHEET_BYTES = 256 << 20
 _ROWS_PER_BATCH = 1024
+_RENAMES_AT_ONCE = 16
 
 
 def read_workbooks(spark: SparkSession, path: str, schema: StructType, sheet: int = 0) -> DataFrame:
     """All ``.xlsx`` files under ``path`` as one table. Blank cells are null and blank rows are skipped.
 
-    Columns are found by the header row, in any order. A workbook that lacks a declared column fails the job.
+    Columns are found by the header row, in any order. A workbook that lacks a declared column fails the job, and
+    so does a fraction in a column of whole numbers.
     """
     names = schema.names
 
@@ -44,11 +47,12 @@ def read_workbooks(spark: SparkSession, path: str, schema: StructType, sheet: in
                 raise ValueError(f"the header of {file} lacks columns: {', '.join(absent)}")
             columns = [header[name] for name in names]
             while chunk := [list(map(row.get, columns)) for row in islice(rows, _ROWS_PER_BATCH)]:
-                yield pa.record_batch({"cells": pa.array(chunk, pa.list_(pa.string()))})
+                cells = pa.array(chunk, pa.list_(pa.string()))
+                yield pa.record_batch({"file": pa.repeat(file, len(chunk)), "cells": cells})
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path)
-    cells = map_batches(files.select("path", "content"), parse, "cells array<string>")
-    return cells.selectExpr(*(_typed_cell(f"cells[{index}]", field) for index, field in enumerate(schema)))
+    texts = map_batches(files.select("path", "content"), parse, "file string, cells array<string>")
+    return texts.selectExpr(*(_typed_cell(f"cells[{index}]", field) for index, field in enumerate(schema)))
 
 
 def write_workbooks(frame: DataFrame, folder: str, max_rows: int = xlsx.SHEET_ROW_LIMIT - 1) -> str:
@@ -80,8 +84,8 @@ def write_workbooks(frame: DataFrame, folder: str, max_rows: int = xlsx.SHEET_RO
 
     pending, published = f"{folder}/state=pending", f"{folder}/xlsx"
     written = storage.list_names(spark, pending)
-    for number, name in enumerate(written):
-        storage.rename(spark, f"{pending}/{name}", f"{pending}/part-{number:05d}.xlsx")
+    moves = [(f"{pending}/{name}", f"{pending}/part-{number:05d}.xlsx") for number, name in enumerate(written)]
+    concurrently(spark, [partial(storage.rename, spark, *move) for move in moves], _RENAMES_AT_ONCE)
     if not written:
         header_only = xlsx.build_workbook(header, [], numeric, MAX_SHEET_BYTES)
         storage.write_bytes(spark, f"{pending}/part-00000.xlsx", header_only)
@@ -99,7 +103,9 @@ def _cell_text(field: StructField) -> str:
 def _typed_cell(cell: str, field: StructField) -> str:
     if isinstance(field.dataType, IntegralType):
         # A whole number may be stored like 3.0 or 1E3.
-        cell = f"cast({cell} AS decimal(38, 10))"
+        name = field.name.replace("\\", "\\\\").replace("'", "\\'")
+        refusal = f"raise_error(concat(file, ' holds the fraction ', {cell}, ' in column {name}'))"
+        cell = f"if(cast({cell} AS double) % 1 != 0, {refusal}, cast({cell} AS decimal(38, 10)))"
     elif isinstance(field.dataType, (DateType, TimestampNTZType)):
         # A moment is either text or a number of days since 1899-12-30.
         elapsed = f"make_dt_interval(0, 0, 0, cast(try_cast({cell} AS double) * 86400 AS decimal(15, 3)))"

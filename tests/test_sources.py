@@ -52,6 +52,22 @@ def test_csv_missing_values_and_unparsed_rows(spark, tmp_path, line_end):
         read_csv(spark, str(tmp_path), schema).collect()
 
 
+def test_csv_without_line_breaks_in_fields_is_read_by_many_tasks(spark, tmp_path, setting):
+    setting("spark.sql.files.maxPartitionBytes", "1000")
+    (tmp_path / "a.csv").write_text("id,text\n" + "".join(f'{number},"a, ""b"""\n' for number in range(500)))
+    schema = StructType.fromDDL("id int, text string")
+    whole, split = (read_csv(spark, str(tmp_path), schema, multi_line=choice) for choice in (True, False))
+    assert tuples(split) == tuples(whole) == [(number, 'a, "b"') for number in range(500)]
+    assert whole.rdd.getNumPartitions() == 1 and split.rdd.getNumPartitions() > 5
+
+
+def test_a_fraction_in_a_workbook_column_of_whole_numbers_is_refused(spark, tmp_path):
+    folder = write_workbooks(frame(spark, "whole double, `it's` double", [(3.0, 1.7)]), str(tmp_path / "books"))
+    assert tuples(read_workbooks(spark, folder, StructType.fromDDL("whole int"))) == [(3,)]
+    with pytest.raises(Exception, match=r"part-00000\.xlsx holds the fraction 1\.7 in column it's"):
+        read_workbooks(spark, folder, StructType.fromDDL("`it's` int")).collect()
+
+
 def test_csv_types_can_be_inferred(spark, tmp_path):
     (tmp_path / "a.csv").write_text("p_date,814\n20250601,NaN\n20250602,7\n")
     counts = read_csv(spark, str(tmp_path), missing="NaN")
