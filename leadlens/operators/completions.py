@@ -6,14 +6,13 @@ import logging
 import math
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlens.runtime import map_batches, new_run_folder
-from leadlens.sources import storage
+from leadlens.sources.store import Store
 from leadlens.sources.tables import from_records, write_table
 
 logger = logging.getLogger(__name__)
@@ -23,6 +22,7 @@ Client = Callable[[str], str]
 ClientFactory = Callable[[], Client]
 
 REQUESTS_AT_ONCE = 5
+REQUESTS_PER_TASK = 500
 _OUTCOME = "content string, result string, error string"
 
 
@@ -51,45 +51,53 @@ def complete(requests: DataFrame, make_client: ClientFactory, at_once: int = REQ
     return map_batches(requests.select("content", "prompt"), ask, _OUTCOME)
 
 
-@dataclass(frozen=True)
 class RequestLog:
-    """An append-only table of every reply and failure, which lets a restarted run skip what it has paid for."""
+    """The stored outcome of every request, which lets a restarted run skip what it has paid for.
 
-    spark: SparkSession
-    folder: str
+    Each wave is one upsert, so the files of many waves are merged into few as the log grows.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
 
     def outcomes(self) -> DataFrame:
         """Per content asked so far, its reply as ``result``, or else its latest ``error``."""
-        schema = f"{_OUTCOME}, asked_at timestamp"
-        if storage.exists(self.spark, self.folder):
-            log = self.spark.read.schema(schema).parquet(self.folder)
-        else:
-            log = from_records(self.spark, [], schema)
-        result = F.max("result")
-        error = F.when(result.isNull(), F.max_by("error", "asked_at"))
-        return log.groupBy("content").agg(result.alias("result"), error.alias("error"))
+        if "outcomes" in (store := self._store()):
+            return store.read("outcomes").drop("asked_at")
+        return from_records(self.spark, [], _OUTCOME)
 
     def work_off(
         self,
         requests: DataFrame,
         make_client: ClientFactory,
         tasks: int | None = None,
-        requests_per_task: int = 500,
+        requests_per_task: int = REQUESTS_PER_TASK,
     ) -> DataFrame:
         """Ask for each of the distinct ``(content, prompt)`` that has no reply yet, and return all outcomes.
 
-        Requests go out in waves of ``tasks`` tasks, which bounds the load on the service. Each wave is stored
-        before the next begins, so a stop repeats at most one wave.
+        Requests go out in waves of at most ``tasks`` tasks, which bounds the load on the service. Each wave is stored
+        before the next begins, so a stop repeats at most one. Larger waves wait less often for a slowest request.
         """
-        tasks = tasks or self.spark.sparkContext.defaultParallelism
+        store, tasks = self._store(), tasks or self.spark.sparkContext.defaultParallelism
         answered = self.outcomes().where(F.col("result").isNotNull())
         pending = requests.select("content", "prompt").join(answered, "content", "left_anti")
         waves = math.ceil(pending.count() / (tasks * requests_per_task))
         if waves:
-            numbered = pending.withColumn("wave", F.pmod(F.xxhash64("content"), waves)).repartition("wave")
-            queue = write_table(numbered, new_run_folder(self.spark), ["wave"])
+            # Each task's requests are one file in the order of the waves, so a wave is read without a shuffle.
+            numbered = pending.withColumn("wave", F.pmod(F.xxhash64("content"), waves)).repartition(tasks, "content")
+            queue = write_table(numbered.sortWithinPartitions("wave"), new_run_folder(self.spark))
             for wave in range(waves):
-                outcomes = complete(queue.where(F.col("wave") == wave).repartition(tasks, "content"), make_client)
-                outcomes.withColumn("asked_at", F.current_timestamp()).write.mode("append").parquet(self.folder)
+                outcomes = complete(queue.where(F.col("wave") == wave).coalesce(tasks), make_client)
+                store.upsert({"outcomes": outcomes.withColumn("asked_at", F.current_timestamp())}, is_merged=True)
                 logger.info("stored wave %d of %d in %s", wave + 1, waves, self.folder)
         return self.outcomes()
+
+    def _store(self) -> Store:
+        return Store(self.spark, self.folder, {"outcomes": _final_outcomes})
+
+
+def _final_outcomes(log: DataFrame) -> DataFrame:
+    result = F.max("result")
+    error = F.when(result.isNull(), F.max_by("error", "asked_at"))
+    return log.groupBy("content").agg(result.alias("result"), error.alias("error"), F.max("asked_at").alias("asked_at"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from leadlens.functions.web import canonical_tags, content_domain, main_domain, site_content
 from leadlens.operators.cleaning import drop_missing
-from leadlens.operators.completions import ClientFactory, RequestLog
+from leadlens.operators.completions import REQUESTS_PER_TASK, ClientFactory, RequestLog
 from leadlens.operators.lookups import LookupTable
 from leadlens.operators.ranking import latest_per_key
 from leadlens.operators.taxonomy import Taxonomy
@@ -73,6 +73,7 @@ def request_missing(
     make_client: ClientFactory,
     log: RequestLog,
     tasks: int | None = None,
+    requests_per_task: int = REQUESTS_PER_TASK,
 ) -> DataFrame:
     """Ask about every distinct site without a stored reply, from ``tasks`` tasks at a time.
 
@@ -87,7 +88,7 @@ def request_missing(
         )
     )
     requests = known.where(F.col("stored").isNull()).withColumn("prompt", taxonomy.prompt(F.col("content")))
-    return known.join(log.work_off(requests, make_client, tasks), "content", "left")
+    return known.join(log.work_off(requests, make_client, tasks, requests_per_task), "content", "left")
 
 
 def tag_sites(answered: DataFrame, taxonomy: Taxonomy) -> DataFrame:

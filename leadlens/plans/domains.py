@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from leadlens.functions.web import SEPARATOR, canonical_tags
 from leadlens.operators import sites
 from leadlens.operators.cleaning import drop_missing
-from leadlens.operators.completions import ClientFactory, RequestLog
+from leadlens.operators.completions import REQUESTS_PER_TASK, ClientFactory, RequestLog
 from leadlens.operators.profiling import completeness
 from leadlens.operators.sampling import SEED, sample_rows
 from leadlens.operators.taxonomy import Taxonomy
@@ -42,13 +42,16 @@ def resume_domain_requests(
     output_dir: str | None = None,
     taxonomy_file: str | None = None,
     tasks: int | None = None,
+    requests_per_task: int = REQUESTS_PER_TASK,
 ) -> DataFrame:
     """Ask about the sites that have no reply. Started again in the same folder, it pays for no stored reply twice.
 
-    The service gets five requests at a time from each of ``tasks`` tasks, by default one task per core.
+    The service gets five requests at a time from each of ``tasks`` tasks, by default one task per core. Replies are
+    stored whenever each task has made ``requests_per_task`` requests.
     """
+    output_dir = output_dir or new_run_folder(spark)
     taxonomy = load_taxonomy(spark, data_dir, taxonomy_file)
-    answered = _request_missing(spark, data_dir, taxonomy, make_client, output_dir or new_run_folder(spark), tasks)
+    answered = _request_missing(spark, data_dir, taxonomy, make_client, output_dir, tasks, requests_per_task)
     status = F.when(F.isnull("result"), "failed").otherwise("ok").alias("status")
     return answered.where(F.isnull("stored")).select("content", status, "result", "error", "earlier_failures")
 
@@ -60,6 +63,7 @@ def classify_domains(
     output_dir: str | None = None,
     taxonomy_file: str | None = None,
     tasks: int | None = None,
+    requests_per_task: int = REQUESTS_PER_TASK,
 ) -> DataFrame:
     """Give every distinct site its classes, asking only where no reply is stored, and export them as workbooks.
 
@@ -69,7 +73,7 @@ def classify_domains(
     taxonomy = load_taxonomy(spark, data_dir, taxonomy_file)
     incomplete = sites.with_content(read_table(spark, data_dir, "web_domains")).where(F.isnull("content"))
     write_table(incomplete.drop("content"), f"{output_dir}/quarantine/incomplete_sites")
-    answered = _request_missing(spark, data_dir, taxonomy, make_client, output_dir, tasks)
+    answered = _request_missing(spark, data_dir, taxonomy, make_client, output_dir, tasks, requests_per_task)
     tagged = write_table(sites.tag_sites(answered, taxonomy), f"{output_dir}/site_classes")
     write_workbooks(tagged, f"{output_dir}/site_class_workbooks")
     return tagged
@@ -139,8 +143,14 @@ def _replies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _request_missing(
-    spark: SparkSession, data_dir: str, taxonomy: Taxonomy, make_client: ClientFactory, folder: str, tasks: int | None
+    spark: SparkSession,
+    data_dir: str,
+    taxonomy: Taxonomy,
+    make_client: ClientFactory,
+    folder: str,
+    tasks: int | None,
+    requests_per_task: int,
 ) -> DataFrame:
     log = RequestLog(spark, f"{folder}/request_log")
-    domains = read_table(spark, data_dir, "web_domains")
-    return sites.request_missing(domains, _replies(spark, data_dir), taxonomy, make_client, log, tasks)
+    domains, replies = read_table(spark, data_dir, "web_domains"), _replies(spark, data_dir)
+    return sites.request_missing(domains, replies, taxonomy, make_client, log, tasks, requests_per_task)

@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlens.functions.arrays import spaced
 from leadlens.operators.cleaning import drop_missing
 from leadlens.operators.outreach import contacts
 from leadlens.operators.ranking import leading_items
-from leadlens.operators.reshape import union_all
 from leadlens.operators.visits import HOST_SEQUENCE_LENGTH, with_host_tokens
-from leadlens.runtime import cut_lineage
 from leadlens.sources import schemas
 from leadlens.sources.store import Store
-from leadlens.streaming.feeds import Feed, first_sightings, keep_current
+from leadlens.streaming.feeds import Feed, first_sightings, keep_current, sightings
 
 _CONTACT_DAY = ("event_date", "event_type", "product_line")
 
@@ -47,23 +45,30 @@ def _summed_counts(counts: DataFrame) -> DataFrame:
 
 
 def stream_new_old_users(spark: SparkSession, feed: Feed, output_dir: str) -> DataFrame:
-    """Keep each day's new and returning users current. A late earlier visit moves a user's first day."""
+    """Keep each day's new and returning users current. A late earlier visit moves a user's first day.
+
+    The stream's state holds each user's active days, so a batch costs no more for a longer history.
+    """
     visits = drop_missing(feed.read(spark, schemas.HOST_VISITS), ["uid", "visited_at"])
-    active_days = first_sightings(visits.select("uid", F.col("visited_at").cast("date").alias("visit_date")))
-    store = _report_store(spark, output_dir)
+    # A visit counts under its day, to tell whether that is fresh, and under null, to list all the user's days.
+    day = F.col("visited_at").cast("date")
+    keyed = visits.select("uid", day.alias("day"), F.explode(F.array(day, F.lit(None))).alias("visit_date"))
+    all_days = F.collect_set(F.when(F.isnull("visit_date"), F.col("day")))
+    touched = sightings(keyed, ["uid", "visit_date"], days=all_days).where("is_new OR visit_date IS NULL")
 
     def changes_of(batch: DataFrame) -> dict[str, DataFrame]:
         """Count each fresh day as old, then move the batch's users from their former first day to the true one."""
-        fresh = cut_lineage(batch)
-        former = store.read("first_days", fresh.select("uid")) if "first_days" in store else fresh.limit(0)
-        corrections = [
-            _counted(fresh, new=0, old=1),
-            _counted(former, new=-1, old=1),
-            _counted(_first_days(fresh.unionByName(former)), new=1, old=-1),
-        ]
-        return {"first_days": fresh, "report": _summed_report(union_all(corrections))}
-
-    keep_current(store, active_days, feed, changes_of)
+        users = batch.groupBy("uid").agg(
+            F.collect_list("visit_date").alias("fresh"), F.flatten(F.collect_list("days")).alias("days")
+        )
+        former_first, first = F.array_min(F.array_except("days", "fresh")), F.array_min("days")
+        corrections = F.concat(
+            F.transform("fresh", lambda fresh: _counted(fresh, new=0, old=1)),
+            F.array(_counted(former_first, new=-1, old=1), _counted(first, new=1, old=-1)),
+        )
+        return {"report": _summed_report(drop_missing(users.select(F.inline(corrections)), ["visit_date"]))}
+
+    keep_current(_report_store(spark, output_dir), touched, feed, changes_of)
     return current_new_old_users(spark, output_dir)
 
 
@@ -73,15 +78,11 @@ def current_new_old_users(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def _report_store(spark: SparkSession, output_dir: str) -> Store:
-    return Store(spark, f"{output_dir}/new_old_users", {"first_days": _first_days, "report": _summed_report})
-
-
-def _first_days(days: DataFrame) -> DataFrame:
-    return days.groupBy("uid").agg(F.min("visit_date").alias("visit_date"))
+    return Store(spark, f"{output_dir}/new_old_users", {"report": _summed_report})
 
 
-def _counted(days: DataFrame, new: int, old: int) -> DataFrame:
-    return days.select("visit_date", F.lit(new).alias("new_users"), F.lit(old).alias("old_users"))
+def _counted(day: Column, new: int, old: int) -> Column:
+    return F.struct(day.alias("visit_date"), F.lit(new).alias("new_users"), F.lit(old).alias("old_users"))
 
 
 def _summed_report(counts: DataFrame) -> DataFrame:
@@ -94,8 +95,8 @@ def _summed_report(counts: DataFrame) -> DataFrame:
 def stream_recent_hosts(spark: SparkSession, feed: Feed, output_dir: str) -> DataFrame:
     """Keep each user's ten most recently visited hosts current. Only those ten are stored."""
     visits = with_host_tokens(drop_missing(feed.read(spark, schemas.HOST_VISITS), ["uid", "visited_at"]))
-    sightings = visits.select("uid", F.array(F.struct("host", "visited_at")).alias("recent"))
-    keep_current(_host_store(spark, output_dir), sightings, feed, lambda batch: {"users": batch})
+    hosts = visits.select("uid", F.array(F.struct("host", "visited_at")).alias("recent"))
+    keep_current(_host_store(spark, output_dir), hosts, feed, lambda batch: {"users": batch})
     return current_recent_hosts(spark, output_dir)
 
 

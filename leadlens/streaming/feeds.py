@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -39,15 +39,20 @@ class Feed:
         return spark.readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch).parquet(self.folder)
 
 
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch in which it first arrives.
+def sightings(stream: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
+    """In each batch, every key that it holds, with whether that ``is_new`` and with ``aggregates`` of all its rows.
 
     ``dropDuplicates`` would send all copies of a frequent row to one task; an aggregation merges them in every
-    task before the shuffle. A row is new if all its copies so far carry the time of one batch.
+    task before the shuffle. A key is new if all its rows so far carry the time of one batch.
     """
-    timed = stream.withColumn("_batch_time", F.current_timestamp())
-    seen = timed.groupBy(*stream.columns).agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-    return seen.where("_is_new").drop("_is_new")
+    is_new = F.min("_batch_time") == F.max("_batch_time")
+    groups = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*keys)
+    return groups.agg(is_new.alias("is_new"), *(total.alias(name) for name, total in aggregates.items()))
+
+
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch in which it first arrives."""
+    return sightings(stream, stream.columns).where("is_new").drop("is_new")
 
 
 def keep_current(

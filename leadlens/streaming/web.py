@@ -2,36 +2,69 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from leadlens.operators import pages
 from leadlens.operators.cleaning import drop_missing
 from leadlens.operators.ranking import latest_per_key
 from leadlens.operators.sites import current_replies
 from leadlens.operators.taxonomy import Taxonomy
-from leadlens.runtime import cut_lineage
+from leadlens.runtime import cut_lineage, map_batches
 from leadlens.sources import schemas
 from leadlens.sources.store import Store, keep_all
 from leadlens.streaming.feeds import Feed, keep_current
 
+_REPLY_ORDER = ["replied_at", "reply_id"]
+_SITE_STATE = "replied_at timestamp_ntz, reply_id bigint, tags array<string>"
+
 
 def stream_site_class_counts(spark: SparkSession, feed: Feed, taxonomy: Taxonomy, output_dir: str) -> DataFrame:
-    """Keep the number and share of sites per class current. A replaced reply no longer counts."""
+    """Keep the number and share of sites per class current. A replaced reply no longer counts.
+
+    The stream's state holds each site's current tags, so a batch reads nothing of the stored sites.
+    """
     replies = drop_missing(feed.read(spark, schemas.DOMAIN_REPLIES), ["result"])
-    store = _site_store(spark, output_dir)
+    tagged = map_batches(replies, _newest_per_site, replies.schema).withColumn("tags", taxonomy.tags(F.col("result")))
+    with_former = tagged.withColumn("former_tags", F.lit(None).cast("array<string>")).schema
+    replacements = tagged.groupBy("content").applyInPandasWithState(
+        _replace_reply, with_former, _SITE_STATE, "update", GroupStateTimeout.NoTimeout
+    )
 
     def changes_of(batch: DataFrame) -> dict[str, DataFrame]:
         """Take back the former tags of the batch's sites and count their current ones."""
-        fresh = cut_lineage(current_replies(batch).withColumn("tags", taxonomy.tags(F.col("result"))))
-        former = store.read("sites", fresh.select("content")) if "sites" in store else fresh.limit(0)
-        current = current_replies(fresh.unionByName(former))
-        return {"sites": fresh, "counts": _votes(current, 1).unionByName(_votes(former, -1))}
+        changed = cut_lineage(batch)
+        former = drop_missing(changed.select(F.col("former_tags").alias("tags")), ["tags"])
+        return {"sites": changed.drop("former_tags"), "counts": _votes(changed, 1).unionByName(_votes(former, -1))}
 
-    keep_current(store, replies, feed, changes_of)
+    keep_current(_site_store(spark, output_dir), replacements, feed, changes_of)
     return current_site_class_counts(spark, output_dir)
 
 
+def _newest_per_site(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep one reply per site in each Arrow batch, so that a site with many does not crowd the task of its state."""
+    for batch in batches:
+        in_order = batch.sort_by([(name, "descending") for name in _REPLY_ORDER])
+        yield in_order.take(pc.index_in(in_order["content"].unique(), in_order["content"]))
+
+
+def _replace_reply(key: tuple, replies: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """A site's newest reply with the tags of the one that it replaces, or nothing if the known one is newer."""
+    newest = pd.concat(replies, ignore_index=True).sort_values(_REPLY_ORDER).tail(1)
+    reply = newest.iloc[0]
+    place = reply.replied_at.to_pydatetime(), int(reply.reply_id)
+    if not state.exists or place > state.get[:2]:
+        former_tags = state.get[2] if state.exists else None
+        state.update((*place, list(reply.tags)))
+        yield newest.assign(former_tags=[former_tags])
+
+
 def current_site_class_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     """Read the counts that ``stream_site_class_counts`` keeps."""
     counts = _site_store(spark, output_dir).read("counts")

@@ -90,7 +90,7 @@ def test_a_stopped_run_pays_for_no_reply_twice(spark, tmp_path):
     make_client = recording_client(journal)
 
     def stop_after_the_first_wave():
-        if os.path.exists(f"{folder}/_SUCCESS"):
+        if os.path.exists(f"{folder}/commits"):
             raise RuntimeError("stopped")
         return make_client()
 
@@ -103,6 +103,13 @@ def test_a_stopped_run_pays_for_no_reply_twice(spark, tmp_path):
     assert sorted(map(int, journal.read_text().split())) == list(range(30))
 
 
+def test_the_files_of_many_waves_are_merged(spark, tmp_path):
+    requests = spark.range(160).selectExpr("string(id) AS content", "string(id) AS prompt")
+    log, journal = RequestLog(spark, str(tmp_path / "log")), tmp_path / "journal.txt"
+    outcomes = log.work_off(requests, recording_client(journal), tasks=2, requests_per_task=10)
+    assert outcomes.count() == len(journal.read_text().split()) == 160 and len(outcomes.inputFiles()) == 1
+
+
 def test_classification_asks_only_about_unanswered_sites(spark, tmp_path):
     names = [("a", "known"), ("b", "car loan"), ("b", "car loan"), ("c", "broken"), (None, "orphan"), ("d", "blank")]
     sites = [(number, *site) for number, site in enumerate(names)]
