@@ -10,6 +10,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
+from types import ModuleType
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -99,11 +100,11 @@ def _options(job: Callable) -> dict[inspect.Parameter, _OptionKind | None]:
     return {parameter: _OPTION_KINDS.get(parameter.annotation.removesuffix(" | None")) for parameter in parameters}
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules that return a table and whose parameters can be given as text."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -113,10 +114,10 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="leadlens", description="Run one job on Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -129,9 +130,9 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
     """Run the job that the arguments name, and show or write its result."""
-    given = vars(_parser().parse_args(arguments))
+    given = vars(_parser(modules).parse_args(arguments))
     job = given["job"]
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("leadlens").setLevel(logging.INFO)
