@@ -203,7 +203,12 @@ def _pair_counts(examples: DataFrame) -> DataFrame:
 
 def _telling(counts: DataFrame, key: str, context: str | None, settings: ToxicitySettings) -> DataFrame:
     """The rows whose frequency differs most clearly by class, with their context's ``total_`` and ``kinds_``."""
-    totals = [total or 1 for total in counts.agg(*map(F.sum, _CLASSES)).first()]
+    summary = [
+        *[F.sum(name).alias(f"total_{name}") for name in _CLASSES],
+        *[F.count_if(F.col(name) > 0).alias(f"kinds_{name}") for name in _CLASSES],
+    ]
+    overall = counts.agg(*summary).first().asDict()
+    totals = [overall[f"total_{name}"] or 1 for name in _CLASSES]
     rates = [F.col(name) / total for name, total in zip(_CLASSES, totals)]
     pooled = (F.col("ordinary") + F.col("toxic")) / sum(totals)
     # The likelihood ratio of two frequencies against one must outweigh the number of expressions that could show it.
@@ -211,11 +216,9 @@ def _telling(counts: DataFrame, key: str, context: str | None, settings: Toxicit
     clear = (evidence >= math.log(sum(totals))) & (F.greatest(*rates) >= settings.min_contrast * F.least(*rates))
     keyed = counts.withColumns({"key": F.col(key), "context": F.col(context) if context else F.lit(0).cast("long")})
     kept = keyed.where(clear).orderBy(evidence.desc(), "context", "key").limit(settings.max_expressions)
-    in_context = keyed.groupBy("context").agg(
-        *[F.sum(name).alias(f"total_{name}") for name in _CLASSES],
-        *[F.count_if(F.col(name) > 0).alias(f"kinds_{name}") for name in _CLASSES],
-    )
-    return in_context.join(F.broadcast(cut_lineage(kept)), "context")
+    if not context:
+        return kept.withColumns({name: F.lit(count or 0) for name, count in overall.items()})
+    return keyed.groupBy("context").agg(*summary).join(F.broadcast(cut_lineage(kept)), "context")
 
 
 def _by_class(counts: pa.Table, prefix: str) -> np.ndarray:
