@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlens.llm.corpus import one_row_per_id, without_documents
+from leadlens.llm.corpus import one_row_per_id, read_documents, without_documents
 from leadlens.llm.decontamination import benchmark_overlaps
 from leadlens.llm.jaccard import jaccard_classes
 from leadlens.llm.mixing import Mixture, draw_mixture, mixture_rates
@@ -68,7 +68,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     folder, and read from there by the next.
     """
     output_dir = output_dir or new_run_folder(spark)
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}")
         docs = spark.read.parquet(f"{output_dir}/{name}")

@@ -5,11 +5,21 @@ from __future__ import annotations
 import math
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlens.functions.arrays import quoted
-from leadlens.runtime import cut_lineage, fits_broadcast
+from leadlens.runtime import cut_lineage, fits_broadcast, spread
+from leadlens.sources.tables import read_table
+
+
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A data folder's ``documents``. A small table in too few files to occupy the cores is dealt out to them once."""
+    docs = read_table(spark, data_dir, "documents")
+    dealt = spread(docs, "doc_id")
+    if dealt is docs or len(docs.inputFiles()) >= spark.sparkContext.defaultParallelism:
+        return docs
+    return cut_lineage(dealt)
 
 
 def document_id() -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlens.functions.arrays import literal_array
-from leadlens.llm.corpus import document_id, id_remainder, whole_text
+from leadlens.llm.corpus import document_id, id_remainder, read_documents, whole_text
 from leadlens.llm.decontamination import flag_contaminated
 from leadlens.llm.jaccard import jaccard_classes
 from leadlens.llm.licenses import scan_licenses
@@ -26,13 +26,15 @@ SHARD_DIMENSIONS = ("source", "lang", "size")
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class the documents whose sets of three-word shingles are at least 90% alike."""
-    return jaccard_classes(read_table(spark, data_dir, "documents"), shingle_words=3, threshold=0.9)
+    return jaccard_classes(read_documents(spark, data_dir), shingle_words=3, threshold=0.9)
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the recurrent language model on six sevenths of the documents, and score them all."""
-    docs, held_out = read_table(spark, data_dir, "documents"), id_remainder(7) == 2
-    scores = LanguageModel.fit(docs.where(~held_out)).score(docs)
+    held_out = id_remainder(7) == 2
+    # A small table is not spread for training, since each task would then take too few steps.
+    model = LanguageModel.fit(read_table(spark, data_dir, "documents").where(~held_out))
+    scores = model.score(read_documents(spark, data_dir))
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
 
@@ -42,7 +44,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     ``spans`` holds every candidate of the base shapes, and a span of kind ``live`` wherever a candidate of any shape
     looks like one owner's real credential. ``base_sha256`` is the digest of the former alone.
     """
-    docs, kinds = read_table(spark, data_dir, "documents"), [detector.kind for detector in BASE_DETECTORS]
+    docs, kinds = read_documents(spark, data_dir), [detector.kind for detector in BASE_DETECTORS]
 
     def spans(kind: Column, condition: Column) -> Column:
         rank = F.array_position(literal_array([*kinds, LIVE]), kind)
@@ -65,19 +67,19 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn toxicity from the labels of four fifths of the documents, and score them all."""
-    docs, held_out = read_table(spark, data_dir, "documents"), id_remainder(5) == 0
+    docs, held_out = read_documents(spark, data_dir), id_remainder(5) == 0
     scores = ToxicityModel.fit(docs, read_table(spark, data_dir, "labels").where(~held_out)).score(docs)
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each document with the license phrases and templates that it holds."""
-    return scan_licenses(read_table(spark, data_dir, "documents")).drop("matches")
+    return scan_licenses(read_documents(spark, data_dir)).drop("matches")
 
 
 def contamination_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the documents that share thirteen words with a benchmark item, but for two substitutions."""
-    return flag_contaminated(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return flag_contaminated(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
 
 
 def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +101,7 @@ def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit each document's sampling rate so that the languages reach their weights at the corpus' own size."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     return mixture_rates(docs, language_labels(docs, read_table(spark, data_dir, "labels")), Mixture(LANGUAGE_WEIGHTS))
 
 
