@@ -37,8 +37,8 @@ ENTRIES_PER_BUCKET = 1 << 20
 MAX_HOT_SHINGLES = 1 << 21
 
 # One occurrence in 256 is counted to find the shingles that would overfill their bucket.
-_SURVEY_ONE_IN = 256
-_HOT_SURVEY_COUNT = 16
+_DRAWN_ONE_IN = 256
+_HOT_DRAWS = 16
 _CLASS_SHIFT = 56
 _HOT_CLASS = 127
 _PACKETS = "bucket int, entries binary"
@@ -52,7 +52,7 @@ def ordered_sets(texts: DataFrame, shingle_words: int, threshold: Fraction) -> D
     only shingles of its own is therefore like no other, and gets no tokens. ``tokens`` are ascending 64-bit
     integers, as bytes. Near copies mostly have the same ``anchor``: the first token of their median frequency class.
     """
-    hot, entries = _survey(texts, shingle_words)
+    hot, entries = _hot_shingles(texts, shingle_words)
     context = texts.sparkSession.sparkContext
     buckets = max(math.ceil(entries / ENTRIES_PER_BUCKET), 4 * context.defaultParallelism)
     hot_tokens = context.broadcast(KeyedValues(hot, np.arange(len(hot)) + (_HOT_CLASS << _CLASS_SHIFT), 0))
@@ -105,7 +105,7 @@ def _shingles(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarr
     return words.rows[whole], hashes[whole]
 
 
-def _survey(texts: DataFrame, shingle_words: int) -> tuple[np.ndarray, int]:
+def _hot_shingles(texts: DataFrame, shingle_words: int) -> tuple[np.ndarray, int]:
     """The shingles with thousands of occurrences, the commonest last, and the estimated number of all occurrences.
 
     Both only steer where the work is done. No link depends on them.
@@ -115,12 +115,12 @@ def _survey(texts: DataFrame, shingle_words: int) -> tuple[np.ndarray, int]:
         for piece in pieces(batches):
             rows, hashes = _shingles(piece["text"], shingle_words)
             lots = hashes + scramble(piece["doc_id"].to_numpy().view(np.uint64))[rows]
-            yield pa.record_batch({"shingle": hashes[lots < (1 << 64) // _SURVEY_ONE_IN].view(np.int64)})
+            yield pa.record_batch({"shingle": hashes[lots < (1 << 64) // _DRAWN_ONE_IN].view(np.int64)})
 
     counts = cut_lineage(map_batches(texts, draw, "shingle long").groupBy("shingle").count())
-    hot = commonest(counts.where(F.col("count") >= _HOT_SURVEY_COUNT), "shingle", 0, MAX_HOT_SHINGLES)
+    hot = commonest(counts.where(F.col("count") >= _HOT_DRAWS), "shingle", 0, MAX_HOT_SHINGLES)
     drawn = counts.agg(F.sum("count")).first()[0] or 0
-    return hot["shingle"].to_numpy()[::-1].copy(), drawn * _SURVEY_ONE_IN
+    return hot["shingle"].to_numpy()[::-1].copy(), drawn * _DRAWN_ONE_IN
 
 
 def _shared_tokens(bucket: int, owners: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

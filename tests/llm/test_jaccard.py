@@ -45,7 +45,7 @@ def texts():
 @pytest.mark.parametrize("length, threshold, block_tokens", [(3, 0.9, 1 << 18), (5, 0.8, 2000), (1, 0.5, 4000)])
 def test_classes_equal_those_of_all_pairs(spark, texts, monkeypatch, length, threshold, block_tokens):
     # With a low bar, the shingles of the larger families take the path of hot ones.
-    monkeypatch.setattr(shingle_sets, "_HOT_SURVEY_COUNT", 1)
+    monkeypatch.setattr(shingle_sets, "_HOT_DRAWS", 1)
     found = jaccard_classes(documents(spark, texts.items()), length, threshold, block_tokens)
     assert tuples(found) == all_pairs_classes(texts, length, threshold)
 

@@ -27,7 +27,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     texts = {number: " ".join(words_of(number)) for number in range(700)}
     copies = {701: texts[1].upper(), 702: " ".join(substituted(words_of(2), [50]))}
     leaked = {703: " ".join(words_of(703) + substituted(ITEM, [7]))}
-    rows = [(key, text, LANGUAGES[key % 7], f"s{key % 3}", len(text)) for key, text in (texts | copies | leaked).items()]
+    texts |= copies | leaked
+    rows = [(key, text, LANGUAGES[key % 7], f"s{key % 3}", len(text)) for key, text in texts.items()]
     blank = [(800 + number, text, None, None, None) for number, text in enumerate(BLANK_TEXTS)]
     labels = [(number, 1, int(number % 10 == 0)) for number in range(400)]
     write_tables(spark, tmp_path, [*rows, *blank, rows[3], (None, "a", "en", "s0", 1)], labels, [(1, " ".join(ITEM))])
@@ -40,7 +41,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert distinct == sorted(set(polite) - set(copies)) and clean == sorted(set(distinct) - set(leaked))
     assert set(mixed) < set(clean) and len(set(mixed)) == len(mixed) == pytest.approx(0.6 * len(clean), rel=0.1)
     languages = dict(shards.groupBy("lang").count().collect())
-    assert {name: languages[name] / len(mixed) for name in LANGUAGE_WEIGHTS} == pytest.approx(LANGUAGE_WEIGHTS, abs=0.06)
+    shares = {name: languages[name] / len(mixed) for name in LANGUAGE_WEIGHTS}
+    assert shares == pytest.approx(LANGUAGE_WEIGHTS, abs=0.06)
     assert [doc_id for (doc_id,) in tuples(shards, "doc_id")] == mixed and len(set(tuples(shards, "shard"))) == 16
 
 
