@@ -119,7 +119,8 @@ def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in jobs(modules).items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         for parameter, kind in _options(job).items():
             required = parameter.default is parameter.empty
