@@ -11,78 +11,119 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadlens.runtime import cut_lineage
+from leadlens.llm.expressions import let
+from leadlens.runtime import cut_lineage, fits_broadcast
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
+TREE_MESSAGES = 10_000
 
 # What is replaced in texts, in this order. A role must also stay on its line.
 _TEXT_ESCAPES = (("&", "&amp;"), ("<|", "&lt;|"))
 _ROLE_ESCAPES = (*_TEXT_ESCAPES, ("\n", "&#10;"))
-_TURN_PATTERN = rf"(?s)\Q{TURN_START}\E([^\n]*)\n(.*?)\Q{TURN_END}\E\n"
 _MESSAGE = ["conv_id", "message_id"]
+_CONTENT = ["conv_id", "content_id"]
 _BRANCH = ["conv_id", "leaf_id"]
 
 
-def as_reply_chains(turns: DataFrame) -> DataFrame:
-    """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as messages that each reply to the one before.
-
-    Every row becomes a message, repeated ones too. Null turns come last. Equal turns are ordered by role and then by
-    a hash of the text, so that whoever needs only the links does not shuffle the texts.
-    """
-    order = Window.partitionBy("conv_id").orderBy(F.col("turn").asc_nulls_last(), "role", F.xxhash64("text"))
-    numbered = turns.select("conv_id", "role", "text", F.row_number().over(order).alias("message_id"))
-    return numbered.withColumns({"parent_id": F.nullif(F.col("message_id") - 1, F.lit(0)), "score": F.lit(0.0)})
-
-
-def format_reply_trees(messages: DataFrame, branches: int = 1, loss_role: str = "assistant") -> DataFrame:
+def format_reply_trees(
+    messages: DataFrame, branches: int = 1, loss_role: str = "assistant", tree_messages: int = TREE_MESSAGES
+) -> DataFrame:
     """The best ``branches`` root-to-leaf paths of every tree, each formatted as one conversation.
 
     ``messages`` holds ``conv_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``; other columns
     are unused. Branches are ranked by their mean score, then the longer first, then by the id of their leaf. The
     result holds ``conv_id``, ``leaf_id``, ``branch_rank``, ``branch_score``, ``formatted`` and ``loss_mask``: the
-    ``start`` and exclusive ``end``, in code points, of each text of ``loss_role``.
+    ``start`` and exclusive ``end``, in code points, of each text of ``loss_role``. The texts of a tree with more than
+    ``tree_messages`` messages are spread over all tasks, which changes no result.
 
     A null role or text is empty, and a null or NaN score is 0. A message whose parent is null or missing is a root.
     Messages without both ids, or whose ancestors form a cycle, are in no branch. Of messages with the same ids, the
-    one with the highest score counts.
+    one with the highest score counts. No messages give no rows.
     """
-    score = F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0)).alias("score")
+    rows = _with_content_id(messages, "message_id", "parent_id", "score").dropna(subset=_MESSAGE)
+    return _format_branches(rows, rows, branches, loss_role, tree_messages)
 
-    def distinct_messages(*contents: Column) -> DataFrame:
-        best = messages.dropna(subset=_MESSAGE).groupBy(*_MESSAGE).agg(F.max(F.struct(score, "parent_id", *contents)))
-        return best.toDF(*_MESSAGE, "best").select(*_MESSAGE, "best.*")
 
-    # The branches are chosen on the links alone. Texts are read last, and only the chosen ones are gathered.
-    nodes = cut_lineage(distinct_messages())
-    steps = _leaf_ancestors(nodes)
-    best_first = Window.partitionBy("conv_id").orderBy(F.desc("branch_score"), F.desc("length"), "leaf_id")
-    chosen = (
-        steps.join(nodes, _MESSAGE)
-        .groupBy(*_BRANCH)
-        # Rounded, so that the order in which tasks add up the scores cannot break a tie.
-        .agg(F.round(F.avg("score"), 9).alias("branch_score"), F.count("*").alias("length"))
-        .withColumn("branch_rank", F.row_number().over(best_first))
-        .where(F.col("branch_rank") <= branches)
-    )
-    texts = distinct_messages(*[F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")])
-    return _formatted(steps.join(chosen, _BRANCH).join(texts, _MESSAGE), loss_role)
+def format_conversations(turns: DataFrame, loss_role: str = "assistant") -> DataFrame:
+    """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as trees in which each replies to the one before.
+
+    The result is that of :func:`format_reply_trees`. Every row with a ``conv_id`` becomes a message, repeated ones
+    too. Null turns come last, and equal turns are ordered by role and then by a hash of their content.
+    """
+    rows = _with_content_id(turns, "turn").dropna(subset="conv_id")
+    order = Window.partitionBy("conv_id").orderBy(F.col("turn").asc_nulls_last(), "role", "content_id")
+    numbered = rows.select(*_CONTENT, F.row_number().over(order).alias("message_id"))
+    links = numbered.withColumns({"parent_id": F.nullif(F.col("message_id") - 1, F.lit(0)), "score": F.lit(0.0)})
+    return _format_branches(links, rows, 1, loss_role, TREE_MESSAGES)
 
 
 def parse_turns(formatted: Column) -> Column:
     """The ``role`` and ``text`` of each turn of a formatted conversation, as they were before escaping."""
-    roles, texts = (F.regexp_extract_all(formatted, F.lit(_TURN_PATTERN), group) for group in (1, 2))
-    return F.zip_with(
-        roles, texts, lambda role, text: F.struct(_unescape(role).alias("role"), _unescape(text).alias("text"))
-    )
+
+    def parsed(turn: Column) -> Column:
+        line_break = F.instr(turn, "\n")
+        role = F.substr(turn, F.lit(len(TURN_START) + 1), line_break - len(TURN_START) - 1)
+        return F.struct(_unescape(role).alias("role"), _unescape(F.substr(turn, line_break + 1)).alias("text"))
+
+    return F.transform(F.array_remove(F.split(formatted, rf"\Q{TURN_END}\E\n"), ""), parsed)
 
 
 def masked_text(formatted: Column, loss_mask: Column) -> Column:
-    """All text under a loss mask, unescaped and joined with nothing between."""
-    spans = F.transform(loss_mask, lambda span: formatted.substr(span["start"] + 1, span["end"] - span["start"]))
-    return F.array_join(F.transform(spans, _unescape), "")
+    """All text under a loss mask, unescaped and joined with nothing between.
+
+    Finding a code point means reading up to it. The spans are therefore cut from stretches of the text, each of which
+    holds the square root of their number, so that a long conversation is not read once per span.
+    """
+    per_run = F.ceil(F.sqrt(F.size(loss_mask))).cast("int")
+
+    def run_texts(run: Column) -> Column:
+        first = run[0]["start"]
 
+        def cut(stretch: Column, span: Column) -> Column:
+            return _unescape(stretch.substr(span["start"] - first + 1, span["end"] - span["start"]))
 
-def _leaf_ancestors(nodes: DataFrame) -> DataFrame:
+        whole = formatted.substr(first + 1, F.element_at(run, -1)["end"] - first)
+        return let(whole, lambda stretch: F.transform(run, lambda span: cut(stretch, span)))
+
+    runs = F.transform(F.sequence(F.lit(1), F.size(loss_mask), per_run), lambda at: F.slice(loss_mask, at, per_run))
+    return F.when(F.size(loss_mask) == 0, "").otherwise(F.array_join(F.flatten(F.transform(runs, run_texts)), ""))
+
+
+def _with_content_id(rows: DataFrame, *kept: str) -> DataFrame:
+    """Name each role and text by a 64-bit hash, which stands for them within their tree."""
+    contents = [F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")]
+    return rows.select("conv_id", *kept, *contents).withColumn("content_id", F.xxhash64("role", "text"))
+
+
+def _format_branches(
+    links: DataFrame, contents: DataFrame, branches: int, loss_role: str, tree_messages: int
+) -> DataFrame:
+    """Choose the branches on the links alone, and only then move the texts.
+
+    The texts of an ordinary tree are shuffled once, to the task that writes its branches. Those of a large tree meet
+    the branches by their hash, and only the chosen ones are gathered.
+    """
+    score = F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0)).alias("score")
+    best = F.max(F.struct(score, "parent_id", "content_id")).alias("best")
+    merged = links.groupBy(*_MESSAGE).agg(best, F.count("*").alias("copies"))
+    nodes = cut_lineage(merged.select(*_MESSAGE, "best.*", "copies"))
+    sizes = nodes.groupBy("conv_id").agg(F.sum("copies").alias("messages"))
+    largest_tree = sizes.agg(F.max("messages")).first()[0] or 0
+    steps = _best_branches(_leaf_ancestors(nodes, largest_tree).join(nodes, _MESSAGE), branches)
+    texts = contents.select(*_CONTENT, "role", "text")
+    if largest_tree <= tree_messages:
+        return _formatted(_with_texts_by_tree(steps, texts), loss_role)
+
+    large = cut_lineage(sizes.where(F.col("messages") > tree_messages).select("conv_id"))
+    large = F.broadcast(large) if fits_broadcast(large) else large
+    sides = cut_lineage(steps), texts
+    ordinary = _with_texts_by_tree(*[side.join(large, "conv_id", "left_anti") for side in sides])
+    large_steps, large_texts = (side.join(large, "conv_id", "left_semi") for side in sides)
+    spread = large_steps.join(large_texts.dropDuplicates(_CONTENT), _CONTENT)
+    return _formatted(ordinary, loss_role).unionByName(_formatted(spread, loss_role))
+
+
+def _leaf_ancestors(nodes: DataFrame, largest_tree: int) -> DataFrame:
     """For each leaf below a root, every ``message_id`` on its path and that message's ``height`` above the leaf.
 
     A jump leads from a message to its ancestor ``reach`` levels up. Each self-join extends the known paths by one
@@ -92,23 +133,42 @@ def _leaf_ancestors(nodes: DataFrame) -> DataFrame:
     jumps = cut_lineage(replies.dropna(subset="message_id").join(nodes.select(*_MESSAGE), _MESSAGE, "left_semi"))
     leaves = nodes.select(*_MESSAGE).join(jumps.select(*_MESSAGE).distinct(), _MESSAGE, "left_anti")
     paths = cut_lineage(leaves.withColumns({"origin": F.col("message_id"), "height": F.lit(0).cast("long")}))
-    largest_tree = nodes.groupBy("conv_id").count().agg(F.max("count")).first()[0] or 0
-    reach = 1
+    growing, on_path, reach = paths, F.col("height").isNotNull(), 1
     while reach < largest_tree and not jumps.isEmpty():
         onward = jumps.select("conv_id", F.col("origin").alias("message_id"), F.col("message_id").alias("ancestor"))
-        moved = cut_lineage(
-            paths.unionByName(jumps, allowMissingColumns=True)
-            .join(onward, _MESSAGE)
-            .select("conv_id", "origin", F.col("ancestor").alias("message_id"), F.expr(f"height + {reach} AS height"))
-        )
-        paths = paths.unionByName(moved.where(F.col("height").isNotNull()))
-        jumps = moved.where(F.col("height").isNull()).drop("height")
+        moved = cut_lineage(growing.unionByName(jumps, allowMissingColumns=True).join(onward, _MESSAGE))
+        arrived = moved.selectExpr("conv_id", "origin", "ancestor AS message_id", f"height + {reach} AS height")
+        paths = paths.unionByName(arrived.where(on_path))
+        # A step without this jump has no longer one either, so one deep tree keeps no other in the joins.
+        growing = moved.drop("ancestor").unionByName(arrived).where(on_path)
+        jumps = arrived.where(~on_path).drop("height")
         reach *= 2
     # A jump that is longer than its tree is large goes round a cycle.
     rooted = paths.join(jumps.select("conv_id", "origin"), ["conv_id", "origin"], "left_anti")
     return rooted.withColumnRenamed("origin", "leaf_id")
 
 
+def _best_branches(steps: DataFrame, branches: int) -> DataFrame:
+    """The steps of each tree's best branches, with their ``branch_rank`` and ``branch_score``."""
+    best_first = Window.partitionBy("conv_id").orderBy(F.desc("branch_score"), F.desc("length"), "leaf_id")
+    chosen = (
+        steps.groupBy(*_BRANCH)
+        # Rounded, so that the order in which tasks add up the scores cannot break a tie.
+        .agg(F.round(F.avg("score"), 9).alias("branch_score"), F.count("*").alias("length"))
+        .withColumn("branch_rank", F.row_number().over(best_first))
+        .where(F.col("branch_rank") <= branches)
+    )
+    return steps.join(chosen, _BRANCH).select(*_BRANCH, "branch_rank", "branch_score", "height", "content_id")
+
+
+def _with_texts_by_tree(steps: DataFrame, texts: DataFrame) -> DataFrame:
+    """The steps with their ``role`` and ``text``. Unlike a join, this leaves each tree in one partition."""
+    together = steps.unionByName(texts, allowMissingColumns=True).repartition("conv_id")
+    texts_first = Window.partitionBy(*_CONTENT).orderBy("height").rowsBetween(Window.unboundedPreceding, 0)
+    filled = together.withColumns({name: F.first(name).over(texts_first) for name in ("role", "text")})
+    return filled.where(F.col("height").isNotNull())
+
+
 def _formatted(steps: DataFrame, loss_role: str) -> DataFrame:
     closing = TURN_END + "\n"
     turns = steps.withColumn("body", _escape(F.col("text"), _TEXT_ESCAPES)).withColumn(

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadlens.llm.chat import as_reply_chains, format_reply_trees
+from leadlens.llm.chat import format_conversations, format_reply_trees
 from leadlens.llm.decontamination import benchmark_overlaps
 from leadlens.llm.fingerprints import MinHash, fingerprint_documents
 from leadlens.llm.jaccard import jaccard_classes
@@ -67,7 +67,7 @@ def shard(
 
 def format_chats(spark: SparkSession, messages: DataFrame, branches: int = 1) -> DataFrame:
     """Format the best branches of reply trees, or, for a table without ``parent_id``, its conversations by turn."""
-    return format_reply_trees(messages if "parent_id" in messages.columns else as_reply_chains(messages), branches)
+    return format_reply_trees(messages, branches) if "parent_id" in messages.columns else format_conversations(messages)
 
 
 def mix(
