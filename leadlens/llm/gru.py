@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
@@ -20,6 +21,8 @@ Weights = dict[str, np.ndarray]
 
 # Logits are held within this, so that their exponentials stay finite and positive in single precision.
 _LOGIT_LIMIT = 40
+# Symbols are predicted this many at a time, so that their logits stay in the processor's cache.
+_CACHED_SYMBOLS = 1024
 
 
 def initial_weights(counts: np.ndarray, hidden: int, seed: int) -> Weights:
@@ -49,18 +52,19 @@ def document_log_probabilities(weights: Weights, stream: np.ndarray, lanes: int,
     starts = np.append(0, np.flatnonzero(stream == END)[:-1] + 1)
     cuts = np.unique(starts[np.searchsorted(starts, np.arange(lanes) * len(stream) // lanes, "right") - 1])
     by_symbol = np.empty(len(stream), weights["bias"].dtype)
-    for window in _windows(weights, stream, cuts, steps):
-        by_symbol[window.places] = window.log_probabilities()
+    for window in _windows(weights, stream, cuts, steps, training=False):
+        for cells, prediction in window.predictions():
+            by_symbol[window.places[cells]] = prediction.log_probabilities()
     return np.add.reduceat(by_symbol, starts, dtype=np.float64)
 
 
 def window_gradients(weights: Weights, stream: np.ndarray, lanes: int, steps: int) -> Iterator[Weights]:
     """Truncated backpropagation: the gradient of each window's mean loss. The caller may change the weights between."""
     cuts = np.unique(np.arange(lanes) * len(stream) // lanes // steps * steps)
-    return (window.gradients() for window in _windows(weights, stream, cuts, steps))
+    return (window.gradients() for window in _windows(weights, stream, cuts, steps, training=True))
 
 
-def _windows(weights: Weights, stream: np.ndarray, cuts: np.ndarray, steps: int) -> Iterator[_Window]:
+def _windows(weights: Weights, stream: np.ndarray, cuts: np.ndarray, steps: int, training: bool) -> Iterator[_Window]:
     """Cut the stream into lanes that run side by side, and run them ``steps`` symbols at a time."""
     lengths = np.diff(cuts, append=len(stream))
     longest_first = np.argsort(-lengths, kind="stable")
@@ -71,14 +75,17 @@ def _windows(weights: Weights, stream: np.ndarray, cuts: np.ndarray, steps: int)
         times = np.arange(done, min(done + steps, lengths[0]))[:, None]
         places = cuts[:running] + times
         # The stream ends with END, so wrapping round gives the first symbol its input.
-        recurrence = _Recurrence.run(weights, stream.take(places - 1, mode="wrap"), state[:, :running])
+        recurrence = _Recurrence.run(weights, stream.take(places - 1, mode="wrap"), state[:, :running], training)
         state = recurrence.outputs[-1]
-        yield _Window.predict(weights, recurrence, stream, places.ravel(), np.flatnonzero(times < lengths[:running]))
+        yield _Window(weights, recurrence, stream, places.ravel(), np.flatnonzero(times < lengths[:running]))
 
 
 @dataclass(frozen=True)
 class _Recurrence:
-    """The values of the recurrent layer in one window, by step, unit and lane. An input of END clears the state."""
+    """The values of the recurrent layer in one window, by step, unit and lane. An input of END clears the state.
+
+    Outside training only the ``outputs`` are kept for every step.
+    """
 
     inputs: np.ndarray
     embedded: np.ndarray
@@ -88,120 +95,139 @@ class _Recurrence:
     outputs: np.ndarray
 
     @classmethod
-    def run(cls, weights: Weights, inputs: np.ndarray, state: np.ndarray) -> _Recurrence:
-        hidden = len(state)
+    def run(cls, weights: Weights, inputs: np.ndarray, state: np.ndarray, training: bool) -> _Recurrence:
+        (hidden, lanes), kept_steps = state.shape, len(inputs) if training else 1
+        # The sigmoid of x is (1 + tanh(x / 2)) / 2, and the inner halving is done once, on the switches' weights.
+        halves = np.repeat(np.array([0.5, 0.5, 1], state.dtype), hidden)[:, None]
+        on_input, on_state = weights["input"] * halves, weights["recurrent"] * halves
+        bias = np.repeat(weights["bias"][:, None] * halves, lanes, axis=1)
         embedded = weights["embedding"].take(inputs, axis=0)
-        gates = weights["input"] @ embedded.transpose(0, 2, 1)
-        gates += weights["bias"][:, None]
-        recalled, previous, outputs = np.empty((3, len(inputs), *state.shape), state.dtype)
+        gates = np.empty((kept_steps, 3 * hidden, lanes), state.dtype)
+        recalled, previous = np.empty((2, kept_steps, hidden, lanes), state.dtype)
+        outputs, from_state = np.empty((len(inputs), hidden, lanes), state.dtype), np.empty_like(bias)
         for step, goes_on in enumerate((inputs != END).astype(state.dtype)):
-            before = np.multiply(state, goes_on, out=previous[step])
-            from_state = weights["recurrent"] @ before
-            switches, candidate = gates[step, :-hidden], gates[step, -hidden:]
+            kept = step % kept_steps
+            gate = np.dot(on_input, embedded[step].T, out=gates[kept])
+            gate += bias
+            before = np.multiply(state, goes_on, out=previous[kept])
+            np.dot(on_state, before, out=from_state)
+            switches, candidate = gate[:-hidden], gate[-hidden:]
             switches += from_state[:-hidden]
-            _sigmoid_in_place(switches)
-            candidate += np.multiply(switches[hidden:], from_state[-hidden:], out=recalled[step])
+            np.tanh(switches, out=switches)
+            switches += 1
+            switches *= 0.5
+            candidate += np.multiply(switches[hidden:], from_state[-hidden:], out=recalled[kept])
             np.tanh(candidate, out=candidate)
-            state = np.add(candidate, switches[:hidden] * (before - candidate), out=outputs[step])
+            state = np.subtract(before, candidate, out=outputs[step])
+            state *= switches[:hidden]
+            state += candidate
         return cls(inputs, embedded, gates, recalled, previous, outputs)
 
     def gradients(self, weights: Weights, by_output: np.ndarray) -> Weights:
         steps, hidden, lanes = self.outputs.shape
-        by_gate, by_state = np.empty_like(self.gates), np.zeros_like(self.outputs[0])
-        by_recurrent, goes_on = np.zeros_like(weights["recurrent"]), (self.inputs != END).astype(by_state.dtype)
+        by_gate, by_bias, by_state = *np.zeros((2, 3 * hidden, lanes), by_output.dtype), np.zeros_like(self.outputs[0])
+        by_update, by_reset, by_candidate = by_gate.reshape(3, hidden, lanes)
+        by_input, by_recurrent = np.zeros_like(weights["input"]), np.zeros_like(weights["recurrent"])
+        by_embedded, goes_on = np.empty_like(self.embedded), (self.inputs != END).astype(by_state.dtype)
         for step in reversed(range(steps)):
             update, reset, candidate = self.gates[step].reshape(3, hidden, lanes)
-            by_update, by_reset, by_candidate = by_gate[step].reshape(3, hidden, lanes)
             by_state += by_output[step]
             kept = by_state * update
-            replaced = by_state - kept
+            replaced = np.subtract(by_state, kept, out=by_state)
             np.multiply(replaced, 1 - candidate * candidate, out=by_candidate)
             np.multiply(replaced, self.outputs[step] - candidate, out=by_update)
             np.multiply(by_candidate * self.recalled[step], 1 - reset, out=by_reset)
-            from_state = by_gate[step].copy()
-            from_state[-hidden:] *= reset
-            by_recurrent += from_state @ self.previous[step].T
-            by_state = (kept + weights["recurrent"].T @ from_state) * goes_on[step]
+            by_bias += by_gate
+            by_input += by_gate @ self.embedded[step]
+            np.dot(by_gate.T, weights["input"], out=by_embedded[step])
+            # The state reaches the candidate through the reset gate.
+            by_candidate *= reset
+            by_recurrent += by_gate @ self.previous[step].T
+            kept += weights["recurrent"].T @ by_gate
+            np.multiply(kept, goes_on[step], out=by_state)
         cells = (self.inputs.astype(np.intp)[..., None] * hidden + np.arange(hidden)).ravel()
-        by_embedded = by_gate.transpose(0, 2, 1) @ weights["input"]
         by_embedding = np.bincount(cells, by_embedded.ravel(), weights["embedding"].size)
         return {
             "embedding": by_embedding.astype(by_state.dtype).reshape(-1, hidden),
-            "input": (by_gate @ self.embedded).sum(axis=0),
+            "input": by_input,
             "recurrent": by_recurrent,
-            "bias": by_gate.sum(axis=0).sum(axis=1),
+            "bias": by_bias.sum(axis=1),
         }
 
 
 @dataclass(frozen=True)
 class _Window:
-    """Predictions for the symbols of one window, which are sorted by class so that each class is one product."""
+    """``places`` gives the stream position of every step and lane, and ``cells`` those that lie in their lane."""
 
     weights: Weights
     recurrence: _Recurrence
-    cells: np.ndarray
+    stream: np.ndarray
     places: np.ndarray
-    features: np.ndarray
-    class_runs: list[tuple[int, slice]]
-    of_class: _Softmax
-    of_member: _Softmax
+    cells: np.ndarray
 
-    @classmethod
-    def predict(
-        cls, weights: Weights, recurrence: _Recurrence, stream: np.ndarray, places: np.ndarray, cells: np.ndarray
-    ) -> _Window:
-        """``places`` gives the stream position of every step and lane, and ``cells`` those that lie in their lane."""
-        class_count, width, class_size = weights["members"].shape
-        cells = cells[np.argsort(stream[places[cells]], kind="stable")]
-        classes, members = np.divmod(stream[places[cells]], class_size)
-        with_bias = np.ones((*recurrence.inputs.shape, width), recurrence.outputs.dtype)
-        with_bias[..., :-1] = recurrence.outputs.transpose(0, 2, 1)
-        features = with_bias.reshape(-1, width).take(cells, axis=0)
-        bounds = np.searchsorted(classes, np.arange(class_count + 1))
-        runs = [(own, slice(bounds[own], bounds[own + 1])) for own in np.flatnonzero(np.diff(bounds))]
-        logits = np.empty((len(cells), class_size), features.dtype)
-        for own, rows in runs:
+    def predictions(self) -> Iterator[tuple[np.ndarray, _Prediction]]:
+        """The cells in runs that are sorted by symbol, each with its prediction."""
+        symbols = self.stream[self.places[self.cells]]
+        order = np.argsort(symbols, kind="stable")
+        steps, hidden, lanes = self.recurrence.outputs.shape
+        with_bias = np.ones((steps * lanes, hidden + 1), self.recurrence.outputs.dtype)
+        with_bias.reshape(steps, lanes, -1)[..., :-1] = self.recurrence.outputs.transpose(0, 2, 1)
+        for start in range(0, len(order), _CACHED_SYMBOLS):
+            run = order[start : start + _CACHED_SYMBOLS]
+            cells = self.cells[run]
+            yield cells, _Prediction(self.weights, with_bias.take(cells, axis=0), symbols[run])
+
+    def gradients(self) -> Weights:
+        steps, hidden, lanes = self.recurrence.outputs.shape
+        sums = {name: np.zeros_like(self.weights[name]) for name in ("classes", "members")}
+        by_cell = np.zeros((steps * lanes, hidden), self.recurrence.outputs.dtype)
+        for cells, prediction in self.predictions():
+            by_cell[cells] = prediction.add_gradients(sums, len(self.cells))[:, :-1]
+        return sums | self.recurrence.gradients(self.weights, by_cell.reshape(steps, lanes, hidden).transpose(0, 2, 1))
+
+
+class _Prediction:
+    """Both softmaxes for ascending ``symbols``, so that the members of each class take one product."""
+
+    def __init__(self, weights: Weights, features: np.ndarray, symbols: np.ndarray) -> None:
+        class_count, _, class_size = weights["members"].shape
+        classes, members = np.divmod(symbols, class_size)
+        bounds = pairwise(np.searchsorted(classes, np.arange(class_count + 1)).tolist())
+        self.weights, self.features = weights, features
+        self.class_runs = [(own, slice(start, end)) for own, (start, end) in enumerate(bounds) if start < end]
+        logits = np.empty((len(symbols), class_size), features.dtype)
+        for own, rows in self.class_runs:
             np.dot(features[rows], weights["members"][own], out=logits[rows])
-        softmaxes = _Softmax(features @ weights["classes"], classes), _Softmax(logits, members)
-        return cls(weights, recurrence, cells, places[cells], features, runs, *softmaxes)
+        self.of_member, self.of_class = _Softmax(logits, members), _Softmax(features @ weights["classes"], classes)
 
     def log_probabilities(self) -> np.ndarray:
         return self.of_class.log_probabilities() + self.of_member.log_probabilities()
 
-    def gradients(self) -> Weights:
-        class_errors, member_errors = self.of_class.errors(), self.of_member.errors()
-        by_feature, by_members = class_errors @ self.weights["classes"].T, np.zeros_like(self.weights["members"])
+    def add_gradients(self, sums: Weights, symbols: int) -> np.ndarray:
+        """Add this part of the mean loss of ``symbols`` to the output gradients, and return that by the features."""
+        class_errors, member_errors = self.of_class.into_errors(symbols), self.of_member.into_errors(symbols)
+        sums["classes"] += self.features.T @ class_errors
+        by_feature = np.empty_like(self.features)
         for own, rows in self.class_runs:
-            np.dot(self.features[rows].T, member_errors[rows], out=by_members[own])
-            by_feature[rows] += member_errors[rows] @ self.weights["members"][own].T
-        steps, hidden, lanes = self.recurrence.outputs.shape
-        by_cell = np.zeros((steps * lanes, hidden), by_feature.dtype)
-        by_cell[self.cells] = by_feature[:, :-1]
-        by_output = np.ascontiguousarray(by_cell.reshape(steps, lanes, hidden).transpose(0, 2, 1))
-        outputs = {"classes": self.features.T @ class_errors, "members": by_members}
-        return outputs | self.recurrence.gradients(self.weights, by_output)
+            sums["members"][own] += np.dot(self.features[rows].T, member_errors[rows])
+            np.dot(member_errors[rows], self.weights["members"][own].T, out=by_feature[rows])
+        by_feature += class_errors @ self.weights["classes"].T
+        return by_feature
 
 
 class _Softmax:
     """A softmax over each row of ``logits``, which it overwrites, and the column that is right in each row."""
 
     def __init__(self, logits: np.ndarray, right: np.ndarray) -> None:
-        self.odds = np.exp(np.clip(logits, -_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
+        self.odds = np.exp(logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
         self.totals = self.odds @ np.ones(logits.shape[1], logits.dtype)
-        self.right = np.arange(len(logits)) * logits.shape[1] + right
+        self.right = np.arange(0, logits.size, logits.shape[1]) + right
 
     def log_probabilities(self) -> np.ndarray:
         return np.log(self.odds.ravel()[self.right] / self.totals)
 
-    def errors(self) -> np.ndarray:
-        """The gradient of the mean cross-entropy by the logits."""
-        errors = self.odds * (1 / (self.totals * len(self.odds)))[:, None]
-        errors.ravel()[self.right] -= 1 / len(errors)
-        return errors
-
-
-def _sigmoid_in_place(values: np.ndarray) -> None:
-    values *= 0.5
-    np.tanh(values, out=values)
-    values *= 0.5
-    values += 0.5
+    def into_errors(self, symbols: int) -> np.ndarray:
+        """Overwrite the odds with the gradient, by the logits, of the mean cross-entropy of ``symbols``."""
+        self.odds *= (1 / (self.totals * symbols))[:, None]
+        self.odds.ravel()[self.right] -= 1 / symbols
+        return self.odds

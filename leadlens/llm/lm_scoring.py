@@ -257,7 +257,12 @@ class _Adam:
         self.steps += 1
         newest_share = (1 - self._DECAY) / (1 - self._DECAY**self.steps)
         for name, gradient in gradients.items():
-            squares = self.squares[name]
+            squares, work = self.squares[name], np.square(gradient)
             # The small addend keeps the squares of unused weights from sinking into slow subnormal numbers.
-            squares += newest_share * (gradient * gradient + 1e-12 - squares)
-            self.weights[name] -= self.rate * gradient / np.sqrt(squares)
+            work += 1e-12
+            work -= squares
+            work *= newest_share
+            squares += work
+            np.divide(gradient, np.sqrt(squares, out=work), out=work)
+            work *= self.rate
+            self.weights[name] -= work
