@@ -31,9 +31,26 @@ def fingerprint(spark: SparkSession, docs: DataFrame, bins: int = 256, bits: int
     return fingerprint_documents(docs, MinHash(bins=bins, bits=bits))
 
 
-def score_fluency(spark: SparkSession, training: DataFrame, docs: DataFrame, hidden: int = 24) -> DataFrame:
-    """Train the recurrent language model on one corpus, and score the documents of another."""
-    return LanguageModel.fit(training, LanguageModelSettings(hidden=hidden)).score(docs)
+def score_fluency(
+    spark: SparkSession,
+    docs: DataFrame,
+    *,
+    training: DataFrame | None = None,
+    model_dir: str | None = None,
+    hidden: int = 24,
+) -> DataFrame:
+    """Score documents with the recurrent language model.
+
+    With ``training`` a model is trained, and saved in ``model_dir`` if that is given. Without, the saved one is used.
+    """
+    if training is None:
+        if model_dir is None:
+            raise ValueError("give a training corpus or the folder of a saved model")
+        return LanguageModel.load(spark, model_dir).score(docs)
+    model = LanguageModel.fit(training, LanguageModelSettings(hidden=hidden))
+    if model_dir is not None:
+        model.save(spark, model_dir)
+    return model.score(docs)
 
 
 def list_secrets(spark: SparkSession, docs: DataFrame, repository: str = "doc_id", owner: str = "source") -> DataFrame:
@@ -41,9 +58,27 @@ def list_secrets(spark: SparkSession, docs: DataFrame, repository: str = "doc_id
     return find_secrets(docs, repository, owner)
 
 
-def score_toxicity(spark: SparkSession, training: DataFrame, labels: DataFrame, docs: DataFrame) -> DataFrame:
-    """Learn toxicity from the labelled documents of one corpus, and score the documents of another."""
-    return ToxicityModel.fit(training, labels).score(docs)
+def score_toxicity(
+    spark: SparkSession,
+    docs: DataFrame,
+    *,
+    training: DataFrame | None = None,
+    labels: DataFrame | None = None,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Score documents for toxicity.
+
+    With ``training`` and its ``labels`` a model is learned, and saved in ``model_dir`` if that is given. Without
+    them, the saved one is used.
+    """
+    if training is None and labels is None and model_dir is not None:
+        return ToxicityModel.load(spark, model_dir).score(docs)
+    if training is None or labels is None:
+        raise ValueError("give a training corpus with its labels, or only the folder of a saved model")
+    model = ToxicityModel.fit(training, labels)
+    if model_dir is not None:
+        model.save(spark, model_dir)
+    return model.score(docs)
 
 
 def list_licenses(spark: SparkSession, docs: DataFrame) -> DataFrame:

@@ -10,12 +10,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlens.functions.arrays import item_at
@@ -24,6 +24,7 @@ from leadlens.llm.corpus import commonest, document_id, one_row_per_id, whole_te
 from leadlens.llm.words import AT_WHITESPACE, PIECE_BYTES, KeyedValues, Words, lists, pieces, scramble
 from leadlens.models.summation import sum_over_partitions
 from leadlens.runtime import cut_lineage, map_batches
+from leadlens.sources import storage
 
 DISCOUNT = 0.75
 
@@ -138,6 +139,23 @@ class LanguageModel:
             weights = _trained(weights, part.select("text"), shared, settings, settings.rate / math.sqrt(1 + done))
         return cls(counts, shared, weights, settings)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Add a version to ``folder``. The word counts grow with the corpus, so the executors write them as a table."""
+        with storage.new_version(spark, folder) as version:
+            self.counts.write.parquet(f"{version}/counts")
+            storage.write_arrays(spark, f"{version}/weights.npz", self.weights)
+            described = {"documents": self.lexicon.value.documents, "settings": asdict(self.settings)}
+            storage.write_json(spark, f"{version}/model.json", described)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> LanguageModel:
+        """The newest version. Raises ``FileNotFoundError`` if no model was saved there."""
+        version = storage.newest_version(spark, folder)
+        described = storage.read_json(spark, f"{version}/model.json")
+        counts, settings = spark.read.parquet(f"{version}/counts"), LanguageModelSettings(**described["settings"])
+        lexicon = spark.sparkContext.broadcast(Lexicon.of(counts, described["documents"], settings))
+        return cls(counts, lexicon, storage.read_arrays(spark, f"{version}/weights.npz"), settings)
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Per document: ``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
 

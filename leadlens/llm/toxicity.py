@@ -13,18 +13,19 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlens.functions.algebra import sigmoid
 from leadlens.llm.corpus import document_id, labelled_sample, whole_text
 from leadlens.llm.words import AT_PUNCTUATION, KeyedValues, Words, pieces, scramble
 from leadlens.runtime import cut_lineage, map_batches
+from leadlens.sources import storage
 
 DISCOUNT = 0.75
 STEM_BYTES = 6
@@ -68,6 +69,16 @@ class _Level:
         np.subtract.at(left_below, number, lower * shared[:, None])
         return cls(KeyedValues(_pair_keys(context, key), own, np.nan), KeyedValues(contexts, left_here / left_below, 1))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        (keys, own), (contexts, weights) = self.kept.entries(), self.backoff.entries()
+        storage.write_arrays(spark, path, {"keys": keys, "own": own, "contexts": contexts, "weights": weights})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> _Level:
+        saved = storage.read_arrays(spark, path)
+        kept = KeyedValues(saved["keys"], saved["own"], np.nan)
+        return cls(kept, KeyedValues(saved["contexts"], saved["weights"], 1))
+
     def apply(self, context: np.ndarray, key: np.ndarray, lower: np.ndarray | float) -> np.ndarray:
         own = self.kept[_pair_keys(context, key)]
         return np.where(np.isnan(own), self.backoff[context] * lower, own)
@@ -139,6 +150,20 @@ class ToxicityModel:
         seen = models.margins(examples, "label").toArrow()
         return cls(models, _calibration(np.column_stack([seen["margin"], seen["worst"]]), seen["label"].to_numpy()))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Add a version to ``folder``. Jobs that load the model meanwhile get the previous one, whole."""
+        with storage.new_version(spark, folder) as version:
+            for name, level in vars(self.models).items():
+                level.save(spark, f"{version}/{name}.npz")
+            storage.write_json(spark, f"{version}/weights.json", self.weights)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> ToxicityModel:
+        """The newest version. Raises ``FileNotFoundError`` if no model was saved there."""
+        version = storage.newest_version(spark, folder)
+        models = ClassModels(*[_Level.load(spark, f"{version}/{level.name}.npz") for level in fields(ClassModels)])
+        return cls(models, tuple(storage.read_json(spark, f"{version}/weights.json")))
+
     def score(self, docs: DataFrame) -> DataFrame:
         """For each row, ``doc_id``, ``score`` from 0 to 1, ``predicted`` (1 from 0.5 up) and the text's ``margin``.
 

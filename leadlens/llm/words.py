@@ -110,6 +110,10 @@ class KeyedValues:
     def __getitem__(self, keys: np.ndarray) -> np.ndarray:
         return self.values.take(self.keys.get_indexer(keys.view(np.int64)), axis=0)
 
+    def entries(self) -> tuple[np.ndarray, np.ndarray]:
+        """The keys and their rows, without the default."""
+        return self.keys.to_numpy(), self.values[:-1]
+
 
 def pieces(batches: Iterable[pa.RecordBatch], size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of whole rows with about ``size`` bytes in their ``text`` column."""
