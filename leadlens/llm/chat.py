@@ -109,7 +109,10 @@ def _format_branches(
     nodes = cut_lineage(merged.select(*_MESSAGE, "best.*", "copies"))
     sizes = nodes.groupBy("conv_id").agg(F.sum("copies").alias("messages"))
     largest_tree = sizes.agg(F.max("messages")).first()[0] or 0
-    steps = _best_branches(_leaf_ancestors(nodes, largest_tree).join(nodes, _MESSAGE), branches)
+    replies = nodes.select("conv_id", F.col("message_id").alias("origin"), F.col("parent_id").alias("message_id"))
+    jumps = cut_lineage(replies.dropna(subset="message_id").join(nodes.select(*_MESSAGE), _MESSAGE, "left_semi"))
+    leaves = _best_leaves(nodes, jumps, branches, largest_tree)
+    steps = _ranked_steps(_leaf_ancestors(leaves, jumps, largest_tree).join(nodes, _MESSAGE))
     texts = contents.select(*_CONTENT, "role", "text")
     if largest_tree <= tree_messages:
         return _formatted(_with_texts_by_tree(steps, texts), loss_role)
@@ -123,16 +126,46 @@ def _format_branches(
     return _formatted(ordinary, loss_role).unionByName(_formatted(spread, loss_role))
 
 
-def _leaf_ancestors(nodes: DataFrame, largest_tree: int) -> DataFrame:
+def _best_leaves(nodes: DataFrame, jumps: DataFrame, branches: int, largest_tree: int) -> DataFrame:
+    """The leaves of each tree's best ``branches``. ``jumps`` lead from each reply, as ``origin``, to its parent.
+
+    A long thread with a side reply at every turn has as many paths as turns. Its paths are therefore ranked by their
+    totals, one row each, and only the best are then listed message by message.
+    """
+    leaves = cut_lineage(nodes.select(*_MESSAGE).join(jumps.select(*_MESSAGE).distinct(), _MESSAGE, "left_anti"))
+    forked = cut_lineage(leaves.groupBy("conv_id").count().where(F.col("count") > branches))
+    if forked.isEmpty():
+        return leaves
+    totals = _path_totals(nodes.join(forked, "conv_id", "left_semi"), jumps, largest_tree)
+    ranked = _ranked(totals.join(leaves, _MESSAGE, "left_semi").withColumnRenamed("message_id", "leaf_id"))
+    best = ranked.where(F.col("branch_rank") <= branches).select("conv_id", F.col("leaf_id").alias("message_id"))
+    return leaves.join(forked, "conv_id", "left_anti").unionByName(best)
+
+
+def _path_totals(nodes: DataFrame, jumps: DataFrame, largest_tree: int) -> DataFrame:
+    """For each message below a root, the ``total`` score and the ``length`` of the path from that root.
+
+    A stretch runs from a message up to just below the ancestor ``above``, which is null once the stretch holds the
+    root. Each self-join appends the stretch of that ancestor, and so doubles the length.
+    """
+    parents = jumps.selectExpr("conv_id", "origin AS message_id", "message_id AS above")
+    single = nodes.join(parents, _MESSAGE, "left").selectExpr(*_MESSAGE, "above", "score AS total", "1L AS length")
+    stretches, rooted, reach = cut_lineage(single), F.col("above").isNull(), 1
+    while reach < largest_tree and not stretches.where(~rooted).isEmpty():
+        upper = stretches.selectExpr("conv_id", "message_id AS above", "struct(above, total, length) AS rest")
+        joined = stretches.where(~rooted).join(upper, ["conv_id", "above"])
+        longer = joined.selectExpr(*_MESSAGE, "rest.above", "total + rest.total", "length + rest.length")
+        stretches, reach = cut_lineage(stretches.where(rooted).union(longer)), 2 * reach
+    return stretches.where(rooted)
+
+
+def _leaf_ancestors(leaves: DataFrame, jumps: DataFrame, largest_tree: int) -> DataFrame:
     """For each leaf below a root, every ``message_id`` on its path and that message's ``height`` above the leaf.
 
     A jump leads from a message to its ancestor ``reach`` levels up. Each self-join extends the known paths by one
     jump and doubles the jumps, so a tree of depth d takes log2(d) joins, none of which carries any text.
     """
-    replies = nodes.select("conv_id", F.col("message_id").alias("origin"), F.col("parent_id").alias("message_id"))
-    jumps = cut_lineage(replies.dropna(subset="message_id").join(nodes.select(*_MESSAGE), _MESSAGE, "left_semi"))
-    leaves = nodes.select(*_MESSAGE).join(jumps.select(*_MESSAGE).distinct(), _MESSAGE, "left_anti")
-    paths = cut_lineage(leaves.withColumns({"origin": F.col("message_id"), "height": F.lit(0).cast("long")}))
+    paths = leaves.withColumns({"origin": F.col("message_id"), "height": F.lit(0).cast("long")})
     growing, on_path, reach = paths, F.col("height").isNotNull(), 1
     while reach < largest_tree and not jumps.isEmpty():
         onward = jumps.select("conv_id", F.col("origin").alias("message_id"), F.col("message_id").alias("ancestor"))
@@ -148,17 +181,18 @@ def _leaf_ancestors(nodes: DataFrame, largest_tree: int) -> DataFrame:
     return rooted.withColumnRenamed("origin", "leaf_id")
 
 
-def _best_branches(steps: DataFrame, branches: int) -> DataFrame:
-    """The steps of each tree's best branches, with their ``branch_rank`` and ``branch_score``."""
+def _ranked(paths: DataFrame) -> DataFrame:
+    """Add ``branch_score`` and ``branch_rank`` to the ``total`` score and the ``length`` of each branch."""
     best_first = Window.partitionBy("conv_id").orderBy(F.desc("branch_score"), F.desc("length"), "leaf_id")
-    chosen = (
-        steps.groupBy(*_BRANCH)
-        # Rounded, so that the order in which tasks add up the scores cannot break a tie.
-        .agg(F.round(F.avg("score"), 9).alias("branch_score"), F.count("*").alias("length"))
-        .withColumn("branch_rank", F.row_number().over(best_first))
-        .where(F.col("branch_rank") <= branches)
-    )
-    return steps.join(chosen, _BRANCH).select(*_BRANCH, "branch_rank", "branch_score", "height", "content_id")
+    # Rounded, so that the order in which tasks add up the scores cannot break a tie.
+    scored = paths.withColumn("branch_score", F.round(F.col("total") / F.col("length"), 9))
+    return scored.withColumn("branch_rank", F.row_number().over(best_first))
+
+
+def _ranked_steps(steps: DataFrame) -> DataFrame:
+    """The steps of the chosen branches, with their ``branch_rank`` and ``branch_score``."""
+    ranked = _ranked(steps.groupBy(*_BRANCH).agg(F.sum("score").alias("total"), F.count("*").alias("length")))
+    return steps.join(ranked, _BRANCH).select(*_BRANCH, "branch_rank", "branch_score", "height", "content_id")
 
 
 def _with_texts_by_tree(steps: DataFrame, texts: DataFrame) -> DataFrame:
