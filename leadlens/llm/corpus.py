@@ -38,14 +38,28 @@ def id_remainder(divisor: int) -> Column:
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:
-    """Leave out rows without a ``doc_id``, and of rows that share one keep the greatest, column by column.
+    """Leave out rows without a ``doc_id``, and of rows that share one keep that with the greatest ``text``.
 
-    The ids are checked first, so texts are shuffled only if an id does repeat.
+    Every operator thus picks the same text, whichever columns it reads. Ties go by the printed form of the other
+    columns, which may be of any type. The ids are checked first: while the repeated ones are few enough to
+    broadcast, only their texts are shuffled.
     """
     named = docs.where(F.col("doc_id").isNotNull())
-    if named.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
+    repeated = named.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id")
+    if repeated.isEmpty():
         return named
-    return named.groupBy("doc_id").agg(F.max(F.struct(*map(quoted, docs.columns))).alias("row")).select("row.*")
+
+    def greatest(rows: DataFrame) -> DataFrame:
+        others = [quoted(name) for name in docs.columns if name != "text"]
+        order = F.struct(whole_text(), F.struct(*others).cast("string"), F.col("text").isNotNull())
+        chosen = F.max_by(F.struct(*map(quoted, docs.columns)), order)
+        return rows.groupBy("doc_id").agg(chosen.alias("row")).select("row.*")
+
+    repeated = cut_lineage(repeated)
+    if not fits_broadcast(repeated):
+        return greatest(named)
+    single, several = (named.join(F.broadcast(repeated), "doc_id", how) for how in ("left_anti", "left_semi"))
+    return greatest(several).unionByName(single)
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
