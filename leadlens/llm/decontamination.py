@@ -3,6 +3,9 @@
 A *seed* is the hash of the words under a fixed mask, in which ``#`` reads a word and ``-`` ignores one (Ma, Tromp and
 Li 2002). Documents and benchmark items are joined on their seeds, and the words around each hit are then compared.
 A Bloom filter of the benchmark's seeds keeps nearly all other seeds of the corpus out of that join.
+
+Items that were written from one template share its seeds. A hit on such a *crowded* seed is not compared with each of
+them but looked up under every mask of a whole window, so the work for one hit does not grow with the benchmark.
 """
 
 from __future__ import annotations
@@ -13,9 +16,10 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadlens.functions.arrays import literal_array
 from leadlens.llm.corpus import document_id, whole_text
 from leadlens.llm.expressions import let
 from leadlens.llm.words import AT_PUNCTUATION, Words, lists, pieces
@@ -27,6 +31,7 @@ MAX_FILTER_POWER = 27
 _FILTER_BITS_PER_SEED = 128
 _PROBE_SHIFTS = (0, 18, 36)
 _SEEDS = "id long, seed long, position long, n_words long, around array<long>"
+_HIT = ["id", "seed", "position"]
 
 SeedFilter = Callable[[np.ndarray], np.ndarray]
 
@@ -60,6 +65,14 @@ class SpacedSeeds:
         """How many words before a hit its window may begin."""
         return self.window - min(map(len, self.masks))
 
+    @property
+    def proofs(self) -> list[int]:
+        """As bits of the words around a hit, each choice of them that makes an overlap if they all agree."""
+        least = self.window - self.substitutions
+        windows = [sum(1 << place for place in read) for read in combinations(range(self.window), least)]
+        short_items = [(1 << length) - 1 for length in range(min(map(len, self.masks)), least)]
+        return sorted({bits << shift for bits in windows + short_items for shift in range(self.lead + 1)})
+
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
     """One row per document and item that overlap: ``doc_id``, ``item_id``, ``n_hits``, ``first_word``, ``last_word``.
@@ -67,8 +80,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
     The last two are the positions, from 0, of the first and last verified hit among the document's words. Words are
     runs of digits, letters and characters beyond ASCII, with A to Z lower-cased. A window may reach over the end of a
     text, where each missing word counts as substituted. An item too short for that must stand there in full, and one
-    that is shorter than every mask is too common to count. A passage that several items share is reported for the
-    smallest ``item_id``.
+    that is shorter than every mask is too common to count. Each hit counts for the smallest ``item_id`` that it
+    overlaps, so a passage that several items share is reported once.
 
     Null and empty texts overlap nothing. Rows that share an id, null included, are reported together. Other columns
     are unused.
@@ -81,13 +94,10 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
         .agg(F.min("id").alias("item_id"))
     )
     hits = _seeds(docs.select(document_id().alias("id"), whole_text()), seeds, _bloom_filter(index))
-    agreeing = F.zip_with("around", "expected", lambda got, wanted: F.coalesce(got == wanted, F.lit(False)))
-    bits = F.aggregate(agreeing, F.lit(0).cast("long"), lambda so_far, same: so_far * 2 + same.cast("long"))
-    windows = [((1 << seeds.window) - 1) << shift for shift in range(seeds.lead + 1)]
-    best = let(bits, lambda same: F.array_max(F.array(*[F.bit_count(same.bitwiseAND(one)) for one in windows])))
     return (
-        hits.join(F.broadcast(index) if fits_broadcast(index) else index, "seed")
-        .where(best >= F.col("needed"))
+        _verified(hits, index, seeds)
+        .groupBy(*_HIT)
+        .agg(F.min("item_id").alias("item_id"))
         .groupBy(F.col("id").alias("doc_id"), "item_id")
         .agg(F.count("*").alias("n_hits"), F.min("position").alias("first_word"), F.max("position").alias("last_word"))
     )
@@ -107,6 +117,45 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
     )
 
 
+def _verified(hits: DataFrame, index: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """The hits that lie in an overlap, with an ``item_id``. Each seed takes the cheaper of two exact ways."""
+    crowded = index.groupBy("seed").count().where(F.col("count") > len(seeds.proofs)).select("seed")
+    if crowded.isEmpty():
+        return _compared(hits, index, seeds)
+    hits, crowded = cut_lineage(hits), _as_lookup(cut_lineage(crowded))
+    rare_index, rare_hits = (side.join(crowded, "seed", "left_anti") for side in (index, hits))
+    crowded_index, crowded_hits = (side.join(crowded, "seed", "left_semi") for side in (index, hits))
+    return _compared(rare_hits, cut_lineage(rare_index), seeds).union(_looked_up(crowded_hits, crowded_index, seeds))
+
+
+def _compared(hits: DataFrame, index: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """Compare the words around each hit with those around every place of its seed in the benchmark."""
+    agreeing = F.zip_with("around", "expected", lambda got, wanted: F.coalesce(got == wanted, F.lit(False)))
+    bits = F.aggregate(agreeing, F.lit(0).cast("long"), lambda so_far, same: so_far * 2 + same.cast("long"))
+    windows = [((1 << seeds.window) - 1) << shift for shift in range(seeds.lead + 1)]
+    best = let(bits, lambda same: F.array_max(F.array(*[F.bit_count(same.bitwiseAND(one)) for one in windows])))
+    return hits.join(_as_lookup(index), "seed").where(best >= F.col("needed")).select(*_HIT, "item_id")
+
+
+def _looked_up(hits: DataFrame, index: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """Join on the hashes of the words under each proof. The benchmark holds each such hash once."""
+    proof, places = F.col("proof"), range(seeds.lead + seeds.window)
+
+    def keyed(rows: DataFrame, words: Column) -> DataFrame:
+        missing = sum(words[place].isNull().cast("long") * (1 << place) for place in places)
+        read = [F.when(proof.bitwiseAND(1 << place) != 0, words[place]) for place in places]
+        tried = rows.withColumn("proof", F.explode(literal_array(seeds.proofs, "long")))
+        return tried.where(proof.bitwiseAND(missing) == 0).withColumn("key", F.xxhash64("seed", proof, *read))
+
+    sufficient = keyed(index, F.col("expected")).where(F.bit_count(proof) == F.col("needed"))
+    known = cut_lineage(sufficient.groupBy("key").agg(F.min("item_id").alias("item_id")))
+    return keyed(hits, F.col("around")).join(_as_lookup(known), "key").select(*_HIT, "item_id")
+
+
+def _as_lookup(stored: DataFrame) -> DataFrame:
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
+
+
 def _seeds(texts: DataFrame, seeds: SpacedSeeds, wanted: SeedFilter) -> DataFrame:
     """The ``wanted`` seeds of the texts, each with the hashes of the words ``around`` it; null outside its text."""
     nearby = np.arange(-seeds.lead, seeds.window)

@@ -8,7 +8,7 @@ from leadlens.llm import decontamination
 from leadlens.llm.decontamination import SpacedSeeds, benchmark_overlaps, flag_contaminated
 from leadlens.llm.queries import contamination_flags
 from tests.llm.support import BLANK_TEXTS, documents, plain_words, prose, substituted
-from tests.support import records, tuples
+from tests.support import physical_plan, records, tuples
 
 ITEMS = "item_id long, text string"
 
@@ -46,6 +46,27 @@ def test_flags_equal_those_of_trying_every_alignment(spark, monkeypatch, filter_
     assert flagged(spark, texts, items) == expected and 20 < sum(expected) < 180
 
 
+def test_items_of_one_template_are_looked_up_with_the_result_of_comparing_each(spark, monkeypatch):
+    chance, template = random.Random(0), ["which", "of", "the", "following", "is", "true"]
+
+    def filled(before, after):
+        return [*chance.choices("abcdefghijkl", k=before), *template, *chance.choices("abcdefghijkl", k=after)]
+
+    items = [filled(7, 7) for _ in range(len(SpacedSeeds().proofs) + 1)] + [filled(2, 2), filled(0, 3), filled(5, 0)]
+    texts = [filled(chance.randint(0, 7), chance.randint(0, 7)) for _ in range(60)]
+    texts += [substituted(item, chance.sample(range(20), 5)) for item in items[:40]]
+    texts += [*items[-3:], *(substituted(item, [0, 8]) for item in items[-3:])]
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    benchmark = documents(spark, enumerate(map(" ".join, items)), ITEMS)
+    looked_up = benchmark_overlaps(docs, benchmark)
+    assert "proof" in physical_plan(looked_up)
+    monkeypatch.setattr(decontamination, "_verified", decontamination._compared)
+    found = tuples(looked_up)
+    assert found == tuples(benchmark_overlaps(docs, benchmark))
+    contaminated = {doc_id for doc_id, *_ in found}
+    assert {100, 101, 102} < contaminated and 20 < len(contaminated) < 90
+
+
 def test_short_items_must_stand_in_full(spark):
     texts = ["x a b c d e f g", "a b c d e f x", "p q r", *BLANK_TEXTS]
     assert flagged(spark, texts, ["a b c d e f g", "p q r", *BLANK_TEXTS]) == [True] + [False] * 5
