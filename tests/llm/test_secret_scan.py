@@ -19,7 +19,7 @@ BASE_RULES = [
 
 def plain_spans(text):
     spans = [
-        (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, pattern, group, length) in enumerate(BASE_RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= length
@@ -41,6 +41,11 @@ def test_base_spans_equal_those_of_plain_patterns(spark, tmp_path):
     assert "Python" not in physical_plan(report)
 
 
+def test_an_assignment_spans_its_name_and_a_live_value_only_itself(spark, tmp_path):
+    documents(spark, [(1, 'é token = "Zk81mQpw03Lr"', "ann")], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    assert secret_report(spark, str(tmp_path)).first().spans == "assign:2:23,live:11:23"
+
+
 def test_verdicts_follow_the_owners_of_a_value(spark):
     holders = {
         "Zk81mQpw03Lr": ["ann"] * 12,
