@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Iterator
+import tracemalloc
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import duckdb
@@ -90,6 +91,16 @@ def pairwise_auc(labels: Iterable[int], scores: Iterable[float]) -> float:
     return float((np.sign(scores[labels == 1][:, None] - scores[labels == 0]).mean() + 1) / 2)
 
 
+def peak_bytes(action: Callable[[], object]) -> int:
+    """The most memory that Python and NumPy take at once for an action."""
+    tracemalloc.start()
+    try:
+        action()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from leadlens.models import small_networks, summation, training
 from leadlens.models.conversion import PROBABILITIES, STANDARD_SCHEDULE, ConversionNetwork, NetworkSettings
-from leadlens.models.layers import Chain, Dense, Input
+from leadlens.models.layers import Chain, Dense, Input, Step
 from leadlens.models.network import MODEL_LIMIT_SETTING, Network, TrainedNetwork
 from leadlens.models.schedule import Schedule
 from leadlens.models.training import fit_network
@@ -16,7 +16,7 @@ from leadlens.models.translator import translate, translator
 from leadlens.operators.corpus import END_MARKER, START_MARKER, Vocabulary
 from leadlens.plans import networks, small_models, texts
 from leadlens.sources.tables import read_table
-from tests.support import frame, pairwise_auc, physical_plan, tuples
+from tests.support import frame, pairwise_auc, peak_bytes, physical_plan, tuples
 
 BRIEF = replace(STANDARD_SCHEDULE, epochs=3)
 SMALL_NETWORK = small_networks.dual_head(1, 2, hidden=(16, 8), leak=0.2)
@@ -268,3 +268,15 @@ def test_sampled_words_follow_their_probabilities_repeatably(spark):
     )
     words = [word for _, translation in first for word in translation.split()]
     assert first == again and words.count("common") / len(words) == pytest.approx(0.75, abs=0.04)
+
+
+def test_the_translator_predicts_as_it_trains_in_less_memory():
+    network, chance = translator(20, 20, vector_width=8, units=64), np.random.default_rng(0)
+    is_real = np.arange(12) < chance.integers(0, 13, (2, 300, 1))
+    weights, batch = network.initial_weights(), dict(zip(network.inputs, chance.integers(1, 20, (2, 300, 12)) * is_real))
+
+    def train():
+        return network.body.apply(None, Step(weights, batch, chance))[0]
+
+    np.testing.assert_allclose(network.logits(weights, batch), train(), atol=1e-6)
+    assert peak_bytes(lambda: network.logits(weights, batch)) < peak_bytes(train) / 3
