@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from leadlens.functions.arrays import item_at, literal_array
 from leadlens.operators.lookups import LookupTable
 from leadlens.operators.reshape import melt
-from leadlens.runtime import shuffle_tasks
+from leadlens.runtime import broadcast_limit, cut_lineage, shuffle_tasks
+
+_KEYS = ["_column_no", "_id"]
 
 
 class _Vectors:
@@ -25,16 +27,54 @@ class _Vectors:
         self._columns = columns
         column_no = (F.array_position(literal_array(columns), F.col("column_name")) - 1).cast("int")
         numbered = vectors.select(column_no.alias("_column_no"), F.col("id").alias("_id"), "vector")
-        self._table = LookupTable(numbered.where(F.col("_column_no") >= 0), ["_column_no", "_id"])
+        self._table = LookupTable(numbered.where(F.col("_column_no") >= 0), _KEYS)
         found = dict(self._table.rows.groupBy("_column_no").agg(F.max(F.array_size("vector"))).collect())
         self.widths = {name: found.get(number, 0) for number, name in enumerate(columns)}
 
     def attach(self, frame: DataFrame, column_no: Column, token_id: Column, output: str) -> DataFrame:
         """Add the vector of an id, or null for a null id."""
         found = self._table.attach(frame.withColumns({"_column_no": column_no, "_id": token_id}))
+        return found.select(*frame.columns, self._required(F.col("vector")).alias(output))
+
+    def attach_at(self, rows: DataFrame, common: DataFrame, column_no: Column, place: Column, output: str) -> DataFrame:
+        """Add the vector of the id at a place of ``token_ids``, from either part of :meth:`divide`."""
+        keyed = rows.withColumns({"_column_no": column_no, "_id": F.get("token_ids", place)})
+        vector = self._required(F.coalesce("vector", F.try_element_at("_rare", place)))
+        return keyed.join(F.broadcast(common), _KEYS, "left").select(*rows.columns, vector.alias(output))
+
+    def divide(self, encoded: DataFrame, column_of_place: Sequence[int]) -> tuple[DataFrame, DataFrame]:
+        """The most used vectors, as many as can be broadcast, and the rows with all others in ``_rare``, by place.
+
+        Only the uses of rare ids are shuffled, so padding and other frequent ids cost nothing and crowd no task.
+        """
+        if self._table.is_small:
+            return self._table.rows, encoded.withColumn("_rare", F.lit(None).cast("map<int, void>"))
+        rows = cut_lineage(encoded.withColumn("_row", F.monotonically_increasing_id()))
+        places = rows.select("_row", F.posexplode("token_ids").alias("place", "_id"))
+        uses = places.withColumn("_column_no", item_at(column_of_place, "place", "int"))
+        counted = cut_lineage(uses.groupBy(_KEYS).count().join(self._table.rows, _KEYS))
+        is_common = _most_used(counted, broadcast_limit(encoded.sparkSession) // (64 + 16 * max(self.widths.values())))
+        common = counted.where(is_common).drop("count")
+        rare = (
+            uses.join(F.broadcast(common.select(_KEYS)), _KEYS, "left_anti")
+            .join(counted.where(~is_common), _KEYS)
+            .groupBy("_row")
+            .agg(F.map_from_entries(F.collect_list(F.struct("place", "vector"))).alias("_rare"))
+        )
+        return common, rows.join(rare, "_row", "left").drop("_row")
+
+    def _required(self, vector: Column) -> Column:
         message = F.format_string("no vector for id %s of %s", "_id", item_at(self._columns, "_column_no"))
-        vector = F.coalesce("vector", F.when(F.isnotnull("_id"), F.raise_error(message)))
-        return found.select(*frame.columns, vector.alias(output))
+        return F.coalesce(vector, F.when(F.isnotnull("_id"), F.raise_error(message)))
+
+
+def _most_used(counted: DataFrame, room: int) -> Column:
+    """A condition that at most ``room`` rows meet, those with the highest ``count``. Only a histogram is collected."""
+    size_class = F.floor(4 * F.log2("count"))
+    for own, rows in sorted(counted.groupBy(size_class).count().collect(), reverse=True):
+        if (room := room - rows) < 0:
+            return size_class > own
+    return F.lit(True)
 
 
 def category_vectors(frame: DataFrame, key: str, columns: Sequence[str], vectors: DataFrame) -> DataFrame:
@@ -62,10 +102,11 @@ def aligned_products(
     table = _Vectors(vectors, list(lengths))
     column_of_place = [number for number, length in enumerate(lengths.values()) for _ in range(length)]
     factors = [f"factor_{member}" for member in range(max(map(len, groups.values())))]
-    positions = _group_positions(encoded, key, lengths, groups)
+    common, rows = table.divide(encoded.select(key, "token_ids"), column_of_place)
+    positions = _group_positions(rows, key, lengths, groups)
     for member, factor in enumerate(factors):
         place = F.get("places", member)
-        positions = table.attach(positions, item_at(column_of_place, place, "int"), F.get("token_ids", place), factor)
+        positions = table.attach_at(positions, common, item_at(column_of_place, place, "int"), place, factor)
 
     def product(dim: int) -> Column:
         return math.prod(F.nvl2(factor, F.get(factor, dim), F.lit(1.0)) for factor in factors)
@@ -89,5 +130,5 @@ def _group_positions(
     ]
     # Shuffling the compact ids by key spares the aggregation a shuffle of their vectors. The number of tasks is
     # fixed, because the rows grow a hundredfold after the shuffle has measured them.
-    by_key = encoded.select(key, "token_ids").repartition(shuffle_tasks(encoded.sparkSession), key)
+    by_key = encoded.repartition(shuffle_tasks(encoded.sparkSession), key)
     return by_key.select("*", F.inline(literal_array(positions, "struct<group_no: int, places: array<int>>")))

@@ -27,11 +27,11 @@ class LookupTable:
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.rows = cut_lineage(table)
         self._keys = list(keys)
-        self._is_small = fits_broadcast(self.rows)
+        self.is_small = fits_broadcast(self.rows)
 
     def attach(self, frame: DataFrame) -> DataFrame:
         """Add the table's columns to the rows of ``frame``, however often a key occurs. Unmatched rows get nulls."""
-        if self._is_small:
+        if self.is_small:
             return frame.join(F.broadcast(self.rows), self._keys, "left")
         return salted_join(frame, self.rows, self._keys, "left")
 

@@ -57,12 +57,16 @@ def cut_lineage(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that a table may have if it is to be sent to every executor."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Measure ``frame`` and tell whether it is small enough to send to every executor."""
-    limit = int(frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     cell_bytes = [f"16 + coalesce(octet_length(cast({quoted(name)} AS string)), 0)" for name in frame.columns]
     (total,) = frame.selectExpr(f"coalesce(sum({' + '.join(cell_bytes)}), 0)").first()
-    return total <= limit
+    return total <= broadcast_limit(frame.sparkSession)
 
 
 def shuffle_tasks(spark: SparkSession) -> int:

@@ -16,8 +16,9 @@ from leadlens.operators.scaling import MedianImputer, Standardizer
 from leadlens.operators.tokens import TokenIndex
 from leadlens.operators.user_vectors import UserEncoder, vector_entries
 from leadlens.plans import encoding, packed, packed_sql
+from leadlens.runtime import BROADCAST_LIMIT_SETTING
 from leadlens.sources.tables import read_table
-from tests.support import assert_matches_sql, frame, physical_plan, records, tuples
+from tests.support import assert_matches_sql, frame, physical_plan, records, shuffle_sizes, tuples
 
 
 def murmur3(data: bytes, state: int = 42) -> int:
@@ -169,6 +170,19 @@ def test_padding_is_averaged_in(spark, vectors, lookup_path):
     assert tuples(products) == [(1, "item", 0, 6.0), (1, "item", 1, 0.0)]
 
 
+def test_only_rare_vectors_of_a_large_table_are_shuffled(spark, setting):
+    names, vector = "explode(array('item', 'age')) AS column_name", "array(sin(id + 1), cos(id)) AS vector"
+    table = spark.range(500).selectExpr(names, "int(id)", vector)
+    ids = "transform(sequence(0, 79), place -> int(if(place = 0, id % 500, pmod(hash(id, place), 5)))) AS token_ids"
+    encoded, lengths = spark.range(2000).selectExpr("id AS key", ids), {"item": 40, "age": 40}
+    small = embeddings.aligned_products(encoded, "key", lengths, {"item": ["item", "age"]}, table)
+    setting(BROADCAST_LIMIT_SETTING, "2000")
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    large = embeddings.aligned_products(encoded, "key", lengths, {"item": ["item", "age"]}, table)
+    assert sum(map(sum, shuffle_sizes(large))) < 4 * sum(map(sum, shuffle_sizes(small)))
+    assert tuples(large) == tuples(small)
+
+
 def test_category_vectors_are_joined_in_column_order(spark, vectors):
     def joined(item, age):
         table = frame(spark, "key int, item int, age int", [(1, item, age)])
