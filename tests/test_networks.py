@@ -83,6 +83,22 @@ def test_held_out_rows_leave_the_weights_unchanged(spark, planted):
     np.testing.assert_equal(fit_network(planted.union(more), "id", SMALL_NETWORK, schedule).weights, alone.weights)
 
 
+def test_a_task_sends_one_sum_for_several_shards(planted, monkeypatch):
+    schedule, senders = replace(QUICK, epochs=1, shard_rows=25), []
+
+    def counted(shards, tasks, *others):
+        senders.append(tasks)
+        return summation.sum_over_partitions(shards, tasks, *others)
+
+    monkeypatch.setattr(training, "sum_over_partitions", counted)
+    together = fit_network(planted, "id", SMALL_NETWORK, schedule)
+    monkeypatch.setattr(training, "_MAX_SHARDS_PER_TASK", 1)
+    apart = fit_network(planted, "id", SMALL_NETWORK, schedule)
+    assert senders == [24, 24, 60, 60] and together.history[0] == pytest.approx(apart.history[0], rel=1e-5)
+    for name, values in apart.weights.items():
+        np.testing.assert_allclose(together.weights[name], values, atol=1e-6)
+
+
 def test_weights_are_measured_before_they_are_broadcast(planted, setting):
     setting(MODEL_LIMIT_SETTING, "100")
     with pytest.raises(ValueError, match="maxModelBytes"):
