@@ -6,10 +6,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from leadlens.models import small_networks, summation, training
+from leadlens.models import conversion, small_networks, summation, training
 from leadlens.models.conversion import PROBABILITIES, STANDARD_SCHEDULE, ConversionNetwork, NetworkSettings
 from leadlens.models.layers import Chain, Dense, Input, Step
 from leadlens.models.network import MODEL_LIMIT_SETTING, Network, TrainedNetwork
+from leadlens.models.objectives import BinaryLoss
 from leadlens.models.schedule import Schedule
 from leadlens.models.training import fit_network
 from leadlens.models.translator import translate, translator
@@ -199,6 +200,21 @@ def test_a_prepared_set_trains_the_same_model_later(spark, tiny_dir, tmp_path):
     np.testing.assert_allclose(np.corrcoef(np.log(chances / (1 - chances)).T), 1, atol=1e-6)
 
 
+def test_rows_in_single_precision_train_the_same_weights(spark, monkeypatch):
+    network = Network(Chain(Input("numerics", 1), Dense("head", 3)), BinaryLoss(1.0), ("numerics",), "labels")
+    columns = "'train' AS split", "array(sin(id)) AS numerics", "array(0) AS category_ids", "array(1, 0, 0) AS labels"
+    table, kinds = spark.range(50).selectExpr("id", *columns), []
+
+    def fit_both(rows, *others):
+        kinds.append(dict(rows.dtypes)["numerics"])
+        np.testing.assert_equal(fit_network(rows, *others).weights, fit_network(table, *others).weights)
+
+    monkeypatch.setitem(conversion.ARCHITECTURES, "linear", conversion.Architecture(lambda *_: network))
+    monkeypatch.setattr(conversion, "fit_network", fit_both)
+    ConversionNetwork.fit(table, "id", "linear", None, replace(QUICK, epochs=1))
+    assert kinds == ["array<float>"]
+
+
 def test_history_shows_falling_training_loss(spark, data_dir):
     history = sorted(networks.train_with_early_stopping(spark, data_dir, schedule=BRIEF).collect())
     assert [row.epoch for row in history] == [1, 2, 3] and history[0].improved
