@@ -116,12 +116,22 @@ class KeyedValues:
 
 
 def pieces(batches: Iterable[pa.RecordBatch], size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of whole rows with about ``size`` bytes in their ``text`` column."""
+    """Runs of whole rows with about ``size`` bytes in their ``text`` column, wherever the batches begin and end."""
+    waiting, current, before = [], 0, 0
     for batch in batches:
-        lengths = pc.binary_length(batch["text"]).to_numpy()
-        cuts = run_starts(np.cumsum(lengths, dtype=np.int64) // size)
-        for start, end in pairwise([*cuts, len(batch)]):
-            yield batch.slice(start, end - start)
+        ends = before + np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
+        for start, end in pairwise([*run_starts(ends // size), len(batch)]):
+            if waiting and ends[start] // size != current:
+                yield _joined(waiting)
+                waiting = []
+            waiting.append(batch.slice(start, end - start))
+            current, before = ends[start] // size, ends[end - 1]
+    if waiting:
+        yield _joined(waiting)
+
+
+def _joined(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+    return parts[0] if len(parts) == 1 else pa.concat_batches(parts)
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
