@@ -17,7 +17,8 @@ from leadlens.runtime import map_batches
 
 BLOCK_LENGTH = 1 << 17
 FAN_IN = 32
-MAX_COLLECTED_BYTES = 32 << 20
+# Training collects a sum in every epoch, so all but the smallest are finished on the executors.
+MAX_COLLECTED_BYTES = 1 << 20
 
 _PARTS = "source int, name string, block int, dtype string, length int, filled binary, data binary"
 _COLUMNS = [column.split()[0] for column in _PARTS.split(", ")]
@@ -30,7 +31,7 @@ def sum_over_partitions(frame: DataFrame, partitions: int, compute: PartitionSum
     """Add up, by name, the vectors that ``compute`` makes from each partition's number and batches.
 
     Vectors travel in blocks, without their zeros where those are many, and a task adds at most ``FAN_IN`` copies of
-    one block, always in the same order. Only a few partial sums of about ``result_bytes`` each are collected,
+    one block, always in the same order. One sum of about ``result_bytes`` is collected, or a few small partial ones,
     however many partitions there are.
     """
 

@@ -45,6 +45,19 @@ def test_vectors_are_added_on_the_executors(spark, monkeypatch):
     assert sums["rows"] == [100] and (sums["long"] == 3 * np.arange(length)).all()
 
 
+def test_one_sum_is_collected_from_a_few_partitions(spark, monkeypatch):
+    table, collected = spark.range(8, numPartitions=8), []
+    to_arrow = type(table).toArrow
+
+    def measured(result):
+        collected.append(to_arrow(result))
+        return collected[-1]
+
+    monkeypatch.setattr(type(table), "toArrow", measured)
+    sums = summation.sum_over_partitions(table, 8, lambda *_: {"ones": np.ones(1 << 17)}, 1 << 20)
+    assert (sums["ones"] == 8).all() and sum(parts.nbytes for parts in collected) < 2 << 20
+
+
 def test_the_rate_falls_and_training_stops_without_gains():
     history = []
     for improved in (True, False, True, False, False):
