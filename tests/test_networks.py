@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from leadlens.models import conversion, small_networks, summation, training
 from leadlens.models.conversion import PROBABILITIES, STANDARD_SCHEDULE, ConversionNetwork, NetworkSettings
+from leadlens.models.id_layers import Embeddings, IdField
 from leadlens.models.layers import Chain, Dense, Input, Step
 from leadlens.models.network import MODEL_LIMIT_SETTING, Network, TrainedNetwork
 from leadlens.models.objectives import BinaryLoss
@@ -228,6 +229,15 @@ def test_rows_in_single_precision_train_the_same_weights(spark, monkeypatch):
     assert kinds == ["array<float>"]
 
 
+def test_the_gradient_of_learned_vectors_needs_less_memory_than_they_do():
+    chance, weights = np.random.default_rng(0), {}
+    layer = Embeddings("vectors", ("ids",), [IdField(str(number), 10, 50, 8) for number in range(20)], [("0", "1")])
+    layer.create(0, weights, chance)
+    ids = chance.integers(0, 50, (500, 200))
+    means, backward = layer.apply(None, Step(weights, {"ids": ids}))
+    assert peak_bytes(lambda: backward(means)) < weights["vectors"][ids].nbytes / 2
+
+
 def test_history_shows_falling_training_loss(spark, data_dir):
     history = sorted(networks.train_with_early_stopping(spark, data_dir, schedule=BRIEF).collect())
     assert [row.epoch for row in history] == [1, 2, 3] and history[0].improved
