@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,10 +15,11 @@ from leadlens.operators.lookups import LookupTable
 from leadlens.operators.ranking import latest_per_key
 from leadlens.operators.taxonomy import Taxonomy
 from leadlens.operators.visits import RECENT_DAYS, user_visits
-from leadlens.runtime import cut_lineage
+from leadlens.runtime import cut_lineage, shuffle_tasks
 from leadlens.sources.store import Store, keep_all
 
 REPLY_ORDER = ("replied_at", "reply_id")
+VISITS_PER_TASK = 500_000
 
 
 def with_content(domains: DataFrame) -> DataFrame:
@@ -132,7 +134,10 @@ def unanswered_domains(visits: DataFrame, replies: DataFrame, domains: DataFrame
     All three inputs are reduced to one row per domain before they are joined.
     """
     events = visits.where(F.col("host") != "").withColumn("main_domain", main_domain(F.col("host")))
-    per_user = events.select("visit_id", "uid", "main_domain").distinct().groupBy("main_domain", "uid").count()
+    # Nearly all visits are distinct, so a task holds every one that it reads. The tasks therefore grow with the log.
+    tasks = max(math.ceil(visits.count() / VISITS_PER_TASK), shuffle_tasks(visits.sparkSession))
+    dealt = events.select("visit_id", "uid", "main_domain").repartition(tasks, "visit_id", "uid", "main_domain")
+    per_user = dealt.distinct().groupBy("main_domain", "uid").count()
     traffic = per_user.groupBy("main_domain").agg(F.sum("count").alias("visits"), F.count("uid").alias("users"))
     answered = drop_missing(replies, ["result"]).select(content_domain(F.col("content")).alias("main_domain"))
     names = (

@@ -74,3 +74,10 @@ def test_hot_keys_are_spread(log, largest_share, name):
 
 def test_a_plain_window_would_not_spread_them(log, largest_share):
     assert largest_share(log.withColumn("rows", F.count("*").over(Window.partitionBy("uid")))) > 6 / PARTITIONS
+
+
+def test_more_visits_make_more_tasks_for_the_backlog(log, monkeypatch):
+    monkeypatch.setattr(sites, "VISITS_PER_TASK", 1000)
+    backlog = sites.unanswered_domains(log, log.where("content = ''"), log)
+    assert max(map(len, shuffle_sizes(backlog))) == 45
+    assert backlog.where("main_domain = 'hot'").first()[1:3] == (15_000, 1)
