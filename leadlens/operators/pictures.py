@@ -129,8 +129,9 @@ def _per_picture(pictures: DataFrame, key: str, compute: Callable[[np.ndarray],
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             results, size = [], 0
-            for identifier, *shape, data in zip(*(column.to_pylist() for column in batch.columns)):
-                values = compute(np.frombuffer(data, np.uint8).reshape(shape))
+            described = (column.to_pylist() for column in batch.columns[:-1])
+            for identifier, *shape, data in zip(*described, batch.columns[-1]):
+                values = compute(np.frombuffer(data.as_buffer(), np.uint8).reshape(shape))
                 results.append(pa.record_batch([[identifier] * len(values[0]), *values], schema=arrow_schema))
                 size += results[-1].get_total_buffer_size()
                 if size >= _BATCH_BYTES:

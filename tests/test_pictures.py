@@ -1,11 +1,12 @@
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from leadlens.operators import pictures
 from leadlens.plans import photos
-from tests.support import frame, records, tuples
+from tests.support import frame, peak_bytes, records, tuples
 
 SCHEMA = "image_id bigint, height int, width int, channels int, pixels binary"
 
@@ -85,3 +86,11 @@ def test_max_pooling_of_the_whole_table(spark, data_dir):
             pooled = even.reshape(len(even) // 2, 2, -1, 2, channels).max(axis=(1, 3))
             expected.append((row["image_id"], *pooled.shape, pooled.tobytes()))
     assert tuples(photos.max_pool_pictures(spark, data_dir)) == sorted(expected)
+
+
+def test_pixels_are_read_where_they_lie(spark, monkeypatch):
+    table = frame(spark, SCHEMA, [(number, 200, 200, 3, bytes(120_000)) for number in range(40)])
+    batch = pa.concat_batches(table.toArrow().to_batches())
+    monkeypatch.setattr(pictures, "map_batches", lambda rows, run, schema: run)
+    pool = pictures.max_pool(table, "image_id", size=20)
+    assert peak_bytes(lambda: list(pool([batch]))) < batch.nbytes / 4
