@@ -37,9 +37,11 @@ def sum_over_partitions(frame: DataFrame, partitions: int, compute: PartitionSum
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         source = TaskContext.get().partitionId()
-        for name, vector in compute(source, batches).items():
-            for block, start in enumerate(range(0, len(vector), BLOCK_LENGTH)):
-                yield _part(source, name, block, vector[start : start + BLOCK_LENGTH])
+        yield from _parts(source, compute(source, batches))
+        # Spark uses its idle Python workers in turn, and each would keep all that its largest task has freed.
+        # NumPy's arrays lie in the system's pool.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     parts = map_batches(frame, emit, _PARTS)
     while partitions > 1 and (partitions > FAN_IN or partitions * result_bytes > MAX_COLLECTED_BYTES):
@@ -52,6 +54,12 @@ def sum_over_partitions(frame: DataFrame, partitions: int, compute: PartitionSum
     return {name: np.concatenate(totals) for name, totals in blocks.items()}
 
 
+def _parts(source: int, sums: Sums) -> Iterator[pa.RecordBatch]:
+    for name, vector in sums.items():
+        for block, start in enumerate(range(0, len(vector), BLOCK_LENGTH)):
+            yield _part(source, name, block, vector[start : start + BLOCK_LENGTH])
+
+
 def _part(source: int, name: str, block: int, vector: np.ndarray) -> pa.RecordBatch:
     is_sparse = 2 * np.count_nonzero(filled := vector != 0) < len(vector)
     content = (np.packbits(filled).tobytes(), vector[filled].tobytes()) if is_sparse else (b"", vector.tobytes())

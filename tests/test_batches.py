@@ -1,10 +1,14 @@
 """What a Python worker holds at once does not grow with its task."""
 
+import mmap
+from pathlib import Path
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from leadlens.runtime import BATCH_LIMIT_SETTING, arrow_function
+from leadlens.models import summation
+from leadlens.runtime import BATCH_LIMIT_SETTING, arrow_function, map_batches
 
 
 def largest_batch(spark):
@@ -20,3 +24,26 @@ def test_wide_rows_reach_python_in_small_batches(spark):
 def test_a_batch_size_that_the_caller_chose_stays(spark, setting):
     setting(BATCH_LIMIT_SETTING, "32m")
     assert largest_batch(spark) > 10 << 20
+
+
+def test_a_worker_gives_back_what_its_task_has_freed(spark, monkeypatch):
+    survivors = []
+
+    def compute(*_):
+        # The few arrays that outlive the task keep the heap from shrinking by itself.
+        survivors.extend([np.ones(8_000) for _ in range(3_000)][99::100])
+        return {"tasks": np.ones(1)}
+
+    def watched(frame, function, schema):
+        def resident_bytes():
+            return int(Path("/proc/self/statm").read_text().split()[1]) * mmap.PAGESIZE
+
+        def run(batches):
+            before = resident_bytes()
+            yield from function(batches)
+            assert resident_bytes() - before < 40 << 20
+
+        return map_batches(frame, run, schema)
+
+    monkeypatch.setattr(summation, "map_batches", watched)
+    assert summation.sum_over_partitions(spark.range(1, numPartitions=1), 1, compute, 8)["tasks"] == [1]
