@@ -1,8 +1,10 @@
 import math
 import random
 from dataclasses import replace
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -114,6 +116,17 @@ def test_a_task_sends_one_sum_for_several_shards(planted, monkeypatch):
         np.testing.assert_allclose(together.weights[name], values, atol=1e-6)
 
 
+@pytest.mark.parametrize("shard, copies", [(0, 1), (1, 0)])
+def test_a_task_copies_the_state_only_to_train_it(shard, copies):
+    vectors = Embeddings("vectors", ("ids",), [IdField("hosts", 1, 500_000, 4)], [])
+    network = Network(Chain(vectors, Dense("out", 1)), BinaryLoss(1), ("ids",), "labels")
+    run = training._Run(network, QUICK, training_rows=1, held_out_rows=1)
+    state = run.initial_state({})
+    shipped = SimpleNamespace(value={"state": state})
+    rows = pa.record_batch({"_shard": [shard], "is_training": [shard == 0], "ids": [[7]], "labels": [[1]]})
+    assert peak_bytes(lambda: run._sweep_task(shipped, 1, 0.1, 0, iter([rows]))) < (copies + 0.5) * state.nbytes
+
+
 def test_weights_are_measured_before_they_are_broadcast(planted, setting):
     setting(MODEL_LIMIT_SETTING, "100")
     with pytest.raises(ValueError, match="maxModelBytes"):
