@@ -127,6 +127,28 @@ def test_a_task_copies_the_state_only_to_train_it(shard, copies):
     assert peak_bytes(lambda: run._sweep_task(shipped, 1, 0.1, 0, iter([rows]))) < (copies + 0.5) * state.nbytes
 
 
+def test_many_shards_train_no_epoch_in_vain(planted, monkeypatch):
+    contrary = planted.withColumn("label", F.expr("if(split = 'train', label, 1 - label)"))
+    schedule, sweep, trained = replace(QUICK, patience=2, decay=0.4, shard_rows=120), training._Run.sweep, []
+
+    def counted(run, shards, state, epoch, rate):
+        trained.extend([epoch] if rate else [])
+        return sweep(run, shards, state, epoch, rate)
+
+    monkeypatch.setattr(training._Run, "sweep", counted)
+    careful = fit_network(contrary, "id", SMALL_NETWORK, schedule)
+    assert trained == [epoch["epoch"] for epoch in careful.history]
+    monkeypatch.setattr(training, "_MIN_TASKS", 100)
+    eager = fit_network(contrary, "id", SMALL_NETWORK, schedule)
+    assert len(trained) > 2 * len(careful.history) and eager.history == careful.history
+    np.testing.assert_equal(eager.weights, careful.weights)
+
+
+def test_tasks_are_added_in_full_waves():
+    runs = [training._Run(SMALL_NETWORK, replace(QUICK, shard_rows=1), rows, 0) for rows in (5, 23, 77, 96, 97)]
+    assert [run.tasks for run in runs] == [5, 12, 12, 12, 24]
+
+
 def test_weights_are_measured_before_they_are_broadcast(planted, setting):
     setting(MODEL_LIMIT_SETTING, "100")
     with pytest.raises(ValueError, match="maxModelBytes"):
