@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import math
+import sys
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 
@@ -38,10 +40,7 @@ def sum_over_partitions(frame: DataFrame, partitions: int, compute: PartitionSum
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         source = TaskContext.get().partitionId()
         yield from _parts(source, compute(source, batches))
-        # Spark uses its idle Python workers in turn, and each would keep all that its largest task has freed.
-        # NumPy's arrays lie in the system's pool.
-        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-            pool.release_unused()
+        _release_freed_memory()
 
     parts = map_batches(frame, emit, _PARTS)
     while partitions > 1 and (partitions > FAN_IN or partitions * result_bytes > MAX_COLLECTED_BYTES):
@@ -54,6 +53,14 @@ def sum_over_partitions(frame: DataFrame, partitions: int, compute: PartitionSum
     return {name: np.concatenate(totals) for name, totals in blocks.items()}
 
 
+def _release_freed_memory() -> None:
+    """Spark uses its idle Python workers in turn, and each would keep all that its largest task has freed."""
+    pa.default_memory_pool().release_unused()
+    # NumPy's arrays lie on the C library's heap, which only glibc offers to trim.
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
+
+
 def _parts(source: int, sums: Sums) -> Iterator[pa.RecordBatch]:
     for name, vector in sums.items():
         for block, start in enumerate(range(0, len(vector), BLOCK_LENGTH)):
